@@ -7,7 +7,7 @@ location can outgrow a task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrolake.operators.runs import by_day, consecutive_runs
+from cirrolake.operators.runs import by_day, consecutive_runs, on_adjacent_day
 from cirrolake.schemas import DAY_KEY, PRECIPITATION, TEMP_MAX, TEMP_MIN, TEMPERATURES
 
 # Thresholds of the yearly climate indices.
@@ -24,15 +24,15 @@ def rolling_weather(daily: DataFrame) -> DataFrame:
     """Trailing means and sums for each day. Spans are calendar days, so gaps do not stretch them."""
     days = by_day("location")
     week = days.rangeBetween(-6, 0)
-    follows_on = F.datediff("date", F.lag("date").over(days)) == 1
+    high = F.col(TEMP_MAX)
     return daily.repartition("location").select(
         "date",
         "location",
-        F.avg(TEMP_MAX).over(week).alias("temp_max_7d_c"),
-        F.count(TEMP_MAX).over(week).cast("int").alias("temp_days_7d"),
+        F.avg(high).over(week).alias("temp_max_7d_c"),
+        F.count(high).over(week).cast("int").alias("temp_days_7d"),
         F.sum(PRECIPITATION).over(days.rangeBetween(-29, 0)).alias("precipitation_30d_mm"),
         F.sum(PRECIPITATION).over(by_day("location", F.year("date"))).alias("precipitation_ytd_mm"),
-        F.when(follows_on, F.col(TEMP_MAX) - F.lag(TEMP_MAX).over(days)).alias("temp_max_change_c"),
+        (high - on_adjacent_day(high, -1, "location")).alias("temp_max_change_c"),
     )
 
 

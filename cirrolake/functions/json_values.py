@@ -7,6 +7,8 @@ the wrong type. A variant keeps each value's own JSON type, so each can be judge
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cirrolake.functions.values import once
+
 OBJECT = "map<string,variant>"
 
 
@@ -15,14 +17,14 @@ def with_json_object(rows: DataFrame, text: str, name: str, shape: str = OBJECT)
 
     It is null unless the text is exactly one well-formed object. Spark's parser ignores whatever
     follows the first value, so the text is parsed as ``[text, its hash]`` and the hash must come
-    out second. Parsing inside a generator keeps later filters from each parsing the text again.
+    out second.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = rows.withColumn("_sealed", F.explode(F.array(F.try_parse_json(sealed))))
+    parsed = rows.withColumn("_sealed", once(F.try_parse_json(sealed)))
     intact = F.try_variant_get("_sealed", "$[1]", "long") == seal
     members = F.when(intact, F.try_variant_get("_sealed", "$[0]", shape))
-    return parsed.withColumn(name, F.explode(F.array(members))).drop("_sealed")
+    return parsed.withColumn(name, once(members)).drop("_sealed")
 
 
 def json_type(value: Column) -> Column:
@@ -39,4 +41,4 @@ def json_type(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """The value as a double if it is a JSON number; ``"7.5"`` and ``true`` are not."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return F.when(~F.is_variant_null(value), F.to_json(value).try_cast("double"))

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrolake.schemas import DAY_KEY, MONTH_KEY
+from cirrolake.schemas import DAY_KEY, MONTH_KEY, SILVER_SCHEMA
 from cirrolake.session import estimated_bytes
+from cirrolake.sources.datasets import read_table, table_path
 from cirrolake.sources.scratch import scratch_folder
 from cirrolake.sources.tables import Layout, Table
 
@@ -82,6 +83,13 @@ class Lake:
         spark = sized_like.sparkSession
         return cls(spark, scratch_folder(spark, "lake").path, estimated_bytes(sized_like))
 
+    @classmethod
+    def scratch_with_history(cls, spark: SparkSession, data_dir: str) -> Lake:
+        """A scratch lake whose Silver table starts as that of an exported dataset."""
+        lake = cls.scratch(read_table(spark, data_dir, "weather_daily"))
+        lake.silver.adopt(table_path(data_dir, "weather_daily"), SILVER_SCHEMA)
+        return lake
+
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         return Table(self.spark, f"{self.root}/{name}", layout)
 

@@ -45,10 +45,10 @@ class MaintenanceReport:
 
 
 def folder_sizes(table: Table, version: Version) -> list[Row]:
-    """For each ``folder`` of a version: its ``files``, their ``bytes`` and the ``largest``."""
-    if not version.folders:
+    """For each ``folder`` that the table wrote: its ``files``, their ``bytes`` and the ``largest``."""
+    paths = [(table.data / folder).path for folder in version.own_folders]
+    if not paths:
         return []
-    paths = [(table.data / folder).path for folder in version.folders]
     folder = F.substring_index(F.substring_index("path", "/", -3), "/", 2).alias("folder")
     listing = table.spark.read.format("binaryFile").load(paths)
     sizes = listing.groupBy(folder).agg(
@@ -137,7 +137,7 @@ def expire(table: Table, run_time: datetime, retention: Retention = Retention())
             table.mark_expired(number)
 
     def folders_of(numbers: Iterable[int]) -> set[str]:
-        return {folder for number in numbers for folder in table.describe(number).folders}
+        return {folder for number in numbers for folder in table.describe(number).own_folders}
 
     after = table.version_numbers()
     deleted, reclaimable = [], []

@@ -1,20 +1,22 @@
 """Scores for readings that pass the fixed checks and still look like a sensor's fault.
 
-What is usual is learnt for each location: its yearly temperature cycle, and for each calendar month
-how widely its days scatter. Scores are in robust standard deviations, so that one threshold serves
-the tropics and the Arctic alike.
+What is usual is learnt for each location: its yearly temperature cycle, how widely its days scatter
+in each season, and how much its wet days bring. Scores are in standard deviations, so that one
+threshold serves the tropics and the Arctic alike.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cirrolake.functions.values import median_of_sorted, sorted_known
 from cirrolake.models.seasonal import baseline, fit_cycles
-from cirrolake.models.witnesses import with_witnesses, witness_columns
-from cirrolake.operators.runs import by_day
+from cirrolake.models.witnesses import WITNESSES, choose_witnesses, with_witnesses
+from cirrolake.operators.runs import by_day, on_adjacent_day
 from cirrolake.schemas import DAY_KEY, METRICS, PRECIPITATION, TEMP_MAX, TEMP_MIN, TEMPERATURES
+from cirrolake.session import run_together
 from cirrolake.sources.scratch import pin
 
-SUSPECT_FROM = 5.0
+SUSPECT_FROM = 6.0
 
 # For normal noise, the standard deviation is this multiple of the median absolute deviation.
 _MAD_TO_SIGMA = 1.4826
@@ -24,7 +26,7 @@ _LEAST_SPREAD_C = 0.5
 _LEAST_LOG_RAIN_SPREAD = 0.5
 
 # Each further day with the same pair of temperatures adds this much to the score.
-_SCORE_PER_REPEAT = 2.5
+_SCORE_PER_REPEAT = 3.0
 
 _RIDGE = 1.0
 
@@ -39,14 +41,49 @@ def _with_departure(daily: DataFrame) -> DataFrame:
     return rows.select(*DAY_KEY, *METRICS, F.coalesce((high + low) / 2, high, low).alias("departure_c"))
 
 
-def _robust_score(value: str, peers: WindowSpec) -> Column:
-    spread = _MAD_TO_SIGMA * F.median(F.abs(value)).over(peers)
-    return F.abs(value) / F.greatest(spread, F.lit(_LEAST_SPREAD_C))
+def _with_context(days: DataFrame) -> DataFrame:
+    """Add ``unexplained_c``, whether neighbours ``witnessed`` it, and the ``run`` of equal days."""
+    departure = F.col("departure_c")
+    before, after = (on_adjacent_day(departure, step, "location") for step in (-1, 1))
+    same_high, same_low = (
+        on_adjacent_day(F.col(name), -1, "location") == F.col(name) for name in TEMPERATURES
+    )
+    beside = days.withColumns(
+        {
+            "others": sorted_known(*WITNESSES),
+            "before": before,
+            "after": after,
+            "repeats": F.coalesce(same_high & same_low, F.lit(False)),
+        }
+    )
+    witnessed = F.size("others") >= 3
+    in_time = F.coalesce((F.col("before") + F.col("after")) / 2, "before", "after", F.lit(0.0))
+    shared = F.when(witnessed, median_of_sorted("others")).otherwise(in_time)
+    run = F.count_if(~F.col("repeats")).over(by_day("location"))
+    return beside.select(
+        *DAY_KEY,
+        *METRICS,
+        departure,
+        (departure - shared).alias("unexplained_c"),
+        witnessed.alias("witnessed"),
+        run.alias("run"),
+    )
 
 
-def _median(values: str) -> Column:
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+def _fault_scores() -> dict[str, Column]:
+    record = Window.partitionBy("location")
+    season = Window.partitionBy("location", "witnessed", F.quarter("date"))
+    surprise = F.abs("unexplained_c")
+    spread = F.greatest(_MAD_TO_SIGMA * F.median(surprise).over(season), F.lit(_LEAST_SPREAD_C))
+    repeats = F.count("*").over(Window.partitionBy("location", "run")) - 1
+    log_rain = F.log(F.when(F.col(PRECIPITATION) > 0, F.col(PRECIPITATION)))
+    rain_spread = F.greatest(F.stddev_pop(log_rain).over(record), F.lit(_LEAST_LOG_RAIN_SPREAD))
+    rain_excess = (log_rain - F.avg(log_rain).over(record)) / rain_spread
+    return {
+        "precipitation": F.when(F.isnotnull(PRECIPITATION), F.greatest(rain_excess, F.lit(0.0))),
+        "stuck": F.when(F.isnotnull("departure_c"), repeats * _SCORE_PER_REPEAT),
+        "temperature": surprise / spread,
+    }
 
 
 def score_readings(daily: DataFrame, locations: DataFrame) -> DataFrame:
@@ -55,59 +92,30 @@ def score_readings(daily: DataFrame, locations: DataFrame) -> DataFrame:
     The score is the greatest of three:
 
     - ``temperature_score``: the departure from the seasonal baseline that the surroundings do not
-      share. Real heat is shared by the neighbours, or, where there are fewer than two, by the days
-      before and after.
+      share. Real heat is shared by the neighbours, or, where there are fewer than three, by the
+      days before and after.
     - ``stuck_score``: grows with the length of a run of identical temperatures.
     - ``precipitation_score``: how far the amount exceeds the location's wet days, on a log scale.
 
     A reading without any metric has no score.
     """
-    days = with_witnesses(pin(_with_departure(daily)), "departure_c", locations)
-    in_order, record = by_day("location"), Window.partitionBy("location")
-    departure = F.col("departure_c")
-
-    def adjacent(value: Column, step: int) -> Column:
-        is_adjacent = F.datediff("date", F.lag("date", step).over(in_order)) == step
-        return F.when(is_adjacent, F.lag(value, step).over(in_order))
-
-    before, after = adjacent(departure, 1), adjacent(departure, -1)
-    same_high, same_low = (adjacent(F.col(name), 1) == F.col(name) for name in TEMPERATURES)
-    log_rain = F.log(F.when(F.col(PRECIPITATION) > 0, F.col(PRECIPITATION)))
-    rain_spread = F.greatest(F.stddev_pop(log_rain).over(record), F.lit(_LEAST_LOG_RAIN_SPREAD))
-    compared = days.withColumns(
-        {
-            "others": F.sort_array(F.array_compact(F.array(*witness_columns()))),
-            "adjacent_c": F.coalesce((before + after) / 2, before, after, F.lit(0.0)),
-            "repeats": F.coalesce(same_high & same_low, F.lit(False)),
-            "rain_excess": (log_rain - F.avg(log_rain).over(record)) / rain_spread,
-        }
-    )
-    witnessed = F.size("others") >= 2
-    explained = compared.withColumns(
-        {
-            "witnessed": witnessed,
-            "unexplained_c": departure - F.when(witnessed, _median("others")).otherwise(F.col("adjacent_c")),
-            "run": F.count_if(~F.col("repeats")).over(in_order),
-        }
+    departures, chosen = run_together(
+        daily.sparkSession,
+        lambda: pin(_with_departure(daily)),
+        lambda: choose_witnesses(daily, locations),
     )
-    season = Window.partitionBy("location", "witnessed", F.quarter("date"))
-    run_days = F.count("*").over(Window.partitionBy("location", "run"))
-    scores = {
-        "temperature": _robust_score("unexplained_c", season),
-        "stuck": F.when(departure.isNotNull(), (run_days - 1) * _SCORE_PER_REPEAT),
-        "precipitation": F.when(F.isnotnull(PRECIPITATION), F.greatest("rain_excess", F.lit(0.0))),
-    }
-    worst = F.greatest(
-        *[F.struct(F.col(f"{fault}_score").alias("score"), F.lit(fault).alias("fault")) for fault in scores]
-    )
-    suspect = F.coalesce(worst["score"] >= SUSPECT_FROM, F.lit(False))
-    return explained.select(
+    scores = _fault_scores()
+    scored = _with_context(with_witnesses(departures, "departure_c", chosen)).select(
         "date",
         "location",
         *METRICS,
-        departure,
+        "departure_c",
         "unexplained_c",
         *[score.alias(f"{fault}_score") for fault, score in scores.items()],
-    ).withColumns(
-        {"anomaly_score": worst["score"], "is_suspect": suspect, "likely_fault": F.when(suspect, worst["fault"])}
+    )
+    worst = F.greatest(*[f"{fault}_score" for fault in scores])
+    worst_fault = F.coalesce(*[F.when(F.col(f"{fault}_score") == worst, fault) for fault in scores])
+    suspect = F.coalesce(worst >= SUSPECT_FROM, F.lit(False))
+    return scored.withColumns(
+        {"anomaly_score": worst, "is_suspect": suspect, "likely_fault": F.when(suspect, worst_fault)}
     )

@@ -13,9 +13,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.operators.runs import by_day
+from cirrolake.operators.runs import by_day, on_adjacent_day
 from cirrolake.schemas import PRECIPITATION, TEMP_MAX, TEMP_MIN
-from cirrolake.sources.scratch import cached
+from cirrolake.sources.scratch import pin
 
 # The lengths, in days, of the trailing spans that features are taken over.
 SPANS = (3, 10, 30)
@@ -32,8 +32,7 @@ def _trailing_mean(value: Column, days: int) -> Column:
 
 
 def _day_before(value: Column) -> Column:
-    days = by_day("location")
-    return F.when(F.datediff("date", F.lag("date").over(days)) == 1, F.lag(value).over(days))
+    return on_adjacent_day(value, -1, "location")
 
 
 def _with_lead_in(daily: DataFrame, split: date) -> DataFrame:
@@ -45,11 +44,11 @@ def _learn_score(
     estimator: LinearRegression | LogisticRegression, cases: DataFrame, features: Sequence[str]
 ) -> Column:
     """Fit a linear model and return it as a column expression; without cases it is zero."""
-    with cached(cases):
-        if cases.isEmpty():
-            return F.lit(0.0)
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        model = estimator.fit(assembler.transform(cases))
+    training = pin(cases)
+    if training.isEmpty():
+        return F.lit(0.0)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = estimator.fit(assembler.transform(training))
     weighted = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)]
     return sum(weighted, F.lit(model.intercept))
 

@@ -8,7 +8,8 @@ is pairwise homogenisation (Menne and Williams, 2009) with moving windows for th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrolake.models.witnesses import with_witnesses, witness_columns
+from cirrolake.functions.values import median_of_sorted, once, sorted_known
+from cirrolake.models.witnesses import WITNESSES, choose_witnesses, with_witnesses
 from cirrolake.operators.runs import by_day
 from cirrolake.schemas import DAY_KEY, TEMP_MAX, TEMP_MIN, TEMPERATURES
 
@@ -23,51 +24,58 @@ MIN_SHIFT_C = 1.0
 MIN_AGREEING_WITNESSES = 2
 
 
-def _with_running_differences(days: DataFrame, witnesses: list[str]) -> DataFrame:
-    """For each witness, the ``sum`` and ``count`` of despiked differences before each day."""
-    in_order = by_day("location")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _differences(days: DataFrame) -> DataFrame:
+    """Each day's difference from each witness, as the median over three days.
+
+    That removes a one-day spike and leaves a step exactly where it is.
+    """
 
     def despiked(name: str) -> Column:
-        # The median of three days removes a one-day spike and leaves a step where it is.
-        today = F.col(name)
-        before, after = (F.coalesce(F.lag(name, step).over(in_order), today) for step in (1, -1))
+        today = F.col("today")[name]
+        before, after = (F.coalesce(F.col(day)[name], today) for day in ("before", "after"))
         middle = F.greatest(F.least(before, today), F.least(F.greatest(before, today), after))
-        return F.when(today.isNotNull(), middle)
-
-    def running(name: str, frame: Window) -> Column:
-        total = F.coalesce(F.sum(name).over(frame), F.lit(0.0))
-        return F.struct(total.alias("sum"), F.count(name).over(frame).alias("count"))
+        return F.when(today.isNotNull(), middle).alias(name)
 
+    in_order = by_day("location")
+    differences = F.struct(*[(F.col("mean_c") - F.col(name)).alias(name) for name in WITNESSES])
     return (
-        days.withColumns({name: F.col("mean_c") - F.col(name) for name in witnesses})
-        .withColumns({name: despiked(name) for name in witnesses})
-        .select(
-            *DAY_KEY,
-            *[running(name, earlier).alias(name) for name in witnesses],
-            *[running(name, whole).alias(f"{name}_final") for name in witnesses],
-        )
+        days.withColumn("today", differences)
+        .withColumns({"before": F.lag("today").over(in_order), "after": F.lead("today").over(in_order)})
+        .select(*DAY_KEY, *map(despiked, WITNESSES))
     )
 
 
-def _step(witness: str, days: int) -> Column:
-    """The mean difference over ``days`` readings from a day on, less that over as many before it."""
-    in_order = by_day("location")
-    now = F.col(witness)
-    start = F.lag(witness, days).over(in_order)
-    end = F.coalesce(F.lead(witness, days).over(in_order), f"{witness}_final")
+def _steps(differences: DataFrame) -> DataFrame:
+    """For each day, the sorted steps against the witnesses over the ``near`` and ``lasting`` spans.
 
-    def mean(first: Column, last: Column) -> Column:
-        total, count = (last[part] - F.coalesce(first[part], F.lit(0)) for part in ("sum", "count"))
-        return F.when(count >= MIN_COMPARED_DAYS, total / count)
-
-    return mean(now, end) - mean(start, now)
+    A step is the mean difference from the day on less that before it. All means come from running
+    totals read at five marks, so the cost does not depend on the length of the spans.
+    """
+    in_order = by_day("location")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = F.struct(
+        *[F.sum(name).over(so_far).alias(f"{name}_sum") for name in WITNESSES],
+        *[F.count(name).over(so_far).alias(f"{name}_count") for name in WITNESSES],
+    )
+    marks = {"eve": F.lag("totals").over(in_order), "final": F.last("totals").over(whole)}
+    for span, days in (("near", NEAR_DAYS), ("lasting", LASTING_DAYS)):
+        marks[f"{span}_start"] = F.lag("totals", days + 1).over(in_order)
+        marks[f"{span}_end"] = F.lead("totals", days - 1).over(in_order)
+
+    def mean(name: str, start: str, end: str) -> str:
+        total, count = (
+            f"({end}.{name}_{part} - coalesce({start}.{name}_{part}, 0))" for part in ("sum", "count")
+        )
+        return f"CASE WHEN {count} >= {MIN_COMPARED_DAYS} THEN {total} / {count} END"
 
+    def steps(span: str) -> Column:
+        start, end = f"{span}_start", f"coalesce({span}_end, final)"
+        each = [F.expr(f"{mean(name, 'eve', end)} - {mean(name, start, 'eve')}") for name in WITNESSES]
+        return once(sorted_known(*each))
 
-def _median(values: str) -> Column:
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+    marked = differences.select(*DAY_KEY, totals.alias("totals")).withColumns(marks)
+    return marked.withColumn("near", steps("near")).select(*DAY_KEY, "near", steps("lasting").alias("lasting"))
 
 
 def find_level_shifts(daily: DataFrame, locations: DataFrame) -> DataFrame:
@@ -76,17 +84,11 @@ def find_level_shifts(daily: DataFrame, locations: DataFrame) -> DataFrame:
     A location with fewer than two neighbours is never reported, since a step between two series
     could belong to either. Jumps less than ``NEAR_DAYS`` apart are reported as one.
     """
-    witnesses = witness_columns()
     means = daily.select(*DAY_KEY, ((F.col(TEMP_MAX) + F.col(TEMP_MIN)) / 2).alias("mean_c")).dropna()
-    running = _with_running_differences(with_witnesses(means, "mean_c", locations), witnesses)
-    steps = running.select(
-        *DAY_KEY,
-        *[
-            F.sort_array(F.array_compact(F.array(*[_step(name, days) for name in witnesses]))).alias(span)
-            for span, days in (("near", NEAR_DAYS), ("lasting", LASTING_DAYS))
-        ],
-    ).withColumns({"near_c": _median("near"), "lasting_c": _median("lasting")})
-
+    compared = with_witnesses(means, "mean_c", choose_witnesses(means, locations))
+    steps = _steps(_differences(compared)).withColumns(
+        {"near_c": median_of_sorted("near"), "lasting_c": median_of_sorted("lasting")}
+    )
     direction = F.signum("near_c")
     agreeing = F.size(F.filter("near", lambda step: step * direction >= MIN_SHIFT_C))
     candidates = (

@@ -3,41 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cirrolake.operators.lookup import lookup
 from cirrolake.operators.nearest import nearest_neighbours
+from cirrolake.schemas import DAY_KEY
 from cirrolake.sources.scratch import pin
 
-WITNESSES = 5
+WITNESSES = [f"witness_{position}" for position in range(1, 6)]
 WITNESS_RANGE_KM = 300.0
 
 
-def witness_columns(count: int = WITNESSES) -> list[str]:
-    return [f"witness_{position}" for position in range(1, count + 1)]
+def choose_witnesses(daily: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each location's nearest others that have readings: ``position`` and ``neighbour``."""
+    reporting = locations.join(daily.select("location").distinct(), "location", "left_semi")
+    nearest = nearest_neighbours(pin(reporting), "location", len(WITNESSES))
+    return pin(nearest.where(F.col("distance_km") <= WITNESS_RANGE_KM).drop("distance_km"))
 
 
-def with_witnesses(
-    rows: DataFrame,
-    value: str,
-    locations: DataFrame,
-    count: int = WITNESSES,
-    range_km: float = WITNESS_RANGE_KM,
-) -> DataFrame:
-    """Add :func:`witness_columns` to daily rows: ``value`` on the same day at the nearest locations.
+def with_witnesses(rows: DataFrame, value: str, chosen: DataFrame) -> DataFrame:
+    """Add the ``WITNESSES`` columns to daily rows: ``value`` on the same day at each chosen neighbour.
 
-    Each column stands for one and the same neighbour on all of a location's days. It is null where
-    that neighbour has no value, or where fewer neighbours with values lie within range.
+    A column stands for one and the same neighbour on all of a location's days, and is null where
+    there is no such neighbour or it has no value. The result is partitioned by location, ready for
+    windows along each location's days.
     """
-    values = rows.select("location", "date", value).dropna()
-    reporting = locations.join(values.select("location").distinct(), "location", "left_semi")
-    nearest = nearest_neighbours(reporting, "location", count)
-    pairs = pin(nearest.where(F.col("distance_km") <= range_km).drop("distance_km"))
+    carried = rows.drop(*DAY_KEY).columns
+    values = rows.select(F.col("location").alias("neighbour"), "date", F.col(value).alias("seen"))
+    testimony = lookup(values.dropna(), chosen, ["neighbour"]).drop("neighbour")
     columns = [
-        F.max(F.when(F.col("position") == position, F.col(value))).alias(name)
-        for position, name in enumerate(witness_columns(count), 1)
+        F.max(F.when(F.col("position") == position, F.col("seen"))).alias(name)
+        for position, name in enumerate(WITNESSES, 1)
     ]
-    testimony = (
-        values.withColumnRenamed("location", "neighbour")
-        .join(pairs, "neighbour")
-        .groupBy("location", "date")
-        .agg(*columns)
+    return (
+        rows.withColumn("position", F.lit(0))
+        .unionByName(testimony, allowMissingColumns=True)
+        .repartition("location")
+        .groupBy(*DAY_KEY)
+        .agg(F.min("position").alias("position"), *[F.max(name).alias(name) for name in carried], *columns)
+        .where(F.col("position") == 0)
+        .drop("position")
     )
-    return rows.join(testimony, ["location", "date"], "left")

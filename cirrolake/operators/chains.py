@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cirrolake.functions.values import once
 from cirrolake.operators.lookup import lookup
 from cirrolake.session import run_together
 from cirrolake.sources.scratch import pin
@@ -43,8 +44,7 @@ def _walk(nodes: DataFrame) -> DataFrame:
     return (
         nodes.groupBy("group", "start")
         .agg(F.map_from_entries(F.collect_list(F.struct("node", "parent"))).alias("parents"))
-        # The generator makes Spark work out the path once per group instead of once per node.
-        .withColumn("path", F.explode(F.array(F.aggregate(F.map_keys(parents), F.array("start"), step))))
+        .withColumn("path", once(F.aggregate(F.map_keys(parents), F.array("start"), step)))
         .select("group", "start", F.inline(F.transform(F.map_keys(parents), with_depth)))
     )
 

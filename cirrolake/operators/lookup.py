@@ -27,7 +27,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     salts = min(max(estimated_bytes(rows) // max(table_bytes, 1), 1), MOST_SALTS)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*_hashable(rows)), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _hashable(rows: DataFrame) -> list[str]:

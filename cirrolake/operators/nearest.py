@@ -44,7 +44,7 @@ def nearest_neighbours(places: DataFrame, name: str, count: int) -> DataFrame:
         F.explode(F.lit(edges).cast("array<double>")).alias("edge"),
     ).withColumn("cell", sphere.cell_of("other", "edge"))
     candidates = (
-        probes.join(targets, ["edge", "cell"])
+        probes.join(targets.hint("merge"), ["edge", "cell"])
         .where(sphere.chord("point", "other") <= F.col("radius"))
         .select("spot", "neighbour", sphere.distance_km("point", "other").alias("distance_km"))
     )

@@ -15,6 +15,13 @@ def by_day(*key: str | Column, day: str = "date") -> WindowSpec:
     return Window.partitionBy(*key).orderBy(F.unix_date(day))
 
 
+def on_adjacent_day(value: Column, step: int, *key: str) -> Column:
+    """A key's value on the calendar day before (``step`` = -1) or after (1); null without that day."""
+    in_order = by_day(*key)
+    is_that_day = F.datediff(F.lead("date", step).over(in_order), "date") == step
+    return F.when(is_that_day, F.lead(value, step).over(in_order))
+
+
 def run_id(key: Sequence[str], day: str = "date") -> Column:
     """A value shared by just those rows of a key that lie on consecutive days."""
     return F.date_sub(day, F.row_number().over(by_day(*key, day=day)))

@@ -6,7 +6,7 @@ them. A second run therefore finds nothing to do.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrolake.operators.checks import any_fails
@@ -44,11 +44,10 @@ def roll_back_failed_loads(
     return changes.withColumnRenamed(LOAD_ID, "ingestion_load_id")
 
 
-def _plausible_offers(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest plausible offer for each day, with its ``age`` behind the last stored day."""
-    newest = newest_offers(offers(responses).where(~any_fails(ALL_VALUES)))
-    placed = newest.join(last_stored_days(stored), "location")
-    return placed.withColumn("age", F.datediff("last_date", "date"))
+def _plausible_offers(responses: DataFrame, stored: DataFrame, wanted: Column) -> DataFrame:
+    """The newest plausible offer for each ``wanted`` day, judged against its location's ``last_date``."""
+    placed = lookup(responses, pin(last_stored_days(stored)), ["location"])
+    return newest_offers(offers(placed).where(wanted).where(~any_fails(ALL_VALUES)))
 
 
 def _apply_offers(silver: Table, chosen: DataFrame, run_time: datetime) -> DataFrame:
@@ -61,8 +60,8 @@ def _apply_offers(silver: Table, chosen: DataFrame, run_time: datetime) -> DataF
 def backfill_gaps(silver: Table, responses: DataFrame, run_time: datetime) -> DataFrame:
     """Insert the days behind each location's last stored day that kept responses can supply."""
     stored = silver.read()
-    behind = (F.col("age") > 0) & (F.col("date") >= FIRST_DAY)
-    gaps = _plausible_offers(responses, stored).where(behind).join(stored, DAY_KEY, "left_anti")
+    behind = (F.col("date") < F.col("last_date")) & (F.col("date") >= FIRST_DAY)
+    gaps = _plausible_offers(responses, stored, behind).join(stored, DAY_KEY, "left_anti")
     return _apply_offers(silver, gaps, run_time)
 
 
@@ -73,5 +72,6 @@ def apply_late_corrections(
     stored = silver.read()
     current = stored.select(*DAY_KEY, "updated_at", F.struct(*METRICS).alias("stored"))
     revised = (F.col("fetched_at") > F.col("updated_at")) & (F.struct(*METRICS) != F.col("stored"))
-    recent = _plausible_offers(responses, stored).where(F.col("age").between(0, lookback_days - 1))
+    in_lookback = F.datediff("last_date", "date").between(0, lookback_days - 1)
+    recent = _plausible_offers(responses, stored, in_lookback)
     return _apply_offers(silver, recent.join(current, DAY_KEY).where(revised), run_time)

@@ -4,10 +4,11 @@ import hashlib
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.functions.json_values import json_type
+from cirrolake.functions.json_values import json_number, json_type
+from cirrolake.functions.values import once
 from cirrolake.operators.checks import REASONS, failing
 from cirrolake.operators.evolution import SchemaViolation
 from cirrolake.quality.drift import DECLARED_TYPES, field_types
@@ -39,6 +40,10 @@ def column_name(field: str) -> str:
     return f"{re.sub('[^a-z0-9]', '_', field.lower())}_{digest}"
 
 
+def _typed(value: Column, kind: str) -> Column:
+    return json_number(value) if kind == "number" else value.try_cast(COLUMN_TYPES[kind])
+
+
 def _frozen_types(objects: DataFrame, table: Table, announced: Mapping[str, str]) -> dict[str, str]:
     """The JSON type that each field of the batch must have: stored, announced, or first seen."""
     first_types = field_types(objects).groupBy("field_name").agg(F.min_by("json_type", "first_seen"))
@@ -65,23 +70,24 @@ def append_evolving(
     """Append a batch of landed objects in one commit, leaving earlier files as they are.
 
     A row that gives a field another type than its frozen one is refused whole. In strict mode that
-    raises and nothing is appended; otherwise its line goes to the quarantine, with those fields as
+    raises and nothing is appended; otherwise its line goes to the quarantine, with those columns as
     ``reasons``. Give ``progress`` to make a repeated batch a no-op.
     """
-    with cached(objects):
-        types = _frozen_types(objects, table, announced)
-        values = {field: F.col("fields")[field] for field in types}
-        retyped = [F.when(json_type(values[field]) != kind, field) for field, kind in types.items()]
-        names = F.array_compact(F.array(*retyped).cast("array<string>"))
-        marked = objects.withColumn(REASONS, F.when(F.size(names) > 0, F.array_join(names, ",")))
-        if strict and (row := failing(marked).select("file_path", "line_no", REASONS).first()):
-            raise SchemaViolation(f"{row.file_path}:{row.line_no} changes the type of {row.reasons}")
-        columns = [
-            F.col("fields")[field].try_cast(COLUMN_TYPES[kind]).alias(column_name(field))
-            for field, kind in (DECLARED_TYPES | types).items()
-        ]
+    types = DECLARED_TYPES | _frozen_types(objects, table, announced)
+    values = {field: F.col("fields")[field] for field in types}
+    retyped = [F.when(json_type(values[field]) != kind, column_name(field)) for field, kind in types.items()]
+    columns = [_typed(values[field], kind).alias(column_name(field)) for field, kind in types.items()]
+    marked = objects.withColumn(REASONS, once(F.nullif(F.concat_ws(",", *retyped), F.lit("")))).select(
+        REASONS,
+        F.when(F.isnull(REASONS), F.struct(*columns)).alias("row"),
+        F.when(F.isnotnull(REASONS), F.struct("file_path", "line_no", "line_text")).alias("line"),
+    )
+    with cached(marked):
+        if strict and (first := failing(marked).first()):
+            place = f"{first.line.file_path}:{first.line.line_no}"
+            raise SchemaViolation(f"{place} changes the type of {first.reasons}")
         route(
             marked,
-            lambda accepted: table.append(accepted.select(columns), progress),
-            lambda refused: quarantine.append(refused.drop("fields"), progress),
+            lambda accepted: table.append(accepted.select("row.*"), progress),
+            lambda refused: quarantine.append(refused.select("line.*", REASONS), progress),
         )

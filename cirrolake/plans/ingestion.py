@@ -14,7 +14,7 @@ from cirrolake.operators.lookup import lookup
 from cirrolake.schemas import INITIAL_CURSOR, LOAD_ID, METRICS, ROW_ID
 from cirrolake.sources import landing
 from cirrolake.sources.responses import newest_offers, offers
-from cirrolake.sources.scratch import cached
+from cirrolake.sources.scratch import cached, pin
 from cirrolake.sources.tables import Progress, Table, empty_frame
 
 log = logging.getLogger(__name__)
@@ -109,10 +109,9 @@ def new_days(
 
     ``lookback_days`` also takes that many days at and behind the cursor again.
     """
-    # Offers are cut to one per day first, so the calendar bounds a location's rows in the join.
-    finished = newest_offers(offers(responses).where(F.col("date") < run_day))
-    due = F.col("date") > F.date_sub("cursor_date", lookback_days)
-    return finished.join(cursors, "location").where(due).select("date", "location", *METRICS)
+    due = (F.col("date") > F.date_sub("cursor_date", lookback_days)) & (F.col("date") < run_day)
+    offered = offers(lookup(responses, cursors, ["location"])).where(due)
+    return newest_offers(offered).select("date", "location", *METRICS)
 
 
 def ingest(
@@ -130,7 +129,7 @@ def ingest(
     """
     loader = Loader(responses.sparkSession, landing_path)
     loader.deliver()
-    cursors = starting_cursors(locations, loader.cursors(), history)
+    cursors = pin(starting_cursors(locations, loader.cursors(), history))
     load_id = load_id_at(run_time)
     with cached(new_days(responses, cursors, naive_utc(run_time).date(), lookback_days)) as rows:
         row_count = rows.count()

@@ -24,13 +24,6 @@ from cirrolake.sources import landing, responses
 from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
 
 
-def _lake_with_history(spark: SparkSession, data_dir: str) -> Lake:
-    daily = read_table(spark, data_dir, "weather_daily")
-    lake = Lake.scratch(daily)
-    silver.adopt_history(daily, lake.silver)
-    return lake
-
-
 def _lake_with_landing(spark: SparkSession, data_dir: str) -> Lake:
     lines = read_table(spark, data_dir, "landing_lines")
     lake = Lake.scratch(lines)
@@ -70,7 +63,7 @@ def bronze_load(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME)
 
 def silver_merge(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """The Silver table after Bronze is merged into it, with failing rows quarantined."""
-    lake = _lake_with_history(spark, data_dir)
+    lake = Lake.scratch_with_history(spark, data_dir)
     raw = read_table(spark, data_dir, "weather_raw")
     silver.merge_silver(raw, lake.silver, lake.silver_quarantine, now, strict=False)
     return lake.silver.read()
@@ -78,7 +71,7 @@ def silver_merge(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
 
 def gold_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table rebuilt from Silver."""
-    lake = _lake_with_history(spark, data_dir)
+    lake = Lake.scratch_with_history(spark, data_dir)
     gold.rebuild_gold(lake.silver, lake.gold)
     return lake.gold.read()
 
@@ -87,7 +80,7 @@ def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
 ) -> DataFrame:
     """The Gold table after a Silver upsert, with the months that had to be ``refreshed``."""
-    lake = _lake_with_history(spark, data_dir)
+    lake = Lake.scratch_with_history(spark, data_dir)
     gold.rebuild_gold(lake.silver, lake.gold)
     raw = read_table(spark, data_dir, "weather_raw")
     silver.merge_silver(raw, lake.silver, lake.silver_quarantine, now, strict=False)
@@ -111,7 +104,7 @@ def medallion_run(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIM
 
 def daily_run_report(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """Each location's rows in every layer after one whole day's run."""
-    lake = _lake_with_history(spark, data_dir)
+    lake = Lake.scratch_with_history(spark, data_dir)
     calls, locations = read_tables(spark, data_dir, "api_responses", "locations")
     medallion.run_day(lake, calls, locations, now, strict=False)
     return medallion.rows_per_layer(lake, locations)
@@ -195,13 +188,13 @@ def failed_load_rollback(
     """The restores and deletes that take failed loads out of a Silver made of Bronze's winners."""
     raw, load_runs = read_tables(spark, data_dir, "weather_raw", "load_runs")
     table = Lake.scratch(raw).silver
-    silver.adopt_history(silver.as_silver(silver.winners(raw), now), table)
+    table.replace(silver.as_silver(silver.winners(raw), now))
     return corrections.roll_back_failed_loads(table, raw, load_runs, now)
 
 
 def gap_backfill(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """The missing days that were inserted into Silver from kept responses."""
-    table = _lake_with_history(spark, data_dir).silver
+    table = Lake.scratch_with_history(spark, data_dir).silver
     return corrections.backfill_gaps(table, read_table(spark, data_dir, "api_responses"), now)
 
 
@@ -209,5 +202,5 @@ def lookback_corrections(
     spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
 ) -> DataFrame:
     """The recent Silver rows that were replaced by the service's later corrections."""
-    table = _lake_with_history(spark, data_dir).silver
+    table = Lake.scratch_with_history(spark, data_dir).silver
     return corrections.apply_late_corrections(table, read_table(spark, data_dir, "api_responses"), now)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrolake.functions.dates import moment, parse_day
+from cirrolake.functions.values import once
 from cirrolake.lake import LayerReport
 from cirrolake.operators.checks import REASONS, any_fails
 from cirrolake.operators.latest import descending, latest_per_key
@@ -21,7 +22,7 @@ RECENCY = (LOAD_ID, ROW_ID, *METRICS)
 def typed_rows(bronze: DataFrame) -> DataFrame:
     """The rows that have a date and a location, with the date typed: null if it is no real day."""
     keyed = bronze.where(F.isnotnull("date") & F.isnotnull("location"))
-    return keyed.withColumn("date", parse_day("date"))
+    return keyed.withColumn("date", once(parse_day("date")))
 
 
 def dated_rows(bronze: DataFrame) -> DataFrame:
@@ -71,12 +72,6 @@ def merge_silver(
     return LayerReport.of(silver, quarantine)
 
 
-def adopt_history(daily: DataFrame, silver: Table) -> None:
-    """Start a new Silver table from existing daily rows. A table that exists is left alone."""
-    if not silver.exists():
-        silver.replace(daily.select(*SILVER_COLUMNS))
-
-
 def read_location(silver: Table, location: str) -> DataFrame:
     """One location's readings, from the files of its bucket alone."""
     wanted = silver.spark.range(1).select(F.lit(location).alias("location"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrolake.functions.json_values import json_type, with_json_object
+from cirrolake.operators.spread import spread
 from cirrolake.schemas import LOAD_ID, METRICS, RAW_COLUMNS
 from cirrolake.sources.landing import is_blank, is_data_file, landed_objects
 
@@ -70,7 +71,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     mistyped = reduce(or_, (json_type(fields[name]) != "number" for name in METRICS))
     extra_fields = F.array_except(F.map_keys(fields), F.lit(RAW_COLUMNS))
     return (
-        with_json_object(lines, "line_text", "fields")
+        with_json_object(spread(lines, "line_text"), "line_text", "fields")
         .groupBy("file_path")
         .agg(
             is_data_file(F.col("file_path")).alias("is_read"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cirrolake.functions.json_values import json_number, with_json_object
+from cirrolake.operators.spread import spread
 from cirrolake.schemas import METRICS, RAW_COLUMNS, SOURCE_FILE
 from cirrolake.session import overridden
 from cirrolake.sources.folders import Folder
@@ -45,7 +46,7 @@ def location_folder(location: Column) -> Column:
 
 def landed_objects(lines: DataFrame) -> DataFrame:
     """The lines of data files that are well-formed objects, with their members in ``fields``."""
-    data = lines.where(is_data_file(F.col("file_path")))
+    data = spread(lines.where(is_data_file(F.col("file_path"))), "line_text")
     return with_json_object(data, "line_text", "fields").where(F.isnotnull("fields"))
 
 
@@ -123,7 +124,8 @@ def write_lines(lines: DataFrame, landing_path: str, lines_per_file: int = LINES
     Spark's own writers cannot choose file names, so the tasks stream their files through Arrow.
     Each file appears whole or not at all, and a retried task writes the same content again.
     """
-    root = Folder(lines.sparkSession, landing_path)
+    spark = lines.sparkSession
+    root = Folder(spark, landing_path)
     root.create()
     root_uri = root.uri
 
@@ -145,8 +147,8 @@ def write_lines(lines: DataFrame, landing_path: str, lines_per_file: int = LINES
             draft = f"{folder}/.{uuid.uuid4().hex}.draft"
             file_system.create_dir(folder)
             with file_system.open_output_stream(draft, compression="gzip") as stream:
-                for _, text in file_lines:
-                    stream.write(f"{text}\n".encode())
+                for chunk in itertools.batched(file_lines, 1000):
+                    stream.write("".join(f"{text}\n" for _, text in chunk).encode())
             file_system.move(draft, f"{base}/{path}")
             written += 1
         yield pyarrow.record_batch({"files": [written]})
@@ -154,9 +156,11 @@ def write_lines(lines: DataFrame, landing_path: str, lines_per_file: int = LINES
     piece = F.floor((F.col("line_no") - 1) / lines_per_file)
     marker = F.when(piece > 0, F.concat(piece.cast("string"), F.lit("~~"))).otherwise("")
     name = F.regexp_replace(_escaped(F.col("file_path")), r"[^/]+\z", F.concat(marker, F.lit("$0")))
+    # The work lies in the number of files, so tasks must not be merged for holding few bytes.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         lines.withColumn("piece", piece)
-        .repartition("file_path", "piece")
+        .repartition(tasks, "file_path", "piece")
         .sortWithinPartitions("file_path", "line_no")
         .select(name.alias("path"), "line_text")
     )

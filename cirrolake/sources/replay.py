@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cirrolake.session import estimated_bytes
@@ -29,7 +30,7 @@ def replay_rows(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
     for_all_cores = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
     files_per_batch = math.ceil(max(batch_bytes / _LARGEST_FILE_BYTES, for_all_cores, 1))
     path = scratch_folder(spark, "arrivals").path
-    rows.repartition(batches * files_per_batch).write.parquet(path)
+    rows.repartition(batches * files_per_batch, F.monotonically_increasing_id()).write.parquet(path)
     return stream_parquet(spark, path, rows.schema, files_per_batch)
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cirrolake.functions.dates import parse_iso_day
 from cirrolake.functions.json_values import json_number, with_json_object
+from cirrolake.functions.values import once
 from cirrolake.operators.latest import descending, latest_per_key
+from cirrolake.operators.spread import spread
 from cirrolake.schemas import DAY_KEY, METRICS
 
 HTTP_OK = 200
@@ -26,7 +28,8 @@ def flatten(
     else:
         bodies = responses.where(succeeded)
     arrays = ", ".join(["time: array<string>", *[f"`{name}`: array<variant>" for name in metrics]])
-    parsed = with_json_object(bodies, "body", "payload", f"struct<daily: struct<{arrays}>>")
+    shape = f"struct<daily: struct<{arrays}>>"
+    parsed = with_json_object(spread(bodies, "response_id"), "body", "payload", shape)
 
     days = F.col("payload.daily.time")
     padded = [F.coalesce(F.col("payload.daily")[name], F.array()).alias(name) for name in metrics]
@@ -43,7 +46,7 @@ def flatten(
 
 def offers(responses: DataFrame) -> DataFrame:
     """The flattened entries that name a real ``yyyy-MM-dd`` day, with ``date`` typed."""
-    return flatten(responses).withColumn("date", parse_iso_day("date")).dropna(subset="date")
+    return flatten(responses).withColumn("date", once(parse_iso_day("date"))).dropna(subset="date")
 
 
 def newest_offers(offered: DataFrame) -> DataFrame:

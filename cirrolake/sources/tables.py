@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,11 @@ def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def is_adopted(folder: str) -> bool:
+    """Whether an entry is the address of files outside the table, which may hold any partition."""
+    return ":/" in folder
+
+
 @dataclass(frozen=True)
 class Version:
     """What one commit says about the table."""
@@ -95,6 +101,10 @@ class Version:
         }
         return cls(**saved | decoded)
 
+    @property
+    def own_folders(self) -> list[str]:
+        return [folder for folder in self.folders if not is_adopted(folder)]
+
     def has_seen(self, progress: Progress | None) -> bool:
         return progress is not None and self.progress.get(progress.writer, -1) >= progress.position
 
@@ -109,11 +119,13 @@ class Version:
             return list(self.folders)
         labels = set(map(tuple, wanted.select(*map(self.layout.part, given)).distinct().collect()))
 
-        def given_parts(folder: str) -> tuple[str, ...]:
+        def is_wanted(folder: str) -> bool:
+            if is_adopted(folder):
+                return bool(labels)
             parts = dict(zip(columns, partition_of(folder).split("_")))
-            return tuple(parts[column] for column in given)
+            return tuple(parts[column] for column in given) in labels
 
-        return [folder for folder in self.folders if given_parts(folder) in labels]
+        return [folder for folder in self.folders if is_wanted(folder)]
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -188,7 +200,8 @@ class Table:
         """The rows in some data folders; columns added after a folder was written are null."""
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[(self.data / name).path for name in folders])
+        paths = [unquote(name) if is_adopted(name) else (self.data / name).path for name in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def row_count(self) -> int:
         """The number of rows, which Spark takes from the Parquet footers."""
@@ -198,6 +211,13 @@ class Table:
         """Create the table without rows, unless it exists."""
         return self.current() or self.commit(None, "create", schema, [])
 
+    def adopt(self, path: str, schema: StructType) -> Version:
+        """Create the table from existing Parquet files without copying them, unless it exists.
+
+        The files are only ever read. The first merge moves their rows into the table's own layout.
+        """
+        return self.current() or self.commit(None, "adopt", schema, [Folder(self.spark, path).uri])
+
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> Version:
         """Create the table, or replace its rows and schema."""
         base = self.current()

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrolake.lake import Lake
-from cirrolake.plans.silver import adopt_history
 from cirrolake.schemas import METRICS, RAW_COLUMNS, SOURCE_FILE
-from cirrolake.session import run_together
 from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
 from cirrolake.sources.replay import replay_landing, replay_rows
 from cirrolake.streaming import layers, monitors
@@ -38,9 +36,8 @@ def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table after all raw rows have streamed into it."""
-    raw, daily = read_tables(spark, data_dir, "weather_raw", "weather_daily")
-    lake = Lake.scratch(daily)
-    arriving, _ = run_together(spark, lambda: replay_rows(raw), lambda: adopt_history(daily, lake.silver))
+    lake = Lake.scratch_with_history(spark, data_dir)
+    arriving = replay_rows(read_table(spark, data_dir, "weather_raw"))
     layers.upsert_silver(arriving, lake.silver, lake.silver_quarantine, Runner(lake.checkpoint("silver")))
     return lake.silver.read().select("date", "location", *METRICS, "ingestion_load_id")
 
