@@ -1,3 +1,10 @@
 """Cirrolake: a Bronze, Silver and Gold lake of daily weather readings, built on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

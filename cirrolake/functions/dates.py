@@ -12,12 +12,21 @@ _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 def parse_day(column: str) -> Column:
     """The day that a ``yyyy-[M]M-[d]d`` text names, outer spaces ignored; else null."""
-    return F.when(F.col(column).rlike(_LENIENT_DAY), F.col(column).try_cast("date"))
+    return _day_if_matching(column, _LENIENT_DAY)
 
 
 def parse_iso_day(column: str) -> Column:
     """The day that an exact ``yyyy-MM-dd`` text names; else null."""
-    return F.when(F.col(column).rlike(_ISO_DAY), F.col(column).try_cast("date"))
+    return _day_if_matching(column, _ISO_DAY)
+
+
+def _day_if_matching(column: str, pattern: str) -> Column:
+    """The pattern costs more than the cast, so text in the usual shape is left to the cast alone."""
+    text = f"`{column}`"
+    usual_shape = f"""
+        octet_length({text}) = 10 AND {text} >= '1' AND substring({text}, 5, 1) = '-'
+        AND substring({text}, 8, 1) = '-' AND substring({text}, 10) BETWEEN '0' AND '9'"""
+    return F.expr(f"CASE WHEN ({usual_shape}) OR {text} RLIKE r'{pattern}' THEN try_cast({text} AS DATE) END")
 
 
 def year_month(day: Column) -> Column:

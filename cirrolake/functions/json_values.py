@@ -1,44 +1,111 @@
-"""Strict reading of JSON text through Spark's VARIANT type.
+"""Strict reading of JSON text: a text is well-formed or it is not, and no value changes its type.
 
-``from_json`` coerces between strings and numbers and gives up on a whole array when one entry has
-the wrong type. A variant keeps each value's own JSON type, so each can be judged alone.
+Left to itself, ``from_json`` accepts single quotes, ignores whatever follows the first value and
+gives up on a whole array when one entry has the wrong type.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+_SEAL = "_seal"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+# The JSON type behind each SQL type that a parsed variant can have, by that type's first letters.
+_JSON_TYPES = {
+    "STR": "string",
+    "DEC": "number",
+    "BIG": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "ARR": "array",
+    "OBJ": "object",
+}
 
-from cirrolake.functions.values import once
 
-OBJECT = "map<string,variant>"
+def json_members(text: str) -> Column:
+    """The members of the JSON object in a column, as a map to variants; null for any other text."""
+    return _whole_object(text, MapType(StringType(), VariantType()))
 
 
-def with_json_object(rows: DataFrame, text: str, name: str, shape: str = OBJECT) -> DataFrame:
-    """Add column ``name``: the members of the JSON object in column ``text``, cast to ``shape``.
+def json_record(text: str, schema: StructType) -> Column:
+    """The fields of ``schema`` from the JSON object in a column; null for any other text.
 
-    It is null unless the text is exactly one well-formed object. Spark's parser ignores whatever
-    follows the first value, so the text is parsed as ``[text, its hash]`` and the hash must come
-    out second.
+    Where a double is expected, a value that is not a JSON number becomes null and harms no other.
+    Only texts that fail the direct reading are read again, value by value.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = rows.withColumn("_sealed", once(F.try_parse_json(sealed)))
-    intact = F.try_variant_get("_sealed", "$[1]", "long") == seal
-    members = F.when(intact, F.try_variant_get("_sealed", "$[0]", shape))
-    return parsed.withColumn(name, once(members)).drop("_sealed")
+    value_by_value = _bound(
+        _whole_object(text, _doubles_as_variants(schema)), lambda record: _as_doubles(record, schema)
+    )
+    return F.coalesce(_whole_object(text, schema), value_by_value)
 
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array`` or ``object``; null for a JSON null."""
-    first = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(first == '"', "string")
-        .when(first.between("-", "9"), "number")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-    )
+    kinds = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def json_number(value: Column) -> Column:
-    """The value as a double if it is a JSON number; ``"7.5"`` and ``true`` are not."""
+    """A variant as a double if it is a JSON number; ``"7.5"`` and ``true`` are not."""
     return F.when(~F.is_variant_null(value), F.to_json(value).try_cast("double"))
+
+
+def _whole_object(text: str, shape: StructType | MapType) -> Column:
+    """The text read as ``shape``; null unless it is exactly one object and all of it fits.
+
+    The text is parsed as the first entry of an array whose second holds the text's own hash. That
+    hash comes out in its place only if the text ends where its object does.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(
+        F.lit('{"pair":['), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]}")
+    )
+    is_struct = isinstance(shape, StructType)
+    entry = StructType([*shape, StructField(_SEAL, LongType())]) if is_struct else shape
+    envelope = StructType().add("pair", ArrayType(entry)).add("fault", StringType())
+
+    def opened(parsed: Column) -> Column:
+        first, second = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
+        intact = parsed["fault"].isNull() & (second[_SEAL].try_cast("long") == seal)
+        return F.when(intact, first.dropFields(_SEAL) if is_struct else first)
+
+    return _bound(F.from_json(sealed, envelope, _STRICT), opened)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _doubles_as_variants(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _doubles_as_variants(field.dataType)) for field in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_doubles_as_variants(kind.elementType))
+    return VariantType() if isinstance(kind, DoubleType) else kind
+
+
+def _as_doubles(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        fields = [_as_doubles(value[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda entry: _as_doubles(entry, kind.elementType))
+    return json_number(value) if isinstance(kind, DoubleType) else value

@@ -9,16 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrolake.schemas import DAY_KEY, MONTH_KEY, SILVER_SCHEMA
-from cirrolake.session import estimated_bytes
+from cirrolake.session import estimated_bytes, run_together
 from cirrolake.sources.datasets import read_table, table_path
 from cirrolake.sources.scratch import scratch_folder
 from cirrolake.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
 
-_GIB = 1 << 30
-_MONTHLY_FROM_BYTES = 32 * _GIB
-_BYTES_PER_BUCKET = 64 * _GIB
+GIB = 1 << 30
+_MONTHLY_FROM_BYTES = 32 * GIB
+_BYTES_PER_BUCKET = 64 * GIB
 _FEWEST_BUCKETS = 4
 _MOST_BUCKETS = 1024
 
@@ -51,15 +51,15 @@ def gold_layout(expected_bytes: int = 0) -> Layout:
 
 
 class Lake:
-    """The landing folder and all tables below one root.
+    """All tables below one root, and the landing folder, which lies there too unless it is named.
 
     ``expected_bytes`` is the size that Silver should be laid out for when it is first created.
     """
 
-    def __init__(self, spark: SparkSession, root: str, expected_bytes: int = 0):
+    def __init__(self, spark: SparkSession, root: str, expected_bytes: int = 0, landing: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.landing = f"{self.root}/landing"
+        self.landing = landing or f"{self.root}/landing"
         daily, monthly = silver_layout(expected_bytes), gold_layout(expected_bytes)
         self.bronze = self.table("bronze/readings")
         self.silver = self.table("silver/daily", daily)
@@ -91,8 +91,17 @@ class Lake:
         return lake
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
+        """The table at a path below the root, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{name}", layout)
 
+    def existing_tables(self) -> list[Table]:
+        """Those of the lake's tables that have been created."""
+        return [member for member in vars(self).values() if isinstance(member, Table) and member.exists()]
+
+    def history(self) -> DataFrame | None:
+        """The rows of Silver, if it has been created."""
+        return self.silver.read() if self.silver.exists() else None
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a streaming job saves its progress."""
         return f"{self.root}/checkpoints/{stream_name}"
@@ -110,7 +119,7 @@ class LayerReport:
     @classmethod
     def of(cls, table: Table, quarantine: Table | None = None) -> LayerReport:
         """Count what is stored, and log it."""
-        quarantined = quarantine.row_count() if quarantine else 0
-        report = cls(table.path, table.version().number, table.row_count(), quarantined)
+        counts = run_together(table.spark, *[each.row_count for each in (table, quarantine) if each])
+        report = cls(table.path, table.version().number, *counts)
         log.info("%s", report)
         return report

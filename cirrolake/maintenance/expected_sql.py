@@ -45,3 +45,13 @@ FROM table_snapshots AS own
 JOIN heads ON heads.table_name = own.table_name
 LEFT JOIN line ON line.snapshot_id = own.snapshot_id
 """
+
+STORAGE_FOOTPRINT_SQL = f"""
+SELECT table_name, count(*) AS file_count,
+       sum(if(reason IS NULL AND removed_at IS NULL, size_bytes, 0))::BIGINT AS live_bytes,
+       sum(if(reason IS NULL AND removed_at IS NOT NULL, size_bytes, 0))::BIGINT AS retained_bytes,
+       sum(if(reason = 'expired', size_bytes, 0))::BIGINT AS expired_bytes,
+       sum(if(reason = 'orphan', size_bytes, 0))::BIGINT AS orphan_bytes
+FROM data_files LEFT JOIN ({EXPIRED_DATA_FILES_SQL}) USING (file_id, table_name, size_bytes)
+GROUP BY table_name
+"""

@@ -82,6 +82,21 @@ def deletable_files(
     return orphans.union(expired)
 
 
+def storage_footprint(files: DataFrame, deletable: DataFrame) -> DataFrame:
+    """Each table's bytes by purpose: live, retained for kept snapshots, expired or orphaned.
+
+    ``deletable`` is the result of :func:`deletable_files`.
+    """
+    in_use = F.when(F.isnull("removed_at"), "live").otherwise("retained")
+    purpose = F.coalesce("reason", in_use)
+    shares = [
+        F.sum(F.when(purpose == name, F.col("size_bytes")).otherwise(0)).alias(f"{name}_bytes")
+        for name in ("live", "retained", "expired", "orphan")
+    ]
+    judged = files.join(deletable.select("file_id", "reason"), "file_id", "left")
+    return judged.groupBy("table_name").agg(F.count("*").alias("file_count"), *shares)
+
+
 def ancestry(snapshots: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
     """Whether each snapshot is an ancestor of its table's current one, and so a rollback target."""
     current = snapshots.groupBy(F.col("table_name").alias("group")).agg(

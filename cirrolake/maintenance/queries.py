@@ -23,6 +23,12 @@ def expired_data_files(spark: SparkSession, data_dir: str, now: datetime = EXPOR
     return planning.deletable_files(*read_tables(spark, data_dir, "data_files", "table_snapshots"), now)
 
 
+def storage_footprint(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """How many of each table's bytes are live, kept for going back in time, or can be freed."""
+    files = read_table(spark, data_dir, "data_files")
+    return planning.storage_footprint(files, expired_data_files(spark, data_dir, now))
+
+
 def snapshot_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's place in the line that leads to its table's current state."""
     return planning.ancestry(read_table(spark, data_dir, "table_snapshots"))

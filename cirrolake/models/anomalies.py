@@ -105,7 +105,7 @@ def score_readings(daily: DataFrame, locations: DataFrame) -> DataFrame:
         lambda: choose_witnesses(daily, locations),
     )
     scores = _fault_scores()
-    scored = _with_context(with_witnesses(departures, "departure_c", chosen)).select(
+    scored = _with_context(with_witnesses(departures, departures, "departure_c", chosen)).select(
         "date",
         "location",
         *METRICS,

@@ -3,6 +3,9 @@
 Weather and season cancel in the difference between two nearby locations, so a jump at either one
 shows as a step in it. A step that a location has against most of its neighbours is its own. This
 is pairwise homogenisation (Menne and Williams, 2009) with moving windows for the test.
+
+The search runs on ten-day means, a tenth of the rows. Only the few locations where it finds a step
+are then compared day by day, to date and size it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,99 +15,39 @@ from cirrolake.functions.values import median_of_sorted, once, sorted_known
 from cirrolake.models.witnesses import WITNESSES, choose_witnesses, with_witnesses
 from cirrolake.operators.runs import by_day
 from cirrolake.schemas import DAY_KEY, TEMP_MAX, TEMP_MIN, TEMPERATURES
+from cirrolake.sources.scratch import pin
+
+BLOCK_DAYS = 10
+MIN_DAYS_PER_BLOCK = 7
 
-# A step is dated by comparing this many readings on each side of a day.
-NEAR_DAYS = 60
+# A step is measured over this many blocks on each side.
+NEAR_BLOCKS = 6
+MIN_NEAR_BLOCKS = 3
 
-# It must hold over a year on each side too, which a seasonal difference between two sites does not.
-LASTING_DAYS = 365
+# It must hold for up to a year on each side too, which a seasonal difference between sites does not.
+LASTING_BLOCKS = 36
+MIN_LASTING_BLOCKS = 12
 
-MIN_COMPARED_DAYS = 30
 MIN_SHIFT_C = 1.0
 MIN_AGREEING_WITNESSES = 2
 
-
-def _differences(days: DataFrame) -> DataFrame:
-    """Each day's difference from each witness, as the median over three days.
-
-    That removes a one-day spike and leaves a step exactly where it is.
-    """
-
-    def despiked(name: str) -> Column:
-        today = F.col("today")[name]
-        before, after = (F.coalesce(F.col(day)[name], today) for day in ("before", "after"))
-        middle = F.greatest(F.least(before, today), F.least(F.greatest(before, today), after))
-        return F.when(today.isNotNull(), middle).alias(name)
-
-    in_order = by_day("location")
-    differences = F.struct(*[(F.col("mean_c") - F.col(name)).alias(name) for name in WITNESSES])
-    return (
-        days.withColumn("today", differences)
-        .withColumns({"before": F.lag("today").over(in_order), "after": F.lead("today").over(in_order)})
-        .select(*DAY_KEY, *map(despiked, WITNESSES))
-    )
-
-
-def _steps(differences: DataFrame) -> DataFrame:
-    """For each day, the sorted steps against the witnesses over the ``near`` and ``lasting`` spans.
-
-    A step is the mean difference from the day on less that before it. All means come from running
-    totals read at five marks, so the cost does not depend on the length of the spans.
-    """
-    in_order = by_day("location")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = F.struct(
-        *[F.sum(name).over(so_far).alias(f"{name}_sum") for name in WITNESSES],
-        *[F.count(name).over(so_far).alias(f"{name}_count") for name in WITNESSES],
-    )
-    marks = {"eve": F.lag("totals").over(in_order), "final": F.last("totals").over(whole)}
-    for span, days in (("near", NEAR_DAYS), ("lasting", LASTING_DAYS)):
-        marks[f"{span}_start"] = F.lag("totals", days + 1).over(in_order)
-        marks[f"{span}_end"] = F.lead("totals", days - 1).over(in_order)
-
-    def mean(name: str, start: str, end: str) -> str:
-        total, count = (
-            f"({end}.{name}_{part} - coalesce({start}.{name}_{part}, 0))" for part in ("sum", "count")
-        )
-        return f"CASE WHEN {count} >= {MIN_COMPARED_DAYS} THEN {total} / {count} END"
-
-    def steps(span: str) -> Column:
-        start, end = f"{span}_start", f"coalesce({span}_end, final)"
-        each = [F.expr(f"{mean(name, 'eve', end)} - {mean(name, start, 'eve')}") for name in WITNESSES]
-        return once(sorted_known(*each))
-
-    marked = differences.select(*DAY_KEY, totals.alias("totals")).withColumns(marks)
-    return marked.withColumn("near", steps("near")).select(*DAY_KEY, "near", steps("lasting").alias("lasting"))
+# A day further than this beyond either level is a spike, and counts as if it were just that far.
+_SPIKE_FROM_C = 3.0
 
 
 def find_level_shifts(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per jump: its first ``date``, its size ``shift_c``, and how many witnesses saw it.
 
     A location with fewer than two neighbours is never reported, since a step between two series
-    could belong to either. Jumps less than ``NEAR_DAYS`` apart are reported as one.
+    could belong to either. Nor is a jump within four months of either end of a record, where it
+    cannot be told from the season. Jumps less than two months apart are reported as one.
     """
-    means = daily.select(*DAY_KEY, ((F.col(TEMP_MAX) + F.col(TEMP_MIN)) / 2).alias("mean_c")).dropna()
-    compared = with_witnesses(means, "mean_c", choose_witnesses(means, locations))
-    steps = _steps(_differences(compared)).withColumns(
-        {"near_c": median_of_sorted("near"), "lasting_c": median_of_sorted("lasting")}
-    )
-    direction = F.signum("near_c")
-    agreeing = F.size(F.filter("near", lambda step: step * direction >= MIN_SHIFT_C))
-    candidates = (
-        steps.where(F.abs("near_c") >= MIN_SHIFT_C)
-        .where(F.col("lasting_c") * direction >= F.abs("near_c") / 2)
-        .withColumns({"witness_count": F.size("near"), "agreeing_count": agreeing})
-        .where(F.col("agreeing_count") >= MIN_AGREEING_WITNESSES)
-        .where(2 * F.col("agreeing_count") > F.col("witness_count"))
-    )
-    strength = F.struct(F.abs("near_c"), "date")
-    strongest = F.max(strength).over(by_day("location").rangeBetween(-NEAR_DAYS, NEAR_DAYS))
-    return (
-        candidates.withColumn("is_peak", strength == strongest)
-        .where("is_peak")
-        .select(*DAY_KEY, F.round("near_c", 2).alias("shift_c"), "witness_count", "agreeing_count")
-    )
+    days = daily.select(*DAY_KEY, ((F.col(TEMP_MAX) + F.col(TEMP_MIN)) / 2).alias("mean_c")).dropna()
+    blocks = pin(_block_means(days))
+    chosen = choose_witnesses(blocks, locations)
+    steps = pin(_steps(with_witnesses(blocks, blocks, "mean_c", chosen)))
+    own_days, own_witnesses = (rows.join(steps, "location", "left_semi") for rows in (days, chosen))
+    return _dated(steps, with_witnesses(own_days, days, "mean_c", pin(own_witnesses)))
 
 
 def correct_level_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -136,3 +79,91 @@ def correct_level_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
             *[(F.col(name) - F.col("shift_c")).alias(f"corrected_{name}") for name in TEMPERATURES],
         )
     )
+
+
+def _block_means(days: DataFrame) -> DataFrame:
+    """The mean of each block that is nearly complete, dated by the block's first day."""
+    first_day = F.date_sub("date", F.pmod(F.unix_date("date"), F.lit(BLOCK_DAYS)))
+    enough = F.count("*") >= MIN_DAYS_PER_BLOCK
+    blocks = days.groupBy("location", first_day.alias("date"))
+    return blocks.agg(F.when(enough, F.avg("mean_c")).alias("mean_c")).dropna()
+
+
+def _levels(first: int, last: int, min_blocks: int) -> Column:
+    """The mean difference from each witness over some blocks, counted from the current one."""
+    span = by_day("location").rowsBetween(first, last)
+    levels = [
+        F.when(F.count(name).over(span) >= min_blocks, F.avg(name).over(span)).alias(name)
+        for name in WITNESSES
+    ]
+    return F.struct(*levels)
+
+
+def _steps(blocks: DataFrame) -> DataFrame:
+    """The blocks at which a location steps away from most of its witnesses, and stays there."""
+
+    def rises(span: str) -> Column:
+        before, after = F.col(f"{span}_before"), F.col(f"{span}_after")
+        return once(sorted_known(*[after[name] - before[name] for name in WITNESSES]))
+
+    around = by_day("location").rowsBetween(-NEAR_BLOCKS, NEAR_BLOCKS - 1)
+    differences = blocks.withColumns({name: F.col("mean_c") - F.col(name) for name in WITNESSES})
+    compared = differences.select(
+        *DAY_KEY,
+        _levels(-NEAR_BLOCKS, -1, MIN_NEAR_BLOCKS).alias("near_before"),
+        _levels(0, NEAR_BLOCKS - 1, MIN_NEAR_BLOCKS).alias("near_after"),
+        _levels(-LASTING_BLOCKS, -1, MIN_LASTING_BLOCKS).alias("lasting_before"),
+        _levels(0, LASTING_BLOCKS - 1, MIN_LASTING_BLOCKS).alias("lasting_after"),
+        F.min("date").over(around).alias("first_day"),
+        F.date_add(F.max("date").over(around), BLOCK_DAYS - 1).alias("last_day"),
+    )
+    direction = F.signum("step_c")
+    agreeing = F.size(F.filter("near", lambda rise: rise * direction >= MIN_SHIFT_C))
+    strength = F.struct(F.abs("step_c"), "date")
+    near_days = NEAR_BLOCKS * BLOCK_DAYS
+    strongest = F.max(strength).over(by_day("location").rangeBetween(-near_days, near_days))
+    return (
+        compared.withColumn("near", rises("near"))
+        .withColumn("step_c", median_of_sorted("near"))
+        .where(F.abs("step_c") >= MIN_SHIFT_C)
+        .withColumn("lasting", rises("lasting"))
+        .where(median_of_sorted("lasting") * direction >= F.abs("step_c") / 2)
+        .withColumns({"witness_count": F.size("near"), "agreeing_count": agreeing})
+        .where(F.col("agreeing_count") >= MIN_AGREEING_WITNESSES)
+        .where(2 * F.col("agreeing_count") > F.col("witness_count"))
+        .withColumn("is_peak", strength == strongest)
+        .where("is_peak")
+        .withColumnRenamed("date", "block")
+    )
+
+
+def _dated(steps: DataFrame, days: DataFrame) -> DataFrame:
+    """The exact day and size of each step.
+
+    A day's ``offset`` is its difference from the witnesses, measured from halfway between the two
+    levels. The running total of the offsets therefore turns on the day of the jump.
+    """
+    offsets = [
+        F.col("mean_c") - F.col(name) - (F.col("near_before")[name] + F.col("near_after")[name]) / 2
+        for name in WITNESSES
+    ]
+    limit = F.abs("step_c") / 2 + _SPIKE_FROM_C
+    earlier = by_day("location", "block").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = F.struct(
+        "date", F.sum("offset").over(earlier).alias("total"), F.count("offset").over(earlier).alias("days")
+    )
+    turn = F.min_by("so_far", F.col("so_far.total") * F.signum("step_c"))
+    before = turn["total"] / turn["days"]
+    after = (F.sum("offset") - turn["total"]) / (F.count("offset") - turn["days"])
+    return (
+        days.join(steps, "location")
+        .where(F.col("date").between(F.col("first_day"), F.col("last_day")))
+        .withColumn("offsets", once(sorted_known(*offsets)))
+        .where(F.size("offsets") > 0)
+        .withColumn("offset", F.least(F.greatest(median_of_sorted("offsets"), -limit), limit))
+        .withColumn("so_far", so_far)
+        .groupBy("location", "block", "witness_count", "agreeing_count")
+        .agg(turn["date"].alias("date"), F.round(after - before, 2).alias("shift_c"))
+        .where(F.abs("shift_c") >= MIN_SHIFT_C)
+        .select(*DAY_KEY, "shift_c", "witness_count", "agreeing_count")
+    )

@@ -177,6 +177,10 @@ class Suite:
             raise SuiteFailed(self.name, report)
         return report
 
+    def failure(self, rows: DataFrame) -> SuiteFailed:
+        """The error to raise for rows that are already known to fail, with their report."""
+        return SuiteFailed(self.name, self.report(rows).collect())
+
     def _counts(self, rows: DataFrame) -> DataFrame:
         """One row with ``<check>_checked`` and ``<check>_failed`` for every check."""
         unique = next((check for check in self.checks if isinstance(check, UniqueKey)), None)

@@ -1,8 +1,10 @@
 """Connected components of a graph, in a number of passes that grows with the log of its size."""
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = _both_ways(edges)
     labels = None
     for seed in itertools.count():
-        merged = pin(links.repartitionByRange("a").mapInArrow(_merger(seed), "node long, root long"))
+        by_node = links.repartitionByRange("a")
+        merged = pin(by_node.mapInArrow(partial(_merge_partition, seed), "node long, root long"))
         if labels is None:
             labels = merged.toDF("node", "component")
         else:
@@ -39,30 +42,24 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return pin(edges.where(F.col("a") != F.col("b")).select(F.inline(directed)).distinct())
 
 
-def _merger(seed: int) -> Callable[[Iterator], Iterator]:
+def _merge_partition(seed: int, batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
     """Union-find over one partition's edges.
 
     Roots are chosen by a hash that changes with every pass. Neighbours in different partitions
     then often pick the same one, so the graph shrinks steadily even without any locality.
     """
-
-    def merge(batches: Iterator) -> Iterator:
-        import pyarrow
-
-        parents, own_nodes = {}, set()
-
-        def root_of(node: int) -> int:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                own_nodes.add(a)
-                root, child = sorted((root_of(a), root_of(b)), key=lambda node: hash((seed, node)))
-                parents[child] = root
-        if nodes := list(own_nodes):
-            yield pyarrow.record_batch({"node": nodes, "root": [root_of(node) for node in nodes]})
-
-    return merge
+    parents, own_nodes = {}, set()
+
+    def root_of(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            own_nodes.add(a)
+            root, child = sorted((root_of(a), root_of(b)), key=lambda node: hash((seed, node)))
+            parents[child] = root
+    if nodes := list(own_nodes):
+        yield pyarrow.record_batch({"node": nodes, "root": [root_of(node) for node in nodes]})

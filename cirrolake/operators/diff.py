@@ -1,8 +1,8 @@
-"""Row-for-row comparison of two keyed tables."""
+"""Comparing two keyed tables, row for row or group by group."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,20 @@ def compare(left: DataFrame, right: DataFrame, key: Sequence[str], values: Seque
         .otherwise("different")
     )
     return paired.select(*key, outcome.alias("outcome"))
+
+
+def changed_groups(
+    before: DataFrame, after: DataFrame, group: Sequence[Column], values: Sequence[str]
+) -> DataFrame:
+    """The groups whose rows differ in ``values``, which must tell a group's rows apart on each side.
+
+    The 128-bit digests of a group's rows are combined by XOR, so equal rows cancel out. That needs
+    no join, and shuffles one row per group rather than every row of both tables.
+    """
+    # Spark's hash skips nulls, so their places are hashed as well.
+    content = [*values, *map(F.isnull, values)]
+    digests = {f"_digest_{seed}": F.xxhash64(F.lit(seed), *content) for seed in range(2)}
+    old, new = (rows.withColumns(digests).select(*group, *digests) for rows in (before, after))
+    differs = F.greatest(*[F.bit_xor(name) != 0 for name in digests])
+    groups = old.union(new).groupBy(old.drop(*digests).columns).agg(differs.alias("_differs"))
+    return groups.where("_differs").drop("_differs")

@@ -11,6 +11,11 @@ MOST_SALTS = 64
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is known to be within the session's broadcast limit."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """``rows.join(table, on, how)`` without sending all rows of a key to one task.
 
@@ -21,10 +26,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join is one of {_JOIN_TYPES}, not {how!r}")
-    table_bytes = estimated_bytes(table)
-    if table_bytes <= broadcast_limit(table.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    salts = min(max(estimated_bytes(rows) // max(table_bytes, 1), 1), MOST_SALTS)
+    salts = min(max(estimated_bytes(rows) // max(estimated_bytes(table), 1), 1), MOST_SALTS)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*_hashable(rows)), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cirrolake.functions.dates import moment
 from cirrolake.lake import LayerReport
-from cirrolake.quality.gate import gate
+from cirrolake.quality.gate import sift
 from cirrolake.quality.suites import landing_suite
 from cirrolake.schemas import INGESTED_AT, RAW_COLUMNS, SOURCE_FILE
 from cirrolake.sources import landing
@@ -38,5 +38,11 @@ def load_bronze(
     """
     suite = landing_suite(locations)
     rows = bronze_rows(landing.read_lines(bronze.spark, landing_path), run_time)
-    gate(suite.mark(rows), suite, bronze.replace, quarantine.replace, strict)
+
+    def reject(refused: DataFrame) -> None:
+        if strict and not refused.isEmpty():
+            raise suite.failure(rows)
+        quarantine.replace(refused)
+
+    bronze.replace(sift(suite.mark(rows), bronze, reject))
     return LayerReport.of(bronze, quarantine)

@@ -46,8 +46,8 @@ def roll_back_failed_loads(
 
 def _plausible_offers(responses: DataFrame, stored: DataFrame, wanted: Column) -> DataFrame:
     """The newest plausible offer for each ``wanted`` day, judged against its location's ``last_date``."""
-    placed = lookup(responses, pin(last_stored_days(stored)), ["location"])
-    return newest_offers(offers(placed).where(wanted).where(~any_fails(ALL_VALUES)))
+    offered = offers(responses, pin(last_stored_days(stored)))
+    return newest_offers(offered.where(wanted).where(~any_fails(ALL_VALUES)))
 
 
 def _apply_offers(silver: Table, chosen: DataFrame, run_time: datetime) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from cirrolake.functions.json_values import json_number, json_type
 from cirrolake.functions.values import once
-from cirrolake.operators.checks import REASONS, failing
+from cirrolake.operators.checks import REASONS
 from cirrolake.operators.evolution import SchemaViolation
-from cirrolake.quality.drift import DECLARED_TYPES, field_types
-from cirrolake.quality.gate import route
+from cirrolake.quality.drift import DECLARED_TYPES, arrival_order, field_values
+from cirrolake.quality.gate import sift
 from cirrolake.schemas import RAW_SCHEMA
-from cirrolake.sources.scratch import cached
+from cirrolake.sources.landing import landed_objects
 from cirrolake.sources.tables import Progress, Table
 
 # Fields that the service has announced: their types are frozen before they first arrive.
@@ -34,7 +34,7 @@ MOST_FIELDS = 2000
 
 def column_name(field: str) -> str:
     """A field's column. Names that Spark could confuse, such as ``Date``, are given a hash."""
-    if re.fullmatch(r"[a-z][a-z0-9_]*", field) or field in DECLARED_TYPES:
+    if field in DECLARED_TYPES or (re.fullmatch(r"[a-z][a-z0-9_]*", field) and field != REASONS):
         return field
     digest = hashlib.sha256(field.encode()).hexdigest()[:8]
     return f"{re.sub('[^a-z0-9]', '_', field.lower())}_{digest}"
@@ -45,9 +45,14 @@ def _typed(value: Column, kind: str) -> Column:
 
 
 def _frozen_types(objects: DataFrame, table: Table, announced: Mapping[str, str]) -> dict[str, str]:
-    """The JSON type that each field of the batch must have: stored, announced, or first seen."""
-    first_types = field_types(objects).groupBy("field_name").agg(F.min_by("json_type", "first_seen"))
-    seen = first_types.take(MOST_FIELDS + 1)
+    """The JSON type that each undeclared field of the batch must have: stored, announced, or first seen."""
+    seen = (
+        field_values(objects)
+        .where(~F.col("field_name").isin(*DECLARED_TYPES))
+        .groupBy("field_name")
+        .agg(F.min_by("json_type", arrival_order()))
+        .take(MOST_FIELDS + 1)
+    )
     if len(seen) > MOST_FIELDS:
         raise SchemaViolation(f"the batch has more than {MOST_FIELDS} distinct fields")
     json_types = {spark_type: kind for kind, spark_type in COLUMN_TYPES.items()}
@@ -60,34 +65,44 @@ def _frozen_types(objects: DataFrame, table: Table, announced: Mapping[str, str]
 
 
 def append_evolving(
-    objects: DataFrame,
+    lines: DataFrame,
     table: Table,
     quarantine: Table,
     strict: bool = True,
     announced: Mapping[str, str] = ANNOUNCED_TYPES,
     progress: Progress | None = None,
 ) -> None:
-    """Append a batch of landed objects in one commit, leaving earlier files as they are.
+    """Append the objects among some landed lines in one commit, leaving earlier files as they are.
 
     A row that gives a field another type than its frozen one is refused whole. In strict mode that
     raises and nothing is appended; otherwise its line goes to the quarantine, with those columns as
     ``reasons``. Give ``progress`` to make a repeated batch a no-op.
     """
+    if progress and table.has_seen(progress):
+        return
+    objects = landed_objects(lines)
     types = DECLARED_TYPES | _frozen_types(objects, table, announced)
     values = {field: F.col("fields")[field] for field in types}
     retyped = [F.when(json_type(values[field]) != kind, column_name(field)) for field, kind in types.items()]
     columns = [_typed(values[field], kind).alias(column_name(field)) for field, kind in types.items()]
-    marked = objects.withColumn(REASONS, once(F.nullif(F.concat_ws(",", *retyped), F.lit("")))).select(
-        REASONS,
-        F.when(F.isnull(REASONS), F.struct(*columns)).alias("row"),
-        F.when(F.isnotnull(REASONS), F.struct("file_path", "line_no", "line_text")).alias("line"),
-    )
-    with cached(marked):
-        if strict and (first := failing(marked).first()):
-            place = f"{first.line.file_path}:{first.line.line_no}"
-            raise SchemaViolation(f"{place} changes the type of {first.reasons}")
-        route(
-            marked,
-            lambda accepted: table.append(accepted.select("row.*"), progress),
-            lambda refused: quarantine.append(refused.select("line.*", REASONS), progress),
-        )
+    line = F.when(F.isnotnull(REASONS), F.struct("file_path", "line_text"))
+    marked = objects.withColumn(REASONS, once(F.nullif(F.concat_ws(",", *retyped), F.lit(""))))
+
+    def reject(refused: DataFrame) -> None:
+        explained = refused.select("_line.*", REASONS)
+        if strict and (first := explained.first()):
+            raise SchemaViolation(f"{first.file_path} changes the type of {first.reasons}")
+        quarantine.append(explained, progress)
+
+    accepted = sift(marked.select(*columns, REASONS, line.alias("_line")), table, reject)
+    table.append(accepted.without("_line"), progress)
+
+
+def with_announced(stored: DataFrame, announced: Mapping[str, str] = ANNOUNCED_TYPES) -> DataFrame:
+    """The stored rows, with a column of nulls for each announced field that has not arrived yet."""
+    awaited = {
+        column_name(field): F.lit(None).cast(COLUMN_TYPES[kind])
+        for field, kind in announced.items()
+        if column_name(field) not in stored.columns
+    }
+    return stored.withColumns(awaited)

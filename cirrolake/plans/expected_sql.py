@@ -235,3 +235,36 @@ SELECT date, location, offer.temperature_2m_max, offer.temperature_2m_min, offer
 FROM {_PLAUSIBLE_OFFERS} AS offer JOIN weather_daily AS held USING (date, location)
 WHERE date > last_date - 30 AND fetched_at > updated_at AND {_differ("offer", "held")}
 """
+
+LATEST_READINGS_SQL = f"SELECT {_AS_SILVER} FROM {WINNERS}"
+
+_RESTATED_FIGURES = [
+    f"SELECT year_month, location, '{name}' AS measure, published.{name}::DOUBLE AS old_value, "
+    f"revised.{name}::DOUBLE AS new_value FROM published JOIN revised USING (year_month, location)"
+    for name in _GOLD_MEASURES.split(", ")
+]
+
+GOLD_RESTATEMENTS_SQL = f"""
+WITH merged AS ({SILVER_MERGE_SQL}), published AS {monthly("weather_daily")}, revised AS {monthly("merged")}
+SELECT * FROM ({" UNION ALL ".join(_RESTATED_FIGURES)}) WHERE old_value IS DISTINCT FROM new_value
+"""
+
+_VERSION_STEPS = [
+    f"SELECT '{name}' AS metric, earlier.{name} AS old_value, later.{name} AS new_value, "
+    "started_at::DATE - date AS age FROM versions AS earlier JOIN versions AS later USING (date, location) "
+    "JOIN load_runs ON load_id = later.from_load_id WHERE later.version = earlier.version + 1"
+    for name in METRICS.split(", ")
+]
+
+REVISION_PROFILE_SQL = f"""
+WITH versions AS ({READING_HISTORY_SQL})
+SELECT metric,
+       CASE WHEN age <= 7 THEN 7 WHEN age <= 14 THEN 14 WHEN age <= 30 THEN 30
+            WHEN age <= 90 THEN 90 WHEN age <= 365 THEN 365 END AS within_days,
+       count(*) FILTER (old_value IS NULL) AS filled_values,
+       count(*) FILTER (new_value IS NULL) AS cleared_values,
+       count(new_value - old_value) AS changed_values,
+       avg(abs(new_value - old_value)) AS mean_change, max(abs(new_value - old_value)) AS max_change
+FROM ({" UNION ALL ".join(_VERSION_STEPS)})
+WHERE old_value IS DISTINCT FROM new_value GROUP BY 1, 2
+"""

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cirrolake.functions.dates import month_start, year_month
 from cirrolake.functions.exact import rounded_mean, rounded_sum
 from cirrolake.lake import LayerReport
-from cirrolake.operators.diff import compare
+from cirrolake.operators.diff import changed_groups
+from cirrolake.operators.lookup import fits_broadcast
 from cirrolake.operators.periods import per_month
-from cirrolake.schemas import DAY_KEY, METRICS, MONTH_KEY, PRECIPITATION, TEMP_MAX, TEMP_MIN
+from cirrolake.schemas import METRICS, MONTH_KEY, PRECIPITATION, TEMP_MAX, TEMP_MIN
 from cirrolake.sources.scratch import pin
 from cirrolake.sources.tables import Progress, Table
 
@@ -61,13 +62,15 @@ def refresh_months(silver: Table, gold: Table, months: DataFrame, progress: Prog
 
     Only the Silver partitions that hold these months are read. Pass ``months`` cached or pinned.
     """
-    starts = months.select("location", month_start(F.col("year_month")).alias("date"))
-    days = (
-        silver.read_partitions_of(starts)
-        .withColumn("month", F.trunc("date", "month"))
-        .join(starts.withColumnRenamed("date", "month"), ["location", "month"], "left_semi")
-    )
-    gold.merge(monthly_summary(days), MONTH_KEY, replacing=months, progress=progress)
+    starts = months.select("location", month_start(F.col("year_month")).alias("month"))
+    days = silver.read_partitions_of(starts.withColumnRenamed("month", "date"))
+    if fits_broadcast(months):
+        dated = days.withColumn("month", F.trunc("date", "month"))
+        summary = monthly_summary(dated.join(F.broadcast(starts), ["location", "month"], "left_semi"))
+    else:
+        # Adding up days where they lie costs less than shuffling them to pick out the wanted ones.
+        summary = monthly_summary(days).join(months, ["year_month", "location"], "left_semi")
+    gold.merge(summary, MONTH_KEY, replacing=months, progress=progress)
 
 
 def refresh_gold(silver: Table, gold: Table) -> DataFrame:
@@ -84,8 +87,9 @@ def refresh_gold(silver: Table, gold: Table) -> DataFrame:
     then, now = silver.version(seen), silver.version()
     before = silver.scan(then.schema, sorted(set(then.folders) - set(now.folders)))
     after = silver.scan(now.schema, sorted(set(now.folders) - set(then.folders)))
-    changed = compare(before, after, DAY_KEY, METRICS).where(F.col("outcome") != "matched")
-    months = pin(months_of(changed))
+    month = F.trunc("date", "month").alias("month")
+    changed = changed_groups(before, after, [F.col("location"), month], ["date", *METRICS])
+    months = pin(changed.select("location", year_month(F.col("month")).alias("year_month")))
     refresh_months(silver, gold, months, Progress(_SILVER_VERSION, now.number))
     return months
 
@@ -95,3 +99,15 @@ def preview(gold: DataFrame, count: int = 5) -> DataFrame:
     order = [F.desc("year_month"), F.asc("location")]
     position = F.row_number().over(Window.orderBy(*order))
     return gold.orderBy(*order).limit(count).select(position.alias("position"), "*")
+
+
+def restatements(published: DataFrame, revised: DataFrame) -> DataFrame:
+    """Each ``measure`` of a published month that is different in a revised summary, old and new."""
+    old, new = (
+        summary.select(*MONTH_KEY, F.array(*MEASURES).alias(name))
+        for summary, name in ((published, "old_value"), (revised, "new_value"))
+    )
+    figures = F.arrays_zip(F.lit(MEASURES).alias("measure"), "old_value", "new_value")
+    differs = ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    changed_months = old.join(new, ["year_month", "location"]).where(differs)
+    return changed_months.select("year_month", "location", F.inline(figures)).where(differs)

@@ -1,5 +1,6 @@
 """Earlier versions of the readings: those that Bronze still holds, and those of a stored table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -68,6 +69,36 @@ def reading_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
+def revisions_by_age(
+    versions: DataFrame, load_runs: DataFrame, lookbacks: Sequence[int] = (7, 14, 30, 90, 365)
+) -> DataFrame:
+    """The changes between :func:`reading_versions`, by the shortest lookback that would catch them.
+
+    ``within_days`` bounds a day's age when the revising load started, and is null beyond the last
+    of ``lookbacks``. A revision fills, clears or changes a value; only the last kind has a size.
+    """
+    in_order = Window.partitionBy(*DAY_KEY).orderBy("from_load_id")
+    steps = [F.struct(F.lag(name).over(in_order).alias("old"), F.col(name).alias("new")) for name in METRICS]
+    revisions = versions.withColumns(dict(zip(METRICS, steps))).where(F.col("version") > 1)
+    starts = load_runs.select(F.col("load_id").alias("from_load_id"), "started_at")
+    age = F.datediff(F.col("started_at").cast("date"), "date")
+    old, new = F.col("step.old"), F.col("step.new")
+    return (
+        lookup(revisions, starts, ["from_load_id"])
+        .withColumn("within_days", F.coalesce(*[F.when(age <= days, days) for days in sorted(lookbacks)]))
+        .unpivot("within_days", list(METRICS), "metric", "step")
+        .where(~old.eqNullSafe(new))
+        .groupBy("metric", "within_days")
+        .agg(
+            F.count_if(old.isNull()).alias("filled_values"),
+            F.count_if(new.isNull()).alias("cleared_values"),
+            F.count(new - old).alias("changed_values"),
+            F.avg(F.abs(new - old)).alias("mean_change"),
+            F.max(F.abs(new - old)).alias("max_change"),
+        )
+    )
+
+
 def version_summaries(silver: Table) -> DataFrame:
     """What each readable version of a Silver table holds per location, to choose one to go back to."""
     versions = [

@@ -1,6 +1,7 @@
 """Ingestion: land each location's days after its cursor, exactly once."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -14,7 +15,7 @@ from cirrolake.operators.lookup import lookup
 from cirrolake.schemas import INITIAL_CURSOR, LOAD_ID, METRICS, ROW_ID
 from cirrolake.sources import landing
 from cirrolake.sources.responses import newest_offers, offers
-from cirrolake.sources.scratch import cached, pin
+from cirrolake.sources.scratch import pinned
 from cirrolake.sources.tables import Progress, Table, empty_frame
 
 log = logging.getLogger(__name__)
@@ -48,8 +49,8 @@ class Loader:
         """The last day landed for each location, as ``cursor_date``."""
         return self._cursors.read()
 
-    def land(self, rows: DataFrame, load_id: str) -> int:
-        """Land rows that are unique by ``location`` and ``date``; return the number of files.
+    def land(self, rows: DataFrame, load_id: str) -> LoadReport:
+        """Land rows that are unique by ``location`` and ``date``. Without rows, no file is left.
 
         The rows may bring new columns. If one changes a landed column's type, nothing is landed.
         """
@@ -59,8 +60,13 @@ class Loader:
             all_landed = empty_frame(self._spark, evolve_schema(earlier.schema, stamped.schema))
             stamped = all_landed.unionByName(stamped, allowMissingColumns=True)
         self.deliver()
-        self._outbox.replace(stamped)
-        return self.deliver()
+        load = self._outbox.draft(stamped)
+        if row_count := self._outbox.scan(load.schema, load.folders).count():
+            self._outbox.replace(load)
+        files = self.deliver()
+        # Of a delivered load only the commit is needed, which records the landed types.
+        self._outbox.discard(load)
+        return LoadReport(load_id, row_count, files)
 
     def deliver(self) -> int:
         """Finish the load in the outbox, if it is unfinished; return the number of files."""
@@ -103,15 +109,18 @@ def starting_cursors(locations: DataFrame, saved: DataFrame, history: DataFrame
 
 
 def new_days(
-    responses: DataFrame, cursors: DataFrame, run_day: date, lookback_days: int = 0
+    responses: DataFrame,
+    cursors: DataFrame,
+    run_day: date,
+    lookback_days: int = 0,
+    metrics: Sequence[str] = METRICS,
 ) -> DataFrame:
     """The newest reading of each day after a location's cursor and before the unfinished run day.
 
     ``lookback_days`` also takes that many days at and behind the cursor again.
     """
     due = (F.col("date") > F.date_sub("cursor_date", lookback_days)) & (F.col("date") < run_day)
-    offered = offers(lookup(responses, cursors, ["location"])).where(due)
-    return newest_offers(offered).select("date", "location", *METRICS)
+    return newest_offers(offers(responses, cursors, metrics).where(due)).select("date", "location", *metrics)
 
 
 def ingest(
@@ -121,19 +130,18 @@ def ingest(
     run_time: datetime,
     history: DataFrame | None = None,
     lookback_days: int = 0,
+    metrics: Sequence[str] = METRICS,
 ) -> LoadReport:
-    """Run one ingestion. With nothing new it writes no files.
+    """Run one ingestion, after finishing any that was stopped. With nothing new it lands no files.
 
     ``history`` is an existing Silver table. It gives the first cursor of locations that this
     landing folder has not seen yet.
     """
     loader = Loader(responses.sparkSession, landing_path)
     loader.deliver()
-    cursors = pin(starting_cursors(locations, loader.cursors(), history))
-    load_id = load_id_at(run_time)
-    with cached(new_days(responses, cursors, naive_utc(run_time).date(), lookback_days)) as rows:
-        row_count = rows.count()
-        report = LoadReport(load_id, row_count, loader.land(rows, load_id) if row_count else 0)
+    with pinned(starting_cursors(locations, loader.cursors(), history)) as cursors:
+        rows = new_days(responses, cursors, naive_utc(run_time).date(), lookback_days, metrics)
+        report = loader.land(rows, load_id_at(run_time))
     log.info("%s", report)
     return report
 
@@ -143,22 +151,25 @@ def loads_with_status(load_runs: DataFrame, status: str) -> DataFrame:
     return load_runs.where(F.col("status") == status).withColumnRenamed("load_id", LOAD_ID)
 
 
-def plan_fetches(locations: DataFrame, raw: DataFrame, load_runs: DataFrame, run_day: date) -> DataFrame:
-    """The date range to request next for each location, with cursors recovered from Bronze.
-
-    Only completed loads move a cursor. The range ends the day before ``run_day``; a location that
-    has reached it is ``up_to_date`` and gets no range.
-    """
+def recovered_cursors(raw: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """Each location's ``cursor_date`` as Bronze shows it. Only completed loads move a cursor."""
     completed = loads_with_status(load_runs, "loaded").select(LOAD_ID)
-    reached = (
+    return (
         lookup(raw.select("location", "date", LOAD_ID), completed, [LOAD_ID], "left_semi")
         .groupBy("location")
-        .agg(F.max(parse_day("date")).alias("last_date"))
+        .agg(F.max(parse_day("date")).alias("cursor_date"))
     )
-    cursor = F.greatest("last_date", F.lit(INITIAL_CURSOR))
+
+
+def plan_fetches(locations: DataFrame, cursors: DataFrame, run_day: date) -> DataFrame:
+    """The date range to request next for each location: from its cursor to the day before ``run_day``.
+
+    A location that has reached that day is ``up_to_date`` and gets no range.
+    """
+    cursor = F.greatest("cursor_date", F.lit(INITIAL_CURSOR))
     end = F.lit(run_day - timedelta(days=1))
     behind = cursor < end
-    return locations.join(reached, "location", "left").select(
+    return locations.join(cursors, "location", "left").select(
         "location",
         "latitude",
         "longitude",

@@ -30,6 +30,10 @@ class DailyReport:
     main_path: MedallionReport
     sql_path: SqlPathReport
 
+    @property
+    def passed(self) -> bool:
+        return self.sql_path.passed
+
 
 def _bronze(lake: Lake, locations: DataFrame, run_time: datetime, strict: bool) -> LayerReport:
     return load_bronze(lake.landing, locations, lake.bronze, lake.bronze_quarantine, run_time, strict)
@@ -58,8 +62,7 @@ def run_day(
 
     If one path fails, the other still runs to its end before the failure is raised.
     """
-    history = lake.silver.read() if lake.silver.exists() else None
-    load = ingest(responses, locations, lake.landing, run_time, history)
+    load = ingest(responses, locations, lake.landing, run_time, lake.history())
     bronze = _bronze(lake, locations, run_time, strict)
     main_path, sql_path = run_together(
         lake.spark,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrolake.lake import Lake
-from cirrolake.operators.merge import upsert
+from cirrolake.operators.spread import spread
 from cirrolake.plans import (
     bronze,
     corrections,
@@ -19,7 +19,7 @@ from cirrolake.plans import (
     silver,
     sql_path,
 )
-from cirrolake.schemas import DAY_KEY, LOAD_ID, METRICS, MONTH_KEY, RAW_COLUMNS
+from cirrolake.schemas import LOAD_ID, METRICS, MONTH_KEY, RAW_COLUMNS
 from cirrolake.sources import landing, responses
 from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
 
@@ -33,14 +33,14 @@ def _lake_with_landing(spark: SparkSession, data_dir: str) -> Lake:
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each day listed in a successful response."""
-    days = responses.flatten(read_table(spark, data_dir, "api_responses"))
+    days = responses.flatten(spread(read_table(spark, data_dir, "api_responses"), "response_id"))
     return days.select("response_id", "position", "date", "location", *METRICS)
 
 
 def fetch_windows(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """The date range that each location should request next."""
-    tables = read_tables(spark, data_dir, "locations", "weather_raw", "load_runs")
-    return ingestion.plan_fetches(*tables, now.date())
+    locations, raw, load_runs = read_tables(spark, data_dir, "locations", "weather_raw", "load_runs")
+    return ingestion.plan_fetches(locations, ingestion.recovered_cursors(raw, load_runs), now.date())
 
 
 def ingest_to_landing(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
@@ -61,6 +61,11 @@ def bronze_load(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME)
     return lake.bronze.read()
 
 
+def latest_readings(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """Bronze cleaned, typed and cut to the latest load of each location and day, before any check."""
+    return silver.as_silver(silver.winners(read_table(spark, data_dir, "weather_raw")), now)
+
+
 def silver_merge(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """The Silver table after Bronze is merged into it, with failing rows quarantined."""
     lake = Lake.scratch_with_history(spark, data_dir)
@@ -90,6 +95,13 @@ def gold_incremental_refresh(
     return flagged.select(*stored.columns, "refreshed")
 
 
+def gold_restatements(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """The published monthly figures that merging Bronze into Silver would change."""
+    raw, daily = read_tables(spark, data_dir, "weather_raw", "weather_daily")
+    merged = silver.after_merge(raw, daily, now)
+    return gold.restatements(gold.monthly_summary(daily), gold.monthly_summary(merged))
+
+
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the monthly summary, newest month first."""
     return gold.preview(gold.monthly_summary(read_table(spark, data_dir, "weather_daily")))
@@ -140,7 +152,7 @@ def sql_path_tests(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TI
 def path_parity(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """Agreement per layer and location between what the two paths make of the same Bronze."""
     raw, daily = read_tables(spark, data_dir, "weather_raw", "weather_daily")
-    main = upsert(daily, silver.as_silver(silver.plausible_winners(raw), now), DAY_KEY)
+    main = silver.after_merge(raw, daily, now)
     second = sql_path.silver_model(raw, now)
     return parity.compare_paths(main, gold.monthly_summary(main), second, sql_path.gold_model(second))
 
@@ -152,17 +164,10 @@ def append_with_new_columns(
     lines = read_table(spark, data_dir, "landing_lines")
     lake = Lake.scratch(lines)
     table, quarantine = lake.table("bronze/all_fields"), lake.table("bronze/retyped")
-    objects = landing.landed_objects(lines)
-    earlier = F.coalesce(F.col("fields")[LOAD_ID].cast("string") < later_loads, F.lit(False))
-    for batch in (objects.where(earlier), objects.where(~earlier)):
+    earlier = F.coalesce(F.get_json_object("line_text", f"$.{LOAD_ID}") < later_loads, F.lit(False))
+    for batch in (lines.where(earlier), lines.where(~earlier)):
         evolving.append_evolving(batch, table, quarantine, strict=False)
-    stored = table.read()
-    awaited = {
-        field: F.lit(None).cast(evolving.COLUMN_TYPES[kind])
-        for field, kind in evolving.ANNOUNCED_TYPES.items()
-        if field not in stored.columns
-    }
-    return stored.withColumns(awaited).select(*RAW_COLUMNS, *evolving.ANNOUNCED_TYPES)
+    return evolving.with_announced(table.read()).select(*RAW_COLUMNS, *evolving.ANNOUNCED_TYPES)
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +187,12 @@ def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reading_versions(read_table(spark, data_dir, "weather_raw"))
 
 
+def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a day each metric gets revised, and by how much."""
+    raw, load_runs = read_tables(spark, data_dir, "weather_raw", "load_runs")
+    return history.revisions_by_age(history.reading_versions(raw), load_runs)
+
+
 def failed_load_rollback(
     spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
 ) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from cirrolake.functions.dates import moment, parse_day
 from cirrolake.functions.values import once
 from cirrolake.lake import LayerReport
-from cirrolake.operators.checks import REASONS, any_fails
+from cirrolake.operators.checks import any_fails, failing
 from cirrolake.operators.latest import descending, latest_per_key
-from cirrolake.quality.gate import gate
-from cirrolake.quality.suites import SILVER_SUITE, SILVER_VALUES
-from cirrolake.schemas import DAY_KEY, LOAD_ID, METRICS, ROW_ID, SILVER_COLUMNS, SILVER_SCHEMA
+from cirrolake.operators.merge import upsert
+from cirrolake.quality.gate import route
+from cirrolake.quality.suites import SILVER_SUITE, SILVER_VALUES, silver_suite
+from cirrolake.schemas import DAY_KEY, LOAD_ID, METRICS, RAW_COLUMNS, ROW_ID, SILVER_COLUMNS, SILVER_SCHEMA
+from cirrolake.sources.scratch import pinned
 from cirrolake.sources.tables import Table
 
 # Load ids compare as text, so "7" is newer than "12". The rest only makes the choice repeatable.
@@ -51,6 +53,11 @@ def as_silver(rows: DataFrame, run_time: datetime, *also: str) -> DataFrame:
     return rows.withColumns(stamps).select(*SILVER_COLUMNS, *also)
 
 
+def after_merge(bronze: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows that Silver would hold after :func:`merge_silver`, without writing anything."""
+    return upsert(stored, as_silver(plausible_winners(bronze), run_time), DAY_KEY)
+
+
 def merge_silver(
     bronze: DataFrame, silver: Table, quarantine: Table, run_time: datetime, strict: bool = True
 ) -> LayerReport:
@@ -59,19 +66,31 @@ def merge_silver(
     In strict mode a failed Silver check raises and Silver stays as it was. Otherwise failing
     winners, and rows whose date is no real day (kept in ``date_text``), replace the quarantine.
     """
-    undated = typed_rows(bronze.withColumn("date_text", F.col("date"))).where(F.isnull("date"))
-    marked = SILVER_SUITE.mark(winners(bronze)).unionByName(
-        undated.withColumn(REASONS, F.lit("date_not_null")), allowMissingColumns=True
-    )
-
-    def merge(batch: DataFrame) -> None:
+    with pinned(_checked_batch(bronze)) as batch:
+        if strict and not failing(batch).isEmpty():
+            raise SILVER_SUITE.failure(batch)
         silver.create(SILVER_SCHEMA)
-        silver.merge(as_silver(batch, run_time), DAY_KEY)
-
-    gate(marked, SILVER_SUITE, merge, quarantine.replace, strict)
+        route(batch, lambda passed: silver.merge(as_silver(passed, run_time), DAY_KEY), quarantine.replace)
     return LayerReport.of(silver, quarantine)
 
 
+def _checked_batch(bronze: DataFrame) -> DataFrame:
+    """The winners and each distinct row without a real day, marked by the Silver checks.
+
+    A row without a day is given a key of its own, so that one scan of Bronze yields both.
+    """
+    undated = F.isnull("date")
+    typed = typed_rows(bronze.withColumn("date_text", F.col("date"))).withColumns(
+        {
+            "date_text": F.when(undated, F.col("date_text")),
+            "own_key": F.when(undated, F.struct("date_text", *RECENCY)),
+        }
+    )
+    key = [*DAY_KEY, "own_key"]
+    batch = latest_per_key(typed.select(*RAW_COLUMNS, "date_text", "own_key"), key, descending(*RECENCY))
+    return silver_suite(key).mark(batch).drop("own_key")
+
+
 def read_location(silver: Table, location: str) -> DataFrame:
     """One location's readings, from the files of its bucket alone."""
     wanted = silver.spark.range(1).select(F.lit(location).alias("location"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cirrolake.functions.dates import naive_utc
 from cirrolake.lake import Lake
 from cirrolake.schemas import DAY_KEY
-from cirrolake.sources.scratch import cached
+from cirrolake.sources.scratch import pinned
 from cirrolake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -66,8 +66,8 @@ def merge_silver(bronze: DataFrame, silver: Table, run_time: datetime) -> None:
     if not silver.exists():
         silver.replace(batch)
         return
-    with cached(batch):
-        silver.merge(batch, DAY_KEY)
+    with pinned(batch) as rows:
+        silver.merge(rows, DAY_KEY)
 
 
 def run_models(bronze: DataFrame, lake: Lake, run_time: datetime) -> None:

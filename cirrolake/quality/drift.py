@@ -3,10 +3,11 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrolake.functions.json_values import json_type, with_json_object
+from cirrolake.functions.json_values import json_members, json_type
+from cirrolake.functions.values import once
 from cirrolake.operators.spread import spread
 from cirrolake.schemas import LOAD_ID, METRICS, RAW_COLUMNS
 from cirrolake.sources.landing import is_blank, is_data_file, landed_objects
@@ -14,27 +15,37 @@ from cirrolake.sources.landing import is_blank, is_data_file, landed_objects
 DECLARED_TYPES = {name: "number" if name in METRICS else "string" for name in RAW_COLUMNS}
 
 
-def field_types(objects: DataFrame) -> DataFrame:
-    """One row per field name and JSON type among landed objects; JSON nulls have no type.
+def field_values(objects: DataFrame) -> DataFrame:
+    """The ``field_name`` and ``json_type`` of each member of landed objects that is not a JSON null.
 
-    ``first_seen`` orders by load id with nulls last, then by file and line.
+    Lines read straight from the folder have no ``line_no``; within a file they count as level.
     """
     load_id = F.col("fields")[LOAD_ID].cast("string").alias("load_id")
-    values = objects.select("file_path", "line_no", load_id, F.explode("fields"))
+    line_no = F.col("line_no") if "line_no" in objects.columns else F.lit(0).alias("line_no")
+    return (
+        objects.select("file_path", line_no, load_id, "fields")
+        .select("file_path", "line_no", "load_id", F.explode("fields").alias("field_name", "value"))
+        .where(~F.is_variant_null("value"))
+        .withColumn("json_type", json_type(F.col("value")))
+        .drop("value")
+    )
+
+
+def arrival_order() -> Column:
+    """The order in which :func:`field_values` came: by load id with nulls last, file and line."""
+    return F.struct(F.isnull("load_id"), "load_id", "file_path", "line_no", "json_type")
+
+
+def _field_types(objects: DataFrame) -> DataFrame:
     per_file = (
-        values.where(~F.is_variant_null("value"))
-        .groupBy(
-            F.col("key").alias("field_name"),
-            json_type(F.col("value")).alias("json_type"),
-            "file_path",
-            "load_id",
-        )
+        field_values(objects)
+        .groupBy("field_name", "json_type", "file_path", "load_id")
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
     )
     return per_file.groupBy("field_name", "json_type").agg(
         F.sum("lines").alias("line_count"),
         F.count_distinct("file_path").alias("file_count"),
-        F.min(F.struct(F.isnull("load_id"), "load_id", "file_path", "line_no")).alias("first_seen"),
+        F.min(arrival_order()).alias("first_seen"),
     )
 
 
@@ -51,7 +62,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         .when(declared.isNull(), "added")
         .otherwise("declared")
     )
-    return field_types(landed_objects(lines)).select(
+    return _field_types(landed_objects(lines)).select(
         "field_name",
         "json_type",
         "line_count",
@@ -71,7 +82,8 @@ def file_audit(lines: DataFrame) -> DataFrame:
     mistyped = reduce(or_, (json_type(fields[name]) != "number" for name in METRICS))
     extra_fields = F.array_except(F.map_keys(fields), F.lit(RAW_COLUMNS))
     return (
-        with_json_object(spread(lines, "line_text"), "line_text", "fields")
+        spread(lines, "line_text")
+        .withColumn("fields", once(json_members("line_text")))
         .groupBy("file_path")
         .agg(
             is_data_file(F.col("file_path")).alias("is_read"),

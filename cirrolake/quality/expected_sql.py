@@ -9,6 +9,7 @@ from cirrolake.sources.expected_sql import (
     LANDED_ROWS,
     METRICS,
     NUMBER_TYPES,
+    OFFERS,
     PARSED_LINES,
     RAW_COLUMNS,
     UNKNOWN_LOCATION,
@@ -212,3 +213,35 @@ SELECT * FROM ({" UNION ALL ".join(_PROFILES)}) AS profile (
     column_name, row_count, null_count, distinct_count, min_value, max_value, mean_value,
     min_length, max_length, top_value)
 """
+
+DAILY_LOAD_HEALTH_SQL = """
+WITH days AS (
+    SELECT unnest(generate_series(min(started_at)::DATE, DATE '2027-01-01', INTERVAL 1 DAY))::DATE AS run_date
+    FROM load_runs),
+runs AS (
+    SELECT *, status = 'loaded' AS loaded,
+           (SELECT count(*) FROM weather_raw WHERE _dlt_load_id = load_id) AS row_count
+    FROM load_runs)
+SELECT run_date, count(load_id) AS run_count, count(*) FILTER (attempt > 1) AS retried_runs,
+       count(*) FILTER (loaded) AS completed_runs,
+       count(*) FILTER (loaded AND finished_at <= started_at + INTERVAL 20 MINUTES) AS timely_runs,
+       coalesce(sum(row_count) FILTER (loaded), 0)::BIGINT AS loaded_rows,
+       CASE 0 WHEN run_count THEN 'missed' WHEN completed_runs THEN 'failed' WHEN timely_runs THEN 'late'
+              WHEN loaded_rows THEN 'empty' ELSE 'ok' END AS verdict
+FROM days LEFT JOIN runs ON started_at::DATE = run_date GROUP BY run_date
+"""
+
+
+def _last_day(rows: str) -> str:
+    return f"(SELECT max(date) FROM {rows} WHERE location = place.location AND date < DATE '2027-01-01')"
+
+
+LOCATION_FRESHNESS_SQL = f"""
+SELECT * EXCLUDE (reached), (DATE '2026-12-31' - reached)::INTEGER AS days_behind,
+       CASE WHEN days_behind = 0 THEN NULL WHEN last_bronze_date > reached THEN 'merge'
+            WHEN last_offered_date > reached THEN 'ingestion' ELSE 'service' END AS held_up_at
+FROM (SELECT *, coalesce(last_silver_date, DATE '2023-12-31') AS reached
+      FROM (SELECT location, {_last_day(OFFERS)} AS last_offered_date, {_last_day(DATED)} AS last_bronze_date,
+                   {_last_day("weather_daily")} AS last_silver_date
+            FROM locations AS place))
+"""

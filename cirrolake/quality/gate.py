@@ -1,30 +1,46 @@
-"""The gate in front of a write: stop the job, or set the failing rows aside."""
+"""The gate in front of a write: stop the job, or set the failing rows aside.
+
+Both functions take rows that a suite has marked with their ``reasons``.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cirrolake.operators.checks import REASONS, Suite, failing, passing
+from cirrolake.operators.checks import REASONS, failing, passing
 from cirrolake.session import run_together
-from cirrolake.sources.scratch import cached
+from cirrolake.sources.tables import Draft, Table
 
 Sink = Callable[[DataFrame], object]
 
 
-def route(marked: DataFrame, accept: Sink, reject: Sink) -> None:
-    """Hand the passing and the failing rows to their sinks, which run side by side."""
-    # Failing rows are few and scattered, and would otherwise make one tiny file per task.
-    rejected = failing(marked).hint("rebalance")
-    accepted = passing(marked)
-    run_together(marked.sparkSession, lambda: accept(accepted), lambda: reject(rejected))
+def sift(marked: DataFrame, table: Table, reject: Sink) -> Draft:
+    """Write the rows once, hand the failing ones to ``reject``, and return a draft of the others.
 
+    The input is read a single time and never cached, and the files that the caller then commits
+    hold the very rows that were checked. If ``reject`` raises, nothing written here is kept.
+    """
+    accepted, refused = table.draft_apart(marked, F.isnotnull(REASONS))
+    try:
+        reject(_gathered(table.scan(refused.schema, refused.folders)))
+    except Exception:
+        table.discard(accepted)
+        raise
+    finally:
+        table.discard(refused)
+    return accepted.without(REASONS)
 
-def gate(marked: DataFrame, suite: Suite, accept: Sink, reject: Sink, strict: bool) -> None:
-    """Route rows marked by ``suite``; in strict mode raise first if any check failed.
 
-    The rows are computed once, so those that were checked are the very ones that are written.
+def route(marked: DataFrame, accept: Sink, reject: Sink) -> None:
+    """Hand the passing and the failing rows to their sinks, which run side by side.
+
+    This suits sinks that do more than store their rows. Pass ``marked`` cached or pinned.
     """
-    with cached(marked):
-        if strict:
-            suite.require(marked.drop(REASONS))
-        route(marked, accept, reject)
+    accepted, refused = passing(marked), _gathered(failing(marked))
+    run_together(marked.sparkSession, lambda: accept(accepted), lambda: reject(refused))
+
+
+def _gathered(refused: DataFrame) -> DataFrame:
+    """Failing rows are few and scattered, and would otherwise make one tiny file per task."""
+    return refused.hint("rebalance")

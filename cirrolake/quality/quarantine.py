@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cirrolake.operators.checks import REASONS, any_fails
 from cirrolake.operators.lookup import lookup
-from cirrolake.quality.gate import route
+from cirrolake.quality.gate import sift
 from cirrolake.quality.suites import METRIC_RANGES, fault_suite, landing_suite, location_known
 from cirrolake.schemas import LOAD_ID
 from cirrolake.session import run_together
@@ -17,7 +17,7 @@ from cirrolake.sources.tables import Progress, Table
 
 def separate_faults(raw: DataFrame, locations: DataFrame, clean: Table, quarantine: Table) -> None:
     """Replace one table with the faultless rows and the other with the rest and their ``reasons``."""
-    route(fault_suite(locations).mark(raw), clean.replace, quarantine.replace)
+    clean.replace(sift(fault_suite(locations).mark(raw), clean, quarantine.replace))
 
 
 def repair(quarantined: DataFrame, locations: DataFrame) -> DataFrame:
@@ -58,6 +58,29 @@ def release_repaired(
     return outcomes
 
 
+def match_unknown_locations(raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each unregistered name among raw rows, with the registered one that it probably stands for.
+
+    Names match if they differ only in case, accents, Unicode form, outer spaces, or spaces and
+    hyphens for underscores. ``suggested_location`` is null unless exactly one registered name does.
+    """
+    spelling = F.collate(F.translate(F.trim("location"), " -", "__"), "UNICODE_CI_AI").alias("spelling")
+    registered = locations.groupBy(spelling).agg(
+        F.count("*").alias("match_count"),
+        F.when(F.count("*") == 1, F.min("location")).alias("suggested_location"),
+    )
+    return (
+        raw.dropna(subset="location")
+        .groupBy("location")
+        .agg(F.count("*").alias("row_count"))
+        .join(locations, "location", "left_anti")
+        .select("*", spelling)
+        .join(registered, "spelling", "left")
+        .drop("spelling")
+        .fillna({"match_count": 0})
+    )
+
+
 def load_verdicts(raw: DataFrame, locations: DataFrame) -> DataFrame:
     """Per load: its rows, how many fail a landing check, and whether it may be ``published``."""
     suite = landing_suite(locations)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cirrolake.lake import Lake
 from cirrolake.plans import silver
-from cirrolake.quality import audits, coverage, drift, profiles, quarantine
-from cirrolake.quality.gate import route
+from cirrolake.quality import audits, coverage, drift, profiles, quarantine, timeliness
+from cirrolake.quality.gate import sift
 from cirrolake.quality.suites import SILVER_SUITE, landing_suite
 from cirrolake.schemas import FIRST_DAY, METRICS, RAW_COLUMNS
 from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
@@ -40,7 +40,8 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row that failed the landing checks, after repair, and whether it reached Bronze."""
     raw, locations = read_tables(spark, data_dir, "weather_raw", "locations")
     lake = Lake.scratch(raw)
-    route(landing_suite(locations).mark(raw), lake.bronze.replace, lake.bronze_quarantine.replace)
+    marked = landing_suite(locations).mark(raw)
+    lake.bronze.replace(sift(marked, lake.bronze, lake.bronze_quarantine.replace))
     outcomes = quarantine.release_repaired(
         lake.bronze_quarantine, lake.bronze, lake.repairs, locations
     )
@@ -48,6 +49,11 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(*RAW_COLUMNS, original_location, "released")
 
 
+def unknown_location_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unregistered location names in Bronze, and the registered ones they probably stand for."""
+    return quarantine.match_unknown_locations(*read_tables(spark, data_dir, "weather_raw", "locations"))
+
+
 def load_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each load, whether the all-or-nothing gate let it into Bronze."""
     raw, locations = read_tables(spark, data_dir, "weather_raw", "locations")
@@ -85,6 +91,17 @@ def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fetch_reliability(read_table(spark, data_dir, "api_responses"))
 
 
+def daily_load_health(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """For each day, whether the loader ran, completed, kept its deadline and brought rows."""
+    return timeliness.daily_load_health(*read_tables(spark, data_dir, "load_runs", "weather_raw"), now.date())
+
+
+def location_freshness(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """How far each location's Silver is behind, and which step holds it up."""
+    tables = read_tables(spark, data_dir, "locations", "api_responses", "weather_raw", "weather_daily")
+    return timeliness.location_freshness(*tables, now.date())
+
+
 def missing_day_ranges(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """The date ranges up to yesterday that Silver lacks for each location."""
     tables = read_tables(spark, data_dir, "locations", "weather_daily")

@@ -1,5 +1,7 @@
 """The checks that readings must pass on their way into each layer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cirrolake.operators.checks import (
@@ -30,7 +32,13 @@ RAW_KEYS_PRESENT = [*DAY_KEY_PRESENT, NotNull("load_id_not_null", LOAD_ID)]
 SILVER_VALUES = [*TEMPERATURE_RANGES, MAX_NOT_BELOW_MIN]
 ALL_VALUES = [*METRIC_RANGES, MAX_NOT_BELOW_MIN]
 
-SILVER_SUITE = Suite("silver", [*DAY_KEY_PRESENT, UniqueKey("key_unique", DAY_KEY), *SILVER_VALUES])
+
+def silver_suite(key: Sequence[str]) -> Suite:
+    """The gate between Bronze's winners and Silver, for rows that should be unique by ``key``."""
+    return Suite("silver", [*DAY_KEY_PRESENT, UniqueKey("key_unique", key), *SILVER_VALUES])
+
+
+SILVER_SUITE = silver_suite(DAY_KEY)
 
 # A stream cannot wait for a day's winner, so each raw row is judged as it arrives.
 SILVER_STREAM_SUITE = Suite(

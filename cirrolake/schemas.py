@@ -6,6 +6,8 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -35,6 +37,18 @@ def _schema(columns: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+RESPONSE_SCHEMA = _schema(
+    {
+        "response_id": LongType(),
+        "location": StringType(),
+        "start_date": DateType(),
+        "end_date": DateType(),
+        "fetched_at": TimestampNTZType(),
+        "http_status": IntegerType(),
+        "body": StringType(),
+    }
+)
+
 RAW_SCHEMA = _schema(
     {
         "date": StringType(),

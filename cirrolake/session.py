@@ -59,3 +59,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows to be broadcast; negative if it allows none."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is costly for its bytes: one per core or shuffle partition."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrolake.schemas import RAW_SCHEMA, SILVER_SCHEMA
+from cirrolake.schemas import RAW_SCHEMA, RESPONSE_SCHEMA, SILVER_SCHEMA
 
 # The moment that the queries take as "now", so that their results can be reproduced.
 EXPORT_TIME = datetime(2027, 1, 1, 12)
@@ -18,10 +18,7 @@ SCHEMAS = {
         "load_id string, run_kind string, attempt int, started_at timestamp_ntz, "
         "finished_at timestamp_ntz, status string"
     ),
-    "api_responses": (
-        "response_id bigint, location string, start_date date, end_date date, "
-        "fetched_at timestamp_ntz, http_status int, body string"
-    ),
+    "api_responses": RESPONSE_SCHEMA,
     "landing_lines": "file_path string, line_no int, line_text string",
     "weather_raw": RAW_SCHEMA,
     "weather_daily": SILVER_SCHEMA,

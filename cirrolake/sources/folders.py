@@ -32,6 +32,10 @@ class Folder:
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded address, scheme included."""

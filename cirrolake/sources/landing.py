@@ -4,37 +4,51 @@ Landed text is handled as *lines*, a DataFrame of ``file_path`` (below the landi
 ``line_text``, whether it comes from the folder itself or from an archive table of it.
 """
 
+import gzip
+import itertools
+import posixpath
+import re
+import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from urllib.parse import urlsplit
+from functools import partial
+from operator import itemgetter
+from urllib.parse import quote, urlsplit
 
+import pyarrow
+import pyarrow.compute
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cirrolake.functions.json_values import json_number, with_json_object
+from cirrolake.functions.json_values import json_members, json_record
+from cirrolake.functions.values import once
 from cirrolake.operators.spread import spread
-from cirrolake.schemas import METRICS, RAW_COLUMNS, SOURCE_FILE
-from cirrolake.session import overridden
+from cirrolake.schemas import RAW_SCHEMA, SOURCE_FILE
+from cirrolake.session import overridden, task_count
 from cirrolake.sources.folders import Folder
-from cirrolake.sources.tables import empty_frame
 
 FOLDER_PREFIX = "daily_weather_"
 FILE_SUFFIX = ".jsonl.gz"
 
 # A gzip file is read by one task, so a long file continues in further ones named "<n>~~<name>".
-LINES_PER_FILE = 1_000_000
+LINES_PER_FILE = 250_000
 
+# Spark does not descend into folders whose name starts with "_", such as the loader's own.
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{FILE_SUFFIX}"}
 
+_GZIP_LEVEL = 3
+
 
 def is_data_file(path: Column) -> Column:
     """Whether a path is ``daily_weather_*/*.jsonl.gz``, unlike bookkeeping, backups and drafts."""
-    return path.rlike(rf"\A{FOLDER_PREFIX}[^/]*/[^/]*\Q{FILE_SUFFIX}\E\z")
+    in_one_folder = path.contains("/") & (F.substring_index(path, "/", 2) == path)
+    return path.startswith(FOLDER_PREFIX) & path.endswith(FILE_SUFFIX) & in_one_folder
 
 
 def is_blank(text: Column) -> Column:
-    return ~text.rlike(r"\S")
+    """Whether a line is empty or only white space."""
+    return ~(text.startswith("{") | text.rlike(r"\S"))
 
 
 def location_folder(location: Column) -> Column:
@@ -47,7 +61,7 @@ def location_folder(location: Column) -> Column:
 def landed_objects(lines: DataFrame) -> DataFrame:
     """The lines of data files that are well-formed objects, with their members in ``fields``."""
     data = spread(lines.where(is_data_file(F.col("file_path"))), "line_text")
-    return with_json_object(data, "line_text", "fields").where(F.isnotnull("fields"))
+    return data.withColumn("fields", once(json_members("line_text"))).where(F.isnotnull("fields"))
 
 
 def raw_rows(lines: DataFrame) -> DataFrame:
@@ -56,11 +70,11 @@ def raw_rows(lines: DataFrame) -> DataFrame:
     Absent fields and metrics that are not numbers are null, and other fields are ignored. A broken
     line becomes a row of nulls, which the landing checks then catch.
     """
-    shape = ", ".join(f"{name}: {'variant' if name in METRICS else 'string'}" for name in RAW_COLUMNS)
-    filled = lines.where(~is_blank(F.col("line_text")))
-    parsed = with_json_object(filled, "line_text", "row", f"struct<{shape}>")
-    rows = parsed.select("row.*", F.col("file_path").alias(SOURCE_FILE))
-    return rows.withColumns({name: json_number(F.col(name)) for name in METRICS})
+    return (
+        lines.where(~is_blank(F.col("line_text")))
+        .withColumn("row", once(json_record("line_text", RAW_SCHEMA)))
+        .select("row.*", F.col("file_path").alias(SOURCE_FILE))
+    )
 
 
 def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -74,20 +88,17 @@ def read_lines(spark: SparkSession, landing_path: str) -> DataFrame:
     root = Folder(spark, landing_path)
     if not root.exists():
         raise FileNotFoundError(f"there is no landing folder at {root.path}")
-    if not any(name.startswith(FOLDER_PREFIX) for name in root.names()):
-        return empty_frame(spark, StructType().add("file_path", "string").add("line_text", "string"))
     with listing_in_few_tasks(spark):
-        text = spark.read.options(**_LISTING).text(f"{root.path}/{FOLDER_PREFIX}*")
-    return _as_lines(text, root)
+        return _as_lines(spark.read.options(**_LISTING).text(root.path), root)
 
 
 def stream_lines(spark: SparkSession, landing_path: str, files_per_batch: int) -> DataFrame:
     """The lines of all data files, as a stream that picks up each file once."""
     root = Folder(spark, landing_path)
-    reader = spark.readStream.options(**_LISTING, maxFilesPerTrigger=files_per_batch)
     # By default Spark skips a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return _as_lines(reader.text(f"{root.path}/{FOLDER_PREFIX}*"), root)
+    reader = spark.readStream.options(**_LISTING, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    with listing_in_few_tasks(spark):
+        return _as_lines(reader.text(root.path), root)
 
 
 def _as_lines(text: DataFrame, root: Folder) -> DataFrame:
@@ -96,72 +107,69 @@ def _as_lines(text: DataFrame, root: Folder) -> DataFrame:
     below_root = F.substring_index(address, "/", -2)
     in_place = address.endswith(F.concat(F.lit(f"{urlsplit(root.uri).path}/"), below_root))
     stored_name = F.regexp_replace(_unescaped(below_root), r"/\d+~~", "/")
-    path = F.when(below_root.rlike("[%~]"), _unescaped(stored_name)).otherwise(below_root)
-    return text.where(in_place).select(path.alias("file_path"), F.col("value").alias("line_text"))
+    is_plain = ~below_root.contains("%") & ~below_root.contains("~")
+    path = F.when(is_plain, below_root).otherwise(_unescaped(stored_name))
+    data = text.where(in_place & is_data_file(below_root))
+    return data.select(path.alias("file_path"), F.col("value").alias("line_text"))
 
 
 def _unescaped(path: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 
 
-def _escaped(path: Column) -> Column:
-    """A path made safe to store: it stays below the root, and Spark does not take it for hidden."""
-    escaped = F.url_encode(path)
-    for pattern, replacement in (
-        (r"\+", "%20"),
-        (r"\*", "%2A"),
-        (r"(?<=.)(?<!%2F)%2F(?=.)", "/"),
-        (r"(^|/)\.", "$1%2E"),
-        (r"/_", "/%5F"),
-    ):
-        escaped = F.regexp_replace(escaped, pattern, replacement)
-    return escaped
-
-
 def write_lines(lines: DataFrame, landing_path: str, lines_per_file: int = LINES_PER_FILE) -> int:
     """Write lines as gzipped files, each in ``line_no`` order, and return the number of files.
 
     Spark's own writers cannot choose file names, so the tasks stream their files through Arrow.
     Each file appears whole or not at all, and a retried task writes the same content again.
     """
-    spark = lines.sparkSession
-    root = Folder(spark, landing_path)
+    root = Folder(lines.sparkSession, landing_path)
     root.create()
-    root_uri = root.uri
-
-    def write_files(batches: Iterator) -> Iterator:
-        import itertools
-        import posixpath
-        import urllib.parse
-        import uuid
-
-        import pyarrow
-        import pyarrow.fs
-
-        address = urllib.parse.quote(root_uri.replace("s3a://", "s3://", 1), safe="%/:@")
-        file_system, base = pyarrow.fs.FileSystem.from_uri(address)
-        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        written = 0
-        for path, file_lines in itertools.groupby(pairs, key=lambda pair: pair[0]):
-            folder = posixpath.dirname(f"{base}/{path}")
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, compression="gzip") as stream:
-                for chunk in itertools.batched(file_lines, 1000):
-                    stream.write("".join(f"{text}\n" for _, text in chunk).encode())
-            file_system.move(draft, f"{base}/{path}")
-            written += 1
-        yield pyarrow.record_batch({"files": [written]})
-
-    piece = F.floor((F.col("line_no") - 1) / lines_per_file)
-    marker = F.when(piece > 0, F.concat(piece.cast("string"), F.lit("~~"))).otherwise("")
-    name = F.regexp_replace(_escaped(F.col("file_path")), r"[^/]+\z", F.concat(marker, F.lit("$0")))
+    piece = F.greatest(F.floor((F.col("line_no") - 1) / lines_per_file), F.lit(0))
     # The work lies in the number of files, so tasks must not be merged for holding few bytes.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         lines.withColumn("piece", piece)
-        .repartition(tasks, "file_path", "piece")
+        .repartition(task_count(lines.sparkSession), "file_path", "piece")
         .sortWithinPartitions("file_path", "line_no")
-        .select(name.alias("path"), "line_text")
+        .select(F.concat_ws(":", "piece", "file_path").alias("file"), "line_text")
     )
-    return ordered.mapInArrow(write_files, "files long").agg(F.sum("files")).first()[0] or 0
+    written = ordered.mapInArrow(partial(_write_files, root.uri), "files long")
+    return written.agg(F.sum("files")).first()[0] or 0
+
+
+def _write_files(root_uri: str, batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+    address = quote(root_uri.replace("s3a://", "s3://", 1), safe="%/:@")
+    file_system, root = pyarrow.fs.FileSystem.from_uri(address)
+    files = 0
+    for file, chunks in itertools.groupby(_chunks(batches), key=itemgetter(0)):
+        piece, _, path = file.partition(":")
+        target = f"{root}/{_stored_path(path, int(piece))}"
+        folder = posixpath.dirname(target)
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        file_system.create_dir(folder)
+        with (
+            file_system.open_output_stream(draft, compression=None) as stream,
+            gzip.GzipFile(mode="wb", compresslevel=_GZIP_LEVEL, fileobj=stream, mtime=0) as zipped,
+        ):
+            zipped.writelines(text for _, text in chunks)
+        file_system.move(draft, target)
+        files += 1
+    yield pyarrow.record_batch({"files": [files]})
+
+
+def _chunks(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each stretch of one file's lines within a batch, with the file that it belongs to."""
+    for batch in batches:
+        stretches = pyarrow.compute.run_end_encode(batch["file"])
+        texts = batch["line_text"].to_numpy(zero_copy_only=False)
+        bounds = itertools.pairwise([0, *stretches.run_ends.to_pylist()])
+        for file, (start, end) in zip(stretches.values.to_pylist(), bounds):
+            yield file, "\n".join([*texts[start:end], ""]).encode()
+
+
+def _stored_path(path: str, piece: int) -> str:
+    """A path made safe to store: it stays below the root, and Spark does not take it for hidden."""
+    unsafe = r"~|^[./]|(?<=/)[._/]|/$"
+    escaped = re.sub(unsafe, lambda found: f"%{ord(found[0]):02X}", quote(path))
+    folder, name = posixpath.split(escaped)
+    return posixpath.join(folder, f"{piece}~~{name}" if piece else name)

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cirrolake.session import estimated_bytes
@@ -24,17 +23,25 @@ def stream_parquet(
 
 
 def replay_rows(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """All the rows, unchanged, as a stream that brings them in no particular order."""
+    """The rows of a stored table, unchanged, as a stream that brings them in several batches.
+
+    Each task cuts its own rows into files, so nothing is shuffled.
+    """
     spark = rows.sparkSession
     batch_bytes = estimated_bytes(rows) / batches
     for_all_cores = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
-    files_per_batch = math.ceil(max(batch_bytes / _LARGEST_FILE_BYTES, for_all_cores, 1))
-    path = scratch_folder(spark, "arrivals").path
-    rows.repartition(batches * files_per_batch, F.monotonically_increasing_id()).write.parquet(path)
-    return stream_parquet(spark, path, rows.schema, files_per_batch)
+    files = batches * math.ceil(max(batch_bytes / _LARGEST_FILE_BYTES, for_all_cores, 1))
+    folder = scratch_folder(spark, "arrivals")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder.path)
+    written = sum(name.endswith(".parquet") for name in folder.names())
+    return stream_parquet(spark, folder.path, rows.schema, _per_batch(written, batches))
 
 
 def replay_landing(lines: DataFrame, landing_path: str, batches: int = BATCHES) -> DataFrame:
     """Restore archived lines to a landing folder and stream them back, file by file."""
-    files = landing.write_lines(lines, landing_path)
-    return landing.stream_lines(lines.sparkSession, landing_path, max(math.ceil(files / batches), 1))
+    written = landing.write_lines(lines, landing_path)
+    return landing.stream_lines(lines.sparkSession, landing_path, _per_batch(written, batches))
+
+
+def _per_batch(files: int, batches: int) -> int:
+    return max(math.ceil(files / batches), 1)

@@ -1,21 +1,23 @@
 """Responses of the weather service, whose bodies hold one array per metric parallel to the days."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from cirrolake.functions.dates import parse_iso_day
-from cirrolake.functions.json_values import json_number, with_json_object
+from cirrolake.functions.json_values import json_record
 from cirrolake.functions.values import once
 from cirrolake.operators.latest import descending, latest_per_key
+from cirrolake.operators.lookup import lookup
 from cirrolake.operators.spread import spread
 from cirrolake.schemas import DAY_KEY, METRICS
 
 HTTP_OK = 200
 
 
-def flatten(
-    responses: DataFrame, metrics: tuple[str, ...] = METRICS, keep_dayless: bool = False
-) -> DataFrame:
+def flatten(responses: DataFrame, metrics: Sequence[str] = METRICS, keep_dayless: bool = False) -> DataFrame:
     """One row per entry of ``daily.time`` in each successful, well-formed response.
 
     ``body`` gives way to ``position`` (from 0), ``date`` (as written) and the metrics. A metric is
@@ -27,26 +29,26 @@ def flatten(
         bodies = responses.withColumn("body", F.when(succeeded, F.col("body")))
     else:
         bodies = responses.where(succeeded)
-    arrays = ", ".join(["time: array<string>", *[f"`{name}`: array<variant>" for name in metrics]])
-    shape = f"struct<daily: struct<{arrays}>>"
-    parsed = with_json_object(spread(bodies, "response_id"), "body", "payload", shape)
+    arrays = StructType([StructField(name, ArrayType(DoubleType())) for name in metrics])
+    payload = StructType().add("daily", arrays.add("time", ArrayType(StringType())))
+    parsed = bodies.withColumn("daily", once(json_record("body", payload)["daily"]))
 
-    days = F.col("payload.daily.time")
-    padded = [F.coalesce(F.col("payload.daily")[name], F.array()).alias(name) for name in metrics]
+    days = F.col("daily.time")
+    padded = [F.coalesce(F.col("daily")[name], F.array()).alias(name) for name in metrics]
     entries = F.slice(F.arrays_zip(days.alias("date"), *padded), 1, F.array_size(days))
     explode = F.posexplode_outer if keep_dayless else F.posexplode
     carried = [column for column in responses.columns if column != "body"]
-    return parsed.select(*carried, explode(entries).alias("position", "entry")).select(
-        *carried,
-        "position",
-        "entry.date",
-        *[json_number(F.col("entry")[name]).alias(name) for name in metrics],
-    )
+    exploded = parsed.select(*carried, explode(entries).alias("position", "entry"))
+    return exploded.select(*carried, "position", "entry.*")
+
 
+def offers(responses: DataFrame, places: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """The flattened entries that name a real ``yyyy-MM-dd`` day, with ``date`` typed.
 
-def offers(responses: DataFrame) -> DataFrame:
-    """The flattened entries that name a real ``yyyy-MM-dd`` day, with ``date`` typed."""
-    return flatten(responses).withColumn("date", once(parse_iso_day("date"))).dropna(subset="date")
+    Only responses for a ``location`` in ``places`` are parsed, and they gain its other columns.
+    """
+    wanted = lookup(spread(responses, "response_id"), places, ["location"])
+    return flatten(wanted, metrics).withColumn("date", once(parse_iso_day("date"))).dropna(subset="date")
 
 
 def newest_offers(offered: DataFrame) -> DataFrame:

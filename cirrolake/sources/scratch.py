@@ -45,10 +45,22 @@ def release_scratch(spark: SparkSession) -> None:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Write rows to scratch and read them back: lineage is cut and the true size becomes known."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "pinned").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession, "pinned"), rows)
+
+
+@contextmanager
+def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`pin`, for the length of a block; the files are deleted when it ends."""
+    folder = scratch_folder(rows.sparkSession, "pinned")
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.remove_if_own()
+
+
+def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

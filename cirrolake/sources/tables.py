@@ -26,6 +26,7 @@ from cirrolake.sources.folders import Folder
 
 PARTITION = "_partition"
 _WHOLE_TABLE = "all"
+_SET_APART = "apart"
 
 
 class VersionUnavailable(LookupError):
@@ -128,12 +129,34 @@ class Version:
         return [folder for folder in self.folders if is_wanted(folder)]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows written below a table, which no reader sees unless they are committed."""
+
+    schema: StructType
+    folders: Sequence[str]
+
+    def without(self, *names: str) -> Draft:
+        """The same files, with some of their columns left out of the table."""
+        return Draft(StructType([column for column in self.schema if column.name not in names]), self.folders)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(1).select(nulls).limit(0)
 
 
+def _partition_folders(write: Folder) -> list[str]:
+    return [f"{write.name}/{name}" for name in write.names() if name.startswith(f"{PARTITION}=")]
+
+
+def _labelled(rows: DataFrame, layout: Layout, label: Column) -> DataFrame:
+    labelled = rows.withColumn(PARTITION, label)
+    # Unlike a repartition, a rebalance splits a large partition among several tasks.
+    return labelled.hint("rebalance", PARTITION) if layout.partition_by else labelled
+
+
 class Table:
     """A stored table. ``layout`` applies when it is created; afterwards it keeps its own."""
 
@@ -218,12 +241,12 @@ class Table:
         """
         return self.current() or self.commit(None, "adopt", schema, [Folder(self.spark, path).uri])
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> Version:
+    def replace(self, rows: DataFrame | Draft, progress: Progress | None = None) -> Version:
         """Create the table, or replace its rows and schema."""
         base = self.current()
         return self.commit(base, "replace", rows.schema, self._write(base, rows), progress)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> Version:
+    def append(self, rows: DataFrame | Draft, progress: Progress | None = None) -> Version:
         """Add rows, and any new columns they bring. Progress already seen makes it a no-op."""
         base = self.current()
         if base and base.has_seen(progress):
@@ -265,28 +288,50 @@ class Table:
         kept = set(base.folders if base else ()) - set(touched)
         return self.commit(base, "merge", schema, [*kept, *written], progress)
 
+    def restore(self, number: int) -> Version:
+        """Make a past version's rows the current ones again, in a new commit that copies nothing."""
+        past = self.version(number)
+        return self.commit(self.version(), "restore", past.schema, past.folders)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows in the table's layout, to be looked at before they are committed."""
+        return Draft(rows.schema, self._write(self.current(), rows))
+
+    def draft_apart(self, rows: DataFrame, apart: Column) -> tuple[Draft, Draft]:
+        """Write rows in one pass as two drafts: the others, and those for which ``apart`` holds."""
+        layout = self._layout(self.current())
+        label = F.when(apart, _SET_APART).otherwise(layout.label())
+        folders = self.write_folders(_labelled(rows, layout, label), layout)
+        set_apart = [folder for folder in folders if partition_of(folder) == _SET_APART]
+        return Draft(rows.schema, sorted(set(folders) - set(set_apart))), Draft(rows.schema, set_apart)
+
+    def discard(self, draft: Draft) -> None:
+        """Delete the files of a draft that this run wrote and that nothing will read."""
+        for folder in draft.folders:
+            (self.data / folder).remove_if_own()
+        for write in {folder.partition("/")[0] for folder in draft.folders}:
+            if not _partition_folders(self.data / write):
+                (self.data / write).remove_if_own()
+
     def _layout(self, base: Version | None) -> Layout:
         return base.layout if base else self._first_layout
 
-    def _write(self, base: Version | None, rows: DataFrame) -> list[str]:
+    def _write(self, base: Version | None, rows: DataFrame | Draft) -> Sequence[str]:
+        if isinstance(rows, Draft):
+            return rows.folders
         layout = self._layout(base)
-        labelled = rows.withColumn(PARTITION, layout.label())
-        if layout.partition_by:
-            # Unlike a repartition, a rebalance splits a large partition among several tasks.
-            labelled = labelled.hint("rebalance", PARTITION)
-        return self.write_folders(labelled, layout, "rows")
+        if layout.partition_by or layout.sort_by:
+            return self.write_folders(_labelled(rows, layout, layout.label()), layout)
+        folder = f"{self.data.new_child('rows').name}/{PARTITION}={_WHOLE_TABLE}"
+        rows.write.parquet((self.data / folder).path)
+        return [folder]
 
-    def write_folders(self, labelled: DataFrame, layout: Layout, prefix: str) -> list[str]:
+    def write_folders(self, labelled: DataFrame, layout: Layout, prefix: str = "rows") -> list[str]:
         """Write rows that carry their partition label. No reader sees them before a commit."""
         target = self.data.new_child(prefix)
-        if layout.partition_by:
-            ordered = labelled.sortWithinPartitions(PARTITION, *layout.sort_by)
-            ordered.write.partitionBy(PARTITION).parquet(target.path)
-        else:
-            ordered = labelled.sortWithinPartitions(*layout.sort_by) if layout.sort_by else labelled
-            ordered.drop(PARTITION).write.parquet(f"{target.path}/{PARTITION}={_WHOLE_TABLE}")
-        parent = target.path.rpartition("/")[2]
-        return [f"{parent}/{name}" for name in target.names() if name.startswith(f"{PARTITION}=")]
+        ordered = labelled.sortWithinPartitions(PARTITION, *layout.sort_by)
+        ordered.write.partitionBy(PARTITION).parquet(target.path)
+        return _partition_folders(target)
 
     def commit(
         self,

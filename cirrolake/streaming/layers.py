@@ -6,6 +6,7 @@ boundaries change the final tables.
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,11 +16,11 @@ from cirrolake.operators.latest import descending
 from cirrolake.plans.bronze import bronze_rows
 from cirrolake.plans.gold import monthly_summary, months_of, refresh_months
 from cirrolake.plans.silver import as_silver, dated_rows
-from cirrolake.quality.gate import gate
+from cirrolake.quality.gate import route, sift
 from cirrolake.quality.suites import SILVER_STREAM_SUITE, fault_suite, landing_suite
 from cirrolake.schemas import DAY_KEY, METRICS, ROW_ID, SILVER_SCHEMA
-from cirrolake.sources.scratch import pin
-from cirrolake.sources.tables import Progress, Table
+from cirrolake.sources.scratch import cached
+from cirrolake.sources.tables import Progress, Table, empty_frame
 from cirrolake.streaming.runner import BatchHandler, Runner
 
 Clock = Callable[[], datetime]
@@ -28,13 +29,8 @@ Clock = Callable[[], datetime]
 def _admit(
     rows: DataFrame, suite: Suite, accept: BatchHandler, quarantine: Table, progress: Progress
 ) -> None:
-    gate(
-        suite.mark(rows),
-        suite,
-        lambda passed: accept(passed, progress),
-        lambda failed: quarantine.append(failed, progress),
-        strict=False,
-    )
+    with cached(suite.mark(rows)) as marked:
+        route(marked, lambda passed: accept(passed, progress), partial(quarantine.append, progress=progress))
 
 
 def _merge_newest(raw: DataFrame, silver: Table, progress: Progress, now: datetime) -> None:
@@ -53,12 +49,14 @@ def append_bronze(
 ) -> None:
     """Append newly landed lines to Bronze, or to the quarantine if they fail a landing check."""
     suite = landing_suite(locations)
-    template = bronze_rows(lines, clock())
+    template = bronze_rows(empty_frame(lines.sparkSession, lines.schema), clock())
     bronze.create(template.schema)
     quarantine.create(suite.mark(template).schema)
 
     def handle(batch: DataFrame, progress: Progress) -> None:
-        _admit(bronze_rows(batch, clock()), suite, bronze.append, quarantine, progress)
+        if not bronze.has_seen(progress):
+            marked = suite.mark(bronze_rows(batch, clock()))
+            bronze.append(sift(marked, bronze, partial(quarantine.append, progress=progress)), progress)
 
     runner.run(lines, handle)
 
@@ -105,7 +103,8 @@ def refresh_gold(
 
     def accept(rows: DataFrame, progress: Progress) -> None:
         _merge_newest(rows, silver, progress, clock())
-        refresh_months(silver, gold, pin(months_of(dated_rows(rows))), progress)
+        with cached(months_of(dated_rows(rows))) as months:
+            refresh_months(silver, gold, months, progress)
 
     def handle(batch: DataFrame, progress: Progress) -> None:
         _admit(batch, suite, accept, quarantine, progress)

@@ -1,11 +1,11 @@
 """Live views of ingestion: failing checks, cursors and sessions of calls."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrolake.functions.dates import parse_iso_day
+from cirrolake.functions.dates import moment, parse_iso_day
 from cirrolake.operators.checks import any_fails
 from cirrolake.operators.lookup import lookup
 from cirrolake.quality.suites import METRIC_RANGES, RAW_KEYS_PRESENT, location_known
@@ -121,7 +121,7 @@ def _spans(calls: DataFrame, gap: timedelta) -> DataFrame:
     This is a plain aggregation, and leaves even the busiest location with one row per slot.
     """
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', fetched_at)")
+    seconds = (F.col("fetched_at") - moment(datetime.min)).cast("interval second").cast("long")
     single_calls = calls.select(
         "location",
         F.floor(seconds / int(gap.total_seconds())).alias("slot"),
