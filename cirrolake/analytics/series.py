@@ -7,7 +7,7 @@ location can outgrow a task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrolake.operators.runs import by_day, consecutive_runs, on_adjacent_day
+from cirrolake.operators.runs import by_day, consecutive_runs, on_adjacent_day, repeats_day_before
 from cirrolake.schemas import DAY_KEY, PRECIPITATION, TEMP_MAX, TEMP_MIN, TEMPERATURES
 
 # Thresholds of the yearly climate indices.
@@ -154,6 +154,7 @@ def interpolate_gaps(daily: DataFrame, max_span_days: int = 8) -> DataFrame:
 
 def stuck_readings(daily: DataFrame, min_days: int = 4) -> DataFrame:
     """Runs of days on which a location reported the very same pair of temperatures."""
-    runs = consecutive_runs(daily.dropna(subset=TEMPERATURES), ["location", *TEMPERATURES])
-    long_runs = runs.where(F.col("day_count") >= min_days)
-    return long_runs.select("location", "start_date", "end_date", "day_count", *TEMPERATURES)
+    repeated_days = daily.withColumn("repeats", repeats_day_before(TEMPERATURES, "location")).where("repeats")
+    runs = consecutive_runs(repeated_days, ["location"], **{name: F.max(name) for name in TEMPERATURES})
+    with_first_day = {"start_date": F.date_sub("start_date", 1), "day_count": F.col("day_count") + 1}
+    return runs.withColumns(with_first_day).where(F.col("day_count") >= min_days)

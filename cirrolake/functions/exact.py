@@ -2,11 +2,11 @@
 
 Adding doubles gives results that differ in the last place from run to run, which flips the
 rounding of a mean that lies exactly on a half. Adding wide decimals is exact but several times
-slower. Here each value is split into whole millionths and a remainder in units of 1e-18. Both are
-whole numbers, which doubles add exactly, and ordinary readings have no remainder, so decimals are
-touched once per group rather than once per row.
+slower. Here each value is split into whole units, whole millionths and a remainder in units of
+1e-18. All three are whole numbers, which doubles add exactly, and ordinary readings have no
+remainder, so decimals are touched once per group rather than once per row.
 
-Totals are exact up to about nine billion; beyond that they are as good as a sum of doubles.
+Totals are exact up to about 1e15; beyond that they are as good as a sum of doubles.
 """
 
 from pyspark.sql import Column
@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 def decimal_sum(column: str) -> Column:
     """Aggregate: the exact sum as a decimal; null without values, or if no decimal can hold it."""
     value = f"`{column}`"
-    millionths = f"rint({value} * 1e6)"
+    units = f"rint({value})"
+    millionths = f"rint(({value} - {units}) * 1e6)"
     remainder = f"""
-        CASE WHEN {millionths} / 1e6 = {value} OR abs({value}) >= 1e9 THEN 0
-             ELSE rint(1e18 * (CAST({value} AS DECIMAL(28, 18))
-                               - CAST({millionths} AS DECIMAL(16, 0)) * 0.000001BD))
+        CASE WHEN (abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value}) OR abs({value}) >= 1e15 THEN 0
+             ELSE rint(1e18 * (CAST({value} AS DECIMAL(33, 18)) - CAST({units} AS DECIMAL(16, 0))
+                               - CAST({millionths} AS DECIMAL(7, 0)) * 0.000001BD))
         END"""
     return F.expr(
-        f"""try_cast(sum({millionths}) AS BIGINT) * 0.000001BD
+        f"""try_cast(sum({units}) AS BIGINT) + try_cast(sum({millionths}) AS BIGINT) * 0.000001BD
             + try_cast(sum({remainder}) AS BIGINT) * 0.000000000000000001BD"""
     )
 

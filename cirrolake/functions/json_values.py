@@ -12,7 +12,6 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DoubleType,
-    LongType,
     MapType,
     StringType,
     StructField,
@@ -78,7 +77,7 @@ def _whole_object(text: str, shape: StructType | MapType) -> Column:
         F.lit('{"pair":['), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]}")
     )
     is_struct = isinstance(shape, StructType)
-    entry = StructType([*shape, StructField(_SEAL, LongType())]) if is_struct else shape
+    entry = StructType([*shape, StructField(_SEAL, StringType())]) if is_struct else shape
     envelope = StructType().add("pair", ArrayType(entry)).add("fault", StringType())
 
     def opened(parsed: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cirrolake.functions.values import median_of_sorted, sorted_known
 from cirrolake.models.seasonal import baseline, fit_cycles
 from cirrolake.models.witnesses import WITNESSES, choose_witnesses, with_witnesses
-from cirrolake.operators.runs import by_day, on_adjacent_day
+from cirrolake.operators.runs import by_day, on_adjacent_day, repeats_day_before
 from cirrolake.schemas import DAY_KEY, METRICS, PRECIPITATION, TEMP_MAX, TEMP_MIN, TEMPERATURES
 from cirrolake.session import run_together
 from cirrolake.sources.scratch import pin
@@ -45,15 +45,12 @@ def _with_context(days: DataFrame) -> DataFrame:
     """Add ``unexplained_c``, whether neighbours ``witnessed`` it, and the ``run`` of equal days."""
     departure = F.col("departure_c")
     before, after = (on_adjacent_day(departure, step, "location") for step in (-1, 1))
-    same_high, same_low = (
-        on_adjacent_day(F.col(name), -1, "location") == F.col(name) for name in TEMPERATURES
-    )
     beside = days.withColumns(
         {
             "others": sorted_known(*WITNESSES),
             "before": before,
             "after": after,
-            "repeats": F.coalesce(same_high & same_low, F.lit(False)),
+            "repeats": repeats_day_before(TEMPERATURES, "location"),
         }
     )
     witnessed = F.size("others") >= 3

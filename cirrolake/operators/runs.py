@@ -5,6 +5,8 @@ can send to a task, to some 37,000 rows a century, however large the table grows
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +24,12 @@ def on_adjacent_day(value: Column, step: int, *key: str) -> Column:
     return F.when(is_that_day, F.lead(value, step).over(in_order))
 
 
+def repeats_day_before(columns: Sequence[str], *key: str) -> Column:
+    """Whether the columns all hold the same non-null values as on the key's calendar day before."""
+    same = [on_adjacent_day(F.col(name), -1, *key) == F.col(name) for name in columns]
+    return F.coalesce(reduce(and_, same), F.lit(False))
+
+
 def run_id(key: Sequence[str], day: str = "date") -> Column:
     """A value shared by just those rows of a key that lie on consecutive days."""
     return F.date_sub(day, F.row_number().over(by_day(*key, day=day)))

@@ -6,8 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cirrolake.functions.json_values import json_number, json_type
+from cirrolake.functions.json_values import json_type
 from cirrolake.functions.values import once
 from cirrolake.operators.checks import REASONS
 from cirrolake.operators.evolution import SchemaViolation
@@ -33,35 +34,11 @@ MOST_FIELDS = 2000
 
 
 def column_name(field: str) -> str:
-    """A field's column. Names that Spark could confuse, such as ``Date``, are given a hash."""
-    if field in DECLARED_TYPES or (re.fullmatch(r"[a-z][a-z0-9_]*", field) and field != REASONS):
+    """A field's column. A name that could be confused with another, such as ``Date``, gets a hash."""
+    if field in DECLARED_TYPES or (re.fullmatch(r"[a-z](_?[a-z0-9])*", field) and field != REASONS):
         return field
     digest = hashlib.sha256(field.encode()).hexdigest()[:8]
-    return f"{re.sub('[^a-z0-9]', '_', field.lower())}_{digest}"
-
-
-def _typed(value: Column, kind: str) -> Column:
-    return json_number(value) if kind == "number" else value.try_cast(COLUMN_TYPES[kind])
-
-
-def _frozen_types(objects: DataFrame, table: Table, announced: Mapping[str, str]) -> dict[str, str]:
-    """The JSON type that each undeclared field of the batch must have: stored, announced, or first seen."""
-    seen = (
-        field_values(objects)
-        .where(~F.col("field_name").isin(*DECLARED_TYPES))
-        .groupBy("field_name")
-        .agg(F.min_by("json_type", arrival_order()))
-        .take(MOST_FIELDS + 1)
-    )
-    if len(seen) > MOST_FIELDS:
-        raise SchemaViolation(f"the batch has more than {MOST_FIELDS} distinct fields")
-    json_types = {spark_type: kind for kind, spark_type in COLUMN_TYPES.items()}
-    schema = table.create(RAW_SCHEMA).schema
-    stored = {column.name: json_types[column.dataType.simpleString()] for column in schema}
-    return {
-        field: stored.get(column_name(field)) or announced.get(field, first_type)
-        for field, first_type in sorted(seen)
-    }
+    return f"{re.sub('[^a-z0-9]', '_', field.lower())}__{digest}"
 
 
 def append_evolving(
@@ -74,19 +51,24 @@ def append_evolving(
 ) -> None:
     """Append the objects among some landed lines in one commit, leaving earlier files as they are.
 
-    A row that gives a field another type than its frozen one is refused whole. In strict mode that
-    raises and nothing is appended; otherwise its line goes to the quarantine, with those columns as
-    ``reasons``. Give ``progress`` to make a repeated batch a no-op.
+    In strict mode any changed type raises and nothing is appended. Otherwise a row that retypes a
+    declared or announced field is refused whole, and its line goes to the quarantine with those
+    fields as ``reasons``. Any other field takes its type from its first value, and values of a
+    different one get a column beside it, ``<name>__<type>``. Give ``progress`` to make a repeated
+    batch a no-op.
     """
     if progress and table.has_seen(progress):
         return
+    frozen = {**DECLARED_TYPES, **announced}
     objects = landed_objects(lines)
-    types = DECLARED_TYPES | _frozen_types(objects, table, announced)
-    values = {field: F.col("fields")[field] for field in types}
-    retyped = [F.when(json_type(values[field]) != kind, column_name(field)) for field, kind in types.items()]
-    columns = [_typed(values[field], kind).alias(column_name(field)) for field, kind in types.items()]
-    line = F.when(F.isnotnull(REASONS), F.struct("file_path", "line_text"))
-    marked = objects.withColumn(REASONS, once(F.nullif(F.concat_ws(",", *retyped), F.lit(""))))
+    columns = {field: _typed(field, kind) for field, kind in DECLARED_TYPES.items()}
+    columns |= _added_columns(objects, table.create(RAW_SCHEMA).schema, announced, strict)
+    retyped = [F.when(json_type(F.col("fields")[field]) != kind, field) for field, kind in frozen.items()]
+    marked = objects.withColumn(REASONS, once(F.nullif(F.concat_ws(",", *retyped), F.lit("")))).select(
+        *[value.alias(name) for name, value in columns.items()],
+        REASONS,
+        F.when(F.isnotnull(REASONS), F.struct("file_path", "line_text")).alias("_line"),
+    )
 
     def reject(refused: DataFrame) -> None:
         explained = refused.select("_line.*", REASONS)
@@ -94,8 +76,7 @@ def append_evolving(
             raise SchemaViolation(f"{first.file_path} changes the type of {first.reasons}")
         quarantine.append(explained, progress)
 
-    accepted = sift(marked.select(*columns, REASONS, line.alias("_line")), table, reject)
-    table.append(accepted.without("_line"), progress)
+    table.append(sift(marked, table, reject).without("_line"), progress)
 
 
 def with_announced(stored: DataFrame, announced: Mapping[str, str] = ANNOUNCED_TYPES) -> DataFrame:
@@ -106,3 +87,36 @@ def with_announced(stored: DataFrame, announced: Mapping[str, str] = ANNOUNCED_T
         if column_name(field) not in stored.columns
     }
     return stored.withColumns(awaited)
+
+
+def _typed(field: str, kind: str) -> Column:
+    value = F.col("fields")[field]
+    return F.when(json_type(value) == kind, value.try_cast(COLUMN_TYPES[kind]))
+
+
+def _added_columns(
+    objects: DataFrame, stored: StructType, announced: Mapping[str, str], strict: bool
+) -> dict[str, Column]:
+    """The columns for a batch's undeclared fields, by name."""
+    seen = (
+        field_values(objects)
+        .where(~F.col("field_name").isin(*DECLARED_TYPES))
+        .groupBy("field_name", "json_type")
+        .agg(F.min(arrival_order()).alias("first_seen"))
+        .orderBy("first_seen", "field_name")
+        .take(MOST_FIELDS + 1)
+    )
+    if len(seen) > MOST_FIELDS:
+        raise SchemaViolation(f"the batch has more than {MOST_FIELDS} distinct fields")
+    types = {column_name(field): COLUMN_TYPES[kind] for field, kind in announced.items()}
+    types |= {column.name: column.dataType.simpleString() for column in stored}
+    columns = {}
+    for field, kind, _ in seen:
+        name = column_name(field)
+        if types.setdefault(name, COLUMN_TYPES[kind]) == COLUMN_TYPES[kind]:
+            columns[name] = _typed(field, kind)
+        elif strict:
+            raise SchemaViolation(f"the batch changes the type of {field} to {kind}")
+        elif field not in announced:
+            columns[f"{name}__{kind}"] = _typed(field, kind)
+    return columns

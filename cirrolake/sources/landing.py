@@ -169,7 +169,7 @@ def _chunks(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[tuple[str, bytes
 
 def _stored_path(path: str, piece: int) -> str:
     """A path made safe to store: it stays below the root, and Spark does not take it for hidden."""
-    unsafe = r"~|^[./]|(?<=/)[._/]|/$"
-    escaped = re.sub(unsafe, lambda found: f"%{ord(found[0]):02X}", quote(path))
-    folder, name = posixpath.split(escaped)
-    return posixpath.join(folder, f"{piece}~~{name}" if piece else name)
+    folder, _, name = quote(path).replace("~", "%7E").rpartition("/")
+    contained = re.sub(r"(?<![^/])[./]|/$", lambda found: f"%{ord(found[0]):02X}", folder)
+    looks_hidden = not name or name[0] in "._"
+    return posixpath.join(contained, f"{piece}~~{name}" if piece or looks_hidden else name)
