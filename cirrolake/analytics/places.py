@@ -10,6 +10,7 @@ from cirrolake.operators.components import connected_components
 from cirrolake.operators.lookup import lookup
 from cirrolake.operators.proximity import LEAF_SITES, sites_of, vicinity, with_site
 from cirrolake.schemas import TEMP_MAX
+from cirrolake.session import run_together
 from cirrolake.sources.scratch import pin
 
 _SHORTEST_LINK_KM = 0.02
@@ -72,11 +73,16 @@ def neighbour_outliers(
     near = vicinity(sites, radius_km, leaf_sites)
     reach = pin(near.reach)
     areas = pin(_areas(reach).join(sites.select("site", "spot"), "site"))
-    placed = with_site(locations, areas).select("location", "site", "area")
+    own_patches = near.members.groupBy("site").agg(F.collect_list("patch").alias("patches"))
+    described = with_site(locations, areas.join(own_patches, "site"))
+    placed, area_patches = run_together(
+        daily.sparkSession,
+        lambda: pin(described.select("location", "area", "patches")),
+        lambda: pin(reach.withColumnRenamed("site", "area").join(areas, "area", "left_semi")),
+    )
     readings = daily.dropna(subset=TEMP_MAX).join(placed, "location")
-
-    patch_values = readings.join(near.members, "site").groupBy("patch", "date", TEMP_MAX).count()
-    area_patches = reach.withColumnRenamed("site", "area").join(areas, "area", "left_semi")
+    in_patches = readings.withColumn("patch", F.explode("patches"))
+    patch_values = in_patches.groupBy("patch", "date", TEMP_MAX).count()
     middles = _middle_values(patch_values.join(area_patches, "patch"))
 
     own = F.col(TEMP_MAX)

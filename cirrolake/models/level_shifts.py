@@ -45,9 +45,9 @@ def find_level_shifts(daily: DataFrame, locations: DataFrame) -> DataFrame:
     days = daily.select(*DAY_KEY, ((F.col(TEMP_MAX) + F.col(TEMP_MIN)) / 2).alias("mean_c")).dropna()
     blocks = pin(_block_means(days))
     chosen = choose_witnesses(blocks, locations)
-    steps = pin(_steps(with_witnesses(blocks, blocks, "mean_c", chosen)))
-    own_days, own_witnesses = (rows.join(steps, "location", "left_semi") for rows in (days, chosen))
-    return _dated(steps, with_witnesses(own_days, days, "mean_c", pin(own_witnesses)))
+    steps = pin(_steps(with_witnesses(blocks, "mean_c", chosen)))
+    nearby = pin(_days_around(steps, days, chosen))
+    return pin(_dated(steps, with_witnesses(nearby, "mean_c", chosen.join(steps, "location", "left_semi"))))
 
 
 def correct_level_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -137,6 +137,14 @@ def _steps(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _days_around(steps: DataFrame, days: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The days on both sides of each step, at its location and at that location's witnesses."""
+    place = F.explode(F.array("location", "neighbour")).alias("place")
+    spans = steps.join(chosen, "location").select(place, "first_day", "last_day")
+    in_span = F.col("date").between(F.col("first_day"), F.col("last_day"))
+    return days.join(pin(spans.distinct()), (F.col("location") == F.col("place")) & in_span, "left_semi")
+
+
 def _dated(steps: DataFrame, days: DataFrame) -> DataFrame:
     """The exact day and size of each step.
 

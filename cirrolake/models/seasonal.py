@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrolake.schemas import FIRST_DAY, TEMP_MAX
+from cirrolake.sources.scratch import pin
 
 DAYS_PER_YEAR = 365.25
 SLOPES = ("trend_c_per_year", "sine_c", "cosine_c")
 
+_LEAST_RELIABLE_ERROR_C = 0.01
+
 
 def _terms() -> list[Column]:
     years = F.datediff("date", F.lit(FIRST_DAY)) / DAYS_PER_YEAR
@@ -31,9 +34,10 @@ def _determinant(rows: Sequence[Sequence[str]]) -> Column:
 
 
 def fit_cycles(rows: DataFrame, key: Sequence[str], value: str, ridge: float = 0.0) -> DataFrame:
-    """Per key: ``day_count``, ``intercept_c`` and the three slopes that best fit ``value``.
+    """Per key: ``day_count``, ``intercept_c`` and the slopes that best fit ``value``, and ``rmse_c``.
 
     ``ridge`` penalises the squared slopes, which keeps records of a few days or months solvable.
+    The penalty then counts towards the error.
     """
     terms = {f"x{index}": term for index, term in enumerate(_terms())}
     count = F.count("*")
@@ -48,6 +52,7 @@ def fit_cycles(rows: DataFrame, key: Sequence[str], value: str, ridge: float = 0
         .agg(
             count.alias("day_count"),
             F.avg(value).alias("y"),
+            F.var_pop(value).alias("variance"),
             *[F.avg(term).alias(term) for term in terms],
             *[F.covar_pop(term, value).alias(f"{term}y") for term in terms],
             *covariances,
@@ -63,7 +68,11 @@ def fit_cycles(rows: DataFrame, key: Sequence[str], value: str, ridge: float = 0
         for index, name in enumerate(SLOPES)
     }
     intercept = F.col("y") - sum(F.col(slope) * F.col(term) for slope, term in zip(SLOPES, terms))
-    return moments.withColumns(slopes).select(*key, "day_count", intercept.alias("intercept_c"), *SLOPES)
+    explained = sum(F.col(slope) * F.col(target) for slope, target in zip(SLOPES, targets))
+    error = F.sqrt(F.greatest(F.col("variance") - explained, F.lit(0.0)))
+    return moments.withColumns(slopes).select(
+        *key, "day_count", intercept.alias("intercept_c"), *SLOPES, error.alias("rmse_c")
+    )
 
 
 def baseline() -> Column:
@@ -74,16 +83,17 @@ def baseline() -> Column:
 def seasonal_trend_fit(daily: DataFrame, min_days: int = 365) -> DataFrame:
     """The cycle and trend of the daily maximum at each location with enough days, and its error.
 
-    The error is measured in a second pass; deriving it from the covariances would lose most of its
-    digits where the fit is good.
+    One scan serves nearly every location. An error close to zero loses most of its digits when it
+    is derived from the covariances, so such locations alone have it measured day by day.
     """
-    fits = fit_cycles(daily, ["location"], TEMP_MAX).where(F.col("day_count") >= min_days)
+    fits = pin(fit_cycles(daily, ["location"], TEMP_MAX).where(F.col("day_count") >= min_days))
+    is_near_zero = F.col("rmse_c") < _LEAST_RELIABLE_ERROR_C
+    if fits.where(is_near_zero).isEmpty():
+        return fits
     residual = F.col(TEMP_MAX) - baseline()
-    return (
-        daily.join(fits, "location")
-        .groupBy("location")
-        .agg(
-            *[F.first(name).alias(name) for name in fits.columns[1:]],
-            F.sqrt(F.avg(residual * residual)).alias("rmse_c"),
-        )
+    measured = (
+        daily.join(pin(fits.where(is_near_zero)), "location")
+        .groupBy(fits.drop("rmse_c").columns)
+        .agg(F.sqrt(F.avg(residual * residual)).alias("rmse_c"))
     )
+    return fits.where(~is_near_zero).unionByName(measured)

@@ -19,15 +19,15 @@ def choose_witnesses(daily: DataFrame, locations: DataFrame) -> DataFrame:
     return pin(nearest.where(F.col("distance_km") <= WITNESS_RANGE_KM).drop("distance_km"))
 
 
-def with_witnesses(rows: DataFrame, others: DataFrame, value: str, chosen: DataFrame) -> DataFrame:
-    """Add the ``WITNESSES`` columns: the ``value`` in ``others`` at each chosen neighbour on that date.
+def with_witnesses(rows: DataFrame, value: str, chosen: DataFrame) -> DataFrame:
+    """Add the ``WITNESSES`` columns to dated rows: ``value`` on the same date at each chosen neighbour.
 
     A column stands for one and the same neighbour on all of a location's days, and is null where
     there is no such neighbour or it has no value. The result is partitioned by location, ready for
     windows along each location's days.
     """
     carried = rows.drop(*DAY_KEY).columns
-    values = others.select(F.col("location").alias("neighbour"), "date", F.col(value).alias("seen"))
+    values = rows.select(F.col("location").alias("neighbour"), "date", F.col(value).alias("seen"))
     testimony = lookup(values.dropna(), chosen, ["neighbour"]).drop("neighbour")
     columns = [
         F.max(F.when(F.col("position") == position, F.col("seen"))).alias(name)

@@ -2,16 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.functions.values import once
 from cirrolake.operators.lookup import lookup
 from cirrolake.session import run_together
 from cirrolake.sources.scratch import pin
 
-# A group of at most this many nodes is gathered in one row and walked step by step.
-WALK_LIMIT = 1024
+# A group of at most this many nodes is gathered in one row, of a few megabytes, and walked step by
+# step. A larger one is never brought together; it takes a number of joins that grows with its log.
+WALK_LIMIT = 250_000
 
 
 def chain_depths(nodes: DataFrame, starts: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
@@ -30,23 +31,22 @@ def chain_depths(nodes: DataFrame, starts: DataFrame, walk_limit: int = WALK_LIM
 
 
 def _walk(nodes: DataFrame) -> DataFrame:
-    parents = F.col("parents")
+    groups = nodes.groupBy("group", "start").agg(F.collect_list(F.struct("node", "parent")).alias("links"))
+    depths = F.arrow_udf(_depths_in_groups, "array<int>")("start", "links.node", "links.parent")
+    walked = groups.select("group", "start", "links.node", depths.alias("depth"))
+    return walked.select("group", "start", F.inline(F.arrays_zip("node", "depth")))
 
-    def step(path: Column, _: Column) -> Column:
-        parent = F.try_element_at(parents, F.element_at(path, -1))
-        goes_on = F.map_contains_key(parents, parent) & ~F.array_contains(path, parent)
-        return F.when(goes_on, F.concat(path, F.array(parent))).otherwise(path)
 
-    def with_depth(node: Column) -> Column:
-        position = F.nullif(F.array_position("path", node), F.lit(0))
-        return F.struct(node.alias("node"), (position - 1).cast("int").alias("depth"))
-
-    return (
-        nodes.groupBy("group", "start")
-        .agg(F.map_from_entries(F.collect_list(F.struct("node", "parent"))).alias("parents"))
-        .withColumn("path", once(F.aggregate(F.map_keys(parents), F.array("start"), step)))
-        .select("group", "start", F.inline(F.transform(F.map_keys(parents), with_depth)))
-    )
+def _depths_in_groups(starts: pyarrow.Array, nodes: pyarrow.Array, parents: pyarrow.Array) -> pyarrow.Array:
+    groups = []
+    for node, members, their_parents in zip(starts.to_pylist(), nodes, parents):
+        parent_of = dict(zip(members.as_py(), their_parents.as_py()))
+        depth_of = {}
+        while node in parent_of and node not in depth_of:
+            depth_of[node] = len(depth_of)
+            node = parent_of[node]
+        groups.append([depth_of.get(member) for member in parent_of])
+    return pyarrow.array(groups, pyarrow.list_(pyarrow.int32()))
 
 
 def _leap(nodes: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Data checks as column expressions, so that a whole suite costs one pass over the rows."""
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cirrolake.functions.dates import parse_day
-from cirrolake.operators.lookup import lookup
+from cirrolake.operators.lookup import fits_broadcast, lookup
+from cirrolake.sources.scratch import pin
 
 REASONS = "reasons"
 
@@ -25,6 +28,10 @@ class Check(ABC):
         """Add any helper columns that the check needs."""
         return rows
 
+    def tuned_for(self, rows: DataFrame) -> Check:
+        """A check that judges these rows alike, at less cost if looking at them first allows it."""
+        return self
+
     @abstractmethod
     def fails(self) -> Column:
         """True where a row fails, false where it passes, null where the check does not apply."""
@@ -94,13 +101,37 @@ class Registered(Check):
     register: DataFrame
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        known = self.register.select(self.column, F.lit(True).alias(f"_{self.name}"))
-        return lookup(rows, known, [self.column], "left")
+        return _with_flag(rows, self.register.select(self.column), f"_{self.name}")
+
+    def tuned_for(self, rows: DataFrame) -> Check:
+        """Where the register is too large to broadcast, the values missing from it rarely are."""
+        if fits_broadcast(self.register.select(self.column)):
+            return self
+        missing = rows.select(self.column).distinct().join(self.register, self.column, "left_anti")
+        return Unlisted(self.name, self.column, pin(missing))
 
     def fails(self) -> Column:
         return F.when(F.isnotnull(self.column), F.isnull(f"_{self.name}"))
 
 
+@dataclass(frozen=True)
+class Unlisted(Check):
+    """The value is not in the same-named column of ``barred``, which holds no value twice."""
+
+    column: str
+    barred: DataFrame
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return _with_flag(rows, self.barred.select(self.column), f"_{self.name}")
+
+    def fails(self) -> Column:
+        return F.when(F.isnotnull(self.column), F.isnotnull(f"_{self.name}"))
+
+
+def _with_flag(rows: DataFrame, values: DataFrame, flag: str) -> DataFrame:
+    return lookup(rows, values.withColumn(flag, F.lit(True)), values.columns, "left")
+
+
 @dataclass(frozen=True)
 class UniqueKey(Check):
     """No other row has the same key; nulls count as equal and every sharer fails.
@@ -144,6 +175,13 @@ class Suite:
         if sum(isinstance(check, UniqueKey) for check in self.checks) > 1:
             raise ValueError(f"suite '{self.name}' has more than one unique key")
 
+    def tuned_for(self, rows: DataFrame) -> Suite:
+        """The suite for just these rows. It may read one of their columns to spare them a shuffle.
+
+        That pays for a stored table, but not for rows that would have to be parsed twice.
+        """
+        return Suite(self.name, [check.tuned_for(rows) for check in self.checks])
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add the helper columns of all checks."""
         return _prepared(rows, self.checks)

@@ -1,11 +1,16 @@
 """The state of a keyed table after an upsert."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cirrolake.operators.latest import latest_per_key
 
+# The kinds of row that meet under one key; a later kind overrides an earlier one.
+_STORED, _REMOVED, _GIVEN = range(3)
+
 
 def upsert(
     stored: DataFrame, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
@@ -13,15 +18,29 @@ def upsert(
     """``rows``, plus the stored rows whose key is not in ``replacing`` (by default, in ``rows``).
 
     This is ``MERGE ... WHEN MATCHED UPDATE SET * WHEN NOT MATCHED INSERT *``: a given row always
-    wins, nulls and all, and null keys never match. ``rows`` must be unique by key.
+    wins, nulls and all. ``rows`` must be unique by key, and no key may be null.
     """
     replaced = (rows if replacing is None else replacing).select(*key)
     kept = stored.join(replaced, list(key), "left_anti").select(*stored.columns)
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
-def upsert_newest(
-    stored: DataFrame, rows: DataFrame, key: Sequence[str], newest_first: Sequence[Column]
+def upsert_sorted(
+    stored: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    replacing: DataFrame | None = None,
+    newest_first: Sequence[Column] = (),
 ) -> DataFrame:
-    """The newest row of each key from either side, so that order of arrival does not matter."""
-    return latest_per_key(stored.unionByName(rows, allowMissingColumns=True), key, newest_first)
+    """Like :func:`upsert`, with the result in even, sorted ranges of the key, ready to be written.
+
+    A join would shuffle the rows once to match them and again to lay them out; here one shuffle
+    does both. With ``newest_first``, a given row wins only if the stored one is not newer.
+    """
+    sides = {_STORED: stored, _GIVEN: rows}
+    if replacing is not None:
+        sides[_REMOVED] = replacing.select(*key)
+    tagged = [side.withColumn("_side", F.lit(tag)) for tag, side in sides.items()]
+    contenders = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    winners = latest_per_key(contenders.repartitionByRange(*key), key, [*newest_first, F.desc("_side")])
+    return winners.where(F.col("_side") != _REMOVED).drop("_side")

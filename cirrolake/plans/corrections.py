@@ -21,6 +21,8 @@ from cirrolake.sources.tables import Table
 
 LOOKBACK_DAYS = 30
 
+_OFFER_COLUMNS = ["date", "location", *METRICS, "response_id"]
+
 
 def roll_back_failed_loads(
     silver: Table, bronze: DataFrame, load_runs: DataFrame, run_time: datetime
@@ -44,25 +46,19 @@ def roll_back_failed_loads(
     return changes.withColumnRenamed(LOAD_ID, "ingestion_load_id")
 
 
-def _plausible_offers(responses: DataFrame, stored: DataFrame, wanted: Column) -> DataFrame:
-    """The newest plausible offer for each ``wanted`` day, judged against its location's ``last_date``."""
-    offered = offers(responses, pin(last_stored_days(stored)))
-    return newest_offers(offered.where(wanted).where(~any_fails(ALL_VALUES)))
-
-
-def _apply_offers(silver: Table, chosen: DataFrame, run_time: datetime) -> DataFrame:
-    changes = pin(chosen.select("date", "location", *METRICS, "response_id"))
-    loaded = changes.withColumn(LOAD_ID, F.lit(load_id_at(run_time)))
-    silver.merge(as_silver(loaded, run_time), DAY_KEY)
-    return changes
-
-
 def backfill_gaps(silver: Table, responses: DataFrame, run_time: datetime) -> DataFrame:
-    """Insert the days behind each location's last stored day that kept responses can supply."""
+    """Insert the days behind each location's last stored day that kept responses can supply.
+
+    These keys are all new, so the rows are appended and no stored file is rewritten.
+    """
     stored = silver.read()
     behind = (F.col("date") < F.col("last_date")) & (F.col("date") >= FIRST_DAY)
-    gaps = _plausible_offers(responses, stored, behind).join(stored, DAY_KEY, "left_anti")
-    return _apply_offers(silver, gaps, run_time)
+    offered = _plausible_offers(responses, stored, behind)
+    present = stored.join(offered, DAY_KEY, "left_semi")
+    gaps = pin(offered.join(present, DAY_KEY, "left_anti").select(*_OFFER_COLUMNS))
+    if not gaps.isEmpty():
+        silver.append(_as_new_load(gaps, run_time))
+    return gaps
 
 
 def apply_late_corrections(
@@ -74,4 +70,17 @@ def apply_late_corrections(
     revised = (F.col("fetched_at") > F.col("updated_at")) & (F.struct(*METRICS) != F.col("stored"))
     in_lookback = F.datediff("last_date", "date").between(0, lookback_days - 1)
     recent = _plausible_offers(responses, stored, in_lookback)
-    return _apply_offers(silver, recent.join(current, DAY_KEY).where(revised), run_time)
+    changes = pin(recent.join(current, DAY_KEY).where(revised).select(*_OFFER_COLUMNS))
+    silver.merge(_as_new_load(changes, run_time), DAY_KEY)
+    return changes
+
+
+def _plausible_offers(responses: DataFrame, stored: DataFrame, wanted: Column) -> DataFrame:
+    """The newest plausible offer for each ``wanted`` day, judged against its location's ``last_date``."""
+    offered = offers(responses, pin(last_stored_days(stored)))
+    newest = newest_offers(offered.where(wanted).where(~any_fails(ALL_VALUES)))
+    return pin(newest.select(*_OFFER_COLUMNS, "fetched_at"))
+
+
+def _as_new_load(offered: DataFrame, run_time: datetime) -> DataFrame:
+    return as_silver(offered.withColumn(LOAD_ID, F.lit(load_id_at(run_time))), run_time)

@@ -74,8 +74,9 @@ def run_day(
 
 def rows_per_layer(lake: Lake, locations: DataFrame) -> DataFrame:
     """Each registered location's row count in the landing folder and in the five stored tables."""
+    lines = landing.read_lines(lake.spark, lake.landing)
     layers = {
-        "landed_rows": landing.raw_rows(landing.read_lines(lake.spark, lake.landing)),
+        "landed_rows": lines.select(F.get_json_object("line_text", "$.location").alias("location")),
         "bronze_rows": lake.bronze.read(),
         "silver_rows": lake.silver.read(),
         "gold_rows": lake.gold.read(),

@@ -17,7 +17,8 @@ from cirrolake.sources.tables import Progress, Table
 
 def separate_faults(raw: DataFrame, locations: DataFrame, clean: Table, quarantine: Table) -> None:
     """Replace one table with the faultless rows and the other with the rest and their ``reasons``."""
-    clean.replace(sift(fault_suite(locations).mark(raw), clean, quarantine.replace))
+    marked = fault_suite(locations).tuned_for(raw).mark(raw)
+    clean.replace(sift(marked, clean, quarantine.replace))
 
 
 def repair(quarantined: DataFrame, locations: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def match_unknown_locations(raw: DataFrame, locations: DataFrame) -> DataFrame:
 
 def load_verdicts(raw: DataFrame, locations: DataFrame) -> DataFrame:
     """Per load: its rows, how many fail a landing check, and whether it may be ``published``."""
-    suite = landing_suite(locations)
+    suite = landing_suite(locations).tuned_for(raw)
     failed_rows = F.count_if(any_fails(suite.checks))
     return (
         suite.prepare(raw)

@@ -17,7 +17,7 @@ from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
 def landing_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each landing check on all raw rows."""
     raw, locations = read_tables(spark, data_dir, "weather_raw", "locations")
-    return landing_suite(locations).report(raw)
+    return landing_suite(locations).tuned_for(raw).report(raw)
 
 
 def silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row that failed the landing checks, after repair, and whether it reached Bronze."""
     raw, locations = read_tables(spark, data_dir, "weather_raw", "locations")
     lake = Lake.scratch(raw)
-    marked = landing_suite(locations).mark(raw)
+    marked = landing_suite(locations).tuned_for(raw).mark(raw)
     lake.bronze.replace(sift(marked, lake.bronze, lake.bronze_quarantine.replace))
     outcomes = quarantine.release_repaired(
         lake.bronze_quarantine, lake.bronze, lake.repairs, locations

@@ -13,12 +13,13 @@ _made_in_this_run: set[str] = set()
 class Folder:
     """A folder that may not exist yet. Only names and small text files pass through here."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Folder | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     @cached_property
     def _location(self):
@@ -26,6 +27,8 @@ class Folder:
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._location.getFileSystem(settings)
 

@@ -130,7 +130,7 @@ def write_lines(lines: DataFrame, landing_path: str, lines_per_file: int = LINES
     ordered = (
         lines.withColumn("piece", piece)
         .repartition(task_count(lines.sparkSession), "file_path", "piece")
-        .sortWithinPartitions("file_path", "line_no")
+        .sortWithinPartitions(F.hash("file_path"), "file_path", "line_no")
         .select(F.concat_ws(":", "piece", "file_path").alias("file"), "line_text")
     )
     written = ordered.mapInArrow(partial(_write_files, root.uri), "files long")

@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
-import re
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,9 +21,11 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not named:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cirrolake-"))
+        temporary = tempfile.mkdtemp(prefix="cirrolake-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         named = context.getCheckpointDir()
     return Folder(spark, named)
 

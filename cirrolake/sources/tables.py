@@ -21,7 +21,9 @@ from pyspark.sql.types import StructType
 
 from cirrolake.functions.dates import utc_now
 from cirrolake.operators.evolution import evolve_schema
-from cirrolake.operators.merge import upsert, upsert_newest
+from cirrolake.operators.latest import latest_per_key
+from cirrolake.operators.lookup import fits_broadcast
+from cirrolake.operators.merge import upsert, upsert_sorted
 from cirrolake.sources.folders import Folder
 
 PARTITION = "_partition"
@@ -61,6 +63,14 @@ class Layout:
             return F.lit(_WHOLE_TABLE)
         return F.concat_ws("_", *map(self.part, self.partition_by))
 
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """The rows, each with the label of its partition."""
+        return rows.withColumn(PARTITION, self.label())
+
+    def gathered(self, labelled: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, splitting a large partition among several tasks."""
+        return labelled.hint("rebalance", PARTITION) if self.partition_by else labelled
+
 
 def partition_of(folder: str) -> str:
     """The label of the partition that a data folder belongs to."""
@@ -151,12 +161,6 @@ def _partition_folders(write: Folder) -> list[str]:
     return [f"{write.name}/{name}" for name in write.names() if name.startswith(f"{PARTITION}=")]
 
 
-def _labelled(rows: DataFrame, layout: Layout, label: Column) -> DataFrame:
-    labelled = rows.withColumn(PARTITION, label)
-    # Unlike a repartition, a rebalance splits a large partition among several tasks.
-    return labelled.hint("rebalance", PARTITION) if layout.partition_by else labelled
-
-
 class Table:
     """A stored table. ``layout`` applies when it is created; afterwards it keeps its own."""
 
@@ -261,7 +265,7 @@ class Table:
         key: Sequence[str],
         *,
         replacing: DataFrame | None = None,
-        newest_first: Sequence[Column] | None = None,
+        newest_first: Sequence[Column] = (),
         progress: Progress | None = None,
     ) -> Version:
         """Upsert by key, rewriting only the partitions that the keys fall in.
@@ -272,17 +276,24 @@ class Table:
         the keys is evaluated more than once, so pass it cached or pinned.
         """
         base = self.current()
-        if not set(self._layout(base).partition_by) <= set(key):
+        layout = self._layout(base)
+        if not set(layout.partition_by) <= set(key):
             raise ValueError(f"the key {list(key)} must cover the partition columns of {self.path}")
         if base and base.has_seen(progress):
             return base
         schema = evolve_schema(base.schema, rows.schema) if base else rows.schema
-        touched = base.folders_for(rows if replacing is None else replacing) if base else []
+        keys = (rows if replacing is None else replacing).select(*key)
+        touched = base.folders_for(keys) if base else []
         stored = self.scan(schema, touched)
         if newest_first:
-            written = self._write(base, upsert_newest(stored, rows, key, newest_first))
+            rows = latest_per_key(rows, key, newest_first)
+        if touched and (newest_first or not fits_broadcast(keys)):
+            removed = None if replacing is None else layout.labelled(keys)
+            sides = layout.labelled(stored), layout.labelled(rows)
+            merged = upsert_sorted(*sides, [PARTITION, *key], removed, newest_first)
+            written = self.write_folders(merged, layout)
         else:
-            written = self._write(base, upsert(stored, rows, key, replacing))
+            written = self._write(base, upsert(stored, rows, key, keys))
         if base and not (touched or written or progress):
             return base
         kept = set(base.folders if base else ()) - set(touched)
@@ -301,7 +312,7 @@ class Table:
         """Write rows in one pass as two drafts: the others, and those for which ``apart`` holds."""
         layout = self._layout(self.current())
         label = F.when(apart, _SET_APART).otherwise(layout.label())
-        folders = self.write_folders(_labelled(rows, layout, label), layout)
+        folders = self.write_folders(layout.gathered(rows.withColumn(PARTITION, label)), layout)
         set_apart = [folder for folder in folders if partition_of(folder) == _SET_APART]
         return Draft(rows.schema, sorted(set(folders) - set(set_apart))), Draft(rows.schema, set_apart)
 
@@ -321,7 +332,7 @@ class Table:
             return rows.folders
         layout = self._layout(base)
         if layout.partition_by or layout.sort_by:
-            return self.write_folders(_labelled(rows, layout, layout.label()), layout)
+            return self.write_folders(layout.gathered(layout.labelled(rows)), layout)
         folder = f"{self.data.new_child('rows').name}/{PARTITION}={_WHOLE_TABLE}"
         rows.write.parquet((self.data / folder).path)
         return [folder]

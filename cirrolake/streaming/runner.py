@@ -47,7 +47,11 @@ class Runner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
         with listing_in_few_tasks(spark):
-            writer.start(checkpointLocation=self.checkpoint).awaitTermination()
+            query = writer.start(checkpointLocation=self.checkpoint)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def run_stateful(
         self, stream: DataFrame, table: Table, handle: BatchHandler, output_mode: str = "append"

@@ -1,7 +1,8 @@
 import pytest
 
-from cirrolake.operators.checks import InSet, NotBelow, Suite, SuiteFailed
+from cirrolake.operators.checks import InSet, NotBelow, Suite, SuiteFailed, Unlisted
 from cirrolake.quality.suites import SILVER_SUITE, fault_suite, landing_suite
+from tests.comparison import assert_same_rows
 from tests.samples import daily, daily_row, places, raw, raw_row
 
 
@@ -65,3 +66,12 @@ def test_a_row_is_marked_with_all_its_reasons_in_order():
         "date_invalid,location_unknown,load_id_null,temp_max_range,temp_min_range,"
         "precipitation_range,max_below_min",
     }
+
+
+def test_a_suite_tuned_for_a_large_register_judges_alike(no_broadcasts):
+    rows = raw(*[raw_row(location=name) for name in ("alby", "alby", "nowhere", "nowhere", None)])
+    suite = landing_suite(places("alby", "unused"))
+    tuned = suite.tuned_for(rows)
+    assert any(isinstance(check, Unlisted) for check in tuned.checks)
+    assert_same_rows(tuned.mark(rows), suite.mark(rows))
+    assert_same_rows(tuned.report(rows), suite.report(rows))

@@ -64,9 +64,10 @@ def history(spark, data_root):
 def test_the_seasonal_fit_is_the_least_squares_solution():
     readings = {key: values for key, values in valley_weather().items() if key[0] in ("island", VALLEY[0])}
     readings |= {("flat", number): [7.0, 1.0, 0.0] for number in range(365)}
+    readings |= {("ramp", number): [number / 10, 1.0, 0.0] for number in range(600)}
     readings |= {("short", number): [7.0 if number else None, 1.0, 0.0] for number in range(365)}
     fits = {row.location: row for row in seasonal_trend_fit(as_daily(readings)).collect()}
-    assert set(fits) == {"island", VALLEY[0], "flat"}
+    assert set(fits) == {"island", VALLEY[0], "flat", "ramp"}
     for name, fit in fits.items():
         known = [(key[1] / 365.25, high) for key, (high, *_) in readings.items() if key[0] == name]
         years, highs = numpy.array([pair for pair in known if pair[1] is not None]).T

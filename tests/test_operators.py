@@ -11,7 +11,7 @@ from cirrolake.operators.diff import changed_groups, compare
 from cirrolake.operators.evolution import SchemaDiff, SchemaViolation, evolve_schema, schema_diff
 from cirrolake.operators.latest import descending, latest_per_key
 from cirrolake.operators.lookup import lookup
-from cirrolake.operators.merge import upsert, upsert_newest
+from cirrolake.operators.merge import upsert, upsert_sorted
 from cirrolake.operators.scans import with_row_number, with_running_min
 from cirrolake.session import overridden
 from tests.comparison import assert_same_rows
@@ -33,12 +33,19 @@ def test_latest_orders_text_as_text_with_nulls_lowest():
     assert_same_rows(latest, [("a", "9", 2.0), ("b", None, 4.0)])
 
 
-def test_upsert_replaces_whole_rows_inserts_and_never_deletes():
+@pytest.mark.parametrize("merged", [upsert, upsert_sorted])
+def test_upsert_replaces_whole_rows_inserts_and_deletes_only_on_request(merged):
     stored = frame([("a", "2", 1.0), ("b", "2", 2.0)], KEYED)
     rows = frame([("b", "1", None), ("c", "1", 3.0)], KEYED)
-    assert_same_rows(upsert(stored, rows, ["key"]), [("a", "2", 1.0), ("b", "1", None), ("c", "1", 3.0)])
-    newest = upsert_newest(stored, rows, ["key"], descending("version"))
-    assert_same_rows(newest, [("a", "2", 1.0), ("b", "2", 2.0), ("c", "1", 3.0)])
+    assert_same_rows(merged(stored, rows, ["key"]), [("a", "2", 1.0), ("b", "1", None), ("c", "1", 3.0)])
+    assert_same_rows(merged(stored, rows, ["key"], replacing=stored), rows)
+
+
+def test_an_ordered_upsert_keeps_a_newer_stored_row():
+    stored = frame([("a", "2", 1.0), ("b", "2", 2.0)], KEYED)
+    rows = frame([("a", "1", None), ("b", "2", None)], KEYED)
+    newest = upsert_sorted(stored, rows, ["key"], newest_first=descending("version"))
+    assert_same_rows(newest, [("a", "2", 1.0), ("b", "2", None)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
