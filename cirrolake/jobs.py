@@ -169,7 +169,7 @@ def stream_cursors(lake: Lake, arrivals: str, interval: str | None = None) -> La
 def stream_sessions(lake: Lake, arrivals: str, interval: str | None = None) -> LayerReport:
     """Group each location's arriving calls and retries into sessions."""
     runner = Runner(lake.checkpoint("sessions"), interval)
-    monitors.track_sessions(_arriving(lake, arrivals, RESPONSE_SCHEMA).drop("body"), lake.sessions, runner)
+    monitors.track_sessions(_arriving(lake, arrivals, RESPONSE_SCHEMA), lake.sessions, runner)
     return LayerReport.of(lake.sessions)
 
 

@@ -9,11 +9,12 @@ from datetime import datetime
 from itertools import accumulate
 
 import pyarrow
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cirrolake.maintenance.policy import SMALL_FILE_SHARE, TARGET_FILE_BYTES, Retention
 from cirrolake.operators.lookup import lookup
+from cirrolake.session import overridden
 from cirrolake.sources.tables import PARTITION, Table, Version, partition_of
 
 log = logging.getLogger(__name__)
@@ -85,24 +86,42 @@ def _worth_rewriting(folders: Sequence[Row], target_bytes: int) -> list[Row]:
 
 
 def _rewrite(table: Table, base: Version, chosen: dict[str, list[Row]], target_bytes: int) -> Version:
-    """Deal each partition's rows evenly to as many tasks as it needs files, and commit the swap."""
+    """Write the chosen folders of each partition anew, and commit the swap."""
+    entries = [entry for folders in chosen.values() for entry in folders]
+    old = {entry.folder for entry in entries}
+    rows = table.scan(base.schema, sorted(old))
+    largest, prefix = max(entry.largest for entry in entries), _output_prefix(target_bytes)
+    if base.layout.partition_by or largest > SMALL_FILE_SHARE * target_bytes:
+        dealt = _dealt(base.layout.labelled(rows), chosen, target_bytes)
+        new = table.write_folders(dealt, base.layout, prefix)
+    else:
+        with overridden(table.spark, _packing(target_bytes + largest)):
+            new = table.draft(rows, prefix).folders
+    return table.commit(base, "compact", base.schema, [*set(base.folders) - old, *new])
+
+
+def _packing(task_bytes: int) -> dict[str, str]:
+    """Settings under which Spark's scan itself packs whole files into tasks, so nothing is shuffled."""
+    return {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+
+
+def _dealt(labelled: DataFrame, chosen: dict[str, list[Row]], target_bytes: int) -> DataFrame:
+    """Deal each partition's rows evenly to as many tasks as it needs files."""
     counts = [_files_needed(folders, target_bytes) for folders in chosen.values()]
-    slots = pyarrow.table(
-        {PARTITION: list(chosen), "_files": counts, "_first": [0, *accumulate(counts)][:-1]}
-    )
-    old = [entry.folder for folders in chosen.values() for entry in folders]
+    slots = pyarrow.table({PARTITION: list(chosen), "_files": counts, "_end": list(accumulate(counts))})
     # A row's place in its file spreads even identical rows, and is the same if a task is retried.
-    turn = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
-    rows = table.scan(base.schema, old).withColumns({PARTITION: base.layout.label(), "_turn": turn})
-    slot = (F.col("_first") + F.pmod("_turn", "_files")).cast("int")
-    dealt = (
-        lookup(rows, table.spark.createDataFrame(slots), [PARTITION])
-        .select(*base.schema.names, PARTITION, slot.alias("_slot"))
+    rows = labelled.withColumn("_turn", F.hash("_metadata.file_name") + F.col("_metadata.row_index"))
+    slot = (F.col("_end") - 1 - F.pmod("_turn", "_files")).cast("int")
+    return (
+        lookup(rows, labelled.sparkSession.createDataFrame(slots), [PARTITION])
+        .select(*labelled.columns, slot.alias("_slot"))
         .repartitionById(sum(counts), "_slot")
         .drop("_slot")
     )
-    new = table.write_folders(dealt, base.layout, _output_prefix(target_bytes))
-    return table.commit(base, "compact", base.schema, [*set(base.folders) - set(old), *new])
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:

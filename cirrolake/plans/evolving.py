@@ -61,7 +61,7 @@ def append_evolving(
         return
     frozen = {**DECLARED_TYPES, **announced}
     objects = landed_objects(lines)
-    columns = {field: _typed(field, kind) for field, kind in DECLARED_TYPES.items()}
+    columns = {field.name: F.col("fields")[field.name].try_cast(field.dataType) for field in RAW_SCHEMA}
     columns |= _added_columns(objects, table.create(RAW_SCHEMA).schema, announced, strict)
     retyped = [F.when(json_type(F.col("fields")[field]) != kind, field) for field, kind in frozen.items()]
     marked = objects.withColumn(REASONS, once(F.nullif(F.concat_ws(",", *retyped), F.lit("")))).select(

@@ -35,7 +35,8 @@ def sift(marked: DataFrame, table: Table, reject: Sink) -> Draft:
 def route(marked: DataFrame, accept: Sink, reject: Sink) -> None:
     """Hand the passing and the failing rows to their sinks, which run side by side.
 
-    This suits sinks that do more than store their rows. Pass ``marked`` cached or pinned.
+    This suits sinks that do more than store their rows. Each evaluates ``marked``, so it should be
+    cheap to read again, as pinned rows and a stream's batch are.
     """
     accepted, refused = passing(marked), _gathered(failing(marked))
     run_together(marked.sparkSession, lambda: accept(accepted), lambda: reject(refused))

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from cirrolake.session import estimated_bytes
 from cirrolake.sources import landing
+from cirrolake.sources.datasets import read_table, table_path
+from cirrolake.sources.folders import Folder
 from cirrolake.sources.scratch import scratch_folder
 
 BATCHES = 3
@@ -22,25 +24,37 @@ def stream_parquet(
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
 
 
-def replay_rows(rows: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """The rows of a stored table, unchanged, as a stream that brings them in several batches.
+def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = BATCHES) -> DataFrame:
+    """A table of an export, unchanged, as a stream that brings it in several batches.
 
-    Each task cuts its own rows into files, so nothing is shuffled.
+    A table of many files is streamed where it lies; one of too few is first cut into more.
     """
+    rows = read_table(spark, data_dir, name)
+    folder = Folder(spark, table_path(data_dir, name))
+    if _file_count(folder) < batches:
+        folder = _cut_into_files(rows, batches)
+    return stream_parquet(spark, folder.path, rows.schema, _per_batch(_file_count(folder), batches))
+
+
+def replay_landing(lines: DataFrame, landing_path: str, batches: int = BATCHES) -> DataFrame:
+    """Restore archived lines to a landing folder and stream them back, file by file."""
+    written = landing.write_lines(lines, landing_path)
+    return landing.stream_lines(lines.sparkSession, landing_path, _per_batch(written, batches))
+
+
+def _cut_into_files(rows: DataFrame, batches: int) -> Folder:
+    """Each task cuts its own rows into files, so nothing is shuffled."""
     spark = rows.sparkSession
     batch_bytes = estimated_bytes(rows) / batches
     for_all_cores = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
     files = batches * math.ceil(max(batch_bytes / _LARGEST_FILE_BYTES, for_all_cores, 1))
     folder = scratch_folder(spark, "arrivals")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / files)).parquet(folder.path)
-    written = sum(name.endswith(".parquet") for name in folder.names())
-    return stream_parquet(spark, folder.path, rows.schema, _per_batch(written, batches))
+    return folder
 
 
-def replay_landing(lines: DataFrame, landing_path: str, batches: int = BATCHES) -> DataFrame:
-    """Restore archived lines to a landing folder and stream them back, file by file."""
-    written = landing.write_lines(lines, landing_path)
-    return landing.stream_lines(lines.sparkSession, landing_path, _per_batch(written, batches))
+def _file_count(folder: Folder) -> int:
+    return sum(name.endswith(".parquet") for name in folder.names())
 
 
 def _per_batch(files: int, batches: int) -> int:

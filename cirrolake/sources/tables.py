@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 
 from cirrolake.functions.dates import utc_now
 from cirrolake.operators.evolution import evolve_schema
-from cirrolake.operators.latest import latest_per_key
 from cirrolake.operators.lookup import fits_broadcast
 from cirrolake.operators.merge import upsert, upsert_sorted
 from cirrolake.sources.folders import Folder
@@ -268,7 +267,7 @@ class Table:
         newest_first: Sequence[Column] = (),
         progress: Progress | None = None,
     ) -> Version:
-        """Upsert by key, rewriting only the partitions that the keys fall in.
+        """Upsert rows that are unique by key, rewriting only the partitions that the keys fall in.
 
         ``rows`` replace the stored rows with their keys, or with the keys in ``replacing`` where
         that is given, which also serves to delete. With ``newest_first``, stored and given rows
@@ -285,8 +284,6 @@ class Table:
         keys = (rows if replacing is None else replacing).select(*key)
         touched = base.folders_for(keys) if base else []
         stored = self.scan(schema, touched)
-        if newest_first:
-            rows = latest_per_key(rows, key, newest_first)
         if touched and (newest_first or not fits_broadcast(keys)):
             removed = None if replacing is None else layout.labelled(keys)
             sides = layout.labelled(stored), layout.labelled(rows)
@@ -304,9 +301,9 @@ class Table:
         past = self.version(number)
         return self.commit(self.version(), "restore", past.schema, past.folders)
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame, prefix: str = "rows") -> Draft:
         """Write rows in the table's layout, to be looked at before they are committed."""
-        return Draft(rows.schema, self._write(self.current(), rows))
+        return Draft(rows.schema, self._write(self.current(), rows, prefix))
 
     def draft_apart(self, rows: DataFrame, apart: Column) -> tuple[Draft, Draft]:
         """Write rows in one pass as two drafts: the others, and those for which ``apart`` holds."""
@@ -327,13 +324,13 @@ class Table:
     def _layout(self, base: Version | None) -> Layout:
         return base.layout if base else self._first_layout
 
-    def _write(self, base: Version | None, rows: DataFrame | Draft) -> Sequence[str]:
+    def _write(self, base: Version | None, rows: DataFrame | Draft, prefix: str = "rows") -> Sequence[str]:
         if isinstance(rows, Draft):
             return rows.folders
         layout = self._layout(base)
         if layout.partition_by or layout.sort_by:
-            return self.write_folders(layout.gathered(layout.labelled(rows)), layout)
-        folder = f"{self.data.new_child('rows').name}/{PARTITION}={_WHOLE_TABLE}"
+            return self.write_folders(layout.gathered(layout.labelled(rows)), layout, prefix)
+        folder = f"{self.data.new_child(prefix).name}/{PARTITION}={_WHOLE_TABLE}"
         rows.write.parquet((self.data / folder).path)
         return [folder]
 

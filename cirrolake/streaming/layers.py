@@ -4,10 +4,12 @@ No row is ever too late, so there are no watermarks, and neither the order of ar
 boundaries change the final tables.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import partial
 
+import pyarrow
+import pyarrow.compute
 from pyspark.sql import DataFrame
 
 from cirrolake.functions.dates import utc_now
@@ -15,30 +17,17 @@ from cirrolake.operators.checks import Suite
 from cirrolake.operators.latest import descending
 from cirrolake.plans.bronze import bronze_rows
 from cirrolake.plans.gold import monthly_summary, months_of, refresh_months
-from cirrolake.plans.silver import as_silver, dated_rows
+from cirrolake.plans.silver import as_silver, winners
 from cirrolake.quality.gate import route, sift
 from cirrolake.quality.suites import SILVER_STREAM_SUITE, fault_suite, landing_suite
 from cirrolake.schemas import DAY_KEY, METRICS, ROW_ID, SILVER_SCHEMA
-from cirrolake.sources.scratch import cached
+from cirrolake.sources.scratch import cached, pinned
 from cirrolake.sources.tables import Progress, Table, empty_frame
 from cirrolake.streaming.runner import BatchHandler, Runner
 
 Clock = Callable[[], datetime]
 
 
-def _admit(
-    rows: DataFrame, suite: Suite, accept: BatchHandler, quarantine: Table, progress: Progress
-) -> None:
-    with cached(suite.mark(rows)) as marked:
-        route(marked, lambda passed: accept(passed, progress), partial(quarantine.append, progress=progress))
-
-
-def _merge_newest(raw: DataFrame, silver: Table, progress: Progress, now: datetime) -> None:
-    """Upsert so that the later load wins, whichever came first. The row id is kept to break ties."""
-    order = descending("ingestion_load_id", ROW_ID, *METRICS)
-    silver.merge(as_silver(dated_rows(raw), now, ROW_ID), DAY_KEY, newest_first=order, progress=progress)
-
-
 def append_bronze(
     lines: DataFrame,
     locations: DataFrame,
@@ -62,9 +51,14 @@ def append_bronze(
 
 
 def drop_redelivered(raw: DataFrame, table: Table, runner: Runner) -> None:
-    """Append each raw row when it first arrives, and never again. The state holds every id seen."""
+    """Append each raw row when it first arrives, and never again. The state holds every id seen.
+
+    Spark sends every copy of a streamed row to the one task that holds its id, so copies that lie
+    close together are dropped first. That thins a flood of one row by several thousand to one.
+    """
     table.create(raw.schema)
-    runner.run_stateful(raw.dropDuplicates([ROW_ID]), table, table.append)
+    thinned = raw.mapInArrow(_first_copies, raw.schema)
+    runner.run_stateful(thinned.dropDuplicates([ROW_ID]), table, table.append)
 
 
 def upsert_silver(
@@ -72,14 +66,7 @@ def upsert_silver(
 ) -> None:
     """Merge each batch of raw rows into Silver, where an older load never replaces a newer one."""
     silver.create(SILVER_SCHEMA)
-
-    def accept(rows: DataFrame, progress: Progress) -> None:
-        _merge_newest(rows, silver, progress, clock())
-
-    def handle(batch: DataFrame, progress: Progress) -> None:
-        _admit(batch, SILVER_STREAM_SUITE, accept, quarantine, progress)
-
-    runner.run(raw, handle)
+    runner.run(raw, _with_winners(SILVER_STREAM_SUITE, quarantine, partial(_merge_newest, silver, clock)))
 
 
 def refresh_gold(
@@ -96,17 +83,37 @@ def refresh_gold(
     A revised day cannot be taken back out of a running maximum, so the months are recomputed from
     Silver instead of being kept as streaming aggregates.
     """
-    suite = fault_suite(locations)
     silver.create(SILVER_SCHEMA)
     if not gold.exists():
         gold.replace(monthly_summary(silver.read()))
 
-    def accept(rows: DataFrame, progress: Progress) -> None:
-        _merge_newest(rows, silver, progress, clock())
-        with cached(months_of(dated_rows(rows))) as months:
+    def apply(days: DataFrame, progress: Progress) -> None:
+        _merge_newest(silver, clock, days, progress)
+        with cached(months_of(days)) as months:
             refresh_months(silver, gold, months, progress)
 
+    runner.run(raw, _with_winners(fault_suite(locations), quarantine, apply))
+
+
+def _with_winners(suite: Suite, quarantine: Table, apply: BatchHandler) -> BatchHandler:
+    """Quarantine each batch's failing rows, and ``apply`` the latest of the others for each day."""
+
     def handle(batch: DataFrame, progress: Progress) -> None:
-        _admit(batch, suite, accept, quarantine, progress)
+        def accept(rows: DataFrame) -> None:
+            with pinned(winners(rows)) as days:
+                apply(days, progress)
+
+        route(suite.mark(batch), accept, partial(quarantine.append, progress=progress))
+
+    return handle
+
+
+def _merge_newest(silver: Table, clock: Clock, days: DataFrame, progress: Progress) -> None:
+    """Upsert so that the later load wins, whichever came first. The row id is kept to break ties."""
+    order = descending("ingestion_load_id", ROW_ID, *METRICS)
+    silver.merge(as_silver(days, clock(), ROW_ID), DAY_KEY, newest_first=order, progress=progress)
+
 
-    runner.run(raw, handle)
+def _first_copies(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pyarrow.compute.index_in(batch[ROW_ID].unique(), batch[ROW_ID]))

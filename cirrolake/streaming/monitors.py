@@ -170,4 +170,4 @@ def track_sessions(
             table.merge(sessions, ["location", "started_at"], replacing=touched, progress=progress)
 
     table.create(_spans(responses, gap).schema)
-    runner.run(responses, handle)
+    runner.run(responses.drop("body"), handle)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cirrolake.lake import Lake
 from cirrolake.schemas import METRICS, RAW_COLUMNS, SOURCE_FILE
 from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
-from cirrolake.sources.replay import replay_landing, replay_rows
+from cirrolake.sources.replay import replay_landing, replay_table
 from cirrolake.streaming import layers, monitors
 from cirrolake.streaming.runner import Runner
 
@@ -28,52 +28,49 @@ def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row once, however often it was delivered."""
-    raw = read_table(spark, data_dir, "weather_raw")
-    lake = Lake.scratch(raw)
-    layers.drop_redelivered(replay_rows(raw), lake.bronze, Runner(lake.checkpoint("distinct")))
+    raw, lake = _replay(spark, data_dir, "weather_raw")
+    layers.drop_redelivered(raw, lake.bronze, Runner(lake.checkpoint("distinct")))
     return lake.bronze.read()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver table after all raw rows have streamed into it."""
-    lake = Lake.scratch_with_history(spark, data_dir)
-    arriving = replay_rows(read_table(spark, data_dir, "weather_raw"))
-    layers.upsert_silver(arriving, lake.silver, lake.silver_quarantine, Runner(lake.checkpoint("silver")))
+    raw, lake = replay_table(spark, data_dir, "weather_raw"), Lake.scratch_with_history(spark, data_dir)
+    layers.upsert_silver(raw, lake.silver, lake.silver_quarantine, Runner(lake.checkpoint("silver")))
     return lake.silver.read().select("date", "location", *METRICS, "ingestion_load_id")
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table after all raw rows have streamed through Silver."""
-    raw, locations = read_tables(spark, data_dir, "weather_raw", "locations")
-    lake = Lake.scratch(raw)
-    arriving, runner = replay_rows(raw), Runner(lake.checkpoint("gold"))
-    layers.refresh_gold(arriving, locations, lake.silver, lake.gold, lake.silver_quarantine, runner)
+    raw, lake = _replay(spark, data_dir, "weather_raw")
+    locations, runner = read_table(spark, data_dir, "locations"), Runner(lake.checkpoint("gold"))
+    layers.refresh_gold(raw, locations, lake.silver, lake.gold, lake.silver_quarantine, runner)
     return lake.gold.read()
 
 
 def stream_check_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failing rows and alerts of each load day."""
-    raw, load_runs, locations = read_tables(spark, data_dir, "weather_raw", "load_runs", "locations")
-    lake = Lake.scratch(raw)
-    runner = Runner(lake.checkpoint("checks"))
-    monitors.monitor_checks(replay_rows(raw), load_runs, locations, lake.check_counts, runner)
+    raw, lake = _replay(spark, data_dir, "weather_raw")
+    load_runs, locations = read_tables(spark, data_dir, "load_runs", "locations")
+    monitors.monitor_checks(raw, load_runs, locations, lake.check_counts, Runner(lake.checkpoint("checks")))
     return lake.check_counts.read()
 
 
-def stream_ingest_cursors(
-    spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
-) -> DataFrame:
+def stream_ingest_cursors(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """Each location's cursor and first hole, counting the days up to yesterday."""
-    calls = read_table(spark, data_dir, "api_responses")
-    lake = Lake.scratch(calls)
+    calls, lake = _replay(spark, data_dir, "api_responses")
     runner = Runner(lake.checkpoint("cursors"))
-    monitors.track_cursors(replay_rows(calls), lake.cursors, runner, now.date() - timedelta(days=1))
+    monitors.track_cursors(calls, lake.cursors, runner, now.date() - timedelta(days=1))
     return lake.cursors.read()
 
 
 def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's calls and retries, grouped into sessions."""
-    calls = read_table(spark, data_dir, "api_responses").drop("body")
-    lake = Lake.scratch(calls)
-    monitors.track_sessions(replay_rows(calls), lake.sessions, Runner(lake.checkpoint("sessions")))
+    calls, lake = _replay(spark, data_dir, "api_responses")
+    monitors.track_sessions(calls, lake.sessions, Runner(lake.checkpoint("sessions")))
     return lake.sessions.read().drop("last_response_id")
+
+
+def _replay(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Lake]:
+    """A table as a stream, and an empty lake laid out for it."""
+    return replay_table(spark, data_dir, name), Lake.scratch(read_table(spark, data_dir, name))

@@ -48,10 +48,10 @@ class Runner:
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
         with listing_in_few_tasks(spark):
             query = writer.start(checkpointLocation=self.checkpoint)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
 
     def run_stateful(
         self, stream: DataFrame, table: Table, handle: BatchHandler, output_mode: str = "append"

@@ -23,11 +23,12 @@ def file_sizes(table: Table) -> list[int]:
     return [Path(uri.removeprefix("file://")).stat().st_size for uri in table.read().inputFiles()]
 
 
-def test_compaction_reaches_the_target_size_and_then_rests(lake):
-    rows = lake.spark.range(0, 20_000, 1, 16).select(F.md5(F.col("id").cast("string")).alias("text"))
+@pytest.mark.parametrize("files", [16, 1], ids=["small_files", "oversized_file"])
+def test_compaction_reaches_the_target_size_and_then_rests(lake, files):
+    rows = lake.spark.range(0, 20_000, 1, files).select(F.md5(F.col("id").cast("string")).alias("text"))
     lake.bronze.replace(rows)
     report = compact(lake.bronze, target_bytes=200_000)
-    assert report.files_before == 16 and 1 < report.files_after <= 4
+    assert report.files_before == files and 1 < report.files_after <= 4
     assert sum(file_sizes(lake.bronze)) == report.bytes_after and max(file_sizes(lake.bronze)) <= 400_000
     assert_same_rows(lake.bronze.read(), rows)
     compact(lake.bronze, target_bytes=200_000)

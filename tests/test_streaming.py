@@ -11,8 +11,8 @@ import pytest
 from cirrolake.plans.gold import monthly_summary
 from cirrolake.schemas import TEMP_MAX
 from cirrolake.sources import landing
-from cirrolake.sources.datasets import SCHEMAS
-from cirrolake.sources.replay import replay_rows, stream_parquet
+from cirrolake.sources.datasets import SCHEMAS, table_path
+from cirrolake.sources.replay import replay_table, stream_parquet
 from cirrolake.streaming import layers, monitors
 from cirrolake.streaming.runner import Runner
 from tests.comparison import assert_same_rows
@@ -26,6 +26,7 @@ from tests.samples import (
     land,
     line,
     places,
+    raw,
     raw_row,
     response_row,
     run_row,
@@ -65,11 +66,14 @@ def arriving(lake, table: str, *batches: list[tuple]):
     return stream_parquet(lake.spark, str(folder), SCHEMAS[table], files_per_batch=1)
 
 
-def test_a_replay_brings_every_row_once_in_several_batches(lake):
-    batches = []
-    stream = replay_rows(lake.spark.range(0, 100, 1, 1))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_brings_every_row_once_in_several_batches(lake, tmp_path, files):
+    rows, batches = [raw_row(load=str(number // 2)) for number in range(60)], []
+    raw(*rows).repartition(files).write.parquet(table_path(str(tmp_path), "weather_raw"))
+    stream = replay_table(lake.spark, str(tmp_path), "weather_raw")
     Runner(lake.checkpoint("test")).run(stream, lambda batch, _: batches.append(batch.collect()))
-    assert len(batches) == 3 and sorted(row.id for rows in batches for row in rows) == list(range(100))
+    assert len(batches) == 3
+    assert_same_rows([row for batch in batches for row in batch], rows)
 
 
 def test_landed_files_reach_bronze_or_the_quarantine_once(lake):
