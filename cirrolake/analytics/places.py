@@ -2,15 +2,15 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrolake.functions import sphere
 from cirrolake.operators.components import connected_components
 from cirrolake.operators.lookup import lookup
+from cirrolake.operators.medians import median_without, middle_values
 from cirrolake.operators.proximity import LEAF_SITES, sites_of, vicinity, with_site
 from cirrolake.schemas import TEMP_MAX
-from cirrolake.session import run_together
 from cirrolake.sources.scratch import pin
 
 _SHORTEST_LINK_KM = 0.02
@@ -36,7 +36,9 @@ def location_groups(
         .agg(F.sum("places").alias("places"))
     )
     linked = pin(
-        near.reach.join(patch_blocks, "patch")
+        near.reach.join(pin(patch_blocks), "patch")
+        .groupBy("site", "other_node")
+        .agg(F.sum("places").alias("places"))
         .groupBy("site")
         .agg((F.sum("places") - 1).alias("link_count"), F.collect_set("other_node").alias("blocks"))
         .join(sites.select("site", "spot", "node"), "site")
@@ -74,21 +76,14 @@ def neighbour_outliers(
     reach = pin(near.reach)
     areas = pin(_areas(reach).join(sites.select("site", "spot"), "site"))
     own_patches = near.members.groupBy("site").agg(F.collect_list("patch").alias("patches"))
-    described = with_site(locations, areas.join(own_patches, "site"))
-    placed, area_patches = run_together(
-        daily.sparkSession,
-        lambda: pin(described.select("location", "area", "patches")),
-        lambda: pin(reach.withColumnRenamed("site", "area").join(areas, "area", "left_semi")),
-    )
+    placed = pin(with_site(locations, areas.join(own_patches, "site")).select("location", "area", "patches"))
     readings = daily.dropna(subset=TEMP_MAX).join(placed, "location")
-    in_patches = readings.withColumn("patch", F.explode("patches"))
-    patch_values = in_patches.groupBy("patch", "date", TEMP_MAX).count()
-    middles = _middle_values(patch_values.join(area_patches, "patch"))
 
     own = F.col(TEMP_MAX)
-    lower = F.when(F.col("first") < own, F.col("first")).otherwise(F.col("second"))
-    upper = F.when(F.col("second") < own, F.col("second")).otherwise(F.col("third"))
-    median = F.when(F.col("values") % 2 == 0, lower).otherwise((lower + upper) / 2)
+    in_patches = readings.select(F.explode("patches").alias("patch"), "date", own.alias("value"))
+    area_patches = reach.withColumnRenamed("site", "area").join(areas, "area", "left_semi")
+    middles = middle_values(in_patches.groupBy("patch", "date", "value").count(), area_patches)
+    median = median_without(own)
     return (
         readings.join(middles.where(F.col("values") > min_neighbours), ["area", "date"])
         .where((F.abs(own - median) > tolerance_c - 1) & (F.abs(F.round(own - median, 2)) > tolerance_c))
@@ -109,24 +104,3 @@ def _areas(reach: DataFrame) -> DataFrame:
     digests = reach.groupBy("site").agg(digest.alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("site").alias("area"))
     return digests.join(firsts, "digest").drop("digest")
-
-
-def _middle_values(counted: DataFrame) -> DataFrame:
-    """Per area and day: the number of ``values``, and those at half that rank and the next two."""
-    ascending = Window.partitionBy("area", "date").orderBy(TEMP_MAX)
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, 0)
-    whole_day = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def past_half(offset: int) -> Column:
-        return F.min(F.when(F.col("rank") >= F.shiftright("values", 1) + offset, F.col(TEMP_MAX)))
-
-    return (
-        counted.withColumns({"rank": F.sum("count").over(so_far), "values": F.sum("count").over(whole_day)})
-        .groupBy("area", "date")
-        .agg(
-            F.max("values").alias("values"),
-            past_half(0).alias("first"),
-            past_half(1).alias("second"),
-            past_half(2).alias("third"),
-        )
-    )

@@ -43,13 +43,17 @@ _OPTIONS = {
     "responses": {"help": "Parquet path of the service's responses"},
     "load_runs": {"help": "Parquet path of the loader's run log"},
     "raw": {"help": "Parquet path of raw rows"},
-    "arrivals": {"help": "folder in which Parquet files arrive"},
+    "arrivals": {"help": "folder in which Parquet files arrive; raw rows otherwise come from landing"},
     "url": {"help": "address of the weather service"},
     "output": {"help": "Parquet folder to write to"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO day or time of the run (default: now, in UTC)"},
     "lookback_days": {"type": int, "help": "days up to the cursor to look at again (default: %(default)s)"},
     "keep_days": {"type": int, "help": "keep versions this young (default: %(default)s)"},
     "keep_last": {"type": int, "help": "keep at least this many versions (default: %(default)s)"},
+    "table": {"help": "name of a table, such as silver"},
+    "version": {"type": int, "help": "number of a version that has not expired"},
+    "statement": {"help": "such as 'SELECT * FROM gold LIMIT 5'"},
+    "rows": {"type": int, "help": "how many rows to show (default: %(default)s)"},
     "interval": {"help": "keep running and look for input this often, such as '5 minutes'"},
     "incremental": {"action": "store_true", "help": "recompute only the months that changed"},
     "strict": {

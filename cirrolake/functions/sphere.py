@@ -102,3 +102,10 @@ def z_order(cell: Column) -> Column:
     # Reading binary digits as octal ones moves each bit to every third place.
     x, y, z = (F.conv(F.bin(cell[axis] % (1 << Z_ORDER_BITS)), 8, 10).cast("long") for axis in AXES)
     return 4 * x + 2 * y + z
+
+
+def curve_position(point: str) -> Column:
+    """A point's place along a space-filling curve, resolved to far below a millimetre."""
+    coarse_edge = 4.0 / (1 << Z_ORDER_BITS)
+    fine_edge = coarse_edge / (1 << Z_ORDER_BITS)
+    return F.array(z_order(cell_of(point, coarse_edge)), z_order(cell_of(point, fine_edge)))

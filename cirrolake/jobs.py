@@ -6,7 +6,6 @@ The command line offers every function here under its own name, with its paramet
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from cirrolake.functions.dates import naive_utc
 from cirrolake.lake import Lake, LayerReport
@@ -16,6 +15,7 @@ from cirrolake.plans import corrections, ingestion
 from cirrolake.plans.bronze import load_bronze
 from cirrolake.plans.gold import rebuild_gold, refresh_gold
 from cirrolake.plans.medallion import DailyReport, MedallionReport, run_day, run_medallion
+from cirrolake.plans.parity import ParityReport, compare_paths
 from cirrolake.plans.silver import merge_silver
 from cirrolake.plans.sql_path import SqlPathReport, run_sql_path
 from cirrolake.quality.quarantine import publish_clean_loads, release_repaired
@@ -23,6 +23,7 @@ from cirrolake.schemas import RAW_SCHEMA, RESPONSE_SCHEMA
 from cirrolake.sources import landing
 from cirrolake.sources.replay import stream_parquet
 from cirrolake.sources.service import Service, fetch_responses
+from cirrolake.sources.tables import VersionUnavailable
 from cirrolake.streaming import layers, monitors
 from cirrolake.streaming.runner import Runner
 
@@ -72,6 +73,18 @@ def sql_path(lake: Lake, locations: DataFrame, run_time: datetime) -> SqlPathRep
     return run_sql_path(lake.bronze.read(), locations, lake, run_time)
 
 
+def parity(lake: Lake) -> ParityReport:
+    """Check that the stored Silver and Gold of the two paths agree row for row."""
+    tables = (lake.silver, lake.gold, lake.sql_silver, lake.sql_gold)
+    return ParityReport.of(compare_paths(*[table.read() for table in tables]))
+
+
+def sql(lake: Lake, statement: str, rows: int = 20) -> None:
+    """Show the result of an SQL statement over the lake's tables."""
+    lake.create_views()
+    lake.spark.sql(statement).show(rows, truncate=False)
+
+
 def daily(
     lake: Lake, responses: DataFrame, locations: DataFrame, run_time: datetime, strict: bool = True
 ) -> DailyReport:
@@ -86,7 +99,17 @@ def maintain(
     keep_last: int = Retention.keep_last,
 ) -> list[upkeep.MaintenanceReport]:
     """Compact every table of the lake and expire its old versions."""
-    return upkeep.maintain(lake.existing_tables(), run_time, Retention(timedelta(days=keep_days), keep_last))
+    retention = Retention(timedelta(days=keep_days), keep_last)
+    return upkeep.maintain(lake.existing_tables().values(), run_time, retention)
+
+
+def restore(lake: Lake, table: str, version: int) -> LayerReport:
+    """Make a past version of a table its current one again."""
+    tables = lake.existing_tables()
+    if table not in tables:
+        raise VersionUnavailable(f"there is no table {table!r}; the lake has {list(tables)}")
+    tables[table].restore(version)
+    return LayerReport.of(tables[table])
 
 
 def gate_loads(lake: Lake, raw: DataFrame, locations: DataFrame) -> LayerReport:
@@ -129,32 +152,38 @@ def stream_bronze(lake: Lake, locations: DataFrame, interval: str | None = None)
     return LayerReport.of(lake.bronze, lake.bronze_quarantine)
 
 
-def stream_distinct(lake: Lake, arrivals: str, interval: str | None = None) -> LayerReport:
-    """Append each arriving raw row to Bronze once, however often it is delivered."""
+def stream_distinct(lake: Lake, arrivals: str | None = None, interval: str | None = None) -> LayerReport:
+    """Append each new raw row to Bronze once, however often it is delivered."""
     runner = Runner(lake.checkpoint("distinct"), interval)
-    layers.drop_redelivered(_arriving(lake, arrivals, RAW_SCHEMA), lake.bronze, runner)
+    layers.drop_redelivered(_new_raw_rows(lake, arrivals), lake.bronze, runner)
     return LayerReport.of(lake.bronze)
 
 
-def stream_silver(lake: Lake, arrivals: str, interval: str | None = None) -> LayerReport:
-    """Keep Silver current from arriving raw rows."""
+def stream_silver(lake: Lake, arrivals: str | None = None, interval: str | None = None) -> LayerReport:
+    """Keep Silver current from new raw rows."""
     runner = Runner(lake.checkpoint("silver"), interval)
-    layers.upsert_silver(_arriving(lake, arrivals, RAW_SCHEMA), lake.silver, lake.silver_quarantine, runner)
+    layers.upsert_silver(_new_raw_rows(lake, arrivals), lake.silver, lake.silver_quarantine, runner)
     return LayerReport.of(lake.silver)
 
 
-def stream_gold(lake: Lake, arrivals: str, locations: DataFrame, interval: str | None = None) -> LayerReport:
-    """Keep Silver and Gold current from arriving raw rows."""
-    raw, runner = _arriving(lake, arrivals, RAW_SCHEMA), Runner(lake.checkpoint("gold"), interval)
+def stream_gold(
+    lake: Lake, locations: DataFrame, arrivals: str | None = None, interval: str | None = None
+) -> LayerReport:
+    """Keep Silver and Gold current from new raw rows."""
+    raw, runner = _new_raw_rows(lake, arrivals), Runner(lake.checkpoint("gold"), interval)
     layers.refresh_gold(raw, locations, lake.silver, lake.gold, lake.silver_quarantine, runner)
     return LayerReport.of(lake.gold)
 
 
 def stream_checks(
-    lake: Lake, arrivals: str, load_runs: DataFrame, locations: DataFrame, interval: str | None = None
+    lake: Lake,
+    load_runs: DataFrame,
+    locations: DataFrame,
+    arrivals: str | None = None,
+    interval: str | None = None,
 ) -> LayerReport:
-    """Count the arriving raw rows that fail the landing checks, per load day."""
-    raw, runner = _arriving(lake, arrivals, RAW_SCHEMA), Runner(lake.checkpoint("checks"), interval)
+    """Count the new raw rows that fail the landing checks, per load day."""
+    raw, runner = _new_raw_rows(lake, arrivals), Runner(lake.checkpoint("checks"), interval)
     monitors.monitor_checks(raw, load_runs, locations, lake.check_counts, runner)
     return LayerReport.of(lake.check_counts)
 
@@ -162,16 +191,24 @@ def stream_checks(
 def stream_cursors(lake: Lake, arrivals: str, interval: str | None = None) -> LayerReport:
     """Track each location's cursor and first hole from arriving responses."""
     runner = Runner(lake.checkpoint("cursors"), interval)
-    monitors.track_cursors(_arriving(lake, arrivals, RESPONSE_SCHEMA), lake.cursors, runner)
+    monitors.track_cursors(_new_responses(lake, arrivals), lake.cursors, runner)
     return LayerReport.of(lake.cursors)
 
 
 def stream_sessions(lake: Lake, arrivals: str, interval: str | None = None) -> LayerReport:
     """Group each location's arriving calls and retries into sessions."""
     runner = Runner(lake.checkpoint("sessions"), interval)
-    monitors.track_sessions(_arriving(lake, arrivals, RESPONSE_SCHEMA), lake.sessions, runner)
+    monitors.track_sessions(_new_responses(lake, arrivals), lake.sessions, runner)
     return LayerReport.of(lake.sessions)
 
 
-def _arriving(lake: Lake, folder: str, schema: StructType) -> DataFrame:
-    return stream_parquet(lake.spark, folder, schema, FILES_PER_BATCH)
+def _new_raw_rows(lake: Lake, arrivals: str | None) -> DataFrame:
+    """The rows of newly landed files, or of the Parquet files in ``arrivals`` if that is named."""
+    if arrivals:
+        return stream_parquet(lake.spark, arrivals, RAW_SCHEMA, FILES_PER_BATCH)
+    lines = landing.stream_lines(lake.spark, lake.landing, FILES_PER_BATCH)
+    return landing.raw_rows(lines).select(*RAW_SCHEMA.names)
+
+
+def _new_responses(lake: Lake, arrivals: str) -> DataFrame:
+    return stream_parquet(lake.spark, arrivals, RESPONSE_SCHEMA, FILES_PER_BATCH)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrolake.schemas import DAY_KEY, MONTH_KEY, SILVER_SCHEMA
+from cirrolake.schemas import DAY_KEY, SILVER_SCHEMA
 from cirrolake.session import estimated_bytes, run_together
 from cirrolake.sources.datasets import read_table, table_path
 from cirrolake.sources.scratch import scratch_folder
@@ -17,6 +17,7 @@ from cirrolake.sources.tables import Layout, Table
 log = logging.getLogger(__name__)
 
 GIB = 1 << 30
+_PARTITIONED_FROM_BYTES = GIB
 _MONTHLY_FROM_BYTES = 32 * GIB
 _BYTES_PER_BUCKET = 64 * GIB
 _FEWEST_BUCKETS = 4
@@ -45,9 +46,11 @@ def silver_layout(expected_bytes: int = 0) -> Layout:
     return Layout({"date": period, "location": bucket}, DAY_KEY)
 
 
-def gold_layout(expected_bytes: int = 0) -> Layout:
-    """Partitions by the same periods as a Silver table of the expected size."""
-    return Layout({"year_month": _period("CAST(year_month AS DATE)", expected_bytes)}, MONTH_KEY)
+def _summary_layout(column: str, partition: str, expected_bytes: int) -> Layout:
+    """One level of partitions, or none in a lake so small that its summaries are best rewritten whole."""
+    if expected_bytes < _PARTITIONED_FROM_BYTES:
+        return Layout()
+    return Layout({column: partition}, ["location"])
 
 
 class Lake:
@@ -60,7 +63,15 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.landing = landing or f"{self.root}/landing"
-        daily, monthly = silver_layout(expected_bytes), gold_layout(expected_bytes)
+        daily = silver_layout(expected_bytes)
+        monthly, by_location, by_start = (
+            _summary_layout(column, partition, expected_bytes)
+            for column, partition in [
+                ("year_month", _period("CAST(year_month AS DATE)", expected_bytes)),
+                ("location", _location_bucket(expected_bytes)),
+                ("started_at", _period("started_at", expected_bytes)),
+            ]
+        )
         self.bronze = self.table("bronze/readings")
         self.silver = self.table("silver/daily", daily)
         self.gold = self.table("gold/monthly", monthly)
@@ -72,9 +83,7 @@ class Lake:
         self.sql_gold = self.table("sql/monthly", monthly)
         self.sql_test_results = self.table("sql/test_results")
         self.check_counts = self.table("monitors/check_counts")
-        by_location = Layout({"location": _location_bucket(expected_bytes)})
         self.cursors = self.table("monitors/cursors", by_location)
-        by_start = Layout({"started_at": _period("started_at", expected_bytes)})
         self.sessions = self.table("monitors/sessions", by_start)
 
     @classmethod
@@ -94,9 +103,15 @@ class Lake:
         """The table at a path below the root, whether or not it exists yet."""
         return Table(self.spark, f"{self.root}/{name}", layout)
 
-    def existing_tables(self) -> list[Table]:
-        """Those of the lake's tables that have been created."""
-        return [member for member in vars(self).values() if isinstance(member, Table) and member.exists()]
+    def existing_tables(self) -> dict[str, Table]:
+        """Those of the lake's tables that have been created, by name."""
+        tables = {name: member for name, member in vars(self).items() if isinstance(member, Table)}
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def create_views(self) -> None:
+        """Make the current version of each table available to SQL, as ``silver``, ``gold`` and so on."""
+        for name, table in self.existing_tables().items():
+            table.read().createOrReplaceTempView(name)
 
     def history(self) -> DataFrame | None:
         """The rows of Silver, if it has been created."""

@@ -160,10 +160,10 @@ def expire(table: Table, run_time: datetime, retention: Retention = Retention())
 
     after = table.version_numbers()
     deleted, reclaimable = [], []
-    for name in sorted(folders_of(table.version_numbers(expired=True)) - folders_of(after)):
+    unused = set(table.stored_folders()) - folders_of(after)
+    for name in sorted(unused & folders_of(table.version_numbers(expired=True))):
         folder = table.data / name
-        if folder.exists():
-            (deleted if folder.remove_if_own() else reclaimable).append(folder.path)
+        (deleted if folder.remove_if_own() else reclaimable).append(folder.path)
     return ExpiryReport(before, after, deleted, reclaimable)
 
 

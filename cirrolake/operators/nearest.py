@@ -12,7 +12,6 @@ TIE_PLACES = 6
 
 # Distances that agree to TIE_PLACES tie, so every search reaches a little beyond its bound.
 _TIE_MARGIN = sphere.chord_of(2 * 10.0**-TIE_PLACES)
-_CURVE_EDGES = (2.0**-19, 2.0 ** -(19 + sphere.Z_ORDER_BITS))
 
 
 def nearest_neighbours(places: DataFrame, name: str, count: int) -> DataFrame:
@@ -69,13 +68,12 @@ def _with_search_radius(points: DataFrame, count: int) -> DataFrame:
     Any ``count`` points give a valid radius. Those beside a point on a space-filling curve give a
     tight one, and the curve is cut into even slices whatever the density.
     """
-    curve = [sphere.z_order(sphere.cell_of("point", edge)) for edge in _CURVE_EDGES]
     sliced = (
-        points.withColumns({"coarse": curve[0], "fine": curve[1]})
-        .repartitionByRange("coarse", "fine")
+        points.withColumn("curve", sphere.curve_position("point"))
+        .repartitionByRange("curve")
         .withColumn("slice", F.spark_partition_id())
     )
-    beside = Window.partitionBy("slice").orderBy("coarse", "fine").rowsBetween(-2 * count, 2 * count)
+    beside = Window.partitionBy("slice").orderBy("curve").rowsBetween(-2 * count, 2 * count)
     chords = F.transform(
         "beside", lambda other: F.sqrt(sum((other[a] - F.col("point")[a]) ** 2 for a in sphere.AXES))
     )

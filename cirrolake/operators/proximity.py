@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cirrolake.functions import sphere
 from cirrolake.operators.lookup import lookup
+from cirrolake.operators.spread import spread
 from cirrolake.sources.scratch import pin
 
 # A cell with at most this many sites is searched site by site.
@@ -31,10 +32,14 @@ class Vicinity:
 
 
 def sites_of(places: DataFrame) -> DataFrame:
-    """One numbered ``site`` per distinct ``spot``, with its ``point`` and number of ``places``."""
+    """One ``site`` per distinct ``spot``, with its ``point`` and number of ``places``.
+
+    Sites are numbered along a space-filling curve, so near ones mostly get near numbers.
+    """
     spots = places.groupBy(sphere.spot().alias("spot")).agg(F.count("*").alias("places"))
-    numbered = {"site": F.monotonically_increasing_id(), "point": sphere.point_at("spot")}
-    return pin(spots.withColumns(numbered))
+    points = spots.withColumn("point", sphere.point_at("spot"))
+    along_curve = points.withColumn("curve", sphere.curve_position("point")).orderBy("curve").drop("curve")
+    return pin(along_curve.withColumn("site", F.monotonically_increasing_id()))
 
 
 def with_site(places: DataFrame, sites: DataFrame) -> DataFrame:
@@ -91,7 +96,8 @@ def vicinity(sites: DataFrame, radius_km: float, leaf_sites: int = LEAF_SITES) -
         crossed = met.where("NOT inside")
         if crossed.isEmpty():
             break
-        probes = crossed.select("site", "point", F.explode(sphere.subcells("cell")).alias("cell"))
+        subcell = F.explode(sphere.subcells("cell")).alias("cell")
+        probes = spread(crossed, "site").select("site", "point", subcell)
         pool = pin(in_crowds.select("site", "point"))
         edge /= 2
 

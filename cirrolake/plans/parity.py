@@ -1,5 +1,9 @@
 """How far the main path and the SQL path agree."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,22 @@ _COUNTED_AS = {
 }
 
 
+@dataclass(frozen=True)
+class ParityReport:
+    """The totals of :func:`compare_paths` over both layers and all locations."""
+
+    passed: bool
+    matched: int
+    different: int
+    only_main: int
+    only_sql: int
+
+    @classmethod
+    def of(cls, comparison: DataFrame) -> ParityReport:
+        matched, *others = comparison.agg(*map(F.sum, _COUNTED_AS.values())).fillna(0).first()
+        return cls(not any(others), matched, *others)
+
+
 def compare_paths(
     main_silver: DataFrame, main_gold: DataFrame, sql_silver: DataFrame, sql_gold: DataFrame
 ) -> DataFrame:

@@ -15,14 +15,22 @@ LATE_DAYS = 7
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
-    """The location days that Bronze holds more than once, with their distinct loads and readings."""
+    """The location days that Bronze holds more than once, with their distinct loads and readings.
+
+    Each row is counted once under its load and once under its reading. That spreads a flooded day
+    over many tasks, and shuffles a third fewer rows than two ``count_distinct`` would.
+    """
+    by_load, by_reading = [*DAY_KEY, LOAD_ID], [*DAY_KEY, *METRICS]
+    is_load = F.col("is_load")
     return (
         dated_rows(raw)
+        .groupingSets([by_load, by_reading], *by_load, *METRICS)
+        .agg(F.count("*").alias("rows"), (F.grouping(LOAD_ID) == 0).alias("is_load"))
         .groupBy("date", "location")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(LOAD_ID).alias("load_count"),
-            F.count_distinct(F.struct(*METRICS)).alias("reading_count"),
+            F.sum(F.when(is_load, F.col("rows"))).alias("row_count"),
+            F.count(LOAD_ID).alias("load_count"),
+            F.count_if(~is_load).alias("reading_count"),
         )
         .where(F.col("row_count") > 1)
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrolake.lake import Lake
+from cirrolake.operators.checks import failing
 from cirrolake.plans import silver
 from cirrolake.quality import audits, coverage, drift, profiles, quarantine, timeliness
-from cirrolake.quality.gate import sift
 from cirrolake.quality.suites import SILVER_SUITE, landing_suite
 from cirrolake.schemas import FIRST_DAY, METRICS, RAW_COLUMNS
 from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
@@ -41,7 +41,7 @@ def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, locations = read_tables(spark, data_dir, "weather_raw", "locations")
     lake = Lake.scratch(raw)
     marked = landing_suite(locations).tuned_for(raw).mark(raw)
-    lake.bronze.replace(sift(marked, lake.bronze, lake.bronze_quarantine.replace))
+    lake.bronze_quarantine.replace(failing(marked).hint("rebalance"))
     outcomes = quarantine.release_repaired(
         lake.bronze_quarantine, lake.bronze, lake.repairs, locations
     )

@@ -55,7 +55,8 @@ def location_folder(location: Column) -> Column:
     """A location's subfolder. A name that is unsafe in a path is simplified and given a hash."""
     simplified = F.substring(F.regexp_replace(location, "[^a-z0-9_]", "_"), 1, 100)
     hashed = F.concat_ws("-", simplified, F.substring(F.sha2(location, 256), 1, 16))
-    return F.concat(F.lit(FOLDER_PREFIX), F.when(simplified == location, location).otherwise(hashed))
+    is_safe = location.rlike(r"\A[a-z0-9_]{0,100}+\z")
+    return F.concat(F.lit(FOLDER_PREFIX), F.when(is_safe, location).otherwise(hashed))
 
 
 def landed_objects(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -233,6 +233,10 @@ class Table:
         """The number of rows, which Spark takes from the Parquet footers."""
         return self.read().count()
 
+    def stored_folders(self) -> list[str]:
+        """All data folders below the table, whether or not any version uses them."""
+        return [folder for write in self.data.names() for folder in _partition_folders(self.data / write)]
+
     def create(self, schema: StructType) -> Version:
         """Create the table without rows, unless it exists."""
         return self.current() or self.commit(None, "create", schema, [])
@@ -299,7 +303,8 @@ class Table:
     def restore(self, number: int) -> Version:
         """Make a past version's rows the current ones again, in a new commit that copies nothing."""
         past = self.version(number)
-        return self.commit(self.version(), "restore", past.schema, past.folders)
+        rewound = replace(self.version(), progress=past.progress)
+        return self.commit(rewound, "restore", past.schema, past.folders)
 
     def draft(self, rows: DataFrame, prefix: str = "rows") -> Draft:
         """Write rows in the table's layout, to be looked at before they are committed."""

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from cirrolake.lake import Lake
+from cirrolake.lake import GIB, Lake
 from cirrolake.session import build_session, overridden
 
 
@@ -32,6 +32,15 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture(params=["small", "large"])
+def any_lake(request, spark, tmp_path) -> Lake:
+    """A small lake, and one that is laid out and planned as if it held a hundred terabytes."""
+    if request.param == "small":
+        return request.getfixturevalue("lake")
+    request.getfixturevalue("no_broadcasts")
+    return Lake(spark, str(tmp_path / "lake"), 100_000 * GIB)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Plan as if every table were too large to broadcast."""

@@ -1,3 +1,4 @@
+import inspect
 import json
 from unittest import mock
 
@@ -34,8 +35,10 @@ def test_the_jobs_take_a_day_from_the_service_to_gold(run, tmp_path):
     assert run("ingest", responses=calls, **day) == {"load_id": "1709251200.0", "rows": 2, "files": 1}
     assert run("bronze", **day)["rows"] == run("silver")["rows"] == run("gold", "--incremental")["rows"] == 2
     assert run("sql-path", **day) == {"passed": True, "failed_tests": []}
+    assert run("parity")["matched"] == 4
     assert run("backfill", responses=calls)["rows"] == run("correct", responses=calls)["rows"] == 2
     assert run("roll-back", load_runs=frame([run_row("1709251200.0", "failed")], "load_runs"))["rows"] == 0
+    assert run("parity", status=1)["only_sql"] == 2
 
 
 def test_failed_checks_and_tests_set_the_exit_status(run, lake, tmp_path):
@@ -61,6 +64,23 @@ def test_a_stream_job_works_through_what_has_arrived(run, job):
     assert run(job, arrivals=responses(response_row(1, body(["2024-01-01"]))))["rows"] == 1
 
 
+@pytest.mark.parametrize("job", ["bronze", "distinct", "silver", "gold", "checks"])
+def test_a_raw_stream_reads_the_landing_folder_by_default(run, lake, job):
+    land(lake.landing, "daily_weather_alby/1.jsonl.gz", line(raw_row()))
+    inputs = {"locations": places("alby"), "load_runs": frame([run_row("1")], "load_runs")}
+    wanted = inspect.signature(cli.JOBS[f"stream-{job}"]).parameters
+    assert run(f"stream-{job}", **{name: inputs[name] for name in inputs.keys() & wanted})["rows"] == 1
+
+
+def test_sql_sees_a_restored_table(run, lake, capsys):
+    lake.bronze.replace(raw(raw_row(location="before")))
+    lake.bronze.replace(raw(raw_row(location="after")))
+    run("restore", table="gold", version="1", status=1)
+    assert run("restore", table="bronze", version="1")["version"] == 3
+    assert cli.main(["sql", "--lake", lake.root, "--statement", "SELECT upper(location) FROM bronze"]) == 0
+    assert "BEFORE" in capsys.readouterr().out and lake.spark.catalog.dropTempView("bronze")
+
+
 def test_a_query_is_written_to_parquet(spark, data_root, tmp_path):
     output = str(tmp_path / "preview")
     assert cli.main(["query", "gold_preview", "--data", str(data_root / "sf0.001"), "--output", output]) == 0

@@ -11,7 +11,6 @@ from cirrolake.plans.gold import monthly_summary, rebuild_gold, refresh_gold
 from cirrolake.plans.medallion import rows_per_layer, run_day, run_medallion
 from cirrolake.plans.silver import merge_silver, read_location
 from cirrolake.schemas import DAY_KEY, SILVER_SCHEMA
-from cirrolake.session import overridden
 from tests.comparison import assert_same_rows
 from tests.samples import (
     NOW,
@@ -108,15 +107,14 @@ def test_both_paths_summarise_months_alike(summarise):
     assert_same_rows(summarise(rows), [january, february])
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_a_gold_refresh_catches_up_on_all_changes_since_its_last_run(lake, broadcast_limit):
+def test_a_gold_refresh_catches_up_on_all_changes_since_its_last_run(any_lake):
+    lake = any_lake
     lake.silver.replace(daily(*[daily_row(date(2024, month, 1)) for month in range(1, 5)]))
     rebuild_gold(lake.silver, lake.gold)
     reloaded, revised = daily_row("2024-01-01", load="2"), daily_row("2024-02-01", rain=None)
     lake.silver.merge(daily(reloaded, revised, daily_row("2025-01-01")), DAY_KEY)
     lake.silver.merge(daily(), DAY_KEY, replacing=daily(daily_row("2024-03-01")))
-    with overridden(lake.spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        months = refresh_gold(lake.silver, lake.gold)
+    months = refresh_gold(lake.silver, lake.gold)
     assert sorted(row.year_month for row in months.collect()) == ["2024-02", "2024-03", "2025-01"]
     assert_same_rows(lake.gold.read(), monthly_summary(lake.silver.read()))
 

@@ -1,4 +1,6 @@
 import random
+from datetime import date
+from statistics import median
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +13,7 @@ from cirrolake.operators.diff import changed_groups, compare
 from cirrolake.operators.evolution import SchemaDiff, SchemaViolation, evolve_schema, schema_diff
 from cirrolake.operators.latest import descending, latest_per_key
 from cirrolake.operators.lookup import lookup
+from cirrolake.operators.medians import median_without, middle_values
 from cirrolake.operators.merge import upsert, upsert_sorted
 from cirrolake.operators.scans import with_row_number, with_running_min
 from cirrolake.session import overridden
@@ -131,6 +134,23 @@ def test_chains_end_at_nulls_strangers_and_cycles(walk_limit):
     assert_same_rows(depths.select("node", "depth"), expected)
 
 
+def test_medians_of_overlapping_areas_leave_out_one_own_value():
+    chance = random.Random(9)
+    patches = {patch: chance.choices([0.0, 1.0, 2.5, 7.0, patch], k=patch % 3 + 1) for patch in range(30)}
+    areas = {area: chance.sample(sorted(patches), chance.randint(1, 6)) for area in [*range(130), 1 << 40]}
+    values = {area: [value for patch in chosen for value in patches[patch]] for area, chosen in areas.items()}
+    readings = [(patch, date(2024, 1, 1), value) for patch in patches for value in patches[patch]]
+    middles = middle_values(
+        frame(readings, "patch long, date date, value double").groupBy("patch", "date", "value").count(),
+        frame([(area, patch) for area in areas for patch in areas[area]], "area long, patch long"),
+    )
+    firsts = frame([(area, values[area][0]) for area in areas], "area long, own double")
+    assert_same_rows(
+        middles.join(firsts, "area").select("area", median_without(F.col("own"))),
+        [(area, float(median(others))) for area, (_, *others) in values.items() if others],
+    )
+
+
 def test_components_span_partitions(many_slices):
     nodes = random.Random(3).sample(range(1000), 60)
     groups = [nodes[:40], nodes[40:58], nodes[58:]]

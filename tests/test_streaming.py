@@ -51,9 +51,9 @@ def run_with_restart(lake, job) -> None:
     checkpoint = lake.checkpoint("test")
     job(StoppingRunner(checkpoint))
     job(Runner(checkpoint))
-    versions = [table.version().number for table in lake.existing_tables()]
+    versions = [table.version().number for table in lake.existing_tables().values()]
     job(Runner(checkpoint))
-    assert [table.version().number for table in lake.existing_tables()] == versions
+    assert [table.version().number for table in lake.existing_tables().values()] == versions
 
 
 def arriving(lake, table: str, *batches: list[tuple]):
@@ -116,7 +116,8 @@ def test_a_late_older_load_never_overwrites_a_newer_one(lake):
     assert lake.silver_quarantine.row_count() == 1
 
 
-def test_superseded_values_leave_no_trace_in_gold(lake):
+def test_superseded_values_leave_no_trace_in_gold(any_lake):
+    lake = any_lake
     batches = [raw_row(high=50.0), raw_row("2024-02-01")], [raw_row(high=1.0, load="2")]
     rows = arriving(lake, "weather_raw", *batches)
 
@@ -137,7 +138,8 @@ def test_check_counts_add_up_over_batches(lake):
     assert_same_rows(table.read(), [(EARLIER.date(), 2, 0, 1, 1, 1, True), (None, 1, 0, 0, 0, 0, False)])
 
 
-def test_a_late_response_closes_a_hole_and_the_cursor_stays(lake):
+def test_a_late_response_closes_a_hole_and_the_cursor_stays(any_lake):
+    lake = any_lake
     calls = arriving(
         lake,
         "api_responses",
@@ -149,7 +151,9 @@ def test_a_late_response_closes_a_hole_and_the_cursor_stays(lake):
     assert_same_rows(lake.cursors.read(), [alby, ("down", 1, 0, None, date(2023, 12, 31), None)])
 
 
-def test_a_late_call_joins_two_sessions(lake):
+def test_a_late_call_joins_two_sessions(any_lake):
+    lake = any_lake
+
     def at(minutes: float):
         return EARLIER + timedelta(minutes=minutes)
 

@@ -4,12 +4,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from cirrolake.lake import GIB, silver_layout
 from cirrolake.operators.evolution import SchemaViolation
 from cirrolake.schemas import DAY_KEY, SILVER_SCHEMA
 from cirrolake.sources.folders import Folder
 from cirrolake.sources.scratch import pinned, shared_folder
-from cirrolake.sources.tables import Progress, Table, VersionUnavailable
+from cirrolake.sources.tables import Progress, VersionUnavailable
 from tests.comparison import assert_same_rows
 from tests.samples import daily, daily_row, files_below, frame, raw, raw_row
 
@@ -60,9 +59,8 @@ def test_a_repeated_batch_is_skipped(lake):
     assert lake.bronze.row_count() == 2
 
 
-@pytest.mark.parametrize("expected_bytes", [0, 100_000 * GIB], ids=["small_layout", "large_layout"])
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, expected_bytes):
-    table = Table(spark, str(tmp_path), silver_layout(expected_bytes))
+def test_a_merge_rewrites_only_the_partitions_it_touches(any_lake):
+    table = any_lake.silver
     old_year, neighbour = daily_row("2020-01-01"), daily_row("2024-01-02")
     before = table.replace(daily(old_year, daily_row(high=1.0), neighbour))
     after = table.merge(daily(daily_row(high=2.0)), DAY_KEY)
