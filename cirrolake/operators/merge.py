@@ -44,3 +44,16 @@ def upsert_sorted(
     contenders = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
     winners = latest_per_key(contenders.repartitionByRange(*key), key, [*newest_first, F.desc("_side")])
     return winners.where(F.col("_side") != _REMOVED).drop("_side")
+
+
+def overlapping_groups(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The groups, by all of the key but its last column, where that column's two ranges overlap.
+
+    In any other group an upsert only inserts. Finding that out shuffles one row per group.
+    """
+    *group, last = key
+    sides = stored.select(*group, F.col(last).alias("_old")).unionByName(
+        rows.select(*group, F.col(last).alias("_new")), allowMissingColumns=True
+    )
+    overlap = (F.min("_new") <= F.max("_old")) & (F.min("_old") <= F.max("_new"))
+    return sides.groupBy(*group).agg(overlap.alias("_overlap")).where("_overlap").drop("_overlap")

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results never depend on them, only speed does."""
@@ -29,7 +31,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's back."""
+    """Apply SQL settings for the length of a block, then put the caller's back.
+
+    Other threads of the session see them too, so use it only for settings that change no result.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
@@ -63,6 +68,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that is costly for its bytes: one per core or shuffle partition."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def task_count(rows: DataFrame) -> int:
+    """Tasks for work that Spark cannot resize: one per core, up to the shuffle partitions for much data."""
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(estimated_bytes(rows) // _BYTES_PER_TASK, most))

@@ -86,17 +86,16 @@ LANDED_ROWS = rf"""(
     FROM {PARSED_LINES}
     WHERE {IS_DATA_FILE} AND regexp_matches(line_text, '\S'))"""
 
-_ENTRIES = [
-    _number(f"json_extract(doc, '$.daily.{name}[' || position || ']')", name)
-    for name in METRICS.split(", ")
-]
+_ENTRIES = [f"unnest(json_extract(doc, '$.daily.{name}[*]')) AS {name}" for name in METRICS.split(", ")]
 
 RESPONSE_DAYS = f"""(
-    SELECT response_id, position::INTEGER AS position, days[position + 1] AS date, location,
-           {", ".join(_ENTRIES)}, fetched_at
-    FROM (SELECT *, unnest(range(len(days))) AS position
+    SELECT response_id, position::INTEGER AS position, date, location,
+           {", ".join(_number(name, name) for name in METRICS.split(", "))}, fetched_at
+    FROM (SELECT response_id, location, fetched_at, unnest(range(len(days))) AS position,
+                 unnest(days) AS date, {", ".join(_ENTRIES)}
           FROM (SELECT *, json_extract_string(doc, '$.daily.time[*]') AS days
                 FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc
-                      FROM api_responses WHERE http_status = 200))))"""
+                      FROM api_responses WHERE http_status = 200)))
+    WHERE position IS NOT NULL)"""
 
 OFFERS = dated(rf"(SELECT * FROM {RESPONSE_DAYS} WHERE regexp_full_match(date, '\d+-\d\d-\d\d'))")

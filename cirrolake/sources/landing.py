@@ -130,7 +130,7 @@ def write_lines(lines: DataFrame, landing_path: str, lines_per_file: int = LINES
     # The work lies in the number of files, so tasks must not be merged for holding few bytes.
     ordered = (
         lines.withColumn("piece", piece)
-        .repartition(task_count(lines.sparkSession), "file_path", "piece")
+        .repartition(task_count(lines), "file_path", "piece")
         .sortWithinPartitions(F.hash("file_path"), "file_path", "line_no")
         .select(F.concat_ws(":", "piece", "file_path").alias("file"), "line_text")
     )

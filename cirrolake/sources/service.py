@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cirrolake.functions.dates import utc_now
 from cirrolake.schemas import METRICS, RESPONSE_SCHEMA
-from cirrolake.session import task_count
 from cirrolake.sources.responses import HTTP_OK
 
 Transport = Callable[[str, float], tuple[int | None, str | None]]
@@ -48,10 +47,11 @@ class Service:
 def fetch_responses(windows: DataFrame, service: Service, callers: int | None = None) -> DataFrame:
     """One response row for each attempt at each fetch window that is not ``up_to_date``.
 
-    At most ``callers`` requests are under way at a time. Every evaluation of the result calls the
-    service again, so store it once and read it back. A retried task only repeats harmless reads.
+    At most ``callers`` requests are under way at a time, by default one per core. Every evaluation
+    of the result calls the service again, so store it once and read it back.
     """
-    due = windows.where("NOT up_to_date").repartition(callers or task_count(windows.sparkSession), "location")
+    tasks = callers or windows.sparkSession.sparkContext.defaultParallelism
+    due = windows.where("NOT up_to_date").repartition(tasks, "location")
     return due.mapInArrow(partial(_call_all, service), RESPONSE_SCHEMA)
 
 

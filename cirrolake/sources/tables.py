@@ -22,13 +22,17 @@ from pyspark.sql.types import StructType
 from cirrolake.functions.dates import utc_now
 from cirrolake.operators.evolution import evolve_schema
 from cirrolake.operators.lookup import fits_broadcast
-from cirrolake.operators.merge import upsert, upsert_sorted
+from cirrolake.operators.merge import overlapping_groups, upsert, upsert_sorted
+from cirrolake.session import estimated_bytes
 from cirrolake.sources.folders import Folder
 
 PARTITION = "_partition"
 _WHOLE_TABLE = "all"
 _SET_APART = "apart"
 
+# Less than this is rewritten sooner than a merge could find out whether it has to be.
+CHEAP_REWRITE_BYTES = 16 * 1024 * 1024
+
 
 class VersionUnavailable(LookupError):
     """The table or version was never committed, or it has expired."""
@@ -192,6 +196,7 @@ class Table:
         return Version.from_json(self._commits.read_text(f"{number:010d}.json"))
 
     def current(self) -> Version | None:
+        """The newest version, or None if the table does not exist."""
         numbers = self.version_numbers()
         return self.describe(numbers[-1]) if numbers else None
 
@@ -244,7 +249,7 @@ class Table:
     def adopt(self, path: str, schema: StructType) -> Version:
         """Create the table from existing Parquet files without copying them, unless it exists.
 
-        The files are only ever read. The first merge moves their rows into the table's own layout.
+        The files are only ever read. A merge that meets their keys moves them into the table's layout.
         """
         return self.current() or self.commit(None, "adopt", schema, [Folder(self.spark, path).uri])
 
@@ -271,7 +276,7 @@ class Table:
         newest_first: Sequence[Column] = (),
         progress: Progress | None = None,
     ) -> Version:
-        """Upsert rows that are unique by key, rewriting only the partitions that the keys fall in.
+        """Upsert rows that are unique by key, rewriting only the partitions that may hold those keys.
 
         ``rows`` replace the stored rows with their keys, or with the keys in ``replacing`` where
         that is given, which also serves to delete. With ``newest_first``, stored and given rows
@@ -286,15 +291,15 @@ class Table:
             return base
         schema = evolve_schema(base.schema, rows.schema) if base else rows.schema
         keys = (rows if replacing is None else replacing).select(*key)
-        touched = base.folders_for(keys) if base else []
+        touched = self._folders_to_rewrite(base, keys) if base else []
         stored = self.scan(schema, touched)
         if touched and (newest_first or not fits_broadcast(keys)):
             removed = None if replacing is None else layout.labelled(keys)
             sides = layout.labelled(stored), layout.labelled(rows)
             merged = upsert_sorted(*sides, [PARTITION, *key], removed, newest_first)
-            written = self.write_folders(merged, layout)
         else:
-            written = self._write(base, upsert(stored, rows, key, keys))
+            merged = layout.labelled(upsert(stored, rows, key, keys)).hint("rebalance", PARTITION)
+        written = self.write_folders(merged, layout)
         if base and not (touched or written or progress):
             return base
         kept = set(base.folders if base else ()) - set(touched)
@@ -326,19 +331,6 @@ class Table:
             if not _partition_folders(self.data / write):
                 (self.data / write).remove_if_own()
 
-    def _layout(self, base: Version | None) -> Layout:
-        return base.layout if base else self._first_layout
-
-    def _write(self, base: Version | None, rows: DataFrame | Draft, prefix: str = "rows") -> Sequence[str]:
-        if isinstance(rows, Draft):
-            return rows.folders
-        layout = self._layout(base)
-        if layout.partition_by or layout.sort_by:
-            return self.write_folders(layout.gathered(layout.labelled(rows)), layout, prefix)
-        folder = f"{self.data.new_child(prefix).name}/{PARTITION}={_WHOLE_TABLE}"
-        rows.write.parquet((self.data / folder).path)
-        return [folder]
-
     def write_folders(self, labelled: DataFrame, layout: Layout, prefix: str = "rows") -> list[str]:
         """Write rows that carry their partition label. No reader sees them before a commit."""
         target = self.data.new_child(prefix)
@@ -370,3 +362,26 @@ class Table:
         if number == self.version().number:
             raise ValueError(f"version {number} is the current version of {self.path}")
         self._commits.publish_text(f"{number:010d}.expired", self._clock().isoformat())
+
+    def _folders_to_rewrite(self, base: Version, keys: DataFrame) -> list[str]:
+        """The folders that may hold some of the keys. A partition that only gains keys is added to."""
+        candidates = base.folders_for(keys)
+        stored = self.scan(base.schema, candidates)
+        if estimated_bytes(stored) <= CHEAP_REWRITE_BYTES:
+            return candidates
+        groups = overlapping_groups(*map(base.layout.labelled, (stored, keys)), [PARTITION, *keys.columns])
+        labels = {label for (label,) in groups.select(PARTITION).distinct().collect()}
+        return [name for name in candidates if labels and (is_adopted(name) or partition_of(name) in labels)]
+
+    def _layout(self, base: Version | None) -> Layout:
+        return base.layout if base else self._first_layout
+
+    def _write(self, base: Version | None, rows: DataFrame | Draft, prefix: str = "rows") -> Sequence[str]:
+        if isinstance(rows, Draft):
+            return rows.folders
+        layout = self._layout(base)
+        if layout.partition_by or layout.sort_by:
+            return self.write_folders(layout.gathered(layout.labelled(rows)), layout, prefix)
+        folder = f"{self.data.new_child(prefix).name}/{PARTITION}={_WHOLE_TABLE}"
+        rows.write.parquet((self.data / folder).path)
+        return [folder]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cirrolake.lake import Lake
 from cirrolake.schemas import METRICS, RAW_COLUMNS, SOURCE_FILE
+from cirrolake.session import task_count
 from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
 from cirrolake.sources.replay import replay_landing, replay_table
 from cirrolake.streaming import layers, monitors
@@ -28,8 +29,8 @@ def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row once, however often it was delivered."""
-    raw, lake = _replay(spark, data_dir, "weather_raw")
-    layers.drop_redelivered(raw, lake.bronze, Runner(lake.checkpoint("distinct")))
+    raw, lake, runner = _replay(spark, data_dir, "weather_raw")
+    layers.drop_redelivered(raw, lake.bronze, runner)
     return lake.bronze.read()
 
 
@@ -42,35 +43,37 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table after all raw rows have streamed through Silver."""
-    raw, lake = _replay(spark, data_dir, "weather_raw")
-    locations, runner = read_table(spark, data_dir, "locations"), Runner(lake.checkpoint("gold"))
+    raw, lake, runner = _replay(spark, data_dir, "weather_raw")
+    locations = read_table(spark, data_dir, "locations")
     layers.refresh_gold(raw, locations, lake.silver, lake.gold, lake.silver_quarantine, runner)
     return lake.gold.read()
 
 
 def stream_check_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failing rows and alerts of each load day."""
-    raw, lake = _replay(spark, data_dir, "weather_raw")
+    raw, lake, runner = _replay(spark, data_dir, "weather_raw")
     load_runs, locations = read_tables(spark, data_dir, "load_runs", "locations")
-    monitors.monitor_checks(raw, load_runs, locations, lake.check_counts, Runner(lake.checkpoint("checks")))
+    monitors.monitor_checks(raw, load_runs, locations, lake.check_counts, runner)
     return lake.check_counts.read()
 
 
 def stream_ingest_cursors(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """Each location's cursor and first hole, counting the days up to yesterday."""
-    calls, lake = _replay(spark, data_dir, "api_responses")
-    runner = Runner(lake.checkpoint("cursors"))
+    calls, lake, runner = _replay(spark, data_dir, "api_responses")
     monitors.track_cursors(calls, lake.cursors, runner, now.date() - timedelta(days=1))
     return lake.cursors.read()
 
 
 def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's calls and retries, grouped into sessions."""
-    calls, lake = _replay(spark, data_dir, "api_responses")
-    monitors.track_sessions(calls, lake.sessions, Runner(lake.checkpoint("sessions")))
+    calls, lake, runner = _replay(spark, data_dir, "api_responses")
+    monitors.track_sessions(calls, lake.sessions, runner)
     return lake.sessions.read().drop("last_response_id")
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Lake]:
-    """A table as a stream, and an empty lake laid out for it."""
-    return replay_table(spark, data_dir, name), Lake.scratch(read_table(spark, data_dir, name))
+def _replay(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, Lake, Runner]:
+    """A table as a stream, with an empty lake and a runner that are sized for it."""
+    rows = read_table(spark, data_dir, name)
+    lake = Lake.scratch(rows)
+    runner = Runner(lake.checkpoint(name), state_partitions=task_count(rows))
+    return replay_table(spark, data_dir, name), lake, runner

@@ -5,10 +5,11 @@ batch number in the same commit as the batch's rows, and so knows to skip what i
 """
 
 import json
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cirrolake.session import overridden
 from cirrolake.sources.folders import Folder
@@ -24,17 +25,21 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Runner:
     """Where a stream saves its progress, and how long it runs.
 
     Without an ``interval`` it works through all available input and returns. With one, such as
-    ``"5 minutes"``, it looks for new input that often until it is stopped.
+    ``"5 minutes"``, it looks for new input that often until it is stopped. ``state_partitions`` is
+    fixed by a stream's first run, and defaults to the session's shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def run(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Hand each batch to ``handle``, with the progress that its commits should carry."""
@@ -47,7 +52,9 @@ class Runner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
         with listing_in_few_tasks(spark):
-            query = writer.start(checkpointLocation=self.checkpoint)
+            # A stream copies the session's settings as it starts, so no two may start at once.
+            with _starting, overridden(spark, self._state_settings(spark)):
+                query = writer.start(checkpointLocation=self.checkpoint)
             try:
                 query.awaitTermination()
             finally:
@@ -56,11 +63,7 @@ class Runner:
     def run_stateful(
         self, stream: DataFrame, table: Table, handle: BatchHandler, output_mode: str = "append"
     ) -> None:
-        """Like :meth:`run`, for a stream that keeps state and whose handler writes to ``table``.
-
-        State is kept in RocksDB rather than on the heap, unless the session names another store.
-        """
-        spark = stream.sparkSession
+        """Like :meth:`run`, for a stream that keeps state and whose handler writes to ``table``."""
 
         def handle_or_drain(batch: DataFrame, progress: Progress) -> None:
             if table.has_seen(progress):
@@ -69,5 +72,11 @@ class Runner:
             else:
                 handle(batch, progress)
 
-        with overridden(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK):
-            self.run(stream, handle_or_drain, output_mode)
+        self.run(stream, handle_or_drain, output_mode)
+
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
+        """State is kept in RocksDB rather than on the heap, unless the session names another store."""
+        settings = {} if spark.conf.get(_STATE_STORE, None) else dict(_STATE_ON_DISK)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings

@@ -1,6 +1,7 @@
 import gzip
 from pathlib import Path
 
+import pyarrow
 import pytest
 
 from cirrolake.operators.evolution import SchemaViolation
@@ -48,6 +49,21 @@ def test_long_files_are_split_and_read_back_as_one(spark, tmp_path):
     assert_same_rows(landing.read_lines(spark, str(root)), [(FILE, text) for text in texts])
 
 
+def test_a_task_lost_midway_leaves_no_partial_file_and_its_retry_completes(spark, tmp_path):
+    batch = pyarrow.record_batch({"file": [f"0:{FILE}"], "line_text": ["x"]})
+
+    def lost_midway():
+        yield batch
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        list(landing._write_files(tmp_path.as_uri(), lost_midway()))
+    assert landing.read_lines(spark, str(tmp_path)).isEmpty()
+    for _ in range(2):
+        list(landing._write_files(tmp_path.as_uri(), iter([batch, batch])))
+    assert landing.read_lines(spark, str(tmp_path)).collect() == [(FILE, "x")] * 2
+
+
 def test_a_path_from_the_data_cannot_leave_the_landing_folder(tmp_path):
     escapes = lines_of("x", path="../../out.jsonl.gz").union(lines_of("x", path=f"{tmp_path}/out.jsonl.gz"))
     root = tmp_path / "deep" / "landing"

@@ -69,6 +69,17 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(any_lake):
     assert table.scan(SILVER_SCHEMA, untouched).collect() == [old_year]
 
 
+def test_a_large_partition_that_only_gains_keys_is_not_rewritten(any_lake):
+    table = any_lake.silver
+    table.replace(daily(daily_row("2020-01-01"), daily_row("2024-01-01")))
+    batch = [daily_row("2020-01-01", high=1.0), daily_row("2024-01-02"), daily_row("2024-01-01", "brun")]
+    with mock.patch("cirrolake.sources.tables.CHEAP_REWRITE_BYTES", 0):
+        table.merge(daily(*batch), DAY_KEY)
+    assert_same_rows(table.read(), [daily_row("2024-01-01"), *batch])
+    untouched = sorted(set(table.version(1).folders) & set(table.version(2).folders))
+    assert table.scan(SILVER_SCHEMA, untouched).collect() == [daily_row("2024-01-01")]
+
+
 def test_a_merge_key_must_cover_the_partitioning(lake):
     with pytest.raises(ValueError, match="must cover"):
         lake.silver.merge(daily(daily_row()), ["location"])
