@@ -42,6 +42,7 @@ def point_at(spot_column: str) -> Column:
 
 
 def chord(point: str, other: str) -> Column:
+    """The straight distance between two points."""
     return _length(f"{point}.{{0}} - {other}.{{0}}")
 
 

@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CompactionReport:
+    """The files of a table's current version, before and after."""
+
     files_before: int
     bytes_before: int
     files_after: int
@@ -40,6 +42,8 @@ class ExpiryReport:
 
 @dataclass(frozen=True)
 class MaintenanceReport:
+    """What one run of :func:`maintain` did to a table."""
+
     table: str
     compaction: CompactionReport
     expiry: ExpiryReport

@@ -28,6 +28,9 @@ _LEAST_LOG_RAIN_SPREAD = 0.5
 # Each further day with the same pair of temperatures adds this much to the score.
 _SCORE_PER_REPEAT = 3.0
 
+# An adjacent day that departs this much further is itself the likelier fault, and is no yardstick.
+_LIKELIER_FAULT_C = 6.0
+
 _RIDGE = 1.0
 
 
@@ -54,7 +57,9 @@ def _with_context(days: DataFrame) -> DataFrame:
         }
     )
     witnessed = F.size("others") >= 3
-    in_time = F.coalesce((F.col("before") + F.col("after")) / 2, "before", "after", F.lit(0.0))
+    credible = F.abs(departure) + _LIKELIER_FAULT_C
+    earlier, later = (F.when(F.abs(name) < credible, F.col(name)) for name in ("before", "after"))
+    in_time = F.coalesce((earlier + later) / 2, earlier, later, F.lit(0.0))
     shared = F.when(witnessed, median_of_sorted("others")).otherwise(in_time)
     run = F.count_if(~F.col("repeats")).over(by_day("location"))
     return beside.select(

@@ -39,6 +39,8 @@ class Check(ABC):
 
 @dataclass(frozen=True)
 class NotNull(Check):
+    """The value is present; empty text counts as present."""
+
     column: str
 
     def fails(self) -> Column:

@@ -23,6 +23,9 @@ def middle_values(counted: DataFrame, area_patches: DataFrame) -> DataFrame:
 
     ``counted`` has the ``count`` of each ``patch``, ``date`` and ``value``. ``area_patches`` pairs
     each ``area``, a non-negative number, with its patches. Days with a single value are left out.
+
+    A task gathers one tile's day at a time. That is a count per distinct value and patch, so it is
+    the resolution of the values that bounds a crowded patch, not the number of readings.
     """
     tile = F.expr(f"area DIV {_SEATS}").alias("tile")
     seats = F.bit_or(F.expr(f"shiftleft(1L, CAST(area % {_SEATS} AS INT))")).alias("seats")

@@ -25,6 +25,8 @@ _CURSOR_SCHEMA = StructType().add("location", "string").add("cursor_date", "date
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What one load added to the landing folder."""
+
     load_id: str
     rows: int
     files: int

@@ -19,6 +19,8 @@ from cirrolake.sources import landing
 
 @dataclass(frozen=True)
 class MedallionReport:
+    """The three layers as a run left them."""
+
     bronze: LayerReport
     silver: LayerReport
     gold: LayerReport
@@ -26,6 +28,8 @@ class MedallionReport:
 
 @dataclass(frozen=True)
 class DailyReport:
+    """A whole day's run. It has ``passed`` if the SQL path's tests have."""
+
     load: LoadReport
     main_path: MedallionReport
     sql_path: SqlPathReport

@@ -34,6 +34,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file, or folder of files, that holds one table of the export."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -53,6 +53,7 @@ def exact_ratio(column: str, divisor: str) -> str:
 
 
 def exact_mean(column: str) -> str:
+    """A column's decimal mean, rounded like :func:`exact_ratio`."""
     return exact_ratio(column, f"nullif(count({column}), 0)")
 
 

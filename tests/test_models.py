@@ -169,5 +169,4 @@ def test_planted_faults_are_suspect_and_shared_weather_is_not():
         (VALLEY[3], 400): "precipitation",
     }
     assert len(scores) == len(readings)
-    assert stuck <= set(suspects) and single.items() <= suspects.items()
-    assert len(suspects) <= len(stuck) + len(single) + 3 and all(number != 500 for _, number in suspects)
+    assert set(suspects) == stuck | set(single) and single.items() <= suspects.items()
