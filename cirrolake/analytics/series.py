@@ -1,7 +1,8 @@
 """Trends, spells and records along each location's days.
 
 Every function shuffles the rows once, by location. Silver has one row per location and day, so no
-location can outgrow a task.
+location can outgrow a task. Where that shuffle is asked for outright, it is to move the rows before
+the windows' inputs have widened them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -90,7 +91,8 @@ def record_days(daily: DataFrame, min_earlier_values: int = 365) -> DataFrame:
     is_first_value = F.isnotnull("value") & (F.col("earlier_values") == 0)
     succession = by_day("location", "kind")
     return (
-        daily.select(*DAY_KEY, F.array(*contests).alias("contests"))
+        daily.repartition("location")
+        .select(*DAY_KEY, F.array(*contests).alias("contests"))
         .select(*DAY_KEY, F.inline("contests"))
         .where(F.col("beats_all") | is_first_value)
         .withColumn("previous_record", F.lag("value").over(succession))
@@ -137,7 +139,8 @@ def interpolate_gaps(daily: DataFrame, max_span_days: int = 8) -> DataFrame:
     span = F.datediff("after_date", "before_date")
     value = F.col("before") + (F.col("after") - F.col("before")) * F.col("offset") / span
     return (
-        daily.select("location", F.array(*steps).alias("steps"))
+        daily.repartition("location")
+        .select("location", F.array(*steps).alias("steps"))
         .select("location", F.inline("steps"))
         .where(F.isnotnull("after") & span.between(2, max_span_days))
         .withColumn("offset", F.explode(F.sequence(F.lit(1), span - 1)))
@@ -154,7 +157,8 @@ def interpolate_gaps(daily: DataFrame, max_span_days: int = 8) -> DataFrame:
 
 def stuck_readings(daily: DataFrame, min_days: int = 4) -> DataFrame:
     """Runs of days on which a location reported the very same pair of temperatures."""
-    repeated_days = daily.withColumn("repeats", repeats_day_before(TEMPERATURES, "location")).where("repeats")
+    repeats = repeats_day_before(TEMPERATURES, "location")
+    repeated_days = daily.repartition("location").withColumn("repeats", repeats).where("repeats")
     runs = consecutive_runs(repeated_days, ["location"], **{name: F.max(name) for name in TEMPERATURES})
     with_first_day = {"start_date": F.date_sub("start_date", 1), "day_count": F.col("day_count") + 1}
     return runs.withColumns(with_first_day).where(F.col("day_count") >= min_days)

@@ -4,18 +4,26 @@ Adding doubles gives results that differ in the last place from run to run, whic
 rounding of a mean that lies exactly on a half. Adding wide decimals is exact but several times
 slower. Here each value is split into whole units, whole millionths and a remainder in units of
 1e-18. All three are whole numbers, which doubles add exactly, and ordinary readings have no
-remainder, so decimals are touched once per group rather than once per row.
+remainder, so they never touch a decimal.
 
-Totals are exact up to about 1e15; beyond that they are as good as a sum of doubles.
+Totals are exact up to about nine trillion; beyond that they are as good as a sum of doubles.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def decimal_sum(column: str) -> Column:
-    """Aggregate: the exact sum as a decimal; null without values, or if no decimal can hold it."""
-    value = f"`{column}`"
+def rounded_sum(column: str) -> Column:
+    """Aggregate: the exact sum, rounded to two places with halves away from zero."""
+    return _rounded_ratio(f"`{column}`", "1")
+
+
+def rounded_mean(column: str) -> Column:
+    """Aggregate: the exact mean of the non-null values, rounded like :func:`rounded_sum`."""
+    return _rounded_ratio(f"`{column}`", f"greatest(count(`{column}`), 1)")
+
+
+def _rounded_ratio(value: str, divisor: str) -> Column:
     units = f"rint({value})"
     millionths = f"rint(({value} - {units}) * 1e6)"
     remainder = f"""
@@ -23,18 +31,9 @@ def decimal_sum(column: str) -> Column:
              ELSE rint(1e18 * (CAST({value} AS DECIMAL(33, 18)) - CAST({units} AS DECIMAL(16, 0))
                                - CAST({millionths} AS DECIMAL(7, 0)) * 0.000001BD))
         END"""
-    return F.expr(
-        f"""try_cast(sum({units}) AS BIGINT) + try_cast(sum({millionths}) AS BIGINT) * 0.000001BD
-            + try_cast(sum({remainder}) AS BIGINT) * 0.000000000000000001BD"""
-    )
-
-
-def rounded_sum(column: str, places: int = 2) -> Column:
-    """Aggregate: the exact sum, rounded with halves away from zero."""
-    return F.coalesce(F.round(decimal_sum(column), places).cast("double"), F.sum(column))
-
-
-def rounded_mean(column: str, places: int = 2) -> Column:
-    """Aggregate: the exact mean of the non-null values, rounded with halves away from zero."""
-    mean = F.try_divide(decimal_sum(column), F.count(column))
-    return F.coalesce(F.round(mean, places).cast("double"), F.avg(column))
+    # Every half lies on a whole number of millionths, so the total's size can be cut down to those.
+    sign = f"if(sum({value}) < 0, -1, 1)"
+    whole = f"CAST(sum({units}) AS BIGINT) * 1000000 + CAST(sum({millionths}) AS BIGINT)"
+    size = f"{sign} * ({whole}) + floor({sign} * sum({remainder}) / 1e12)"
+    hundredths = f"{sign} * (({size} + {divisor} * 5000) DIV ({divisor} * 10000))"
+    return F.expr(f"if(abs(sum({units})) < 9e12, {hundredths} / 100, sum({value}) / {divisor})")

@@ -4,12 +4,12 @@ One model serves all locations. Its features describe a location only through it
 so it follows each one's climate and season and needs no training rows of a new location.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
+import numpy
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +40,34 @@ def _with_lead_in(daily: DataFrame, split: date) -> DataFrame:
     return daily.where(F.col("date") >= split - timedelta(days=max(SPANS)))
 
 
-def _learn_score(
-    estimator: LinearRegression | LogisticRegression, cases: DataFrame, features: Sequence[str]
-) -> Column:
-    """Fit a linear model and return it as a column expression; without cases it is zero."""
-    training = pin(cases)
-    if training.isEmpty():
+def _linear(features: Sequence[str], weights: Iterable[float], intercept: float) -> Column:
+    terms = [F.col(name) * float(weight) for name, weight in zip(features, weights)]
+    return sum(terms, F.lit(float(intercept)))
+
+
+def _least_squares(cases: DataFrame, features: Sequence[str], label: Column) -> Column:
+    """The linear function of the features that best fits the label; without cases it is zero.
+
+    One aggregation gathers the normal equations, so the cases are neither stored nor read twice.
+    """
+    terms = [*map(F.col, features), F.lit(1.0)]
+    sums = cases.agg(*[F.sum(left * right) for left in terms for right in [*terms, label]]).first()
+    equations = numpy.reshape([total or 0.0 for total in sums], (len(terms), -1))
+    *weights, intercept = numpy.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
+    return _linear(features, weights, intercept)
+
+
+def _log_odds(cases: DataFrame, features: Sequence[str], label: Column) -> Column:
+    """A logistic regression's log odds of the label; without cases they are zero.
+
+    Equal cases are counted first, so the solver's many passes run over a table of bounded size.
+    """
+    counted = pin(cases.groupBy(*features, label.cast("double").alias("label")).count())
+    if counted.isEmpty():
         return F.lit(0.0)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = estimator.fit(assembler.transform(training))
-    weighted = [F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)]
-    return sum(weighted, F.lit(model.intercept))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(counted)
+    model = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4).fit(vectors)
+    return _linear(features, model.coefficients, model.intercept)
 
 
 def _temperature_cases(daily: DataFrame) -> DataFrame:
@@ -61,7 +78,8 @@ def _temperature_cases(daily: DataFrame) -> DataFrame:
     features["unusual_range"] = _day_before(spread) - _trailing_mean(spread, 10)
     departure = F.col("below_10_day_mean")
     return (
-        daily.select(
+        daily.repartition("location")
+        .select(
             "date",
             "location",
             high.alias("actual_c"),
@@ -77,9 +95,7 @@ def forecast_temperature(daily: DataFrame, split: date) -> DataFrame:
     """``predicted_c`` beside ``actual_c`` and ``previous_c``, by a regression on the daily change."""
     known = ["date", "location", "actual_c", "previous_c"]
     past = _temperature_cases(daily.where(F.col("date") < split))
-    features = past.drop(*known).columns
-    training = past.select(*features, (F.col("actual_c") - F.col("previous_c")).alias("label"))
-    change = _learn_score(LinearRegression(solver="normal", regParam=1e-4), training, features)
+    change = _least_squares(past, past.drop(*known).columns, F.col("actual_c") - F.col("previous_c"))
     cases = _temperature_cases(_with_lead_in(daily, split)).where(F.col("date") >= split)
     return cases.select(*known, (F.col("previous_c") + change).alias("predicted_c"))
 
@@ -91,25 +107,15 @@ def _rain_cases(daily: DataFrame) -> DataFrame:
         f"wet_share_{days}": F.rint(_trailing_mean(wet.cast("int"), days) * _SHARE_STEPS) / _SHARE_STEPS
         for days in (1, 2, *SPANS)
     }
-    return daily.select(
-        "date",
-        "location",
-        wet.alias("is_wet"),
-        _day_before(wet).alias("previous_wet"),
-        *[share.alias(name) for name, share in shares.items()],
-    ).dropna(subset=["is_wet", "previous_wet"])
+    outcomes = {"is_wet": wet, "previous_wet": _day_before(wet)}
+    cases = daily.repartition("location").withColumns(outcomes | shares).dropna(subset=list(outcomes))
+    return cases.select("date", "location", *outcomes, *shares)
 
 
 def forecast_rain(daily: DataFrame, split: date) -> DataFrame:
-    """``wet_probability`` beside ``is_wet`` and ``previous_wet``, by logistic regression.
-
-    Equal cases are counted first, so the solver's many passes run over a table of bounded size.
-    """
+    """``wet_probability`` beside ``is_wet`` and ``previous_wet``, by logistic regression."""
     known = ["date", "location", "is_wet", "previous_wet"]
     past = _rain_cases(daily.where(F.col("date") < split))
-    features = past.drop(*known).columns
-    training = past.groupBy(*features, F.col("is_wet").cast("double").alias("label")).count()
-    estimator = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4)
-    log_odds = _learn_score(estimator, training, features)
+    log_odds = _log_odds(past, past.drop(*known).columns, F.col("is_wet"))
     cases = _rain_cases(_with_lead_in(daily, split)).where(F.col("date") >= split)
     return cases.select(*known, (1 / (1 + F.exp(-log_odds))).alias("wet_probability"))

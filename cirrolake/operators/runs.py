@@ -50,3 +50,24 @@ def consecutive_runs(
         )
         .drop("_run")
     )
+
+
+def spans_within_months(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``first_date`` and ``last_date`` of each key's runs of days, cut at the ends of months.
+
+    A month's days are gathered as the bits of one number, so only a row per month is shuffled.
+    """
+
+    def days_in(bits: Column) -> Column:
+        set_bits = F.filter(F.lit(list(range(31))), lambda bit: F.bit_get(bits, bit) == 1)
+        return F.transform(set_bits, lambda bit: F.date_add("month", bit))
+
+    present = F.col("present")
+    firsts, lasts = (
+        days_in(present.bitwiseAND(F.bitwise_not(shift(present, 1)))) for shift in (F.shiftleft, F.shiftright)
+    )
+    return (
+        rows.groupBy(*key, F.trunc("date", "month").alias("month"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, day(date) - 1)")).alias("present"))
+        .select(*key, F.inline(F.arrays_zip(firsts.alias("first_date"), lasts.alias("last_date"))))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cirrolake.functions.dates import year_month
 from cirrolake.operators.periods import per_month
+from cirrolake.operators.runs import spans_within_months
 from cirrolake.schemas import METRICS, MONTH_KEY
 
 
@@ -16,13 +17,13 @@ def missing_ranges(locations: DataFrame, daily: DataFrame, first: date, last: da
     ``kind`` is ``all``, ``leading``, ``trailing`` or ``inner``, by which ends of the span it
     touches. Runs are read off the steps between present days; no calendar is expanded.
     """
-    present = daily.where(F.col("date").between(first, last)).select("location", "date")
-    closing_days = locations.select("location", F.date_add(F.lit(last), 1))
-    day_before = F.lag("date").over(Window.partitionBy("location").orderBy("date"))
-    steps = present.union(closing_days).select(
+    present = spans_within_months(daily.where(F.col("date").between(first, last)), ["location"])
+    beyond = F.date_add(F.lit(last), 1)
+    reached = F.lag("last_date").over(Window.partitionBy("location").orderBy("first_date"))
+    steps = present.union(locations.select("location", beyond, beyond)).select(
         "location",
-        F.coalesce(F.date_add(day_before, 1), F.lit(first)).alias("start_date"),
-        F.date_sub("date", 1).alias("end_date"),
+        F.coalesce(F.date_add(reached, 1), F.lit(first)).alias("start_date"),
+        F.date_sub("first_date", 1).alias("end_date"),
     )
     leading, trailing = F.col("start_date") == first, F.col("end_date") == last
     kind = F.when(leading & trailing, "all").when(leading, "leading").when(trailing, "trailing")

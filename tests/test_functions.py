@@ -91,6 +91,7 @@ def test_sums_and_means_round_like_decimal_arithmetic():
     chance = random.Random(1)
     groups = [[1.005], [-1.005], [0.1, 0.2, 0.015], [2.675, 2.675]]
     groups += [[0.0049999999, 0.0000000001], [1e12, 0.25], [123456789012.345, -0.01]]
+    groups += [[0.005, -1e-15], [-0.005, 1e-15], [-0.0049999999, -0.0000000001], [0.1, 0.2, -0.3]]
     groups += [
         [round(chance.uniform(-50, 50), places) for _ in range(chance.choice([2, 4, 8, 20, 31]))]
         for places in (1, 2, 3, 9)
