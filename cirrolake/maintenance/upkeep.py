@@ -32,12 +32,17 @@ class CompactionReport:
 
 @dataclass(frozen=True)
 class ExpiryReport:
-    """``reclaimable`` lists the folders that no version uses any more but that are still there."""
+    """The versions of a table, and the folders that none of the surviving ones uses.
+
+    ``reclaimable`` folders belong to expired versions and are still there. ``uncommitted`` ones were
+    left by a job that stopped, or belong to one that is still writing.
+    """
 
     versions_before: list[int]
     versions_after: list[int]
     deleted: list[str]
     reclaimable: list[str]
+    uncommitted: list[str]
 
 
 @dataclass(frozen=True)
@@ -165,10 +170,12 @@ def expire(table: Table, run_time: datetime, retention: Retention = Retention())
     after = table.version_numbers()
     deleted, reclaimable = [], []
     unused = set(table.stored_folders()) - folders_of(after)
-    for name in sorted(unused & folders_of(table.version_numbers(expired=True))):
+    once_used = folders_of(table.version_numbers(expired=True))
+    for name in sorted(unused & once_used):
         folder = table.data / name
         (deleted if folder.remove_if_own() else reclaimable).append(folder.path)
-    return ExpiryReport(before, after, deleted, reclaimable)
+    uncommitted = [(table.data / name).path for name in sorted(unused - once_used)]
+    return ExpiryReport(before, after, deleted, reclaimable, uncommitted)
 
 
 def maintain(

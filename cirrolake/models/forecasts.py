@@ -10,10 +10,10 @@ from datetime import date, timedelta
 import numpy
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrolake.operators.runs import by_day, on_adjacent_day
+from cirrolake.operators.runs import by_day, mean_between, on_adjacent_day
 from cirrolake.schemas import PRECIPITATION, TEMP_MAX, TEMP_MIN
 from cirrolake.sources.scratch import pin
 
@@ -28,7 +28,8 @@ _SHARE_STEPS = 30
 
 
 def _trailing_mean(value: Column, days: int) -> Column:
-    return F.avg(value).over(by_day("location").rangeBetween(-days, -1))
+    bounds = [by_day("location").rangeBetween(Window.unboundedPreceding, end) for end in (-days - 1, -1)]
+    return mean_between(value, *bounds)
 
 
 def _day_before(value: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cirrolake.functions.values import median_of_sorted, once, sorted_known
 from cirrolake.models.witnesses import WITNESSES, choose_witnesses, with_witnesses
-from cirrolake.operators.runs import by_day
+from cirrolake.operators.runs import by_day, mean_between
 from cirrolake.schemas import DAY_KEY, TEMP_MAX, TEMP_MIN, TEMPERATURES
 from cirrolake.sources.scratch import pin
 
@@ -91,12 +91,8 @@ def _block_means(days: DataFrame) -> DataFrame:
 
 def _levels(first: int, last: int, min_blocks: int) -> Column:
     """The mean difference from each witness over some blocks, counted from the current one."""
-    span = by_day("location").rowsBetween(first, last)
-    levels = [
-        F.when(F.count(name).over(span) >= min_blocks, F.avg(name).over(span)).alias(name)
-        for name in WITNESSES
-    ]
-    return F.struct(*levels)
+    bounds = [by_day("location").rowsBetween(Window.unboundedPreceding, end) for end in (first - 1, last)]
+    return F.struct(*[mean_between(F.col(name), *bounds, min_blocks).alias(name) for name in WITNESSES])
 
 
 def _steps(blocks: DataFrame) -> DataFrame:

@@ -30,6 +30,17 @@ def repeats_day_before(columns: Sequence[str], *key: str) -> Column:
     return F.coalesce(reduce(and_, same), F.lit(False))
 
 
+def mean_between(value: Column, before: WindowSpec, through: WindowSpec, min_count: int = 1) -> Column:
+    """The mean over the rows that running window ``through`` has and running window ``before`` lacks.
+
+    Spark adds up a sliding frame anew for every row; a difference of running totals costs the same
+    however long the span. It is null with fewer than ``min_count`` values.
+    """
+    count = F.count(value).over(through) - F.count(value).over(before)
+    total = F.sum(value).over(through) - F.coalesce(F.sum(value).over(before), F.lit(0))
+    return F.when(count >= min_count, total / count)
+
+
 def run_id(key: Sequence[str], day: str = "date") -> Column:
     """A value shared by just those rows of a key that lie on consecutive days."""
     return F.date_sub(day, F.row_number().over(by_day(*key, day=day)))

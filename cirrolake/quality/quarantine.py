@@ -48,9 +48,9 @@ def release_repaired(
     The outcomes are fixed in ``journal`` first, and Bronze's commit names the quarantine version
     it drew on. A run that is stopped and repeated therefore releases no row twice.
     """
-    source = Progress(quarantine.root.uri, quarantine.version().number)
+    source = Progress(quarantine.root.uri, quarantine.last_change())
     if not journal.has_seen(source):
-        journal.replace(repair(quarantine.read(source.position), locations), source)
+        journal.replace(repair(quarantine.read(), locations), source)
     outcomes = journal.read()
     released = F.col("released")
     if not outcomes.where(released).isEmpty():

@@ -209,6 +209,13 @@ class Table:
             raise VersionUnavailable(f"version {number} of {self.path} is expired or unknown")
         return self.describe(numbers[-1] if number is None else number)
 
+    def last_change(self) -> int:
+        """The number of the newest commit that may have changed rows, which a compaction does not."""
+        version = self.version()
+        while version.operation == "compact":
+            version = self.describe(version.number - 1)
+        return version.number
+
     def exists(self) -> bool:
         return bool(self.version_numbers())
 

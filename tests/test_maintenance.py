@@ -87,6 +87,14 @@ def test_files_of_an_earlier_run_are_reported_rather_than_deleted(old_table):
     assert files_below(old_table.data.path) == files
 
 
+def test_a_write_under_way_is_reported_and_left_alone(old_table):
+    old_table.create(SILVER_SCHEMA)
+    draft = old_table.draft(daily(daily_row()))
+    assert len(expire(old_table, NOW).uncommitted) == 1
+    old_table.append(draft)
+    assert old_table.read().collect() == [daily_row()]
+
+
 def test_the_current_version_can_never_expire():
     with pytest.raises(ValueError, match="keep_last"):
         Retention(keep_last=0)

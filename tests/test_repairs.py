@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from cirrolake.maintenance.upkeep import compact
 from cirrolake.plans.corrections import apply_late_corrections, backfill_gaps, roll_back_failed_loads
 from cirrolake.quality.quarantine import (
     match_unknown_locations,
@@ -45,15 +46,17 @@ def test_clean_and_quarantined_rows_together_are_the_input(lake):
 
 
 @pytest.mark.parametrize("stopped_at", ["bronze", "bronze_quarantine"])
-def test_repaired_rows_are_released_exactly_once(lake, stopped_at):
+def test_repaired_rows_are_released_once_despite_a_stop_and_a_compaction(lake, stopped_at):
     hopeless = raw_row(location="ALBY", load=None)
-    lake.bronze_quarantine.replace(raw(raw_row(location=" ALBY ", high=999.9, row_id="a"), hopeless))
+    for row in (raw_row(location=" ALBY ", high=999.9, row_id="a"), hopeless):
+        lake.bronze_quarantine.append(raw(row))
 
     def release():
         release_repaired(lake.bronze_quarantine, lake.bronze, lake.repairs, places("alby"))
 
     with stopped_before_commit(getattr(lake, stopped_at).path):
         release()
+    compact(lake.bronze_quarantine)
     release()
     release()
     assert lake.bronze.read().collect() == [raw_row(high=None, row_id="a")]
