@@ -12,7 +12,13 @@ import pyarrow
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cirrolake.maintenance.policy import SMALL_FILE_SHARE, TARGET_FILE_BYTES, Retention
+from cirrolake.maintenance.policy import (
+    FEW_FILES,
+    SMALL_FILE_SHARE,
+    SMALLEST_SHARE_BYTES,
+    TARGET_FILE_BYTES,
+    Retention,
+)
 from cirrolake.operators.lookup import lookup
 from cirrolake.session import overridden
 from cirrolake.sources.tables import PARTITION, Table, Version, partition_of
@@ -104,13 +110,18 @@ def _rewrite(table: Table, base: Version, chosen: dict[str, list[Row]], target_b
         dealt = _dealt(base.layout.labelled(rows), chosen, target_bytes)
         new = table.write_folders(dealt, base.layout, prefix)
     else:
-        with overridden(table.spark, _packing(target_bytes + largest)):
+        with overridden(table.spark, _packing(_totals(entries)[1], largest, target_bytes)):
             new = table.draft(rows, prefix).folders
     return table.commit(base, "compact", base.schema, [*set(base.folders) - old, *new])
 
 
-def _packing(task_bytes: int) -> dict[str, str]:
-    """Settings under which Spark's scan itself packs whole files into tasks, so nothing is shuffled."""
+def _packing(total_bytes: int, largest: int, target_bytes: int) -> dict[str, str]:
+    """Settings under which Spark's scan itself packs whole files into tasks, so nothing is shuffled.
+
+    A task has room for one file beyond its share, so it reaches that share and joins at least two.
+    """
+    share = max(total_bytes // FEW_FILES, SMALLEST_SHARE_BYTES, largest)
+    task_bytes = min(share, target_bytes) + largest
     return {
         "spark.sql.files.maxPartitionBytes": str(task_bytes),
         "spark.sql.files.openCostInBytes": "0",

@@ -20,9 +20,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """``rows.join(table, on, how)`` without sending all rows of a key to one task.
 
     A table within the session's broadcast limit is broadcast, and ``rows`` are not shuffled at
-    all. A larger one is joined on the key and a salt drawn from each row's content, which a
-    retried task reproduces. The table is copied once per salt, so there are only as many salts as
-    keep the copies within a quarter of the rows. Adaptive execution splits whatever skew is left.
+    all. A larger one is joined on the key and a salt drawn from each row's content and partition,
+    which spreads even exact copies and which a retried task reproduces. The table is copied once
+    per salt, so there are only as many salts as keep the copies within a quarter of the rows.
+    Adaptive execution splits whatever skew is left.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join is one of {_JOIN_TYPES}, not {how!r}")
@@ -30,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         return rows.join(F.broadcast(table), list(on), how)
     affordable = estimated_bytes(rows) // (4 * max(estimated_bytes(table), 1))
     salts = min(max(affordable, 1), MOST_SALTS)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*_hashable(rows)), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *_hashable(rows)), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

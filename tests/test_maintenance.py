@@ -35,6 +35,14 @@ def test_compaction_reaches_the_target_size_and_then_rests(lake, files):
     assert lake.bronze.version().number == 2
 
 
+def test_a_table_below_the_target_size_is_still_compacted_by_several_tasks(lake):
+    lake.bronze.replace(lake.spark.range(0, 32_000, 1, 32))
+    with mock.patch("cirrolake.maintenance.upkeep.SMALLEST_SHARE_BYTES", 1):
+        assert 4 <= compact(lake.bronze).files_after <= 8
+        compact(lake.bronze)
+    assert (lake.bronze.version().number, lake.bronze.row_count()) == (2, 32_000)
+
+
 def test_compaction_keeps_partitions_apart_and_skips_tidy_ones(lake):
     rows = [daily_row("2020-01-01"), daily_row("2024-01-01"), daily_row("2024-01-02")]
     first = lake.silver.append(daily(*rows[:2]))

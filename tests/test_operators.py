@@ -66,6 +66,12 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, no_broadcasts, many_slices):
     assert max(row["count"] for row in sizes.collect()) < 4000 / 3
 
 
+def test_a_salted_lookup_spreads_exact_copies(spark, no_broadcasts, many_slices):
+    copies = spark.range(0, 4000, 1, 40).select(F.least("id", F.lit(1)).alias("key"))
+    sizes = lookup(copies, spark.range(3).toDF("key"), ["key"]).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in sizes.collect()) < 4000 / 3
+
+
 def test_compare_counts_null_as_equal_to_null():
     left = frame([("same", None, None), ("other", "1", 1.0), ("left", None, None)], KEYED)
     right = frame([("same", "ignored", None), ("other", "1", None), ("right", None, None)], KEYED)
