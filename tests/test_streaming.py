@@ -76,6 +76,22 @@ def test_a_replay_brings_every_row_once_in_several_batches(lake, tmp_path, files
     assert_same_rows([row for batch in batches for row in batch], rows)
 
 
+def test_with_an_interval_a_stream_waits_for_later_files(lake):
+    land(lake.landing, "daily_weather_alby/1.jsonl.gz", "early")
+    seen = []
+
+    def handle(batch, progress):
+        seen.extend(row.line_text for row in batch.collect())
+        if "late" in seen:
+            raise RuntimeError("stopped by the test")
+        land(lake.landing, "daily_weather_brun/2.jsonl.gz", "late")
+
+    lines = landing.stream_lines(lake.spark, lake.landing, files_per_batch=10)
+    with pytest.raises(Exception, match="stopped by"):
+        Runner(lake.checkpoint("test"), interval="100 milliseconds").run(lines, handle)
+    assert seen == ["early", "late"]
+
+
 def test_landed_files_reach_bronze_or_the_quarantine_once(lake):
     for load in "12":
         land(lake.landing, f"daily_weather_alby/{load}.jsonl.gz", line(raw_row(load=load)), "made-up junk")
