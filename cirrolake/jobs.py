@@ -153,7 +153,7 @@ def stream_bronze(lake: Lake, locations: DataFrame, interval: str | None = None)
 
 
 def stream_distinct(lake: Lake, arrivals: str | None = None, interval: str | None = None) -> LayerReport:
-    """Append each new raw row to Bronze once, however often it is delivered."""
+    """Append each new raw row to Bronze once, unchecked, however often it is delivered."""
     runner = Runner(lake.checkpoint("distinct"), interval)
     layers.drop_redelivered(_new_raw_rows(lake, arrivals), lake.bronze, runner)
     return LayerReport.of(lake.bronze)

@@ -11,6 +11,7 @@ from functools import partial
 import pyarrow
 import pyarrow.compute
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cirrolake.functions.dates import utc_now
 from cirrolake.operators.checks import Suite
@@ -55,10 +56,12 @@ def drop_redelivered(raw: DataFrame, table: Table, runner: Runner) -> None:
 
     Spark sends every copy of a streamed row to the one task that holds its id, so copies that lie
     close together are dropped first. That thins a flood of one row by several thousand to one.
+    A row without an id cannot be told from its equals, and is always appended.
     """
     table.create(raw.schema)
-    thinned = raw.mapInArrow(_first_copies, raw.schema)
-    runner.run_stateful(thinned.dropDuplicates([ROW_ID]), table, table.append)
+    thinned = raw.where(F.isnotnull(ROW_ID)).mapInArrow(_first_copies, raw.schema)
+    passed_on = thinned.dropDuplicates([ROW_ID]).union(raw.where(F.isnull(ROW_ID)))
+    runner.run_stateful(passed_on, table, table.append)
 
 
 def upsert_silver(

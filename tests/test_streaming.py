@@ -108,10 +108,10 @@ def test_landed_files_reach_bronze_or_the_quarantine_once(lake):
 
 
 def test_redelivered_rows_are_dropped_across_a_restart(lake):
-    first, twin = raw_row(row_id="a"), raw_row(row_id="A")
-    rows = arriving(lake, "weather_raw", [first, first], [first, twin])
+    first, twin, without_id = raw_row(row_id="a"), raw_row(row_id="A"), (*raw_row()[:-1], None)
+    rows = arriving(lake, "weather_raw", [first, first, without_id], [first, twin, without_id])
     run_with_restart(lake, partial(layers.drop_redelivered, rows, lake.bronze))
-    assert_same_rows(lake.bronze.read(), [first, twin])
+    assert_same_rows(lake.bronze.read(), [first, twin, without_id, without_id])
 
 
 def test_a_late_older_load_never_overwrites_a_newer_one(lake):
