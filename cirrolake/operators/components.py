@@ -1,65 +1,50 @@
 """Connected components of a graph, in a number of passes that grows with the log of its size."""
 
-import itertools
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.sources.scratch import pin
+from cirrolake.operators.lookup import lookup
+from cirrolake.sources.scratch import pin, repin
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` that an edge (``a``, ``b``: bigint) links to another.
+    """The ``component`` of each ``node`` that an edge (``a``, ``b``) links to another: its least node.
 
-    In each pass every partition merges the nodes that it can see are connected, and the graph is
-    contracted accordingly. Nodes are partitioned by range, so numbering linked nodes closely saves
-    passes. A node's edges stay together, which suits graphs of bounded degree.
+    Large-star and small-star joins (Kiveris et al., 2014) take turns until every component is one
+    star. Neither adds edges, and a node's edges are never gathered, so any degree is fine.
     """
-    links = _both_ways(edges)
-    labels = None
-    for seed in itertools.count():
-        by_node = links.repartitionByRange("a")
-        merged = pin(by_node.mapInArrow(partial(_merge_partition, seed), "node long, root long"))
-        if labels is None:
-            labels = merged.toDF("node", "component")
-        else:
-            renamed = labels.join(merged.toDF("component", "root"), "component", "left")
-            labels = pin(renamed.select("node", F.coalesce("root", "component").alias("component")))
-        links = _both_ways(
-            links.join(merged.toDF("a", "root_a"), "a")
-            .join(merged.toDF("b", "root_b"), "b")
-            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-        )
-        if links.isEmpty():
-            return labels
+    links = pin(_downward(edges, F.col("a"), F.col("b")))
+    while not _only_stars(links):
+        links = repin(links, _large_star(links))
+        links = repin(links, _small_star(links))
+    centres = links.select("parent", "parent").distinct()
+    return links.union(centres).toDF("node", "component")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    directed = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return pin(edges.where(F.col("a") != F.col("b")).select(F.inline(directed)).distinct())
+def _downward(rows: DataFrame, a: Column, b: Column) -> DataFrame:
+    """Each edge once, from its greater ``node`` to its lesser ``parent``."""
+    return rows.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct()
 
 
-def _merge_partition(seed: int, batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-    """Union-find over one partition's edges.
+def _least_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("least"), F.count("*").alias("parents"))
 
-    Roots are chosen by a hash that changes with every pass. Neighbours in different partitions
-    then often pick the same one, so the graph shrinks steadily even without any locality.
-    """
-    parents, own_nodes = {}, set()
 
-    def root_of(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point every link past its parent, at the least of that parent's own parents."""
+    onward = _least_parents(links).select(F.col("node").alias("parent"), "least")
+    return _downward(lookup(links, onward, ["parent"], "left"), F.col("node"), F.coalesce("least", "parent"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang every node and its other parents from its least parent."""
+    joined = lookup(links, _least_parents(links), ["node"], demand="parents")
+    hung = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
+    return _downward(joined, hung, F.col("least"))
+
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            own_nodes.add(a)
-            root, child = sorted((root_of(a), root_of(b)), key=lambda node: hash((seed, node)))
-            parents[child] = root
-    if nodes := list(own_nodes):
-        yield pyarrow.record_batch({"node": nodes, "root": [root_of(node) for node in nodes]})
+def _only_stars(links: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    roles = links.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (node, as_child, as_parent)")
+    tangles = roles.groupBy("node").agg((F.sum("as_child") + F.max("as_parent")).alias("roles"))
+    return tangles.where(F.col("roles") > 1).count() == 0

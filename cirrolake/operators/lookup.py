@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.session import broadcast_limit, estimated_bytes
+from cirrolake.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
-MOST_SALTS = 64
+ROWS_PER_SALT = 128
+# Salts are hashed to partitions, and it takes several each to fill them evenly.
+SALTS_PER_PARTITION = 8
+STREAM_SALTS = 16
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -16,25 +19,63 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", demand: str | None = None
+) -> DataFrame:
     """``rows.join(table, on, how)`` without sending all rows of a key to one task.
 
     A table within the session's broadcast limit is broadcast, and ``rows`` are not shuffled at
-    all. A larger one is joined on the key and a salt drawn from each row's content and partition,
-    which spreads even exact copies and which a retried task reproduces. The table is copied once
-    per salt, so there are only as many salts as keep the copies within a quarter of the rows.
-    Adaptive execution splits whatever skew is left.
+    all. A larger one is joined on the key and a salt. Only crowded keys get more than one salt, so
+    only their table rows are copied, however large the table is. They are found by counting
+    ``rows``, unless ``demand`` names a column of the table that already holds each key's count.
+    A stream cannot be counted ahead, so each of its keys gets a few salts.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join is one of {_JOIN_TYPES}, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    affordable = estimated_bytes(rows) // (4 * max(estimated_bytes(table), 1))
-    salts = min(max(affordable, 1), MOST_SALTS)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *_hashable(rows)), F.lit(salts)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if rows.isStreaming:
+        sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table)]
+    else:
+        key = F.xxhash64(*(F.col(name).try_cast(dict(rows.dtypes)[name]) for name in on))
+        crowded = _crowded(table.select(key, demand) if demand else rows.groupBy(key).count())
+        sides = [_with_salt_count(side, key, crowded) for side in (rows, table)]
+    salted = sides[0].withColumn("_salt", _drawn_salt(rows)).drop("_salts")
+    copies = sides[1].withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hashable(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+def with_salt(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Add a column that splits each crowded key into many values and is 0 for all other keys."""
+    key = F.xxhash64(*on)
+    counted = _with_salt_count(rows, key, _crowded(rows.groupBy(key).count()))
+    return counted.withColumn(name, _drawn_salt(rows)).drop("_salts")
+
+
+def _crowded(counts: DataFrame) -> DataFrame:
+    """The number of salts for the most frequent keys, given each key's hash and count.
+
+    There are at most as many as shuffle partitions, so they can be broadcast, and no key that is
+    left out can hold more than one partition's fair share of the rows.
+    """
+    partitions = shuffle_partitions(counts.sparkSession)
+    salts = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(SALTS_PER_PARTITION * partitions))
+    return (
+        counts.toDF("_key", "rows")
+        .where(F.col("rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("rows"), "_key")
+        .limit(partitions)
+        .groupBy("_key")
+        .agg(F.max(salts).cast("int").alias("_salts"))
+    )
+
+
+def _with_salt_count(rows: DataFrame, key: Column, crowded: DataFrame) -> DataFrame:
+    joined = rows.withColumn("_key", key).join(F.broadcast(crowded), "_key", "left")
+    return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key")
+
+
+def _drawn_salt(rows: DataFrame) -> Column:
+    """Drawn from content and partition: it spreads even exact copies, and a retried task reproduces it."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.hash(F.spark_partition_id(), *hashable), F.col("_salts"))

@@ -68,8 +68,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(rows: DataFrame) -> int:
     """Tasks for work that Spark cannot resize: one per core, up to the shuffle partitions for much data."""
     spark = rows.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = shuffle_partitions(spark)
     return max(spark.sparkContext.defaultParallelism, min(estimated_bytes(rows) // _BYTES_PER_TASK, most))

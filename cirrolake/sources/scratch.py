@@ -5,12 +5,14 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrolake.sources.folders import Folder
 
 _scratch_by_application: dict[str, str] = {}
+_pinned_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -48,22 +50,34 @@ def release_scratch(spark: SparkSession) -> None:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Write rows to scratch and read them back: lineage is cut and the true size becomes known."""
-    return _stored_in(scratch_folder(rows.sparkSession, "pinned"), rows)
+    folder = scratch_folder(rows.sparkSession, "pinned")
+    rows.write.parquet(folder.path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _pinned_folders[stored] = folder
+    return stored
+
+
+def unpin(*stored: DataFrame) -> None:
+    """Delete the files behind results of :func:`pin` that nothing will read again."""
+    for rows in stored:
+        _pinned_folders.pop(rows).remove_if_own()
+
+
+def repin(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pin ``rows`` in place of ``stored``, so that a loop keeps only its last pass on disk."""
+    successor = pin(rows)
+    unpin(stored)
+    return successor
 
 
 @contextmanager
 def pinned(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`pin`, for the length of a block; the files are deleted when it ends."""
-    folder = scratch_folder(rows.sparkSession, "pinned")
+    stored = pin(rows)
     try:
-        yield _stored_in(folder, rows)
+        yield stored
     finally:
-        folder.remove_if_own()
-
-
-def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        unpin(stored)
 
 
 @contextmanager
