@@ -29,9 +29,6 @@ COLUMN_TYPES = {
     "object": "map<string,string>",
 }
 
-# A batch with more distinct fields than this is using them as data, and is refused with an error.
-MOST_FIELDS = 2000
-
 
 def column_name(field: str) -> str:
     """A field's column. A name that could be confused with another, such as ``Date``, gets a hash."""
@@ -64,7 +61,9 @@ def append_evolving(
     columns = {field.name: F.col("fields")[field.name].try_cast(field.dataType) for field in RAW_SCHEMA}
     columns |= _added_columns(objects, table.create(RAW_SCHEMA).schema, announced, strict)
     retyped = [F.when(json_type(F.col("fields")[field]) != kind, field) for field, kind in frozen.items()]
-    marked = objects.withColumn(REASONS, once(F.nullif(F.concat_ws(",", *retyped), F.lit("")))).select(
+    judged = objects.withColumn(REASONS, once(F.nullif(F.concat_ws(",", *retyped), F.lit(""))))
+    by_type = {f"{kind}_fields": _undeclared_of_type(kind) for kind in COLUMN_TYPES}
+    marked = judged.withColumns(by_type).select(
         *[value.alias(name) for name, value in columns.items()],
         REASONS,
         F.when(F.isnotnull(REASONS), F.struct("file_path", "line_text")).alias("_line"),
@@ -89,25 +88,29 @@ def with_announced(stored: DataFrame, announced: Mapping[str, str] = ANNOUNCED_T
     return stored.withColumns(awaited)
 
 
+def _undeclared_of_type(kind: str) -> Column:
+    """A row's undeclared fields of one JSON type. Each column is then a lookup, however many there are."""
+    undeclared = F.map_filter("fields", lambda name, _: ~name.isin(*DECLARED_TYPES))
+    chosen = F.map_filter(undeclared, lambda _, value: json_type(value) == kind)
+    return F.transform_values(chosen, lambda _, value: value.try_cast(COLUMN_TYPES[kind]))
+
+
 def _typed(field: str, kind: str) -> Column:
-    value = F.col("fields")[field]
-    return F.when(json_type(value) == kind, value.try_cast(COLUMN_TYPES[kind]))
+    return F.col(f"{kind}_fields")[field]
 
 
 def _added_columns(
     objects: DataFrame, stored: StructType, announced: Mapping[str, str], strict: bool
 ) -> dict[str, Column]:
-    """The columns for a batch's undeclared fields, by name."""
+    """The columns for a batch's undeclared fields, by name. Only what the schema must list is collected."""
     seen = (
         field_values(objects)
         .where(~F.col("field_name").isin(*DECLARED_TYPES))
         .groupBy("field_name", "json_type")
         .agg(F.min(arrival_order()).alias("first_seen"))
         .orderBy("first_seen", "field_name")
-        .take(MOST_FIELDS + 1)
+        .collect()
     )
-    if len(seen) > MOST_FIELDS:
-        raise SchemaViolation(f"the batch has more than {MOST_FIELDS} distinct fields")
     types = {column_name(field): COLUMN_TYPES[kind] for field, kind in announced.items()}
     types |= {column.name: column.dataType.simpleString() for column in stored}
     columns = {}

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cirrolake.functions.dates import naive_utc, parse_day
 from cirrolake.operators.evolution import evolve_schema
 from cirrolake.operators.lookup import lookup
-from cirrolake.schemas import INITIAL_CURSOR, LOAD_ID, METRICS, ROW_ID
+from cirrolake.schemas import INITIAL_CURSOR, LOAD_ID, METRICS
 from cirrolake.sources import landing
 from cirrolake.sources.responses import newest_offers, offers
 from cirrolake.sources.scratch import pinned
@@ -56,14 +56,14 @@ class Loader:
 
         The rows may bring new columns. If one changes a landed column's type, nothing is landed.
         """
-        row_id = F.md5(F.concat_ws("|", F.lit(load_id), F.col("date").cast("string"), "location"))
-        stamped = rows.withColumns({LOAD_ID: F.lit(load_id), ROW_ID: row_id})
+        stamped = landing.as_load(rows, load_id)
         if earlier := self._outbox.current():
             all_landed = empty_frame(self._spark, evolve_schema(earlier.schema, stamped.schema))
             stamped = all_landed.unionByName(stamped, allowMissingColumns=True)
         self.deliver()
-        load = self._outbox.draft(stamped)
-        if row_count := self._outbox.scan(load.schema, load.folders).count():
+        written = Observation()
+        load = self._outbox.draft(stamped.observe(written, F.count("*").alias("rows")))
+        if row_count := written.get["rows"]:
             self._outbox.replace(load)
         files = self.deliver()
         # Of a delivered load only the commit is needed, which records the landed types.
@@ -76,13 +76,7 @@ class Loader:
         if load is None or self._cursors.has_seen(done := Progress("outbox", load.number)):
             return 0
         rows = self._outbox.read()
-        folder = landing.location_folder(F.col("location"))
-        suffix = f".{load.number:06d}{landing.FILE_SUFFIX}"
-        lines = rows.select(
-            F.concat(folder, F.lit("/"), LOAD_ID, F.lit(suffix)).alias("file_path"),
-            F.unix_date("date").alias("line_no"),
-            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line_text"),
-        )
+        lines = landing.load_lines(rows, ["*"], F.lit(f"{load.number:06d}"))
         files = landing.write_lines(lines, self._landing_path)
         days = rows.select("location", F.col("date").alias("cursor_date")).union(self.cursors())
         moved = days.groupBy("location").agg(F.max("cursor_date").alias("cursor_date"))

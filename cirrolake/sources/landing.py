@@ -9,7 +9,7 @@ import itertools
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
 from operator import itemgetter
@@ -18,13 +18,14 @@ from urllib.parse import quote, urlsplit
 import pyarrow
 import pyarrow.compute
 import pyarrow.fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cirrolake.functions.json_values import json_members, json_record
 from cirrolake.functions.values import once
 from cirrolake.operators.spread import spread
-from cirrolake.schemas import RAW_SCHEMA, SOURCE_FILE
+from cirrolake.schemas import LOAD_ID, RAW_SCHEMA, ROW_ID, SOURCE_FILE
 from cirrolake.session import overridden, task_count
 from cirrolake.sources.folders import Folder
 
@@ -34,7 +35,7 @@ FILE_SUFFIX = ".jsonl.gz"
 # A gzip file is read by one task, so a long file continues in further ones named "<n>~~<name>".
 LINES_PER_FILE = 250_000
 
-# Spark does not descend into folders whose name starts with "_", such as the loader's own.
+# The recursive lookup keeps Spark from taking a folder named like "a=b" for a partition.
 _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{FILE_SUFFIX}"}
 
 _GZIP_LEVEL = 3
@@ -89,8 +90,13 @@ def read_lines(spark: SparkSession, landing_path: str) -> DataFrame:
     root = Folder(spark, landing_path)
     if not root.exists():
         raise FileNotFoundError(f"there is no landing folder at {root.path}")
-    with listing_in_few_tasks(spark):
-        return _as_lines(spark.read.options(**_LISTING).text(root.path), root)
+    try:
+        with listing_in_few_tasks(spark):
+            return _as_lines(spark.read.options(**_LISTING).text(_data_folders(root)), root)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "file_path string, line_text string")
 
 
 def stream_lines(spark: SparkSession, landing_path: str, files_per_batch: int) -> DataFrame:
@@ -99,7 +105,12 @@ def stream_lines(spark: SparkSession, landing_path: str, files_per_batch: int) -
     # By default Spark skips a file that is a week older than the newest it has seen.
     reader = spark.readStream.options(**_LISTING, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     with listing_in_few_tasks(spark):
-        return _as_lines(reader.text(root.path), root)
+        return _as_lines(reader.text(_data_folders(root)), root)
+
+
+def _data_folders(root: Folder) -> str:
+    """A glob for the locations' folders, so that bookkeeping and backups are not even listed."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root.path) + f"/{FOLDER_PREFIX}*"
 
 
 def _as_lines(text: DataFrame, root: Folder) -> DataFrame:
@@ -118,6 +129,22 @@ def _unescaped(path: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 
 
+def as_load(rows: DataFrame, load_id: str) -> DataFrame:
+    """Rows that are unique by ``location`` and ``date``, with their load's id and ids of their own."""
+    row_id = F.md5(F.concat_ws("|", F.lit(load_id), F.col("date").cast("string"), "location"))
+    return rows.withColumns({LOAD_ID: F.lit(load_id), ROW_ID: row_id})
+
+
+def load_lines(rows: DataFrame, fields: Sequence[str], file_id: Column) -> DataFrame:
+    """The ``fields`` of :func:`as_load` rows as lines, in one file per location, load and ``file_id``."""
+    name = F.concat(F.col(LOAD_ID), F.lit("."), file_id, F.lit(FILE_SUFFIX))
+    return rows.select(
+        F.concat_ws("/", location_folder(F.col("location")), name).alias("file_path"),
+        F.unix_date("date").alias("line_no"),
+        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("line_text"),
+    )
+
+
 def write_lines(lines: DataFrame, landing_path: str, lines_per_file: int = LINES_PER_FILE) -> int:
     """Write lines as gzipped files, each in ``line_no`` order, and return the number of files.
 

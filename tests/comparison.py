@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from cirrolake.sources.datasets import SCHEMAS
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -21,10 +19,9 @@ SPARK_TYPES = {
 
 def connect(data_dir: str):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

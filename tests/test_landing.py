@@ -35,6 +35,14 @@ def test_bookkeeping_and_backups_are_never_opened(lake):
     assert landing.read_lines(lake.spark, lake.landing).collect() == [(FILE, "kept")]
 
 
+def test_only_the_locations_folders_are_listed_whatever_the_root_is_called(spark, tmp_path):
+    root = str(tmp_path / "land[1]{a,b}*")
+    for path in (FILE, f"backup/{FILE}", "other/1.jsonl.gz"):
+        land(root, path, "kept")
+    lines = landing.read_lines(spark, root)
+    assert len(lines.inputFiles()) == 1 and lines.collect() == [(FILE, "kept")]
+
+
 def test_a_missing_landing_folder_raises_and_an_empty_one_does_not(lake):
     with pytest.raises(FileNotFoundError):
         landing.read_lines(lake.spark, lake.landing)
@@ -87,6 +95,14 @@ def test_new_fields_become_columns_and_retyped_rows_are_quarantined(lake):
     assert quarantine.read().collect() == [(FILE, retyped, "station_note")]
 
 
+def test_a_line_with_thousands_of_new_fields_is_appended_beside_its_neighbours(lake):
+    wide = line(raw_row(row_id="wide"), **{f"field_{number}": number for number in range(2001)})
+    append_evolving(lines_of(line(raw_row(row_id="usual")), wide), lake.bronze, lake.bronze_quarantine)
+    stored = lake.bronze.read()
+    assert len(stored.columns) == 7 + 2001
+    assert_same_rows(stored.select("_dlt_id", "field_2000"), [("usual", None), ("wide", 2000.0)])
+
+
 def test_in_strict_mode_a_changed_type_appends_nothing(lake):
     land(lake.landing, FILE, line(raw_row()), line(raw_row(), precipitation_sum="0.0"))
     with pytest.raises(SchemaViolation, match="precipitation_sum"):
