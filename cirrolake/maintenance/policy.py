@@ -10,11 +10,6 @@ TARGET_FILE_BYTES = 512 * 1024 * 1024
 # A file below this share of the target size counts as small.
 SMALL_FILE_SHARE = 0.75
 
-# Rows that would fill fewer target files than this are shared among up to this many tasks instead,
-# so that no one task rewrites a whole table. A share is never less than the size below.
-FEW_FILES = 8
-SMALLEST_SHARE_BYTES = 16 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Retention:

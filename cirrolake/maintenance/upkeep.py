@@ -1,4 +1,4 @@
-"""Compacting stored tables and expiring their old versions."""
+"""Compacting stored tables, and the maintenance run that also expires their old versions."""
 
 import logging
 import math
@@ -12,13 +12,8 @@ import pyarrow
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cirrolake.maintenance.policy import (
-    FEW_FILES,
-    SMALL_FILE_SHARE,
-    SMALLEST_SHARE_BYTES,
-    TARGET_FILE_BYTES,
-    Retention,
-)
+from cirrolake.maintenance.expiry import ExpiryReport, expire
+from cirrolake.maintenance.policy import SMALL_FILE_SHARE, TARGET_FILE_BYTES, Retention
 from cirrolake.operators.lookup import lookup
 from cirrolake.session import overridden
 from cirrolake.sources.tables import PARTITION, Table, Version, partition_of
@@ -36,21 +31,6 @@ class CompactionReport:
     bytes_after: int
 
 
-@dataclass(frozen=True)
-class ExpiryReport:
-    """The versions of a table, and the folders that none of the surviving ones uses.
-
-    ``reclaimable`` folders belong to expired versions and are still there. ``uncommitted`` ones were
-    left by a job that stopped, or belong to one that is still writing.
-    """
-
-    versions_before: list[int]
-    versions_after: list[int]
-    deleted: list[str]
-    reclaimable: list[str]
-    uncommitted: list[str]
-
-
 @dataclass(frozen=True)
 class MaintenanceReport:
     """What one run of :func:`maintain` did to a table."""
@@ -110,20 +90,18 @@ def _rewrite(table: Table, base: Version, chosen: dict[str, list[Row]], target_b
         dealt = _dealt(base.layout.labelled(rows), chosen, target_bytes)
         new = table.write_folders(dealt, base.layout, prefix)
     else:
-        with overridden(table.spark, _packing(_totals(entries)[1], largest, target_bytes)):
+        with overridden(table.spark, _packing(largest, target_bytes)):
             new = table.draft(rows, prefix).folders
     return table.commit(base, "compact", base.schema, [*set(base.folders) - old, *new])
 
 
-def _packing(total_bytes: int, largest: int, target_bytes: int) -> dict[str, str]:
+def _packing(largest: int, target_bytes: int) -> dict[str, str]:
     """Settings under which Spark's scan itself packs whole files into tasks, so nothing is shuffled.
 
-    A task has room for one file beyond its share, so it reaches that share and joins at least two.
+    A task has room for one file beyond the target, so it reaches the target and joins at least two.
     """
-    share = max(total_bytes // FEW_FILES, SMALLEST_SHARE_BYTES, largest)
-    task_bytes = min(share, target_bytes) + largest
     return {
-        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes + largest),
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.minPartitionNum": "1",
     }
@@ -144,12 +122,22 @@ def _dealt(labelled: DataFrame, chosen: dict[str, list[Row]], target_bytes: int)
     )
 
 
+def _without_adopted_files(table: Table) -> Version:
+    base = table.version()
+    adopted = sorted(set(base.folders) - set(base.own_folders))
+    if not adopted:
+        return base
+    laid_out = table.draft(table.scan(base.schema, adopted))
+    return table.commit(base, "compact", base.schema, [*base.own_folders, *laid_out.folders])
+
+
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
     """Rewrite small files into ones near the target size, in one commit, changing no row.
 
-    Well-sized folders are left alone, and with nothing to gain nothing is committed.
+    Well-sized folders are left alone, and with nothing to gain nothing is committed. Adopted files
+    are first copied into the table's partitions, in a commit of their own.
     """
-    base = table.version()
+    base = _without_adopted_files(table)
     before = after = folder_sizes(table, base)
     by_partition = defaultdict(list)
     for entry in before:
@@ -164,31 +152,6 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> CompactionRe
     return CompactionReport(*_totals(before), *_totals(after))
 
 
-def expire(table: Table, run_time: datetime, retention: Retention = Retention()) -> ExpiryReport:
-    """Make old versions unreadable, then clear the folders that only expired versions used.
-
-    The library deletes nothing but what the same run wrote. Folders from earlier runs are reported
-    as ``reclaimable``, for the storage's own lifecycle tooling to delete.
-    """
-    before = table.version_numbers()
-    for number in before[: -retention.keep_last]:
-        if table.describe(number).committed_at < retention.cutoff(run_time):
-            table.mark_expired(number)
-
-    def folders_of(numbers: Iterable[int]) -> set[str]:
-        return {folder for number in numbers for folder in table.describe(number).own_folders}
-
-    after = table.version_numbers()
-    deleted, reclaimable = [], []
-    unused = set(table.stored_folders()) - folders_of(after)
-    once_used = folders_of(table.version_numbers(expired=True))
-    for name in sorted(unused & once_used):
-        folder = table.data / name
-        (deleted if folder.remove_if_own() else reclaimable).append(folder.path)
-    uncommitted = [(table.data / name).path for name in sorted(unused - once_used)]
-    return ExpiryReport(before, after, deleted, reclaimable, uncommitted)
-
-
 def maintain(
     tables: Iterable[Table],
     run_time: datetime,

@@ -25,25 +25,29 @@ def upsert(
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
-def upsert_sorted(
+def upsert_clustered(
     stored: DataFrame,
     rows: DataFrame,
     key: Sequence[str],
     replacing: DataFrame | None = None,
     newest_first: Sequence[Column] = (),
+    slices: int = 1,
 ) -> DataFrame:
-    """Like :func:`upsert`, with the result in even, sorted ranges of the key, ready to be written.
+    """Like :func:`upsert`, with each value of the first key column in ``slices`` tasks, ready to be written.
 
-    A join would shuffle the rows once to match them and again to lay them out; here one shuffle
-    does both. With ``newest_first``, a given row wins only if the stored one is not newer.
+    A join would shuffle the rows once to match them and again to lay them out; here one hash
+    shuffle does both. With ``newest_first``, all stored and given rows of a key compete in that
+    order, so the given ones need not be unique; on a tie a given row wins.
     """
     sides = {_STORED: stored, _GIVEN: rows}
     if replacing is not None:
         sides[_REMOVED] = replacing.select(*key)
     tagged = [side.withColumn("_side", F.lit(tag)) for tag, side in sides.items()]
     contenders = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    winners = latest_per_key(contenders.repartitionByRange(*key), key, [*newest_first, F.desc("_side")])
-    return winners.where(F.col("_side") != _REMOVED).drop("_side")
+    sliced = contenders.withColumn("_slice", F.pmod(F.xxhash64(*key), F.lit(slices)))
+    gathered = sliced.repartition(key[0], "_slice")
+    winners = latest_per_key(gathered, [*key, "_slice"], [*newest_first, F.desc("_side")])
+    return winners.where(F.col("_side") != _REMOVED).drop("_side", "_slice")
 
 
 def overlapping_groups(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,8 @@ the new table, and a job that stops midway leaves the old one. A table has one w
 from __future__ import annotations
 
 import json
-import re
+import math
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -21,8 +22,9 @@ from pyspark.sql.types import StructType
 
 from cirrolake.functions.dates import utc_now
 from cirrolake.operators.evolution import evolve_schema
+from cirrolake.operators.latest import latest_per_key
 from cirrolake.operators.lookup import fits_broadcast
-from cirrolake.operators.merge import overlapping_groups, upsert, upsert_sorted
+from cirrolake.operators.merge import overlapping_groups, upsert, upsert_clustered
 from cirrolake.session import estimated_bytes
 from cirrolake.sources.folders import Folder
 
@@ -30,8 +32,12 @@ PARTITION = "_partition"
 _WHOLE_TABLE = "all"
 _SET_APART = "apart"
 
-# Less than this is rewritten sooner than a merge could find out whether it has to be.
-CHEAP_REWRITE_BYTES = 16 * 1024 * 1024
+# The metadata of a column that merges and compaction carry along, but that readers do not see.
+HIDDEN = {"hidden": True}
+
+# What one task of a merge takes on: so many new rows, or so many bytes of stored files.
+ROWS_PER_TASK = 4_000_000
+BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 class VersionUnavailable(LookupError):
@@ -119,6 +125,10 @@ class Version:
     def own_folders(self) -> list[str]:
         return [folder for folder in self.folders if not is_adopted(folder)]
 
+    @property
+    def visible_schema(self) -> StructType:
+        return StructType([column for column in self.schema if column.metadata != HIDDEN])
+
     def has_seen(self, progress: Progress | None) -> bool:
         return progress is not None and self.progress.get(progress.writer, -1) >= progress.position
 
@@ -154,6 +164,30 @@ class Draft:
         return Draft(StructType([column for column in self.schema if column.name not in names]), self.folders)
 
 
+class _Incoming(NamedTuple):
+    """The keys that a merge has to place: their partitions, their number and their last column's range."""
+
+    labels: set[str]
+    rows: int
+    repeats: int
+    in_range: Column
+
+    @classmethod
+    def of(cls, keys: DataFrame, layout: Layout) -> _Incoming:
+        """One row per partition is collected, so the layout bounds their number."""
+        last = keys.schema[-1]
+        ends = [end(last.name).alias(end.__name__) for end in (F.min, F.max)]
+        repeats = F.count("*") - F.approx_count_distinct(F.xxhash64(*keys.columns), 0.1)
+        measured = keys.groupBy(layout.label()).agg(F.count("*"), repeats, *ends)
+        found = measured.select("*", F.col("min").cast("string"), F.col("max").cast("string")).collect()
+        if not found:
+            return cls(set(), 0, 0, F.lit(False))
+        labels, rows, repeated, lows, highs, low_texts, high_texts = zip(*found)
+        bounds = min(zip(lows, low_texts))[1], max(zip(highs, high_texts))[1]
+        in_range = F.col(last.name).between(*(F.lit(bound).cast(last.dataType) for bound in bounds))
+        return cls(set(labels), sum(rows), max(repeated), in_range)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -180,16 +214,16 @@ class Table:
         self._commits = self.root / "_commits"
         self._first_layout = layout
         self._clock = clock
+        self._last_seen = 0
 
     @property
     def path(self) -> str:
         return self.root.path
 
-    def version_numbers(self, expired: bool = False) -> list[int]:
-        """The readable versions, or else the expired ones, oldest first."""
-        names = set(self._commits.names())
-        stems = [name[:-5] for name in names if re.fullmatch(r"\d+\.json", name)]
-        return sorted(int(stem) for stem in stems if (f"{stem}.expired" in names) == expired)
+    def version_numbers(self) -> list[int]:
+        """The readable versions, oldest first. Versions expire in order, so halving finds the first."""
+        numbers = range(1, self._last_number() + 1)
+        return list(numbers[bisect_left(numbers, True, key=lambda each: not self._has(each, "expired")) :])
 
     def describe(self, number: int) -> Version:
         """The record of one commit, expired or not."""
@@ -197,17 +231,23 @@ class Table:
 
     def current(self) -> Version | None:
         """The newest version, or None if the table does not exist."""
-        numbers = self.version_numbers()
-        return self.describe(numbers[-1]) if numbers else None
+        number = self._last_number()
+        return self.describe(number) if number else None
 
     def version(self, number: int | None = None) -> Version:
         """A readable version, by default the current one."""
-        numbers = self.version_numbers()
-        if not numbers:
+        last = self._last_number()
+        if not last:
             raise VersionUnavailable(f"there is no table at {self.path}")
-        if number is not None and number not in numbers:
+        if number is not None and (not 0 < number <= last or self._has(number, "expired")):
             raise VersionUnavailable(f"version {number} of {self.path} is expired or unknown")
-        return self.describe(numbers[-1] if number is None else number)
+        return self.describe(last if number is None else number)
+
+    def expired_at(self, number: int) -> datetime | None:
+        """When a version was expired, if it has been."""
+        if not self._has(number, "expired"):
+            return None
+        return datetime.fromisoformat(self._commits.read_text(f"{number:010d}.expired"))
 
     def last_change(self) -> int:
         """The number of the newest commit that may have changed rows, which a compaction does not."""
@@ -217,22 +257,27 @@ class Table:
         return version.number
 
     def exists(self) -> bool:
-        return bool(self.version_numbers())
+        return bool(self._last_number())
 
     def has_seen(self, progress: Progress) -> bool:
         """Whether the writer has committed this position or a later one."""
         current = self.current()
         return current is not None and current.has_seen(progress)
 
+    def position_of(self, writer: str) -> int:
+        """The last position that a writer has committed; 0 if there is none."""
+        current = self.current()
+        return current.progress.get(writer, 0) if current else 0
+
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version. Later commits do not change what the DataFrame holds."""
         version = self.version(number)
-        return self.scan(version.schema, version.folders)
+        return self.scan(version.visible_schema, version.folders)
 
     def read_partitions_of(self, wanted: DataFrame) -> DataFrame:
         """The current rows of just those partitions that the rows of ``wanted`` fall in."""
         version = self.version()
-        return self.scan(version.schema, version.folders_for(wanted))
+        return self.scan(version.visible_schema, version.folders_for(wanted))
 
     def scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         """The rows in some data folders; columns added after a folder was written are null."""
@@ -245,10 +290,6 @@ class Table:
         """The number of rows, which Spark takes from the Parquet footers."""
         return self.read().count()
 
-    def stored_folders(self) -> list[str]:
-        """All data folders below the table, whether or not any version uses them."""
-        return [folder for write in self.data.names() for folder in _partition_folders(self.data / write)]
-
     def create(self, schema: StructType) -> Version:
         """Create the table without rows, unless it exists."""
         return self.current() or self.commit(None, "create", schema, [])
@@ -256,7 +297,7 @@ class Table:
     def adopt(self, path: str, schema: StructType) -> Version:
         """Create the table from existing Parquet files without copying them, unless it exists.
 
-        The files are only ever read. A merge that meets their keys moves them into the table's layout.
+        The files are only ever read. The first merge or compaction copies their rows into the layout.
         """
         return self.current() or self.commit(None, "adopt", schema, [Folder(self.spark, path).uri])
 
@@ -287,8 +328,9 @@ class Table:
 
         ``rows`` replace the stored rows with their keys, or with the keys in ``replacing`` where
         that is given, which also serves to delete. With ``newest_first``, stored and given rows
-        compete in that order instead. Progress already seen makes it a no-op. The frame that gives
-        the keys is evaluated more than once, so pass it cached or pinned.
+        compete in that order instead, and the given ones may repeat a key. Progress already seen
+        makes it a no-op. The frame that gives the keys is evaluated more than once, so it should be
+        cheap to read again.
         """
         base = self.current()
         layout = self._layout(base)
@@ -298,12 +340,21 @@ class Table:
             return base
         schema = evolve_schema(base.schema, rows.schema) if base else rows.schema
         keys = (rows if replacing is None else replacing).select(*key)
-        touched = self._folders_to_rewrite(base, keys) if base else []
+        adopted = [name for name in base.folders if is_adopted(name)] if base else []
+        unplaced = keys.union(self.scan(schema, adopted).select(*key)) if adopted else keys
+        incoming = _Incoming.of(unplaced, layout)
+        overlapped = self._overlapped_folders(base, keys, incoming) if base else []
+        touched = [*adopted, *overlapped]
         stored = self.scan(schema, touched)
-        if touched and (newest_first or not fits_broadcast(keys)):
+        if newest_first and incoming.repeats > ROWS_PER_TASK:
+            # A flood of one key would meet in one task. This cuts it down before any shuffle.
+            rows = latest_per_key(rows, key, newest_first)
+        if newest_first or (touched and not fits_broadcast(keys)):
+            tasks = max(incoming.rows / ROWS_PER_TASK, estimated_bytes(stored) / BYTES_PER_TASK, 1)
+            slices = math.ceil(tasks / max(len(incoming.labels), 1))
             removed = None if replacing is None else layout.labelled(keys)
             sides = layout.labelled(stored), layout.labelled(rows)
-            merged = upsert_sorted(*sides, [PARTITION, *key], removed, newest_first)
+            merged = upsert_clustered(*sides, [PARTITION, *key], removed, newest_first, slices)
         else:
             merged = layout.labelled(upsert(stored, rows, key, keys)).hint("rebalance", PARTITION)
         written = self.write_folders(merged, layout)
@@ -364,21 +415,39 @@ class Table:
         self._commits.publish_text(f"{number:010d}.json", version.to_json())
         return version
 
-    def mark_expired(self, number: int) -> None:
-        """Make a past version unreadable."""
-        if number == self.version().number:
-            raise ValueError(f"version {number} is the current version of {self.path}")
-        self._commits.publish_text(f"{number:010d}.expired", self._clock().isoformat())
-
-    def _folders_to_rewrite(self, base: Version, keys: DataFrame) -> list[str]:
-        """The folders that may hold some of the keys. A partition that only gains keys is added to."""
-        candidates = base.folders_for(keys)
-        stored = self.scan(base.schema, candidates)
-        if estimated_bytes(stored) <= CHEAP_REWRITE_BYTES:
-            return candidates
+    def expire_oldest(self, time: datetime) -> None:
+        """Make the oldest readable version unreadable."""
+        oldest, *others = self.version_numbers()
+        if not others:
+            raise ValueError(f"version {oldest} is the current version of {self.path}")
+        self._commits.publish_text(f"{oldest:010d}.expired", time.isoformat())
+
+    def _has(self, number: int, suffix: str) -> bool:
+        return (self._commits / f"{number:010d}.{suffix}").exists()
+
+    def _last_number(self) -> int:
+        """Numbers have no gaps, so growing strides from the last one seen find it without a listing."""
+        stride = 1
+        while stride:
+            if self._has(probed := self._last_seen + stride, "json"):
+                self._last_seen, stride = probed, 2 * stride
+            else:
+                stride //= 2
+        return self._last_seen
+
+    def _overlapped_folders(self, base: Version, keys: DataFrame, incoming: _Incoming) -> list[str]:
+        """The table's own folders that may hold some of the keys. One that only gains keys is added to.
+
+        Only key columns are read, and Parquet statistics skip the files outside the keys' range. For
+        a batch of new days that is all of them.
+        """
+        candidates = [name for name in base.own_folders if partition_of(name) in incoming.labels]
+        if not candidates:
+            return []
+        stored = self.scan(base.schema, candidates).where(incoming.in_range)
         groups = overlapping_groups(*map(base.layout.labelled, (stored, keys)), [PARTITION, *keys.columns])
         labels = {label for (label,) in groups.select(PARTITION).distinct().collect()}
-        return [name for name in candidates if labels and (is_adopted(name) or partition_of(name) in labels)]
+        return [name for name in candidates if partition_of(name) in labels]
 
     def _layout(self, base: Version | None) -> Layout:
         return base.layout if base else self._first_layout

@@ -18,12 +18,12 @@ from cirrolake.operators.checks import Suite
 from cirrolake.operators.latest import descending
 from cirrolake.plans.bronze import bronze_rows
 from cirrolake.plans.gold import monthly_summary, months_of, refresh_months
-from cirrolake.plans.silver import as_silver, winners
+from cirrolake.plans.silver import as_silver, dated_rows
 from cirrolake.quality.gate import route, sift
 from cirrolake.quality.suites import SILVER_STREAM_SUITE, fault_suite, landing_suite
 from cirrolake.schemas import DAY_KEY, METRICS, ROW_ID, SILVER_SCHEMA
-from cirrolake.sources.scratch import cached, pinned
-from cirrolake.sources.tables import Progress, Table, empty_frame
+from cirrolake.sources.scratch import cached
+from cirrolake.sources.tables import HIDDEN, Progress, Table, empty_frame
 from cirrolake.streaming.runner import BatchHandler, Runner
 
 Clock = Callable[[], datetime]
@@ -69,7 +69,7 @@ def upsert_silver(
 ) -> None:
     """Merge each batch of raw rows into Silver, where an older load never replaces a newer one."""
     silver.create(SILVER_SCHEMA)
-    runner.run(raw, _with_winners(SILVER_STREAM_SUITE, quarantine, partial(_merge_newest, silver, clock)))
+    runner.run(raw, _checked(SILVER_STREAM_SUITE, quarantine, partial(_merge_newest, silver, clock)))
 
 
 def refresh_gold(
@@ -95,26 +95,27 @@ def refresh_gold(
         with cached(months_of(days)) as months:
             refresh_months(silver, gold, months, progress)
 
-    runner.run(raw, _with_winners(fault_suite(locations), quarantine, apply))
+    runner.run(raw, _checked(fault_suite(locations), quarantine, apply))
 
 
-def _with_winners(suite: Suite, quarantine: Table, apply: BatchHandler) -> BatchHandler:
-    """Quarantine each batch's failing rows, and ``apply`` the latest of the others for each day."""
+def _checked(suite: Suite, quarantine: Table, apply: BatchHandler) -> BatchHandler:
+    """Quarantine each batch's failing rows, and ``apply`` the others with their dates typed."""
 
     def handle(batch: DataFrame, progress: Progress) -> None:
-        def accept(rows: DataFrame) -> None:
-            with pinned(winners(rows)) as days:
-                apply(days, progress)
-
-        route(suite.mark(batch), accept, partial(quarantine.append, progress=progress))
+        reject = partial(quarantine.append, progress=progress)
+        route(suite.mark(batch), lambda rows: apply(dated_rows(rows), progress), reject)
 
     return handle
 
 
 def _merge_newest(silver: Table, clock: Clock, days: DataFrame, progress: Progress) -> None:
-    """Upsert so that the later load wins, whichever came first. The row id is kept to break ties."""
+    """Let the batch's and the stored rows of each day compete in one window; the latest load wins.
+
+    The row id is stored to break ties with later batches, in a column that readers do not see.
+    """
     order = descending("ingestion_load_id", ROW_ID, *METRICS)
-    silver.merge(as_silver(days, clock(), ROW_ID), DAY_KEY, newest_first=order, progress=progress)
+    rows = as_silver(days, clock(), ROW_ID).withMetadata(ROW_ID, HIDDEN)
+    silver.merge(rows, DAY_KEY, newest_first=order, progress=progress)
 
 
 def _first_copies(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from cirrolake.maintenance.upkeep import compact
 from cirrolake.operators.checks import SuiteFailed
 from cirrolake.plans import sql_path
 from cirrolake.plans.bronze import load_bronze
@@ -94,6 +95,19 @@ def test_one_location_is_read_from_a_part_of_silver(lake):
     assert len(rows.inputFiles()) < len(lake.silver.read().inputFiles())
 
 
+@pytest.mark.parametrize("job", ["insert_only_merge", "compaction"])
+def test_adopted_history_is_laid_out_so_that_one_location_is_a_part(lake, tmp_path, job):
+    daily(*[daily_row(location=f"place_{number}") for number in range(40)]).write.parquet(f"{tmp_path}/old")
+    lake.silver.adopt(f"{tmp_path}/old", SILVER_SCHEMA)
+    if job == "compaction":
+        compact(lake.silver)
+    else:
+        merge_silver(raw(raw_row("2025-06-01")), lake.silver, lake.silver_quarantine, NOW)
+    rows = read_location(lake.silver, "place_7")
+    assert rows.collect() == [daily_row(location="place_7")]
+    assert lake.spark.read.parquet(*rows.inputFiles()).count() < 20
+
+
 @pytest.mark.parametrize("summarise", [monthly_summary, sql_path.gold_model])
 def test_both_paths_summarise_months_alike(summarise):
     rows = daily(

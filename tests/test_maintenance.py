@@ -5,8 +5,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from cirrolake.maintenance.expiry import expire, ledger_of, storage_by_version
 from cirrolake.maintenance.policy import Retention
-from cirrolake.maintenance.upkeep import compact, expire, maintain
+from cirrolake.maintenance.upkeep import compact, maintain
 from cirrolake.plans.history import version_summaries
 from cirrolake.schemas import SILVER_SCHEMA
 from cirrolake.sources.tables import Table, VersionUnavailable
@@ -19,8 +20,12 @@ def old_table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path), clock=lambda: EARLIER)
 
 
+def local_file(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
 def file_sizes(table: Table) -> list[int]:
-    return [Path(uri.removeprefix("file://")).stat().st_size for uri in table.read().inputFiles()]
+    return [local_file(uri).stat().st_size for uri in table.read().inputFiles()]
 
 
 @pytest.mark.parametrize("files", [16, 1], ids=["small_files", "oversized_file"])
@@ -35,11 +40,11 @@ def test_compaction_reaches_the_target_size_and_then_rests(lake, files):
     assert lake.bronze.version().number == 2
 
 
-def test_a_table_below_the_target_size_is_still_compacted_by_several_tasks(lake):
-    lake.bronze.replace(lake.spark.range(0, 32_000, 1, 32))
-    with mock.patch("cirrolake.maintenance.upkeep.SMALLEST_SHARE_BYTES", 1):
-        assert 4 <= compact(lake.bronze).files_after <= 8
-        compact(lake.bronze)
+def test_a_table_below_the_target_size_becomes_one_file(lake):
+    lake.bronze.replace(lake.spark.range(0, 32_000, 1, 32).select(F.randstr(1500, 1).alias("text")))
+    report = compact(lake.bronze)
+    assert (report.files_before, report.files_after) == (32, 1) and report.bytes_after > 40_000_000
+    compact(lake.bronze)
     assert (lake.bronze.version().number, lake.bronze.row_count()) == (2, 32_000)
 
 
@@ -79,21 +84,54 @@ def test_a_stopped_maintenance_can_be_rerun_and_spares_files_in_use(old_table):
 
     (report,) = maintain([old_table], NOW, Retention(keep_last=2))
     assert (report.expiry.versions_before, report.expiry.versions_after) == ([1, 2, 3, 4], [3, 4])
-    assert len(report.expiry.deleted) == 1 and not Path(report.expiry.deleted[0]).exists()
+    (entry,) = ledger_of(old_table).read().collect()
+    assert (entry.version, entry.row_count, entry.expired_at, entry.status) == (1, 1, NOW, "deleted")
+    assert report.expiry.freed_bytes == entry.size_bytes and not local_file(entry.path).exists()
     assert_same_rows(version_summaries(old_table).select("version", "row_count"), [(3, 2), (4, 2)])
     with pytest.raises(VersionUnavailable):
         old_table.read(2)
 
 
-def test_files_of_an_earlier_run_are_reported_rather_than_deleted(old_table):
+def test_files_of_an_earlier_run_stay_pending_until_others_delete_them(old_table):
     with mock.patch("cirrolake.sources.folders._made_in_this_run", set()):
         old_table.replace(daily(daily_row()))
         old_table.replace(daily(daily_row()))
     files = files_below(old_table.data.path)
     report = expire(old_table, NOW, Retention(keep_last=1))
-    assert len(report.reclaimable) == 1 and not report.deleted
+    (entry,) = ledger_of(old_table).read().collect()
+    size = local_file(entry.path).stat().st_size
+    assert entry.status == "pending" and entry.size_bytes == report.pending_bytes == size > report.freed_bytes
     assert files_below(old_table.data.path) == files
 
+    local_file(entry.path).unlink()
+    report = expire(old_table, NOW + timedelta(days=1), Retention(keep_last=1))
+    assert (report.pending_bytes, report.freed_bytes) == (0, size)
+    assert ledger_of(old_table).read().select("expired_at", "status").collect() == [(NOW, "deleted")]
+    assert expire(old_table, NOW, Retention(keep_last=1)).uncommitted == []
+
+
+@pytest.mark.parametrize("after", [0, 1, 2], ids=["creating", "entering", "settling"])
+def test_a_stopped_expiry_loses_no_ledger_entry_and_makes_none_twice(old_table, after):
+    for count in (1, 2, 3):
+        old_table.replace(daily(*[daily_row()] * count).coalesce(1))
+    with stopped_before_commit(ledger_of(old_table).path, after):
+        expire(old_table, NOW, Retention(keep_last=1))
+    expire(old_table, NOW + timedelta(days=1), Retention(keep_last=1))
+    assert_same_rows(
+        storage_by_version(old_table).drop("committed_at", "reclaimable_bytes"),
+        [(1, NOW, None, 1, 1), (2, NOW, None, 2, 1), (3, None, 3, 0, 0)],
+    )
+    assert ledger_of(old_table).read().where("status = 'pending'").isEmpty()
+
+
+def test_an_expiry_does_not_read_the_commits_that_earlier_ones_dealt_with(old_table):
+    for _ in range(9):
+        old_table.commit(old_table.current(), "append", SILVER_SCHEMA, [])
+    expire(old_table, NOW, Retention(keep_last=3))
+    with mock.patch.object(old_table, "describe", wraps=old_table.describe) as describe:
+        expire(old_table, NOW, Retention(keep_last=2))
+    assert {call.args[0] for call in describe.call_args_list} == {7, 8, 9}
+
 
 def test_a_write_under_way_is_reported_and_left_alone(old_table):
     old_table.create(SILVER_SCHEMA)

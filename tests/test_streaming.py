@@ -9,7 +9,7 @@ import pyarrow.parquet
 import pytest
 
 from cirrolake.plans.gold import monthly_summary
-from cirrolake.schemas import TEMP_MAX
+from cirrolake.schemas import SILVER_COLUMNS, TEMP_MAX
 from cirrolake.sources import landing
 from cirrolake.sources.datasets import SCHEMAS, table_path
 from cirrolake.sources.replay import replay_table, stream_parquet
@@ -130,6 +130,7 @@ def test_a_late_older_load_never_overwrites_a_newer_one(lake):
     run_with_restart(lake, partial(layers.upsert_silver, rows, lake.silver, lake.silver_quarantine))
     assert [row[TEMP_MAX] for row in lake.silver.read().orderBy("date").collect()] == [1.0, 5.0, None]
     assert lake.silver_quarantine.row_count() == 1
+    assert lake.silver.read().columns == SILVER_COLUMNS
 
 
 def test_superseded_values_leave_no_trace_in_gold(any_lake):

@@ -5,12 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cirrolake.operators.evolution import SchemaViolation
+from cirrolake.operators.latest import descending
 from cirrolake.schemas import DAY_KEY, SILVER_SCHEMA
+from cirrolake.session import overridden
 from cirrolake.sources.folders import Folder
 from cirrolake.sources.scratch import pinned, shared_folder
-from cirrolake.sources.tables import Progress, VersionUnavailable
+from cirrolake.sources.tables import Progress, Table, VersionUnavailable
 from tests.comparison import assert_same_rows
-from tests.samples import daily, daily_row, files_below, frame, raw, raw_row
+from tests.samples import NOW, daily, daily_row, files_below, frame, raw, raw_row
 
 
 def test_a_missing_table_says_so(lake):
@@ -69,17 +71,38 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(any_lake):
     assert table.scan(SILVER_SCHEMA, untouched).collect() == [old_year]
 
 
-def test_a_large_partition_that_only_gains_keys_is_not_rewritten(any_lake):
+def test_a_partition_that_only_gains_keys_is_not_rewritten(any_lake):
     table = any_lake.silver
     table.replace(daily(daily_row("2020-01-01"), daily_row("2024-01-01")))
     batch = [daily_row("2020-01-01", high=1.0), daily_row("2024-01-02"), daily_row("2024-01-01", "brun")]
-    with mock.patch("cirrolake.sources.tables.CHEAP_REWRITE_BYTES", 0):
-        table.merge(daily(*batch), DAY_KEY)
+    table.merge(daily(*batch), DAY_KEY)
     assert_same_rows(table.read(), [daily_row("2024-01-01"), *batch])
     untouched = sorted(set(table.version(1).folders) & set(table.version(2).folders))
     assert table.scan(SILVER_SCHEMA, untouched).collect() == [daily_row("2024-01-01")]
 
 
+def test_a_large_merge_is_shared_among_tasks_and_thins_a_flood_of_one_key(lake):
+    days = [daily_row(f"2024-01-{day:02}") for day in range(2, 30)]
+    flood = [daily_row(load=str(load)) for load in range(100, 400)]
+    with (
+        mock.patch("cirrolake.sources.tables.ROWS_PER_TASK", 50),
+        overridden(lake.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+    ):
+        lake.silver.merge(daily(*days, *flood), DAY_KEY, newest_first=descending("ingestion_load_id"))
+    assert_same_rows(lake.silver.read(), [*days, flood[-1]])
+    assert len(lake.silver.version().folders) == 1 < len(lake.silver.read().inputFiles())
+
+
+def test_versions_are_found_without_listing_the_commits(lake):
+    for _ in range(37):
+        lake.gold.commit(lake.gold.current(), "append", SILVER_SCHEMA, [])
+    for _ in range(21):
+        lake.gold.expire_oldest(NOW)
+    with mock.patch.object(Folder, "names", side_effect=AssertionError("listed")):
+        reopened = Table(lake.spark, lake.gold.path)
+        assert reopened.version().number == 37 and reopened.version_numbers() == list(range(22, 38))
+
+
 def test_a_merge_key_must_cover_the_partitioning(lake):
     with pytest.raises(ValueError, match="must cover"):
         lake.silver.merge(daily(daily_row()), ["location"])
