@@ -55,3 +55,20 @@ SELECT table_name, count(*) AS file_count,
 FROM data_files LEFT JOIN ({EXPIRED_DATA_FILES_SQL}) USING (file_id, table_name, size_bytes)
 GROUP BY table_name
 """
+
+_GROWTH_MEASURES = [
+    f"coalesce(sum({value}) FILTER ({condition}), 0)::BIGINT AS {kind}_{name}"
+    for kind, condition in [("total", "now"), ("added", "now AND NOT was"), ("removed", "was AND NOT now")]
+    for name, value in [("files", "1"), ("records", "record_count"), ("bytes", "size_bytes")]
+]
+_IN_USE_AT = "coalesce(added_at <= {0} AND (removed_at IS NULL OR removed_at > {0}), false)"
+
+COMMIT_GROWTH_SQL = f"""
+WITH commits AS (
+    SELECT *, lag(committed_at) OVER (PARTITION BY table_name ORDER BY committed_at, snapshot_id) AS before
+    FROM table_snapshots)
+SELECT snapshot_id, table_name, committed_at, {", ".join(_GROWTH_MEASURES)}
+FROM (SELECT *, {_IN_USE_AT.format("committed_at")} AS now, {_IN_USE_AT.format("before")} AS was
+      FROM commits LEFT JOIN data_files USING (table_name))
+GROUP BY ALL
+"""

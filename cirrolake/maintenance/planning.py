@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cirrolake.functions.dates import moment
 from cirrolake.maintenance.policy import SMALL_FILE_SHARE, TARGET_FILE_BYTES, Retention
-from cirrolake.operators.chains import WALK_LIMIT, chain_depths
+from cirrolake.operators.chains import chain_depths
 from cirrolake.operators.latest import descending, top_per_key
 from cirrolake.operators.scans import with_row_number, with_running_min
 from cirrolake.sources.scratch import pin
@@ -97,13 +97,13 @@ def storage_footprint(files: DataFrame, deletable: DataFrame) -> DataFrame:
     return judged.groupBy("table_name").agg(F.count("*").alias("file_count"), *shares)
 
 
-def ancestry(snapshots: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
+def ancestry(snapshots: DataFrame) -> DataFrame:
     """Whether each snapshot is an ancestor of its table's current one, and so a rollback target."""
     current = snapshots.groupBy(F.col("table_name").alias("group")).agg(
-        F.max(F.struct(*_COMMIT_ORDER))["snapshot_id"].alias("start"), F.count("*").alias("size")
+        F.max(F.struct(*_COMMIT_ORDER))["snapshot_id"].alias("start")
     )
     nodes = snapshots.select("table_name", "snapshot_id", "parent_id").toDF("group", "node", "parent")
-    return chain_depths(nodes, pin(current), walk_limit).select(
+    return chain_depths(nodes, pin(current)).select(
         F.col("node").alias("snapshot_id"),
         F.col("group").alias("table_name"),
         F.col("start").alias("current_snapshot_id"),

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrolake.maintenance import planning
+from cirrolake.maintenance import growth, planning
 from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
 
 
@@ -32,3 +32,8 @@ def storage_footprint(spark: SparkSession, data_dir: str, now: datetime = EXPORT
 def snapshot_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's place in the line that leads to its table's current state."""
     return planning.ancestry(read_table(spark, data_dir, "table_snapshots"))
+
+
+def commit_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's files, records and bytes after every commit, and what it added and removed."""
+    return growth.commit_growth(*read_tables(spark, data_dir, "table_snapshots", "data_files"))

@@ -1,66 +1,43 @@
 """Following parent pointers from one starting node in each group, however long the chain."""
 
-from functools import partial
-
-import pyarrow
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cirrolake.operators.lookup import lookup
-from cirrolake.session import run_together
-from cirrolake.sources.scratch import pin
-
-# A group of at most this many nodes is gathered in one row, of a few megabytes, and walked step by
-# step. A larger one is never brought together; it takes a number of joins that grows with its log.
-WALK_LIMIT = 250_000
+from cirrolake.sources.scratch import pin, repin
 
 
-def chain_depths(nodes: DataFrame, starts: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFrame:
+def chain_depths(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     """Each node with its group's ``start`` and its ``depth`` below it, null if it is not reached.
 
-    ``nodes`` has ``group``, a unique ``node`` and its ``parent``. ``starts`` has each ``group``
-    with its ``start`` and its ``size``; pass it pinned. A chain ends at a parent that is null, not
-    in the group or already reached.
-    """
-    is_small = F.col("size") <= walk_limit
-    depths = _walk(lookup(nodes, starts.where(is_small), ["group"]))
-    large = starts.where(~is_small)
-    if large.isEmpty():
-        return depths
-    return depths.unionByName(_leap(pin(lookup(nodes, large, ["group"]))))
-
-
-def _walk(nodes: DataFrame) -> DataFrame:
-    groups = nodes.groupBy("group", "start").agg(F.collect_list(F.struct("node", "parent")).alias("links"))
-    depths = F.arrow_udf(_depths_in_groups, "array<int>")("start", "links.node", "links.parent")
-    walked = groups.select("group", "start", "links.node", depths.alias("depth"))
-    return walked.select("group", "start", F.inline(F.arrays_zip("node", "depth")))
+    ``nodes`` has ``group``, a unique ``node`` and its ``parent``; ``starts`` has each ``group`` with
+    its ``start``. A chain ends at a parent that is null, not in the group or already reached.
 
-
-def _depths_in_groups(starts: pyarrow.Array, nodes: pyarrow.Array, parents: pyarrow.Array) -> pyarrow.Array:
-    groups = []
-    for node, members, their_parents in zip(starts.to_pylist(), nodes, parents):
-        parent_of = dict(zip(members.as_py(), their_parents.as_py()))
-        depth_of = {}
-        while node in parent_of and node not in depth_of:
-            depth_of[node] = len(depth_of)
-            node = parent_of[node]
-        groups.append([depth_of.get(member) for member in parent_of])
-    return pyarrow.array(groups, pyarrow.list_(pyarrow.int32()))
-
-
-def _leap(nodes: DataFrame) -> DataFrame:
-    """Pointer doubling: each pass doubles both the stride of all pointers and the depth reached."""
-    key = ["group", "node"]
-    existing = nodes.select("group", F.col("node").alias("parent"))
-    jumps = pin(nodes.join(existing, ["group", "parent"], "left_semi").select(*key, "parent"))
-    reached = nodes.where(F.col("node") == F.col("start")).select(*key, F.lit(0).alias("depth"))
-    stride = 1
-    while not reached.where(F.col("depth") == stride - 1).isEmpty():
-        landed = reached.join(jumps, key).select("group", "parent", F.col("depth") + stride)
-        nearest = reached.union(landed).groupBy(*key).agg(F.min("depth").alias("depth"))
-        onward = jumps.toDF("group", "parent", "onward")
-        doubled = jumps.join(onward, ["group", "parent"]).select(*key, F.col("onward").alias("parent"))
-        reached, jumps = run_together(nodes.sparkSession, partial(pin, nearest), partial(pin, doubled))
-        stride *= 2
-    return nodes.select(*key, "start").join(reached, key, "left")
+    This is pointer doubling: each pass doubles both the stride of all pointers and the depth
+    reached. No group is ever gathered, and the passes grow with the log of the longest chain.
+    """
+    first = F.when(F.col("node") == F.col("start"), 0).alias("depth")
+    state = pin(lookup(nodes, starts, ["group"]).select("group", "start", "node", "parent", first))
+    stride, unfinished = 1, True
+    while unfinished:
+        frontier = Observation()
+        at_frontier = F.count_if(F.col("depth") == 2 * stride - 1).alias("nodes")
+        state = repin(state, _doubled(state, stride).observe(frontier, at_frontier))
+        stride, unfinished = 2 * stride, frontier.get["nodes"]
+    return state.drop("parent")
+
+
+def _doubled(state: DataFrame, stride: int) -> DataFrame:
+    """Every node takes over its parent's pointer, and hands that parent its own depth plus the stride."""
+    onward = state.select("group", F.col("node").alias("parent"), F.struct("parent").alias("onward"))
+    handed = F.when(F.isnotnull("onward") & F.isnotnull("depth"), F.col("parent"))
+    messages = F.stack(
+        F.lit(2), "node", "onward.parent", "depth", handed, F.lit(None), F.col("depth") + stride
+    )
+    return (
+        lookup(state, onward, ["group", "parent"], "left")
+        .select("group", "start", messages.alias("node", "parent", "depth"))
+        .dropna(subset="node")
+        .groupBy("group", "start", "node")
+        .agg(F.max("parent").alias("parent"), F.min("depth").alias("depth"))
+    )

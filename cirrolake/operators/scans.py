@@ -4,7 +4,7 @@ A window function sends a whole group to one task. Here the rows are cut into ev
 each slice is scanned alone, and what came before is carried in from the slices' totals.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,35 +16,45 @@ def with_row_number(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:
     """Number each key's rows from 1. ``order`` should tell all of them apart."""
-    number = F.col("_within") + F.coalesce("_carried", F.lit(0))
-    return _scan(rows, key, order, F.lit(1), F.sum).select(*rows.columns, number.alias(name))
+    return with_running_sums(rows, key, order, {name: F.lit(1)})
+
+
+def with_running_sums(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column], values: Mapping[str, Column]
+) -> DataFrame:
+    """Under each name, the sum of a value that is never null over each key's rows up to this one."""
+    sums = [F.col(f"_within_{name}") + F.coalesce(f"_carried_{name}", F.lit(0)) for name in values]
+    return _scan(rows, key, order, values, F.sum).select(*rows.columns, *sums).toDF(*rows.columns, *values)
 
 
 def with_running_min(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], value: str, name: str
 ) -> DataFrame:
     """The least ``value`` among each key's rows up to this one."""
-    least = F.least("_within", "_carried")
-    return _scan(rows, key, order, F.col(value), F.min).select(*rows.columns, least.alias(name))
+    least = F.least(f"_within_{name}", f"_carried_{name}")
+    return _scan(rows, key, order, {name: F.col(value)}, F.min).select(*rows.columns, least.alias(name))
 
 
 def _scan(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[Column],
-    value: Column,
+    values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
 ) -> DataFrame:
-    """Add the aggregate ``_within`` the slice so far, and that ``_carried`` from earlier slices."""
+    """Add each value's aggregate ``_within`` the slice so far, and that ``_carried`` from earlier slices."""
     # Range bounds come from a sample, so the slices are pinned for both uses to agree on them.
     sliced = pin(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*key, "_slice"]
     earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carries = {f"_carried_{name}": aggregate(F.col(name)).over(earlier) for name in values}
     carried = (
         sliced.groupBy(*piece)
-        .agg(aggregate(value).alias("_total"))
-        .select(*piece, aggregate(F.col("_total")).over(earlier).alias("_carried"))
-        .dropna(subset="_carried")
+        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        .withColumns(carries)
+        .drop(*values)
+        .dropna("all", subset=list(carries))
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.withColumn("_within", aggregate(value).over(so_far)).join(carried, piece, "left")
+    within = {f"_within_{name}": aggregate(value).over(so_far) for name, value in values.items()}
+    return sliced.withColumns(within).join(carried, piece, "left")
