@@ -103,4 +103,4 @@ def _areas(reach: DataFrame) -> DataFrame:
     digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "patch")) for seed in range(2)])
     digests = reach.groupBy("site").agg(digest.alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("site").alias("area"))
-    return digests.join(firsts, "digest").drop("digest")
+    return lookup(digests, firsts, ["digest"]).drop("digest")

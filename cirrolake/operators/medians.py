@@ -1,17 +1,14 @@
 """Exact medians of many groups that overlap heavily, without copying a value to each of its groups.
 
 Each *area* is a union of *patches*. Areas with nearby numbers form a *tile* of 64 seats, and a patch
-goes to a tile once, with one bit for each area there that includes it. One sort of a tile's values
-then serves all its areas. Numbering overlapping areas closely therefore saves most of the shuffle.
+is shuffled to a tile once, with one bit for each area there that includes it. Only then is it handed
+to those areas. Numbering overlapping areas closely therefore saves most of the shuffle.
 """
 
-from collections.abc import Iterator
-
-import numpy
-import pyarrow
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cirrolake.operators.lookup import lookup
 from cirrolake.sources.scratch import pin
 
 _SEATS = 64
@@ -24,18 +21,32 @@ def middle_values(counted: DataFrame, area_patches: DataFrame) -> DataFrame:
     ``counted`` has the ``count`` of each ``patch``, ``date`` and ``value``. ``area_patches`` pairs
     each ``area``, a non-negative number, with its patches. Days with a single value are left out.
 
-    A task gathers one tile's day at a time. That is a count per distinct value and patch, so it is
-    the resolution of the values that bounds a crowded patch, not the number of readings.
+    Ranks are running sums of the counts in a sorted window, which spills rather than gathers, so a
+    crowded area may have any number of distinct values.
     """
     tile = F.expr(f"area DIV {_SEATS}").alias("tile")
     seats = F.bit_or(F.expr(f"shiftleft(1L, CAST(area % {_SEATS} AS INT))")).alias("seats")
-    tile_days = (
-        counted.join(pin(area_patches.groupBy(tile, "patch").agg(seats)), "patch")
-        .groupBy("tile", "date")
-        .agg(F.collect_list(F.struct("value", "count", "seats")).alias("entries"))
+    area_day = ["tile", "date", "seat"]
+    so_far = Window.partitionBy(*area_day).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    half, last_rank = F.expr("values DIV 2"), F.col("last_rank")
+    middles = [
+        F.min(F.when(last_rank >= F.least(half + step, "values"), F.col("value"))).alias(name)
+        for step, name in enumerate(_MIDDLES)
+    ]
+    return (
+        lookup(counted, pin(area_patches.groupBy(tile, "patch").agg(seats)), ["patch"])
+        .repartition("tile", "date")
+        .withColumn("seat", F.explode(F.sequence(F.lit(0), F.lit(_SEATS - 1))))
+        .where(F.getbit("seats", "seat") == 1)
+        .groupBy(*area_day, "value")
+        .agg(F.sum("count").alias("count"))
+        .withColumns({"last_rank": F.sum("count").over(so_far), "values": F.sum("count").over(whole)})
+        .where((half > 0) & (last_rank >= half) & (last_rank - F.col("count") < half + 2))
+        .groupBy(*area_day, "values")
+        .agg(*middles)
+        .select((F.col("tile") * _SEATS + F.col("seat")).alias("area"), "date", "values", *_MIDDLES)
     )
-    middles = ", ".join(f"{name} double" for name in _MIDDLES)
-    return tile_days.mapInArrow(_pick_middles, f"area long, date date, values long, {middles}")
 
 
 def median_without(own: Column) -> Column:
@@ -44,21 +55,3 @@ def median_without(own: Column) -> Column:
     lower = F.when(first < own, first).otherwise(second)
     upper = F.when(second < own, second).otherwise(third)
     return F.when(F.col("values") % 2 == 0, lower).otherwise((lower + upper) / 2)
-
-
-def _pick_middles(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-    for batch in batches:
-        rows = batch["entries"].value_parent_indices().to_numpy()
-        values, counts, seats = (field.to_numpy() for field in batch["entries"].flatten().flatten())
-        ascending = numpy.lexsort([values, rows])
-        values, counts, seats = values[ascending], counts[ascending], seats[ascending]
-        row_starts = numpy.searchsorted(rows, numpy.arange(len(batch) + 1))
-        first_areas = batch["tile"].to_numpy() * _SEATS
-        for seat in range(_SEATS):
-            ranks = numpy.concatenate([[0], numpy.cumsum(counts * (seats >> seat & 1))])
-            earlier, totals = ranks[row_starts[:-1]], numpy.diff(ranks[row_starts])
-            columns = {"area": first_areas + seat, "date": batch["date"], "values": totals}
-            for step, name in enumerate(_MIDDLES):
-                rank = earlier + numpy.minimum(totals // 2 + step, totals)
-                columns[name] = values[numpy.searchsorted(ranks, rank) - 1]
-            yield pyarrow.record_batch(columns).filter(totals > 1)

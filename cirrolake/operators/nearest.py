@@ -10,11 +10,14 @@ from cirrolake.sources.scratch import pin
 
 TIE_PLACES = 6
 
+# The probes of a grid size that at most this many spots use are broadcast: eight cells for each.
+FEW_SPOTS = 2000
+
 # Distances that agree to TIE_PLACES tie, so every search reaches a little beyond its bound.
 _TIE_MARGIN = sphere.chord_of(2 * 10.0**-TIE_PLACES)
 
 
-def nearest_neighbours(places: DataFrame, name: str, count: int) -> DataFrame:
+def nearest_neighbours(places: DataFrame, name: str, count: int, few_spots: int = FEW_SPOTS) -> DataFrame:
     """The ``count`` nearest others of each place: ``position``, ``neighbour`` and ``distance_km``.
 
     ``places`` has a unique ``name``, ``latitude`` and ``longitude``. Ties go to the lesser name.
@@ -28,22 +31,9 @@ def nearest_neighbours(places: DataFrame, name: str, count: int) -> DataFrame:
     eligible = top_per_key(placed, ["spot"], [name], wanted, "seat")
     bounded = pin(_with_search_radius(eligible.withColumn("point", sphere.point_at("spot")), count))
 
-    probes = bounded.where(F.col("seat") == 1).select(
-        "spot",
-        "point",
-        "radius",
-        "edge",
-        F.explode(sphere.cells_around("point", "radius", "edge")).alias("cell"),
-    )
-    # Edges are powers of two between the tie margin and the globe: under forty values.
-    edges = [row.edge for row in bounded.select("edge").distinct().collect()]
-    targets = bounded.select(
-        F.col(name).alias("neighbour"),
-        F.col("point").alias("other"),
-        F.explode(F.lit(edges).cast("array<double>")).alias("edge"),
-    ).withColumn("cell", sphere.cell_of("other", "edge"))
+    targets = bounded.select(F.col(name).alias("neighbour"), F.col("point").alias("other"))
     candidates = (
-        probes.join(targets.hint("merge"), ["edge", "cell"])
+        _in_probed_cells(targets, bounded.where(F.col("seat") == 1), few_spots)
         .where(sphere.chord("point", "other") <= F.col("radius"))
         .select("spot", "neighbour", sphere.distance_km("point", "other").alias("distance_km"))
     )
@@ -56,12 +46,36 @@ def nearest_neighbours(places: DataFrame, name: str, count: int) -> DataFrame:
     )
     others = F.slice(F.filter("near", lambda entry: entry["neighbour"] != F.col(name)), 1, count)
     return (
-        lookup(placed, shortlists, ["spot"])
+        lookup(placed, pin(shortlists), ["spot"])
         .select(name, F.posexplode(others))
         .select(name, (F.col("pos") + 1).alias("position"), "col.neighbour", "col.distance_km")
     )
 
 
+def _in_probed_cells(targets: DataFrame, spots: DataFrame, few_spots: int) -> DataFrame:
+    """Each spot with every target in the cells, of its own grid size, that its ball may touch.
+
+    A coarse grid puts all targets into a handful of cells, but few spots are lonely enough to need
+    one. Their probes are broadcast, so no target moves for them. For the sizes in common use, targets
+    are shuffled to their cells, and crowded cells are salted.
+    """
+    # Edges are powers of two between the tie margin and the globe: under forty values.
+    users = dict(spots.groupBy("edge").count().collect())
+
+    def sides(edges: list[float]) -> tuple[DataFrame, DataFrame]:
+        copies = targets.withColumn("edge", F.explode(F.lit(edges).cast("array<double>")))
+        cell = F.explode(sphere.cells_around("point", "radius", "edge")).alias("cell")
+        probes = spots.where(F.col("edge").isin(edges)).select("spot", "point", "radius", "edge", cell)
+        return copies.withColumn("cell", sphere.cell_of("other", "edge")), probes
+
+    housed, probes = sides([edge for edge, count in users.items() if count <= few_spots])
+    met = housed.join(F.broadcast(probes), ["edge", "cell"])
+    if common := [edge for edge, count in users.items() if count > few_spots]:
+        housed, probes = sides(common)
+        met = met.unionByName(lookup(housed, pin(probes), ["edge", "cell"]))
+    return met
+
+
 def _with_search_radius(points: DataFrame, count: int) -> DataFrame:
     """Add a ``radius`` known to hold ``count`` other points, and a grid ``edge`` to match.
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from statistics import median
 
 import pyarrow.parquet
 import pytest
@@ -12,7 +13,7 @@ from cirrolake.operators.nearest import nearest_neighbours
 from cirrolake.sources.datasets import SCHEMAS, read_table, read_tables
 from tests.awkward import write_empty_export
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import arrow_table, daily_row, frame
+from tests.samples import arrow_table, daily, daily_row, frame
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +39,29 @@ def export(tmp_path_factory) -> str:
     return folder
 
 
-def test_nearest_neighbours_are_exact(spark, export):
-    nearest = nearest_neighbours(read_table(spark, export, "locations"), "location", 3)
+@pytest.mark.parametrize("few_spots", [1000, 15], ids=["broadcast", "shuffled"])
+def test_nearest_neighbours_are_exact(spark, export, no_broadcasts, few_spots):
+    nearest = nearest_neighbours(read_table(spark, export, "locations"), "location", 3, few_spots)
     assert_matches_sql(nearest, expected_sql.NEAREST_LOCATIONS_SQL, export)
 
 
+def test_one_remote_place_finds_the_edge_of_a_crowd(spark, no_broadcasts):
+    crowd = spark.range(10_000).selectExpr("string(id)", "id DIV 100 / 100D", "id % 100 / 100D")
+    nearest = nearest_neighbours(frame([("remote", 60.0, 0.5)], "locations").union(crowd), "location", 1)
+    assert nearest.count() == 10_001 and nearest.where("location = 'remote'").first().neighbour == "9950"
+
+
+def test_a_crowded_spot_with_unrounded_values_has_exact_medians(no_broadcasts):
+    chance = random.Random(10)
+    highs = {f"place_{number}": chance.gauss(10, 3) for number in range(3000)}
+    readings = daily(*[daily_row(location=name, high=high) for name, high in highs.items()])
+    outliers = neighbour_outliers(readings, frame([(name, 48.0, 11.0) for name in highs], "locations"))
+    far = [name for name, high in highs.items() if abs(high - 10) > 7]
+    medians = {name: median(high for other, high in highs.items() if other != name) for name in far}
+    expected = [(name, 2999, medians[name]) for name in far if abs(round(highs[name] - medians[name], 2)) > 8]
+    assert_same_rows(outliers.select("location", "neighbour_count", "neighbour_median_c"), expected)
+
+
 def test_a_lone_other_place_is_the_nearest_even_at_the_antipode():
     poles = frame([("north", 90.0, 0.0), ("south", -90.0, 45.0)], "locations")
     half_way_round = 20015.086796020572
