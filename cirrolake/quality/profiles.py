@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrolake.operators.periods import per_month
@@ -48,7 +48,8 @@ def key_estimates(raw: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Estimated distinct location days, locations and loads, per month and over ``all``.
 
     Monthly HyperLogLog sketches are merged for the total, so the rows are read once. The default
-    precision has a standard error under 1%.
+    precision has a standard error under 1%. Estimates depend only on which values occur, not on
+    their order, repeats or partitioning.
     """
     identities = {
         "key_estimate": F.xxhash64(*DAY_KEY),
@@ -62,11 +63,16 @@ def key_estimates(raw: DataFrame, precision_bits: int = 14) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("row_count").alias("row_count"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches],
+            *[_estimate(F.hll_union_agg(name)).alias(name) for name in sketches],
         )
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch also keeps a running estimate that reflects the order of its input; a union drops that."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def metric_quantiles(daily: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Estimated quantiles of each metric per month, each off by at most ``rank_error`` in rank."""
     sketches = {

@@ -28,6 +28,18 @@ def test_key_estimates_are_close_and_ignore_repeats_and_spellings():
         assert estimated == pytest.approx([len(values - {None}) for values in distinct], rel=0.03)
 
 
+def test_key_estimates_are_the_same_for_rows_doubled_shuffled_and_split_otherwise(spark):
+    day = "CAST(date_add(DATE '2024-01-01', CAST(30 * log2(id + 1) AS INT)) AS STRING) AS date"
+    rows = spark.range(0, 120_000, 1, 1).selectExpr(
+        day, "concat('place_', id % 40000) AS location", "CAST(id % 3000 AS STRING) AS _dlt_load_id"
+    )
+    estimates = sorted(key_estimates(rows).collect())
+    for partitions in (2, 23):
+        doubled = key_estimates(rows.union(rows).repartition(partitions)).collect()
+        assert sorted(doubled) == [(period, 2 * count, *others) for period, count, *others in estimates]
+    assert estimates[-1][2:] == pytest.approx((120_000, 40_000, 3000), rel=0.03)
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank():
     chance = random.Random(6)
     values = {
