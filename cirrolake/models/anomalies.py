@@ -1,11 +1,11 @@
 """Scores for readings that pass the fixed checks and still look like a sensor's fault.
 
-What is usual is learnt for each location: its yearly temperature cycle, how widely its days scatter
-in each season, and how much its wet days bring. Scores are in standard deviations, so that one
+What is usual is learnt for each location: its yearly temperature cycles, and for each season how widely
+its days scatter and how much its wet days bring. Scores are in standard deviations, so that one
 threshold serves the tropics and the Arctic alike.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cirrolake.functions.values import median_of_sorted, sorted_known
@@ -31,60 +31,74 @@ _SCORE_PER_REPEAT = 3.0
 # An adjacent day that departs this much further is itself the likelier fault, and is no yardstick.
 _LIKELIER_FAULT_C = 6.0
 
+# A season with fewer other wet days than this is no yardstick, and the whole record serves instead.
+_FEWEST_WET_DAYS = 10
+
 _RIDGE = 1.0
 
+_SIDES = {"max": TEMP_MAX, "min": TEMP_MIN}
+_WITNESSED = {f"{side}_departure_c": [f"{side}_{name}" for name in WITNESSES] for side in _SIDES}
+_UNEXPLAINED = [f"{side}_unexplained_c" for side in _SIDES]
+
 
-def _with_departure(daily: DataFrame) -> DataFrame:
-    """Add ``departure_c``: how far the day's temperatures lie from their seasonal baselines."""
+def _with_departures(daily: DataFrame) -> DataFrame:
+    """Add how far each of the day's two temperatures lies from its own seasonal baseline."""
     rows = daily.select(*DAY_KEY, *METRICS)
-    for name in TEMPERATURES:
+    for side, name in _SIDES.items():
         fitted = rows.join(fit_cycles(daily, ["location"], name, _RIDGE), "location", "left")
-        rows = fitted.select(*rows.columns, (F.col(name) - baseline()).alias(f"{name}_off"))
-    high, low = F.col(f"{TEMP_MAX}_off"), F.col(f"{TEMP_MIN}_off")
-    return rows.select(*DAY_KEY, *METRICS, F.coalesce((high + low) / 2, high, low).alias("departure_c"))
+        rows = fitted.select(*rows.columns, (F.col(name) - baseline()).alias(f"{side}_departure_c"))
+    return rows
 
 
 def _with_context(days: DataFrame) -> DataFrame:
-    """Add ``unexplained_c``, whether neighbours ``witnessed`` it, and the ``run`` of equal days."""
-    departure = F.col("departure_c")
-    before, after = (on_adjacent_day(departure, step, "location") for step in (-1, 1))
-    beside = days.withColumns(
-        {
-            "others": sorted_known(*WITNESSES),
-            "before": before,
-            "after": after,
-            "repeats": repeats_day_before(TEMPERATURES, "location"),
-        }
-    )
-    witnessed = F.size("others") >= 3
-    credible = F.abs(departure) + _LIKELIER_FAULT_C
-    earlier, later = (F.when(F.abs(name) < credible, F.col(name)) for name in ("before", "after"))
-    in_time = F.coalesce((earlier + later) / 2, earlier, later, F.lit(0.0))
-    shared = F.when(witnessed, median_of_sorted("others")).otherwise(in_time)
-    run = F.count_if(~F.col("repeats")).over(by_day("location"))
-    return beside.select(
-        *DAY_KEY,
-        *METRICS,
-        departure,
-        (departure - shared).alias("unexplained_c"),
-        witnessed.alias("witnessed"),
-        run.alias("run"),
-    )
+    """Add each departure's unexplained part, whether it was witnessed, and the ``run`` of equal days."""
+    beside = {"repeats": repeats_day_before(TEMPERATURES, "location")}
+    judged = {"run": F.count_if(~F.col("repeats")).over(by_day("location"))}
+    for side, (name, witnesses) in zip(_SIDES, _WITNESSED.items()):
+        departure, others, adjacent = F.col(name), f"{side}_others", (f"{side}_before", f"{side}_after")
+        beside[others] = sorted_known(*witnesses)
+        beside |= {day: on_adjacent_day(departure, step, "location") for day, step in zip(adjacent, (-1, 1))}
+        credible = F.abs(departure) + _LIKELIER_FAULT_C
+        earlier, later = (F.when(F.abs(day) < credible, F.col(day)) for day in adjacent)
+        in_time = F.coalesce((earlier + later) / 2, earlier, later, F.lit(0.0))
+        witnessed = F.size(others) >= 3
+        shared = F.when(witnessed, median_of_sorted(others)).otherwise(in_time)
+        judged |= {f"{side}_witnessed": witnessed, f"{side}_unexplained_c": departure - shared}
+    return days.withColumns(beside).withColumns(judged).select(*DAY_KEY, *METRICS, *_WITNESSED, *judged)
+
+
+def _temperature_score() -> Column:
+    """The worse of the two temperatures, or their mean, in which a fault of both stands out sooner."""
+    high, low = map(F.col, _UNEXPLAINED)
+    witnessed = (F.col("max_witnessed") | high.isNull()) & (F.col("min_witnessed") | low.isNull())
+    season = Window.partitionBy("location", witnessed, F.quarter("date"))
+    surprises = [F.abs(value) for value in (high, low, (high + low) / 2)]
+    spreads = [_MAD_TO_SIGMA * F.median(surprise).over(season) for surprise in surprises]
+    floor = F.lit(_LEAST_SPREAD_C)
+    return F.greatest(*[surprise / F.greatest(spread, floor) for surprise, spread in zip(surprises, spreads)])
+
+
+def _precipitation_score() -> Column:
+    """How far the amount exceeds the other wet days. Leaving the day out keeps a fault from hiding itself."""
+    log_rain = F.log(F.when(F.col(PRECIPITATION) > 0, F.col(PRECIPITATION)))
+
+    def excess(days: WindowSpec) -> Column:
+        others = F.count(log_rain).over(days) - 1
+        mean, square = ((F.sum(value).over(days) - value) / others for value in (log_rain, log_rain**2))
+        variance = F.greatest(square - mean**2, F.lit(_LEAST_LOG_RAIN_SPREAD**2))
+        return F.when(others >= _FEWEST_WET_DAYS, (log_rain - mean) / F.sqrt(variance))
+
+    season, record = Window.partitionBy("location", F.quarter("date")), Window.partitionBy("location")
+    score = F.greatest(F.coalesce(excess(season), excess(record)), F.lit(0.0))
+    return F.when(F.isnotnull(PRECIPITATION), score)
 
 
 def _fault_scores() -> dict[str, Column]:
-    record = Window.partitionBy("location")
-    season = Window.partitionBy("location", "witnessed", F.quarter("date"))
-    surprise = F.abs("unexplained_c")
-    spread = F.greatest(_MAD_TO_SIGMA * F.median(surprise).over(season), F.lit(_LEAST_SPREAD_C))
     repeats = F.count("*").over(Window.partitionBy("location", "run")) - 1
-    log_rain = F.log(F.when(F.col(PRECIPITATION) > 0, F.col(PRECIPITATION)))
-    rain_spread = F.greatest(F.stddev_pop(log_rain).over(record), F.lit(_LEAST_LOG_RAIN_SPREAD))
-    rain_excess = (log_rain - F.avg(log_rain).over(record)) / rain_spread
     return {
-        "precipitation": F.when(F.isnotnull(PRECIPITATION), F.greatest(rain_excess, F.lit(0.0))),
-        "stuck": F.when(F.isnotnull("departure_c"), repeats * _SCORE_PER_REPEAT),
-        "temperature": surprise / spread,
+        "precipitation": _precipitation_score(),
+        "stuck": F.when(F.coalesce(*TEMPERATURES).isNotNull(), repeats * _SCORE_PER_REPEAT),
+        "temperature": _temperature_score(),
     }
 
 
@@ -93,26 +107,27 @@ def score_readings(daily: DataFrame, locations: DataFrame) -> DataFrame:
 
     The score is the greatest of three:
 
-    - ``temperature_score``: the departure from the seasonal baseline that the surroundings do not
-      share. Real heat is shared by the neighbours, or, where there are fewer than three, by the
-      days before and after.
+    - ``temperature_score``: the departure of the maximum or the minimum from its seasonal baseline
+      that the surroundings do not share. Real heat is shared by the neighbours, or, where there
+      are fewer than three, by the days before and after.
     - ``stuck_score``: grows with the length of a run of identical temperatures.
-    - ``precipitation_score``: how far the amount exceeds the location's wet days, on a log scale.
+    - ``precipitation_score``: how far the amount exceeds the location's wet days in that quarter of
+      the year, on a log scale.
 
     A reading without any metric has no score.
     """
     departures, chosen = run_together(
         daily.sparkSession,
-        lambda: pin(_with_departure(daily)),
+        lambda: pin(_with_departures(daily)),
         lambda: choose_witnesses(daily, locations),
     )
     scores = _fault_scores()
-    scored = _with_context(with_witnesses(departures, "departure_c", chosen)).select(
+    scored = _with_context(with_witnesses(departures, _WITNESSED, chosen)).select(
         "date",
         "location",
         *METRICS,
-        "departure_c",
-        "unexplained_c",
+        *_WITNESSED,
+        *_UNEXPLAINED,
         *[score.alias(f"{fault}_score") for fault, score in scores.items()],
     )
     worst = F.greatest(*[f"{fault}_score" for fault in scores])

@@ -8,6 +8,8 @@ The search runs on ten-day means, a tenth of the rows. Only the few locations wh
 are then compared day by day, to date and size it.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from cirrolake.functions.values import median_of_sorted, once, sorted_known
 from cirrolake.models.witnesses import WITNESSES, choose_witnesses, with_witnesses
 from cirrolake.operators.runs import by_day, mean_between
 from cirrolake.schemas import DAY_KEY, TEMP_MAX, TEMP_MIN, TEMPERATURES
-from cirrolake.sources.scratch import pin
+from cirrolake.sources.scratch import pin, repin
 
 BLOCK_DAYS = 10
 MIN_DAYS_PER_BLOCK = 7
@@ -34,29 +36,45 @@ MIN_AGREEING_WITNESSES = 2
 # A day further than this beyond either level is a spike, and counts as if it were just that far.
 _SPIKE_FROM_C = 3.0
 
+_MEAN_AT_WITNESSES = {"mean_c": WITNESSES}
+
 
-def find_level_shifts(daily: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per jump: its first ``date``, its size ``shift_c``, and how many witnesses saw it.
+class LevelShifts(NamedTuple):
+    """The ``jumps`` that were found, and the locations that could be ``tested`` for them at all.
 
-    A location with fewer than two neighbours is never reported, since a step between two series
-    could belong to either. Nor is a jump within four months of either end of a record, where it
-    cannot be told from the season. Jumps less than two months apart are reported as one.
+    A jump has its ``location``, its first ``date``, its size ``shift_c``, and how many witnesses saw it.
+    """
+
+    jumps: DataFrame
+    tested: DataFrame
+
+
+def find_level_shifts(daily: DataFrame, locations: DataFrame) -> LevelShifts:
+    """Test each location whose record overlaps those of two neighbours for some eight months.
+
+    With fewer neighbours there is no test, since a step between two series could belong to either.
+    A jump within four months of either end of a record cannot be told from the season, and is not
+    reported. Jumps less than two months apart are reported as one.
     """
     days = daily.select(*DAY_KEY, ((F.col(TEMP_MAX) + F.col(TEMP_MIN)) / 2).alias("mean_c")).dropna()
     blocks = pin(_block_means(days))
     chosen = choose_witnesses(blocks, locations)
-    steps = pin(_steps(with_witnesses(blocks, "mean_c", chosen)))
+    compared = pin(_compared(with_witnesses(blocks, _MEAN_AT_WITNESSES, chosen)))
+    steps = pin(_steps(compared))
     nearby = pin(_days_around(steps, days, chosen))
-    return pin(_dated(steps, with_witnesses(nearby, "mean_c", chosen.join(steps, "location", "left_semi"))))
+    witnessed = with_witnesses(nearby, _MEAN_AT_WITNESSES, chosen.join(steps, "location", "left_semi"))
+    return LevelShifts(pin(_dated(steps, witnessed)), repin(compared, compared.select("location").distinct()))
 
 
-def correct_level_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
+def correct_level_shifts(daily: DataFrame, shifts: LevelShifts) -> DataFrame:
     """Every reading with both temperatures brought back to the level at which its record began.
 
     ``shift_c`` is the sum of the jumps up to the day, and ``shifted_since`` the latest one's date.
+    Where the location could not be tested, ``is_tested`` is false, ``shift_c`` is null rather than
+    0, and the temperatures stay as they are.
     """
     in_order = by_day("location")
-    eras = shifts.select(
+    eras = shifts.jumps.select(
         F.col("location").alias("shifted_location"),
         F.col("date").alias("shifted_since"),
         F.lead("date").over(in_order).alias("until"),
@@ -67,16 +85,18 @@ def correct_level_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
         & (F.col("date") >= F.col("shifted_since"))
         & (F.isnull("until") | (F.col("date") < F.col("until")))
     )
+    shift = F.coalesce("shift_c", F.lit(0.0))
     return (
-        daily.join(eras, in_era, "left")
-        .fillna({"shift_c": 0.0})
+        daily.join(shifts.tested.withColumn("is_tested", F.lit(True)), "location", "left")
+        .join(eras, in_era, "left")
         .select(
             "date",
             "location",
             *TEMPERATURES,
+            F.isnotnull("is_tested").alias("is_tested"),
             "shifted_since",
-            "shift_c",
-            *[(F.col(name) - F.col("shift_c")).alias(f"corrected_{name}") for name in TEMPERATURES],
+            F.when(F.col("is_tested"), shift).alias("shift_c"),
+            *[(F.col(name) - shift).alias(f"corrected_{name}") for name in TEMPERATURES],
         )
     )
 
@@ -95,8 +115,8 @@ def _levels(first: int, last: int, min_blocks: int) -> Column:
     return F.struct(*[mean_between(F.col(name), *bounds, min_blocks).alias(name) for name in WITNESSES])
 
 
-def _steps(blocks: DataFrame) -> DataFrame:
-    """The blocks at which a location steps away from most of its witnesses, and stays there."""
+def _compared(blocks: DataFrame) -> DataFrame:
+    """The blocks at which a step could be seen, with each witness's ``near`` and ``lasting`` rise."""
 
     def rises(span: str) -> Column:
         before, after = F.col(f"{span}_before"), F.col(f"{span}_after")
@@ -113,16 +133,21 @@ def _steps(blocks: DataFrame) -> DataFrame:
         F.min("date").over(around).alias("first_day"),
         F.date_add(F.max("date").over(around), BLOCK_DAYS - 1).alias("last_day"),
     )
+    measured = compared.withColumn("near", rises("near")).withColumn("lasting", rises("lasting"))
+    testable = measured.where((F.size("near") >= MIN_AGREEING_WITNESSES) & (F.size("lasting") > 0))
+    return testable.drop("lasting_before", "lasting_after")
+
+
+def _steps(compared: DataFrame) -> DataFrame:
+    """The blocks at which a location steps away from most of its witnesses, and stays there."""
     direction = F.signum("step_c")
     agreeing = F.size(F.filter("near", lambda rise: rise * direction >= MIN_SHIFT_C))
     strength = F.struct(F.abs("step_c"), "date")
     near_days = NEAR_BLOCKS * BLOCK_DAYS
     strongest = F.max(strength).over(by_day("location").rangeBetween(-near_days, near_days))
     return (
-        compared.withColumn("near", rises("near"))
-        .withColumn("step_c", median_of_sorted("near"))
+        compared.withColumn("step_c", median_of_sorted("near"))
         .where(F.abs("step_c") >= MIN_SHIFT_C)
-        .withColumn("lasting", rises("lasting"))
         .where(median_of_sorted("lasting") * direction >= F.abs("step_c") / 2)
         .withColumns({"witness_count": F.size("near"), "agreeing_count": agreeing})
         .where(F.col("agreeing_count") >= MIN_AGREEING_WITNESSES)

@@ -1,5 +1,7 @@
 """Nearby locations, which share a location's weather but not the faults of its sensor."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +21,21 @@ def choose_witnesses(daily: DataFrame, locations: DataFrame) -> DataFrame:
     return pin(nearest.where(F.col("distance_km") <= WITNESS_RANGE_KM).drop("distance_km"))
 
 
-def with_witnesses(rows: DataFrame, value: str, chosen: DataFrame) -> DataFrame:
-    """Add the ``WITNESSES`` columns to dated rows: ``value`` on the same date at each chosen neighbour.
+def with_witnesses(rows: DataFrame, values: Mapping[str, Sequence[str]], chosen: DataFrame) -> DataFrame:
+    """Add to dated rows each of ``values`` on the same date at the chosen neighbours, under its names.
 
-    A column stands for one and the same neighbour on all of a location's days, and is null where
-    there is no such neighbour or it has no value. The result is partitioned by location, ready for
-    windows along each location's days.
+    A name stands for one and the same neighbour on all of a location's days, and its column is null
+    where there is no such neighbour or it has no value. The result is partitioned by location, ready
+    for windows along each location's days.
     """
     carried = rows.drop(*DAY_KEY).columns
-    values = rows.select(F.col("location").alias("neighbour"), "date", F.col(value).alias("seen"))
-    testimony = lookup(values.dropna(), chosen, ["neighbour"]).drop("neighbour")
+    seen = [F.col(value).alias(f"seen_{value}") for value in values]
+    known = rows.dropna("all", subset=[*values]).select(F.col("location").alias("neighbour"), "date", *seen)
+    testimony = lookup(known, chosen, ["neighbour"]).drop("neighbour")
     columns = [
-        F.max(F.when(F.col("position") == position, F.col("seen"))).alias(name)
-        for position, name in enumerate(WITNESSES, 1)
+        F.max(F.when(F.col("position") == position, F.col(f"seen_{value}"))).alias(name)
+        for value, names in values.items()
+        for position, name in enumerate(names, 1)
     ]
     return (
         rows.withColumn("position", F.lit(0))

@@ -136,12 +136,14 @@ def test_planted_jumps_are_found_at_their_own_location_and_taken_out():
     rows = as_daily(readings)
 
     shifts = find_level_shifts(rows, valley_places())
-    found = shifts.orderBy("location", "date").collect()
+    found = shifts.jumps.orderBy("location", "date").collect()
     assert [row.location for row in found] == [name for name, *_ in jumps]
     assert [(row.date - FIRST_DAY).days for row in found] == pytest.approx([jump[1] for jump in jumps], abs=1)
     assert [row.shift_c for row in found] == pytest.approx([jump[2] for jump in jumps], abs=0.3)
 
-    corrected = correct_level_shifts(rows, frame(found, shifts.schema)).collect()
+    corrected = correct_level_shifts(rows, shifts).collect()
+    assert {(row.location, row.shift_c) for row in corrected if not row.is_tested} == {("island", None)}
+    assert {row.shift_c for row in corrected if row.location == VALLEY[0]} == {0.0}
     errors = [
         abs(row[f"corrected_{TEMP_MAX}"] - truth[key_of(row)][0])
         for row in corrected
@@ -170,3 +172,22 @@ def test_planted_faults_are_suspect_and_shared_weather_is_not():
     }
     assert len(scores) == len(readings)
     assert set(suspects) == stuck | set(single) and single.items() <= suspects.items()
+
+
+def test_opposite_and_one_sided_faults_are_suspect():
+    readings = valley_weather()
+    faults = {(VALLEY[0], 100): (15, -15), (VALLEY[1], 200): (0, -6), (VALLEY[2], 300): (6, 0)}
+    faults["island", 400] = (20, -20)
+    for key, offsets in faults.items():
+        readings[key][:2] = [value + offset for value, offset in zip(readings[key], offsets)]
+    suspects = score_readings(as_daily(readings), valley_places()).where("is_suspect").collect()
+    assert {key_of(row): row.likely_fault for row in suspects} == dict.fromkeys(faults, "temperature")
+
+
+def test_a_monsoons_rain_is_suspect_in_the_dry_season_only():
+    readings = {key: values for key, values in valley_weather().items() if key[0] == "island"}
+    for (_, number), values in readings.items():
+        values[2] = (60.0 if day(number).month in (7, 8, 9) else 0.3) * (1 + number % 3)
+    readings["island", 20][2] = 120.0
+    suspects = score_readings(as_daily(readings), valley_places()).where("is_suspect").collect()
+    assert {key_of(row): row.likely_fault for row in suspects} == {("island", 20): "precipitation"}
