@@ -19,7 +19,7 @@ from cirrolake.operators.evolution import SchemaViolation
 from cirrolake.session import build_session
 from cirrolake.sources.datasets import SCHEMAS
 from cirrolake.sources.scratch import release_scratch
-from cirrolake.sources.tables import VersionUnavailable
+from cirrolake.sources.tables import Table, VersionUnavailable
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +39,14 @@ _INPUT_TABLES = {
 
 _OPTIONS = {
     "lake": {"help": "root folder of the lake"},
+    "path": {"help": "folder of a table"},
     "locations": {"help": "Parquet path of the registered locations"},
     "responses": {"help": "Parquet path of the service's responses"},
     "load_runs": {"help": "Parquet path of the loader's run log"},
     "raw": {"help": "Parquet path of raw rows"},
     "arrivals": {"help": "folder in which Parquet files arrive; raw rows otherwise come from landing"},
     "url": {"help": "address of the weather service"},
-    "output": {"help": "Parquet folder to write to"},
+    "output": {"help": "folder to write to"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO day or time of the run (default: now, in UTC)"},
     "lookback_days": {"type": int, "help": "days up to the cursor to look at again (default: %(default)s)"},
     "keep_days": {"type": int, "help": "keep versions this young (default: %(default)s)"},
@@ -103,15 +104,19 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         default = utc_now() if name == "run_time" else parameter.default
         given = {"required": True} if default is parameter.empty else {"default": default}
         command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name], **given)
-    command.add_argument("--landing", help="landing folder (default: <lake>/landing)")
-    command.add_argument(
-        "--expected-gib", type=int, default=0, help="size of Silver to lay new tables out for"
-    )
+    if "lake" in inspect.signature(job).parameters:
+        command.add_argument("--landing", help="landing folder (default: <lake>/landing)")
+        command.add_argument(
+            "--expected-gib", type=int, default=0, help="size of Silver to lay new tables out for"
+        )
 
 
 def _run_job(spark: SparkSession, job: Callable, options: argparse.Namespace) -> int:
     arguments = {name: getattr(options, name) for name in inspect.signature(job).parameters}
-    arguments["lake"] = Lake(spark, options.lake, options.expected_gib * GIB, options.landing)
+    if "lake" in arguments:
+        arguments["lake"] = Lake(spark, options.lake, options.expected_gib * GIB, options.landing)
+    if "path" in arguments:
+        arguments["path"] = Table(spark, options.path)
     for name in arguments.keys() & _INPUT_TABLES:
         arguments[name] = spark.read.schema(SCHEMAS[_INPUT_TABLES[name]]).parquet(arguments[name])
     report = job(**arguments)

@@ -44,6 +44,11 @@ def moment(time: datetime) -> Column:
     return F.lit(naive_utc(time).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def yesterday() -> Column:
+    """The last finished day in UTC, as of the query or a stream's batch."""
+    return F.expr("date_from_unix_date(CAST(unix_seconds(current_timestamp()) DIV 86400 AS INT) - 1)")
+
+
 def naive_utc(time: datetime) -> datetime:
     """A time as the lake stores it: UTC without a zone. A naive time is taken to be UTC."""
     return time if time.tzinfo is None else time.astimezone(UTC).replace(tzinfo=None)

@@ -6,36 +6,46 @@ The command line offers every function here under its own name, with its paramet
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cirrolake.functions.dates import naive_utc
-from cirrolake.lake import Lake, LayerReport
-from cirrolake.maintenance import upkeep
+from cirrolake.lake import Lake, LayerReport, without_loads
+from cirrolake.maintenance import expiry, upkeep
 from cirrolake.maintenance.policy import Retention
-from cirrolake.plans import corrections, ingestion
-from cirrolake.plans.bronze import load_bronze
+from cirrolake.plans import corrections, ingestion, runs
 from cirrolake.plans.gold import rebuild_gold, refresh_gold
-from cirrolake.plans.medallion import DailyReport, MedallionReport, run_day, run_medallion
+from cirrolake.plans.medallion import (
+    DailyReport,
+    MedallionReport,
+    merge_bronze,
+    rebuild_bronze,
+    run_day,
+    run_medallion,
+)
 from cirrolake.plans.parity import ParityReport, compare_paths
-from cirrolake.plans.silver import merge_silver
 from cirrolake.plans.sql_path import SqlPathReport, run_sql_path
 from cirrolake.quality.quarantine import publish_clean_loads, release_repaired
 from cirrolake.schemas import RAW_SCHEMA, RESPONSE_SCHEMA
 from cirrolake.sources import landing
 from cirrolake.sources.replay import stream_parquet
+from cirrolake.sources.responses import call_fault
+from cirrolake.sources.scratch import pinned
 from cirrolake.sources.service import Service, fetch_responses
-from cirrolake.sources.tables import VersionUnavailable
+from cirrolake.sources.tables import Table, VersionUnavailable
 from cirrolake.streaming import layers, monitors
 from cirrolake.streaming.runner import Runner
 
 FILES_PER_BATCH = 10_000
 
 
-def fetch(lake: Lake, locations: DataFrame, url: str, output: str, run_time: datetime) -> None:
-    """Ask the weather service for the days after each cursor, and append its answers to a folder."""
+def fetch(lake: Lake, locations: DataFrame, url: str, output: str, run_time: datetime) -> runs.RunReport:
+    """Ask the service for the days after each cursor and store every call; fail if any go unanswered."""
     saved = ingestion.Loader(lake.spark, lake.landing).cursors()
     cursors = ingestion.starting_cursors(locations, saved, lake.history())
     windows = ingestion.plan_fetches(locations, cursors, naive_utc(run_time).date())
-    fetch_responses(windows, Service(url)).write.mode("append").parquet(output)
+    with pinned(fetch_responses(windows, Service(url))) as calls:
+        calls.write.mode("append").parquet(output)
+        return runs.RunReport.of(calls, call_fault().isNull())
 
 
 def ingest(
@@ -45,14 +55,19 @@ def ingest(
     return ingestion.ingest(responses, locations, lake.landing, run_time, lake.history(), lookback_days)
 
 
+def ingest_run(lake: Lake, responses: DataFrame, run_time: datetime, strict: bool = True) -> runs.RunReport:
+    """Ingest one day's calls; fail, and release nothing to Bronze, if a request went unanswered."""
+    return runs.run_ingestion(lake, responses, naive_utc(run_time).date(), strict)
+
+
 def bronze(lake: Lake, locations: DataFrame, run_time: datetime, strict: bool = True) -> LayerReport:
     """Check the landing folder and replace Bronze with it."""
-    return load_bronze(lake.landing, locations, lake.bronze, lake.bronze_quarantine, run_time, strict)
+    return rebuild_bronze(lake, locations, run_time, strict)
 
 
 def silver(lake: Lake, run_time: datetime, strict: bool = True) -> LayerReport:
     """Check Bronze's latest reading of each day and upsert it into Silver."""
-    return merge_silver(lake.bronze.read(), lake.silver, lake.silver_quarantine, run_time, strict)
+    return merge_bronze(lake, run_time, strict)
 
 
 def gold(lake: Lake, incremental: bool = False) -> LayerReport:
@@ -70,7 +85,7 @@ def medallion(lake: Lake, locations: DataFrame, run_time: datetime, strict: bool
 
 def sql_path(lake: Lake, locations: DataFrame, run_time: datetime) -> SqlPathReport:
     """Build the SQL path's Silver and Gold from Bronze, then test them."""
-    return run_sql_path(lake.bronze.read(), locations, lake, run_time)
+    return run_sql_path(lake.standing_rows(), locations, lake, run_time)
 
 
 def parity(lake: Lake) -> ParityReport:
@@ -103,6 +118,22 @@ def maintain(
     return upkeep.maintain(lake.existing_tables().values(), run_time, retention)
 
 
+def expire(
+    path: Table,
+    run_time: datetime,
+    keep_days: int = Retention.max_age.days,
+    keep_last: int = Retention.keep_last,
+) -> expiry.ExpiryReport:
+    """Expire one table's old versions, and enter the files that this frees in its ledger."""
+    return expiry.expire(path, run_time, Retention(timedelta(days=keep_days), keep_last))
+
+
+def reclaimable(path: Table, output: str) -> None:
+    """Write the addresses of a table's files that await deletion, one per line."""
+    pending = expiry.ledger_of(path).read().where(F.col("status") == expiry.PENDING)
+    pending.select("path").write.text(output)
+
+
 def restore(lake: Lake, table: str, version: int) -> LayerReport:
     """Make a past version of a table its current one again."""
     tables = lake.existing_tables()
@@ -125,8 +156,8 @@ def repair(lake: Lake, locations: DataFrame) -> LayerReport:
 
 
 def roll_back(lake: Lake, load_runs: DataFrame, run_time: datetime) -> LayerReport:
-    """Take the rows of failed loads back out of Silver."""
-    corrections.roll_back_failed_loads(lake.silver, lake.bronze.read(), load_runs, run_time)
+    """Take the rows of failed loads out of Bronze and Silver, and keep them out."""
+    corrections.roll_back_failed_loads(lake, load_runs, run_time)
     return LayerReport.of(lake.silver)
 
 
@@ -139,11 +170,23 @@ def backfill(lake: Lake, responses: DataFrame, run_time: datetime) -> LayerRepor
 def correct(
     lake: Lake, responses: DataFrame, run_time: datetime, lookback_days: int = corrections.LOOKBACK_DAYS
 ) -> LayerReport:
-    """Apply the service's later corrections to Silver's recent days."""
-    corrections.apply_late_corrections(lake.silver, responses, run_time, lookback_days)
+    """Land the service's later corrections of recent days as a new load, and apply them to Silver."""
+    corrections.apply_late_corrections(lake, responses, run_time, lookback_days)
     return LayerReport.of(lake.silver)
 
 
+def repair_run(
+    lake: Lake,
+    load_runs: DataFrame,
+    responses: DataFrame,
+    run_time: datetime,
+    lookback_days: int = corrections.LOOKBACK_DAYS,
+    strict: bool = True,
+) -> corrections.RepairReport:
+    """Withdraw failed loads and land corrections, then bring Silver and Gold up to date."""
+    return corrections.run_repairs(lake, load_runs, responses, run_time, lookback_days, strict)
+
+
 def stream_bronze(lake: Lake, locations: DataFrame, interval: str | None = None) -> LayerReport:
     """Append newly landed files to Bronze."""
     lines = landing.stream_lines(lake.spark, lake.landing, FILES_PER_BATCH)
@@ -205,9 +248,10 @@ def stream_sessions(lake: Lake, arrivals: str, interval: str | None = None) -> L
 def _new_raw_rows(lake: Lake, arrivals: str | None) -> DataFrame:
     """The rows of newly landed files, or of the Parquet files in ``arrivals`` if that is named."""
     if arrivals:
-        return stream_parquet(lake.spark, arrivals, RAW_SCHEMA, FILES_PER_BATCH)
-    lines = landing.stream_lines(lake.spark, lake.landing, FILES_PER_BATCH)
-    return landing.raw_rows(lines).select(*RAW_SCHEMA.names)
+        rows = stream_parquet(lake.spark, arrivals, RAW_SCHEMA, FILES_PER_BATCH)
+    else:
+        rows = landing.raw_rows(landing.stream_lines(lake.spark, lake.landing, FILES_PER_BATCH))
+    return without_loads(rows.select(*RAW_SCHEMA.names), lake.withdrawn())
 
 
 def _new_responses(lake: Lake, arrivals: str) -> DataFrame:

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrolake.schemas import DAY_KEY, SILVER_SCHEMA
+from cirrolake.operators.lookup import lookup
+from cirrolake.schemas import DAY_KEY, LOAD_ID, SILVER_SCHEMA
 from cirrolake.session import estimated_bytes, run_together
 from cirrolake.sources.datasets import read_table, table_path
 from cirrolake.sources.scratch import scratch_folder
@@ -53,6 +54,11 @@ def _summary_layout(column: str, partition: str, expected_bytes: int) -> Layout:
     return Layout({column: partition}, ["location"])
 
 
+def without_loads(raw: DataFrame, loads: DataFrame | None) -> DataFrame:
+    """The raw rows that none of some loads brought."""
+    return raw if loads is None else lookup(raw, loads, [LOAD_ID], "left_anti").select(*raw.columns)
+
+
 class Lake:
     """All tables below one root, and the landing folder, which lies there too unless it is named.
 
@@ -79,6 +85,11 @@ class Lake:
         self.silver_quarantine = self.table("silver/quarantine")
         self.held_loads = self.table("bronze/held_loads")
         self.repairs = self.table("bronze/repairs")
+        self.withdrawn_loads = self.table("bronze/withdrawn_loads")
+        self.corrections = self.table("bronze/corrections")
+        self.calls = self.table("ingestion/calls")
+        self.run_rows = self.table("ingestion/rows")
+        self.run_log = self.table("ingestion/runs")
         self.sql_silver = self.table("sql/daily", daily)
         self.sql_gold = self.table("sql/monthly", monthly)
         self.sql_test_results = self.table("sql/test_results")
@@ -117,6 +128,14 @@ class Lake:
         """The rows of Silver, if it has been created."""
         return self.silver.read() if self.silver.exists() else None
 
+    def withdrawn(self) -> DataFrame | None:
+        """The ids of the loads that have been withdrawn, if there are any."""
+        return self.withdrawn_loads.read() if self.withdrawn_loads.exists() else None
+
+    def standing_rows(self) -> DataFrame:
+        """What later layers are built from: Bronze without withdrawn loads, by whichever way they came."""
+        return without_loads(self.bronze.read(), self.withdrawn())
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a streaming job saves its progress."""
         return f"{self.root}/checkpoints/{stream_name}"

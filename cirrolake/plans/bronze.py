@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from cirrolake.functions.dates import moment
-from cirrolake.lake import LayerReport
+from cirrolake.lake import LayerReport, without_loads
 from cirrolake.quality.gate import sift
 from cirrolake.quality.suites import landing_suite
 from cirrolake.schemas import INGESTED_AT, RAW_COLUMNS, SOURCE_FILE
@@ -30,14 +30,15 @@ def load_bronze(
     quarantine: Table,
     run_time: datetime,
     strict: bool = True,
+    withdrawn: DataFrame | None = None,
 ) -> LayerReport:
     """Replace Bronze with the whole landing folder, so that a rerun doubles nothing.
 
     In strict mode a failed landing check raises and Bronze stays as it was. Otherwise the failing
-    rows replace the quarantine.
+    rows replace the quarantine. The rows of ``withdrawn`` loads are left out before any check.
     """
     suite = landing_suite(locations)
-    rows = bronze_rows(landing.read_lines(bronze.spark, landing_path), run_time)
+    rows = without_loads(bronze_rows(landing.read_lines(bronze.spark, landing_path), run_time), withdrawn)
 
     def reject(refused: DataFrame) -> None:
         if strict and not refused.isEmpty():

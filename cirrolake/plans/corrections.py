@@ -1,41 +1,106 @@
-"""Repairs to the stored Silver table that the daily run never makes.
+"""Repairs that the daily run never makes, and that it must not undo.
 
-Each job works out its changes from the table as it is, applies them in one commit and returns
-them. A second run therefore finds nothing to do.
+The daily run rebuilds Bronze from the landing folder and merges all of it over Silver. So a repair
+starts upstream: failed loads go on a list that every later run obeys, and corrections are landed as
+a load of their own. Each job works out its changes from the tables as they are, so a second run
+finds nothing to do.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cirrolake.lake import Lake, LayerReport
 from cirrolake.operators.checks import any_fails
 from cirrolake.operators.lookup import lookup
+from cirrolake.plans.bronze import bronze_rows
+from cirrolake.plans.gold import refresh_gold
 from cirrolake.plans.ingestion import last_stored_days, load_id_at, loads_with_status
+from cirrolake.plans.medallion import merge_bronze
 from cirrolake.plans.silver import as_silver, dated_rows, latest_loads
 from cirrolake.quality.suites import ALL_VALUES
-from cirrolake.schemas import DAY_KEY, FIRST_DAY, LOAD_ID, METRICS
+from cirrolake.schemas import DAY_KEY, FIRST_DAY, LOAD_ID, METRICS, RAW_COLUMNS
+from cirrolake.sources import landing
 from cirrolake.sources.responses import newest_offers, offers
 from cirrolake.sources.scratch import pin
-from cirrolake.sources.tables import Table
+from cirrolake.sources.tables import Progress, Table
 
 LOOKBACK_DAYS = 30
 
 _OFFER_COLUMNS = ["date", "location", *METRICS, "response_id"]
 
+# Bronze's commits record under this name the last batch of corrections that has been landed.
+_LANDED_BATCH = "corrections"
 
-def roll_back_failed_loads(
-    silver: Table, bronze: DataFrame, load_runs: DataFrame, run_time: datetime
-) -> DataFrame:
-    """Make Silver what it would be had the failed loads never landed.
 
-    A day that came from a failed load is restored from the latest other load, or else deleted.
+@dataclass(frozen=True)
+class RepairReport:
+    """The loads that a repair withdrew, the days that it corrected, and the layers as it left them."""
+
+    withdrawn_loads: int
+    corrected_days: int
+    silver: LayerReport
+    gold: LayerReport
+
+
+def run_repairs(
+    lake: Lake,
+    load_runs: DataFrame,
+    responses: DataFrame,
+    run_time: datetime,
+    lookback_days: int = LOOKBACK_DAYS,
+    strict: bool = True,
+) -> RepairReport:
+    """Withdraw the failed loads, land the service's corrections, then merge as the daily run does.
+
+    That merge brings in the corrections, and restores each withdrawn day that another load has.
     """
+    withdrawn = withdraw_failed_loads(lake, load_runs)
+    for silver in _silver_tables(lake):
+        silver.merge(silver.read().limit(0), DAY_KEY, replacing=_withdrawn_days(lake, silver))
+    changes = late_corrections(lake.silver.read(), responses, lookback_days)
+    corrected = land_corrections(lake, changes, run_time)
+    merged = merge_bronze(lake, run_time, strict)
+    refresh_gold(lake.silver, lake.gold)
+    return RepairReport(withdrawn, corrected, merged, LayerReport.of(lake.gold))
+
+
+def withdraw_failed_loads(lake: Lake, load_runs: DataFrame) -> int:
+    """List the failed loads as withdrawn and take their rows out of Bronze; return how many are new."""
     failed = loads_with_status(load_runs, "failed").select(LOAD_ID)
+    lake.withdrawn_loads.create(failed.schema)
+    new = failed.subtract(lake.withdrawn())
+    if count := new.count():
+        lake.withdrawn_loads.append(new)
+    if not lookup(lake.bronze.read().select(LOAD_ID), lake.withdrawn(), [LOAD_ID]).isEmpty():
+        lake.bronze.replace(lake.standing_rows())
+    return count
+
+
+def roll_back_failed_loads(lake: Lake, load_runs: DataFrame, run_time: datetime) -> DataFrame:
+    """Make Silver what it would be had the failed loads never landed, and return the changes.
+
+    A day that came from a failed load is restored from the latest other load, or else deleted.
+    """
+    withdraw_failed_loads(lake, load_runs)
+    main_path, *_ = [_roll_back(lake, silver, run_time) for silver in _silver_tables(lake)]
+    return main_path.withColumnRenamed(LOAD_ID, "ingestion_load_id")
+
+
+def _silver_tables(lake: Lake) -> list[Table]:
+    return [lake.silver, lake.sql_silver] if lake.sql_silver.exists() else [lake.silver]
+
+
+def _withdrawn_days(lake: Lake, silver: Table) -> DataFrame:
     stored = silver.read().select(*DAY_KEY, F.col("ingestion_load_id").alias(LOAD_ID))
-    affected = pin(lookup(stored, failed, [LOAD_ID]).withColumnRenamed(LOAD_ID, "failed_load_id"))
-    sound = lookup(dated_rows(bronze), failed, [LOAD_ID], "left_anti")
-    restored = latest_loads(lookup(sound, affected, DAY_KEY, "left_semi"))
+    return pin(lookup(stored, lake.withdrawn(), [LOAD_ID]).withColumnRenamed(LOAD_ID, "failed_load_id"))
+
+
+def _roll_back(lake: Lake, silver: Table, run_time: datetime) -> DataFrame:
+    affected = _withdrawn_days(lake, silver)
+    restored = latest_loads(lookup(dated_rows(lake.bronze.read()), affected, DAY_KEY, "left_semi"))
     changes = pin(
         affected.join(restored.withColumn("action", F.lit("restore")), DAY_KEY, "left")
         .fillna({"action": "delete"})
@@ -43,7 +108,7 @@ def roll_back_failed_loads(
     )
     restores = as_silver(changes.where(F.col("action") == "restore"), run_time)
     silver.merge(restores, DAY_KEY, replacing=changes)
-    return changes.withColumnRenamed(LOAD_ID, "ingestion_load_id")
+    return changes
 
 
 def backfill_gaps(silver: Table, responses: DataFrame, run_time: datetime) -> DataFrame:
@@ -61,17 +126,44 @@ def backfill_gaps(silver: Table, responses: DataFrame, run_time: datetime) -> Da
     return gaps
 
 
-def apply_late_corrections(
-    silver: Table, responses: DataFrame, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """Replace recent stored days for which the service has since given other values."""
-    stored = silver.read()
+def late_corrections(stored: DataFrame, responses: DataFrame, lookback_days: int) -> DataFrame:
+    """The recent stored days for which the service has since given other values, with those values."""
     current = stored.select(*DAY_KEY, "updated_at", F.struct(*METRICS).alias("stored"))
     revised = (F.col("fetched_at") > F.col("updated_at")) & (F.struct(*METRICS) != F.col("stored"))
     in_lookback = F.datediff("last_date", "date").between(0, lookback_days - 1)
     recent = _plausible_offers(responses, stored, in_lookback)
-    changes = pin(recent.join(current, DAY_KEY).where(revised).select(*_OFFER_COLUMNS))
-    silver.merge(_as_new_load(changes, run_time), DAY_KEY)
+    return pin(recent.join(current, DAY_KEY).where(revised).select(*_OFFER_COLUMNS))
+
+
+def land_corrections(lake: Lake, changes: DataFrame, run_time: datetime) -> int:
+    """Land as a new load those :func:`late_corrections` that have not been; return their number.
+
+    They are first committed to the lake's table of corrections, which fixes their load and file
+    names. The files follow, and last the rows join Bronze. After a stop the very same files are
+    written again, so no correction is lost or landed twice.
+    """
+    batch = lake.corrections.position_of(_LANDED_BATCH) + 1
+    load = landing.as_load(changes, load_id_at(run_time)).withColumn("batch", F.lit(batch))
+    lake.corrections.create(load.schema)
+    new = pin(load.join(lake.corrections.read(), [*DAY_KEY, "response_id"], "left_anti"))
+    if count := new.count():
+        lake.corrections.append(new, Progress(_LANDED_BATCH, batch))
+    recorded, landed = (table.position_of(_LANDED_BATCH) for table in (lake.corrections, lake.bronze))
+    if recorded > landed:
+        due = lake.corrections.read().where(F.col("batch") > landed)
+        lines = landing.load_lines(due, RAW_COLUMNS, F.format_string("correction-%06d", "batch"))
+        landing.write_lines(lines, lake.landing)
+        lake.bronze.append(bronze_rows(lines, run_time), Progress(_LANDED_BATCH, recorded))
+    return count
+
+
+def apply_late_corrections(
+    lake: Lake, responses: DataFrame, run_time: datetime, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Land the :func:`late_corrections`, replace those days in Silver in one commit, and return them."""
+    changes = late_corrections(lake.silver.read(), responses, lookback_days)
+    land_corrections(lake, changes, run_time)
+    lake.silver.merge(_as_new_load(changes, run_time), DAY_KEY)
     return changes
 
 

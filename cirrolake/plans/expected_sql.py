@@ -252,13 +252,13 @@ SELECT * FROM ({" UNION ALL ".join(_RESTATED_FIGURES)}) WHERE old_value IS DISTI
 _VERSION_STEPS = [
     f"SELECT '{name}' AS metric, earlier.{name} AS old_value, later.{name} AS new_value, "
     "started_at::DATE - date AS age FROM versions AS earlier JOIN versions AS later USING (date, location) "
-    "JOIN load_runs ON load_id = later.from_load_id WHERE later.version = earlier.version + 1"
+    "LEFT JOIN load_runs ON load_id = later.from_load_id WHERE later.version = earlier.version + 1"
     for name in METRICS.split(", ")
 ]
 
 REVISION_PROFILE_SQL = f"""
 WITH versions AS ({READING_HISTORY_SQL})
-SELECT metric,
+SELECT metric, age IS NOT NULL AS load_logged,
        CASE WHEN age <= 7 THEN 7 WHEN age <= 14 THEN 14 WHEN age <= 30 THEN 30
             WHEN age <= 90 THEN 90 WHEN age <= 365 THEN 365 END AS within_days,
        count(*) FILTER (old_value IS NULL) AS filled_values,
@@ -266,5 +266,73 @@ SELECT metric,
        count(new_value - old_value) AS changed_values,
        avg(abs(new_value - old_value)) AS mean_change, max(abs(new_value - old_value)) AS max_change
 FROM ({" UNION ALL ".join(_VERSION_STEPS)})
-WHERE old_value IS DISTINCT FROM new_value GROUP BY 1, 2
+WHERE old_value IS DISTINCT FROM new_value GROUP BY 1, 2, 3
+"""
+
+GOLD_LINEAGE_SQL = f"""
+WITH taken AS (
+    SELECT *, count(DISTINCT file_path) OVER (PARTITION BY date, location) = 1 AS sole,
+           row_number() OVER (
+               PARTITION BY date, location
+               ORDER BY _dlt_load_id DESC, _dlt_id DESC, temperature_2m_max DESC, temperature_2m_min DESC,
+                        precipitation_sum DESC, file_path DESC) = 1 AS wins
+    FROM {dated(_BRONZE)})
+SELECT strftime(date, '%Y-%m') AS year_month, location, file_path AS source_file, count(*) AS line_count,
+       count(*) FILTER (wins AND NOT {INVERTED}) AS gold_days,
+       count(*) FILTER (wins AND {INVERTED}) AS rejected_days,
+       count(*) FILTER (wins AND NOT {INVERTED} AND sole) AS sole_days
+FROM taken GROUP BY ALL
+"""
+
+REPAIR_RUN_SQL = f"""
+WITH failed AS (SELECT load_id FROM load_runs WHERE status = 'failed'),
+held AS (
+    SELECT *, max(date) OVER (PARTITION BY location) AS last_date
+    FROM weather_daily ANTI JOIN failed ON load_id = ingestion_load_id),
+offer AS (SELECT * FROM {OFFERS} WHERE NOT {FAILS_SILVER} AND NOT {NEGATIVE_RAIN} QUALIFY {_NEWEST_OFFER}),
+bronze AS (
+    SELECT * FROM {DATED} ANTI JOIN failed ON load_id = _dlt_load_id
+    UNION ALL
+    SELECT date, location, offer.temperature_2m_max, offer.temperature_2m_min, offer.precipitation_sum,
+           '1798804800.0', md5('1798804800.0|' || date || '|' || location)
+    FROM offer JOIN held USING (date, location)
+    WHERE date > last_date - 30 AND fetched_at > updated_at AND {_differ("offer", "held")}),
+batch AS (
+    SELECT date, location, {METRICS}, _dlt_load_id AS ingestion_load_id
+    FROM {latest("bronze")} WHERE NOT {FAILS_SILVER})
+SELECT * FROM batch
+UNION ALL
+SELECT date, location, {METRICS}, ingestion_load_id FROM held ANTI JOIN batch USING (date, location)
+"""
+
+INGEST_OUTAGE_RUNS_SQL = f"""
+WITH attempts AS (
+    SELECT *, fetched_at::DATE AS run_date,
+           http_status = 200 AND if(json_valid(body), json_type(body), '') = 'OBJECT' AS sound,
+           row_number() OVER (
+               PARTITION BY fetched_at::DATE, location, start_date, end_date
+               ORDER BY fetched_at, response_id) AS attempt
+    FROM api_responses),
+requests AS (
+    SELECT run_date, location, arg_min(response_id, attempt) FILTER (sound AND attempt <= 3) AS response_id
+    FROM attempts GROUP BY run_date, location, start_date, end_date),
+visits AS (
+    SELECT run_date, location, count(*) AS request_count, count(*) - count(response_id) AS failed_requests
+    FROM requests GROUP BY ALL),
+runs AS (SELECT run_date, max(failed_requests) = 0 AS run_passed FROM visits GROUP BY run_date),
+days AS (
+    SELECT DISTINCT run_date, location, date
+    FROM requests JOIN visits USING (run_date, location) JOIN {OFFERS} USING (response_id, location)
+    WHERE failed_requests = 0 AND date > DATE '2023-12-31' AND date < run_date),
+landed AS (
+    SELECT * FROM days WHERE NOT EXISTS (
+        SELECT 1 FROM days AS past
+        WHERE past.location = days.location AND past.run_date < days.run_date AND past.date >= days.date))
+SELECT own.*,
+       (SELECT count(*) FROM landed WHERE location = own.location AND run_date = own.run_date) AS landed_rows,
+       (SELECT coalesce(max(date), DATE '2023-12-31') FROM landed
+        WHERE location = own.location AND run_date <= own.run_date) AS cursor_date,
+       run_passed,
+       (SELECT min(run_date) FROM runs WHERE run_passed AND run_date >= own.run_date) AS released_on
+FROM visits AS own JOIN runs USING (run_date)
 """

@@ -75,7 +75,9 @@ def revisions_by_age(
     """The changes between :func:`reading_versions`, by the shortest lookback that would catch them.
 
     ``within_days`` bounds a day's age when the revising load started, and is null beyond the last
-    of ``lookbacks``. A revision fills, clears or changes a value; only the last kind has a size.
+    of ``lookbacks``. Revisions by loads that the run log lacks have no age, and count in rows of their
+    own with ``load_logged`` false. A revision fills, clears or changes a value; only the last kind
+    has a size.
     """
     in_order = Window.partitionBy(*DAY_KEY).orderBy("from_load_id")
     steps = [F.struct(F.lag(name).over(in_order).alias("old"), F.col(name).alias("new")) for name in METRICS]
@@ -84,11 +86,12 @@ def revisions_by_age(
     age = F.datediff(F.col("started_at").cast("date"), "date")
     old, new = F.col("step.old"), F.col("step.new")
     return (
-        lookup(revisions, starts, ["from_load_id"])
+        lookup(revisions, starts, ["from_load_id"], "left")
+        .withColumn("load_logged", F.isnotnull("started_at"))
         .withColumn("within_days", F.coalesce(*[F.when(age <= days, days) for days in sorted(lookbacks)]))
-        .unpivot("within_days", list(METRICS), "metric", "step")
+        .unpivot(["load_logged", "within_days"], list(METRICS), "metric", "step")
         .where(~old.eqNullSafe(new))
-        .groupBy("metric", "within_days")
+        .groupBy("metric", "load_logged", "within_days")
         .agg(
             F.count_if(old.isNull()).alias("filled_values"),
             F.count_if(new.isNull()).alias("cleared_values"),

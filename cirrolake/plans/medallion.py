@@ -39,13 +39,19 @@ class DailyReport:
         return self.sql_path.passed
 
 
-def _bronze(lake: Lake, locations: DataFrame, run_time: datetime, strict: bool) -> LayerReport:
-    return load_bronze(lake.landing, locations, lake.bronze, lake.bronze_quarantine, run_time, strict)
+def rebuild_bronze(lake: Lake, locations: DataFrame, run_time: datetime, strict: bool) -> LayerReport:
+    """The daily run's first layer: Bronze from the landing folder."""
+    tables = lake.bronze, lake.bronze_quarantine
+    return load_bronze(lake.landing, locations, *tables, run_time, strict, lake.withdrawn())
+
+
+def merge_bronze(lake: Lake, run_time: datetime, strict: bool) -> LayerReport:
+    """The daily run's merge of Bronze into Silver."""
+    return merge_silver(lake.standing_rows(), lake.silver, lake.silver_quarantine, run_time, strict)
 
 
 def _silver_and_gold(lake: Lake, run_time: datetime, strict: bool) -> tuple[LayerReport, LayerReport]:
-    silver = merge_silver(lake.bronze.read(), lake.silver, lake.silver_quarantine, run_time, strict)
-    return silver, rebuild_gold(lake.silver, lake.gold)
+    return merge_bronze(lake, run_time, strict), rebuild_gold(lake.silver, lake.gold)
 
 
 def run_medallion(
@@ -55,7 +61,7 @@ def run_medallion(
 
     In strict mode a failed check raises, and no later layer runs.
     """
-    bronze = _bronze(lake, locations, run_time, strict)
+    bronze = rebuild_bronze(lake, locations, run_time, strict)
     return MedallionReport(bronze, *_silver_and_gold(lake, run_time, strict))
 
 
@@ -67,11 +73,11 @@ def run_day(
     If one path fails, the other still runs to its end before the failure is raised.
     """
     load = ingest(responses, locations, lake.landing, run_time, lake.history())
-    bronze = _bronze(lake, locations, run_time, strict)
+    bronze = rebuild_bronze(lake, locations, run_time, strict)
     main_path, sql_path = run_together(
         lake.spark,
         lambda: _silver_and_gold(lake, run_time, strict),
-        lambda: run_sql_path(lake.bronze.read(), locations, lake, run_time),
+        lambda: run_sql_path(lake.standing_rows(), locations, lake, run_time),
     )
     return DailyReport(load, MedallionReport(bronze, *main_path), sql_path)
 

@@ -14,14 +14,18 @@ from cirrolake.plans import (
     gold,
     history,
     ingestion,
+    lineage,
     medallion,
     parity,
+    runs,
     silver,
     sql_path,
 )
-from cirrolake.schemas import LOAD_ID, METRICS, MONTH_KEY, RAW_COLUMNS
+from cirrolake.schemas import LOAD_ID, METRICS, MONTH_KEY, RAW_COLUMNS, RAW_SCHEMA
+from cirrolake.session import run_together
 from cirrolake.sources import landing, responses
-from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables
+from cirrolake.sources.datasets import EXPORT_TIME, read_table, read_tables, table_path
+from cirrolake.sources.scratch import pin
 
 
 def _lake_with_landing(spark: SparkSession, data_dir: str) -> Lake:
@@ -152,8 +156,9 @@ def sql_path_tests(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TI
 def path_parity(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """Agreement per layer and location between what the two paths make of the same Bronze."""
     raw, daily = read_tables(spark, data_dir, "weather_raw", "weather_daily")
-    main = silver.after_merge(raw, daily, now)
-    second = sql_path.silver_model(raw, now)
+    main, second = run_together(
+        spark, lambda: pin(silver.after_merge(raw, daily, now)), lambda: pin(sql_path.silver_model(raw, now))
+    )
     return parity.compare_paths(main, gold.monthly_summary(main), second, sql_path.gold_model(second))
 
 
@@ -198,9 +203,10 @@ def failed_load_rollback(
 ) -> DataFrame:
     """The restores and deletes that take failed loads out of a Silver made of Bronze's winners."""
     raw, load_runs = read_tables(spark, data_dir, "weather_raw", "load_runs")
-    table = Lake.scratch(raw).silver
-    table.replace(silver.as_silver(silver.winners(raw), now))
-    return corrections.roll_back_failed_loads(table, raw, load_runs, now)
+    lake = Lake.scratch(raw)
+    lake.bronze.adopt(table_path(data_dir, "weather_raw"), RAW_SCHEMA)
+    lake.silver.replace(silver.as_silver(silver.winners(raw), now))
+    return corrections.roll_back_failed_loads(lake, load_runs, now)
 
 
 def gap_backfill(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
@@ -213,5 +219,29 @@ def lookback_corrections(
     spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME
 ) -> DataFrame:
     """The recent Silver rows that were replaced by the service's later corrections."""
-    table = Lake.scratch_with_history(spark, data_dir).silver
-    return corrections.apply_late_corrections(table, read_table(spark, data_dir, "api_responses"), now)
+    lake = Lake.scratch_with_history(spark, data_dir)
+    return corrections.apply_late_corrections(lake, read_table(spark, data_dir, "api_responses"), now)
+
+
+def repair_run(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """Silver after failed loads are withdrawn, corrections are landed, and the next merge has run."""
+    lake = Lake.scratch_with_history(spark, data_dir)
+    lake.bronze.adopt(table_path(data_dir, "weather_raw"), RAW_SCHEMA)
+    load_runs, calls = read_tables(spark, data_dir, "load_runs", "api_responses")
+    corrections.run_repairs(lake, load_runs, calls, now, strict=False)
+    medallion.merge_bronze(lake, now, strict=False)
+    return lake.silver.read().drop("updated_at")
+
+
+def ingest_outage_runs(spark: SparkSession, data_dir: str, now: datetime = EXPORT_TIME) -> DataFrame:
+    """Every day's ingestion run per location: failed requests, rows, cursor and day of release."""
+    calls = read_table(spark, data_dir, "api_responses")
+    lake = Lake.scratch(calls)
+    last_call = calls.agg(F.max("fetched_at")).first()[0] or now
+    runs.run_ingestion(lake, calls, last_call.date(), strict=False)
+    return runs.run_history(lake)
+
+
+def gold_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files behind each Gold month, and the days that each of them supplies."""
+    return lineage.gold_lineage(*read_tables(spark, data_dir, "landing_lines", "locations"))

@@ -10,7 +10,6 @@ from cirrolake.functions.values import once
 from cirrolake.lake import LayerReport
 from cirrolake.operators.checks import any_fails, failing
 from cirrolake.operators.latest import descending, latest_per_key
-from cirrolake.operators.merge import upsert
 from cirrolake.quality.gate import route
 from cirrolake.quality.suites import SILVER_SUITE, SILVER_VALUES, silver_suite
 from cirrolake.schemas import DAY_KEY, LOAD_ID, METRICS, RAW_COLUMNS, ROW_ID, SILVER_COLUMNS, SILVER_SCHEMA
@@ -54,8 +53,13 @@ def as_silver(rows: DataFrame, run_time: datetime, *also: str) -> DataFrame:
 
 
 def after_merge(bronze: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
-    """The rows that Silver would hold after :func:`merge_silver`, without writing anything."""
-    return upsert(stored, as_silver(plausible_winners(bronze), run_time), DAY_KEY)
+    """The rows that Silver would hold after :func:`merge_silver`, without writing anything.
+
+    Bronze is deduplicated once, and the join reuses the partitioning that this leaves.
+    """
+    old = stored.select(*DAY_KEY, F.struct(*SILVER_COLUMNS).alias("old"))
+    new = as_silver(plausible_winners(bronze), run_time).select(*DAY_KEY, F.struct("*").alias("new"))
+    return old.join(new, DAY_KEY, "full").select(F.coalesce("new", "old").alias("row")).select("row.*")
 
 
 def merge_silver(

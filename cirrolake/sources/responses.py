@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from cirrolake.functions.dates import parse_iso_day
-from cirrolake.functions.json_values import json_record
+from cirrolake.functions.json_values import json_members, json_record
 from cirrolake.functions.values import once
 from cirrolake.operators.latest import descending, latest_per_key
 from cirrolake.operators.lookup import lookup
@@ -16,6 +16,18 @@ from cirrolake.schemas import DAY_KEY, METRICS
 
 HTTP_OK = 200
 
+# Calls that agree in these columns are attempts at one request.
+REQUEST_KEY = ["location", "start_date", "end_date"]
+
+
+def call_fault() -> Column:
+    """Why a call brought no answer: ``timed_out``, ``refused`` or ``malformed``; null if it brought one."""
+    return (
+        F.when(F.isnull("http_status"), "timed_out")
+        .when(F.col("http_status") != HTTP_OK, "refused")
+        .when(F.isnull(json_members("body")), "malformed")
+    )
+
 
 def flatten(responses: DataFrame, metrics: Sequence[str] = METRICS, keep_dayless: bool = False) -> DataFrame:
     """One row per entry of ``daily.time`` in each successful, well-formed response.
@@ -51,6 +63,6 @@ def offers(responses: DataFrame, places: DataFrame, metrics: Sequence[str] = MET
     return flatten(wanted, metrics).withColumn("date", once(parse_iso_day("date"))).dropna(subset="date")
 
 
-def newest_offers(offered: DataFrame) -> DataFrame:
-    """The service's last word on each location and day."""
-    return latest_per_key(offered, DAY_KEY, descending("fetched_at", "response_id", "position"))
+def newest_offers(offered: DataFrame, *within: str) -> DataFrame:
+    """The service's last word on each location and day, within each group of any further columns."""
+    return latest_per_key(offered, [*within, *DAY_KEY], descending("fetched_at", "response_id", "position"))

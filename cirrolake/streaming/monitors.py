@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrolake.functions.dates import moment, parse_iso_day
+from cirrolake.functions.dates import moment, parse_iso_day, yesterday
 from cirrolake.operators.checks import any_fails
 from cirrolake.operators.lookup import lookup
 from cirrolake.quality.suites import METRIC_RANGES, RAW_KEYS_PRESENT, location_known
@@ -62,20 +62,23 @@ def monitor_checks(
     runner.run(raw, handle)
 
 
-def cursor_states(responses: DataFrame, last_day: date = date.max) -> DataFrame:
+def cursor_states(responses: DataFrame, last_day: date | None = None) -> DataFrame:
     """Per location: the days received up to ``last_day``, its cursor and the first hole behind it.
 
     It works on a stream as on a table. A location's state is its set of days, which the calendar
-    bounds however many responses repeat them.
+    bounds however many responses repeat them. Without ``last_day`` each batch counts the days up to
+    its own yesterday, so a day in the future never moves a cursor.
     """
+    last_day = last_day or yesterday()
     day = parse_iso_day("date")
     received = (
         flatten(responses, metrics=(), keep_dayless=True)
         .withColumn("date", day)
+        .withColumn("date", F.when(F.col("date").between(FIRST_DAY, last_day), F.col("date")))
         .groupBy("location")
         .agg(
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("response_count"),
-            F.collect_set(F.when(F.col("date").between(FIRST_DAY, last_day), F.col("date"))).alias("days"),
+            F.collect_set("date").alias("days"),
         )
         .withColumns({"first_date": F.array_min("days"), "last_date": F.array_max("days")})
     )
@@ -91,7 +94,7 @@ def cursor_states(responses: DataFrame, last_day: date = date.max) -> DataFrame:
 
 
 def track_cursors(
-    responses: DataFrame, table: Table, runner: Runner, last_day: date = date.max
+    responses: DataFrame, table: Table, runner: Runner, last_day: date | None = None
 ) -> None:
     """After each batch, upsert the :func:`cursor_states` of the locations that it mentioned."""
     states = cursor_states(responses, last_day)

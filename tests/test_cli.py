@@ -38,9 +38,38 @@ def test_the_jobs_take_a_day_from_the_service_to_gold(run, tmp_path):
     assert run("parity")["matched"] == 4
     assert run("backfill", responses=calls)["rows"] == run("correct", responses=calls)["rows"] == 2
     assert run("roll-back", load_runs=frame([run_row("1709251200.0", "failed")], "load_runs"))["rows"] == 0
+    assert run("gold")["rows"] == 0
     assert run("parity", status=1)["only_sql"] == 2
 
 
+def test_an_outage_fails_the_fetch_and_its_run_but_every_call_is_kept(run, lake, tmp_path):
+    down = Service("https://weather.invalid", retry_delay_seconds=0, transport=lambda url, timeout: (503, ""))
+    calls, day = str(tmp_path / "calls"), {"locations": places("alby"), "run_time": "2024-03-01"}
+    with mock.patch("cirrolake.jobs.Service", return_value=down):
+        report = run("fetch", status=1, url=down.url, output=calls, **day)
+    assert report["failures"] == ["alby from 2024-01-01 to 2024-02-29"]
+    times = [row.fetched_at for row in lake.spark.read.parquet(calls).collect()]
+    assert len(times) == 3
+    assert run("ingest-run", status=1, responses=calls, run_time=str(max(times))) == report
+
+
+def test_a_day_in_the_future_moves_no_cursor(run, lake):
+    run("stream-cursors", arrivals=responses(response_row(1, body(["2024-01-01", "9999-12-31"]))))
+    assert str(lake.cursors.read().first().cursor_date) == "2024-01-01"
+
+
+def test_expiry_needs_only_a_tables_folder_and_lists_what_it_may_not_delete(lake, tmp_path, capsys):
+    with mock.patch("cirrolake.sources.folders._made_in_this_run", set()):
+        for _ in range(6):
+            lake.bronze.replace(raw(raw_row()))
+    old_files = lake.bronze.read(1).inputFiles()
+    assert cli.main(["expire", "--path", lake.bronze.path, "--run-time", "2999-01-01"]) == 0
+    assert json.loads(capsys.readouterr().out)["pending_bytes"] > 0
+    assert cli.main(["reclaimable", "--path", lake.bronze.path, "--output", f"{tmp_path}/list"]) == 0
+    listed = [row.value for row in lake.spark.read.text(f"{tmp_path}/list").collect()]
+    assert listed == [file.replace("file://", "file:") for file in old_files]
+
+
 def test_failed_checks_and_tests_set_the_exit_status(run, lake, tmp_path):
     elsewhere = str(tmp_path / "elsewhere")
     land(elsewhere, "daily_weather_alby/1.jsonl.gz", line(raw_row(high=999.9)))

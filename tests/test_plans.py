@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether a job holds up on a large table."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from cirrolake.catalog import QUERIES
+from cirrolake.sources.tables import Table
 
 SERIES_REPORTS = [
     "rolling_weather",
@@ -60,3 +62,38 @@ def test_a_series_report_scans_once_shuffles_once_and_stays_in_the_jvm(plan_of,
 @pytest.mark.parametrize("name", ["landing_checks", "fetch_windows", "silver_as_of", "late_arrival_profile"])
 def test_nothing_is_broadcast_beyond_the_sessions_limit(plan_of, no_broadcasts, name):
     assert "Broadcast" not in plan_of(name)
+
+
+@pytest.mark.parametrize("name", ["silver_merge", "stream_silver_upsert"])
+def test_a_merge_is_one_hash_shuffle_and_one_window_without_a_range_sample(plan_of, no_broadcasts, name):
+    write = Table.write_folders
+
+    def explain_and_write(table, rows, *arguments):
+        if table.path.endswith("silver/daily"):
+            rows.explain("formatted")
+        return write(table, rows, *arguments)
+
+    with mock.patch.object(Table, "write_folders", explain_and_write):
+        _, *merges, _ = plan_of(name).split("== Physical Plan ==")
+    assert merges and not any("rangepartitioning" in plan for plan in merges)
+    assert {(steps(plan, "Exchange"), steps(plan, "Window")) for plan in merges} == {(1, 1)}
+
+
+def test_the_parity_check_works_each_silver_out_once(plan_of):
+    plan = plan_of("path_parity")
+    assert steps(plan, "Window") == 0 and "weather_raw.parquet" not in plan
+
+
+def test_restatements_deduplicate_bronze_once(plan_of):
+    assert plan_of("gold_restatements").count("weather_raw.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["nearest_locations", "location_groups", "neighbour_outliers", "snapshot_ancestry"]
+)
+def test_searches_in_space_and_along_chains_stay_in_the_jvm_at_every_step(spark, plan_of, name):
+    frames = type(spark.range(0))
+    writer = frames.write.fget
+    with mock.patch.object(frames, "write", property(lambda rows: rows.explain() or writer(rows))):
+        plans = plan_of(name)
+    assert plans.count("== Physical Plan ==") > 2 and not re.search("Python|InArrow|InPandas", plans)

@@ -5,7 +5,14 @@ from datetime import timedelta
 import pytest
 
 from cirrolake.maintenance.upkeep import compact
-from cirrolake.plans.corrections import apply_late_corrections, backfill_gaps, roll_back_failed_loads
+from cirrolake.plans.corrections import (
+    apply_late_corrections,
+    backfill_gaps,
+    roll_back_failed_loads,
+    run_repairs,
+)
+from cirrolake.plans.gold import monthly_summary
+from cirrolake.plans.medallion import run_day, run_medallion
 from cirrolake.quality.quarantine import (
     match_unknown_locations,
     publish_clean_loads,
@@ -21,6 +28,8 @@ from tests.samples import (
     daily,
     daily_row,
     frame,
+    land,
+    line,
     places,
     raw,
     raw_row,
@@ -95,11 +104,12 @@ def test_unknown_names_are_matched_only_where_there_is_no_doubt(request, joins):
 def test_a_rollback_restores_or_deletes_in_one_commit(lake):
     days = ["2024-01-01", "2024-01-02"]
     lake.silver.replace(daily(*[daily_row(day, high=9.0, load="2") for day in days], daily_row("2024-01-03")))
-    bronze = raw(raw_row(high=1.0, load=None), *[raw_row(day, high=9.0, load="2") for day in days])
+    failed = [raw_row(day, high=9.0, load="2") for day in days]
+    lake.bronze.replace(raw(raw_row(high=1.0, load=None), *failed))
     load_runs = frame([run_row("1"), run_row("2", "failed")], "load_runs")
-    changes = roll_back_failed_loads(lake.silver, bronze, load_runs, NOW)
+    changes = roll_back_failed_loads(lake, load_runs, NOW)
     assert [row.action for row in changes.orderBy("date").collect()] == ["restore", "delete"]
-    assert roll_back_failed_loads(lake.silver, bronze, load_runs, NOW).isEmpty()
+    assert roll_back_failed_loads(lake, load_runs, NOW).isEmpty()
     assert highs(lake.silver) == {"2024-01-01": 1.0, "2024-01-03": 5.0}
     assert lake.silver.version().number == 2
 
@@ -121,6 +131,40 @@ def test_corrections_apply_within_the_lookback_and_only_if_fetched_later(lake):
         response_row(1, body([*days[:2], "2024-01-15"], [7.0] * 3), at=AFTER_THE_MERGE),
         response_row(2, body(days[2:], [8.0])),
     )
-    assert apply_late_corrections(lake.silver, calls, NOW).count() == 1
-    assert apply_late_corrections(lake.silver, calls, NOW).isEmpty()
+    assert apply_late_corrections(lake, calls, NOW).count() == 1
+    assert apply_late_corrections(lake, calls, NOW).isEmpty()
     assert highs(lake.silver) == {"2024-01-01": 5.0, "2024-01-02": 7.0, "2024-01-31": 5.0}
+
+
+@pytest.fixture
+def troubled(lake):
+    """A lake with a failed load on two days and a correction due on another; its run log and calls."""
+    sound = [raw_row("2024-01-01", high=10.0), raw_row("2024-01-02", high=10.0)]
+    failed = [raw_row(day, high=30.0, load="15") for day in ("2024-01-02", "2024-01-03")]
+    land(lake.landing, "daily_weather_alby/1.jsonl.gz", *map(line, [*sound, *failed]))
+    run_medallion(lake, places("alby"), EARLIER)
+    calls = responses(response_row(1, body(["2024-01-01"], [20.0]), at=AFTER_THE_MERGE))
+    return frame([run_row("1"), run_row("15", "failed")], "load_runs"), calls
+
+
+REPAIRED = {"2024-01-01": 20.0, "2024-01-02": 10.0}
+
+
+def test_a_correction_and_a_rollback_outlast_the_next_daily_run(lake, troubled):
+    load_runs, calls = troubled
+    apply_late_corrections(lake, calls, NOW)
+    roll_back_failed_loads(lake, load_runs, NOW)
+    assert highs(lake.silver) == REPAIRED
+    run_day(lake, responses(), places("alby"), NOW + timedelta(days=1))
+    assert highs(lake.silver) == highs(lake.sql_silver) == REPAIRED and lake.bronze.row_count() == 3
+
+
+@pytest.mark.parametrize(("table", "after"), [("bronze", 0), ("bronze", 1), ("silver", 1)])
+def test_a_stopped_repair_run_lands_no_correction_twice_and_outlasts_a_rebuild(lake, troubled, table, after):
+    with stopped_before_commit(getattr(lake, table).path, after):
+        run_repairs(lake, *troubled, NOW)
+    run_repairs(lake, *troubled, NOW + timedelta(hours=1))
+    assert highs(lake.silver) == REPAIRED and lake.bronze.row_count() == 3
+    assert_same_rows(lake.gold.read(), monthly_summary(lake.silver.read()))
+    run_medallion(lake, places("alby"), NOW + timedelta(days=1))
+    assert highs(lake.silver) == REPAIRED and lake.bronze.row_count() == 3

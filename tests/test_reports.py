@@ -112,8 +112,10 @@ def test_a_return_to_earlier_values_is_a_new_version_and_a_revision():
     load_runs = frame([run_row("3", started=noon(8)), run_row("4", started=noon(9))], "load_runs")
     assert_same_rows(
         revisions_by_age(versions, load_runs, lookbacks=[7]),
-        [(TEMP_MAX, 7, 0, 0, 1, 2.0, 2.0), (TEMP_MAX, None, 0, 0, 1, 2.0, 2.0)],
+        [(TEMP_MAX, True, 7, 0, 0, 1, 2.0, 2.0), (TEMP_MAX, True, None, 0, 0, 1, 2.0, 2.0)],
     )
+    unlogged = revisions_by_age(versions, load_runs.limit(0))
+    assert_same_rows(unlogged, [(TEMP_MAX, False, None, 0, 0, 2, 2.0, 2.0)])
 
 
 def test_restatements_list_changed_figures_of_published_months_only():
