@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.llm.frames import row_key, sample_of, unused_name, with_note
+from cirrolake.llm.frames import map_batches, row_key, sample_of, unused_name, with_note
 from cirrolake.llm.latent import (
     TILE_WORDS,
     LatentSpace,
@@ -204,7 +204,7 @@ def _sampled_passages(texts: DataFrame, most_documents: int) -> DataFrame:
                 yield pa.record_batch({"terms": as_lists(list(chosen))})
 
     sample = sample_of(texts, texts.select("doc_id").dropna(), most_documents)
-    return sample.mapInArrow(choose, "terms array<int>")
+    return map_batches(sample, choose, "terms array<int>")
 
 
 def _fit_index(
@@ -243,4 +243,4 @@ def _search(
                 columns |= {"cosine": np.round(cosines, 3), "common_share": shares, "answer_found": answered}
                 yield pa.record_batch(columns)
 
-    return texts.mapInArrow(search, _MATCH_SCHEMA)
+    return map_batches(texts, search, _MATCH_SCHEMA)

@@ -7,16 +7,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cirrolake.llm.words import SLICE_BYTES, as_lists, as_numpy, slice_bounds, sliced
 from cirrolake.session import broadcast_limit, estimated_bytes
 
+Batches = Iterator[pa.RecordBatch]
+
 # Notes on documents are broadcast up to this size on disk, since the other way moves every text.
 MOST_NOTE_BYTES = 16 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_VALUES = 8192
 
 
@@ -38,6 +41,32 @@ def with_fields(rows: DataFrame, struct: Column, schema: str) -> DataFrame:
     return rows.withColumns({name: struct[name] for name in StructType.fromDDL(schema).names})
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand Python one slice of text at a time, unless the session names a size itself.
+
+    By default a batch may be sixteen times that, and it is held several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """Give back what a task's arrays took, since the worker lives on for tasks with other needs."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` with the memory of the Python workers kept low."""
+
+    def mapped(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(mapped, schema)
+
+
 def with_text_measures(
     docs: DataFrame,
     measure: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]],
@@ -51,7 +80,9 @@ def with_text_measures(
         for texts in batches:
             for bounds in slice_bounds(texts, slice_bytes):
                 yield pa.record_batch(dict(measure(texts[bounds]))).to_struct_array()
+        _release_memory()
 
+    _keep_batches_small(docs.sparkSession)
     return with_fields(docs, measured(F.coalesce("text", F.lit(""))), schema)
 
 
@@ -95,7 +126,7 @@ def collect_features(
         for batch in sliced(batches):
             yield batch.drop_columns("text").append_column("features", as_lists(list(features(batch))))
 
-    table = sample.mapInArrow(featurise, f"{others.toDDL()}, features array<double>").toArrow()
+    table = map_batches(sample, featurise, f"{others.toDDL()}, features array<double>").toArrow()
     table = table.sort_by("doc_id")
     return as_numpy(table["features"].combine_chunks().flatten()).reshape(-1, width), table
 
@@ -118,7 +149,7 @@ def sum_arrays(
             yield pa.record_batch({"block": np.arange(len(values)), "values": as_lists(values)})
 
     summed = (
-        rows.mapInArrow(blocks, "block long, values array<double>")
+        map_batches(rows, blocks, "block long, values array<double>")
         .groupBy("block")
         .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values"))
         .toArrow()

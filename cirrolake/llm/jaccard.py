@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.llm.frames import unused_name, with_note, with_text_measures
+from cirrolake.llm.frames import map_batches, unused_name, with_note, with_text_measures
 from cirrolake.llm.token_groups import (
     GROUP_SCHEMA,
     GROUP_SETS,
@@ -153,14 +153,13 @@ def _groups(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
         sets = pin(shingled.select(F.col("doc_id").alias("id"), "copies", "tokens"))
     families = pin(_families(sets))
     name = F.struct(F.size("members.places").alias("weight"), F.col("members.ids")[0].alias("first"))
-    groups = pin(
+    in_order = (
         with_note(sets, F.col("id"), families, "family")
         .where(F.size("tokens") > 0)
         .repartition("family")
         .sortWithinPartitions("family", F.size("tokens"), "id")
-        .mapInArrow(grouped, f"members {GROUP_SCHEMA}")
-        .select(name.alias("group"), "members")
     )
+    groups = pin(map_batches(in_order, grouped, f"members {GROUP_SCHEMA}").select(name.alias("group"), "*"))
     unpin(sets, families)
     return groups
 
@@ -204,12 +203,9 @@ def _candidate_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
     with pinned(columns.where(F.col("holders") > 1)) as shared_columns:
         matrix = pin(lookup(cells, shared_columns, ["token"], demand="holders"))
     rows = matrix.groupBy("group").agg(F.collect_list(F.struct("token", "holders")).alias("shared"))
-    probes = pin(
-        groups.join(rows, "group")
-        .select("group", "members", "shared.token", "shared.holders")
-        .mapInArrow(probe, "group struct<weight: int, first: long>, probes array<long>")
-        .select("group", F.explode("probes").alias("token"))
-    )
+    described = groups.join(rows, "group").select("group", "members", "shared.token", "shared.holders")
+    probed = map_batches(described, probe, "group struct<weight: int, first: long>, probes array<long>")
+    probes = pin(probed.select("group", F.explode("probes").alias("token")))
     holders = matrix.select("token", F.col("group").alias("target"))
     met = lookup(probes, holders, ["token"]).where(F.col("group") < F.col("target"))
     candidates = pin(met.select("group", "target").distinct())
@@ -234,4 +230,4 @@ def _opened(groups: DataFrame, candidates: DataFrame, threshold: Fraction) -> Da
     across = visiting.join(groups.toDF("target", "members"), "target").select("queries", "members")
     within = groups.where(F.size("members.ids") > 1).select("members")
     meetings = across.unionByName(within, allowMissingColumns=True)
-    return meetings.mapInArrow(compare, "id long, anchor long, links long")
+    return map_batches(meetings, compare, "id long, anchor long, links long")

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cirrolake.llm.frames import map_batches
 from cirrolake.llm.words import Words, as_numpy, sliced
 
 STEM_LENGTHS = range(3, 9)
@@ -97,7 +98,7 @@ def term_uses(sample: DataFrame, most_terms: int) -> TermUses:
             yield owners.append_column("term", pairs & 0xFFFFFFFF).append_column("count", counts)
 
     rows = sample.withColumn("doc_id", F.col("doc_id").cast("long"))
-    uses = rows.mapInArrow(find, "doc_id long, label int, fold int, term long, count long").toArrow()
+    uses = map_batches(rows, find, "doc_id long, label int, fold int, term long, count long").toArrow()
     return TermUses(terms, uses.sort_by([("doc_id", "ascending"), ("term", "ascending")]))
 
 
@@ -117,7 +118,7 @@ def _candidate_terms(sample: DataFrame, most: int) -> pa.Array:
     terms = F.array_compact(F.array(F.concat("word", F.lit(_WORD_END)), *stems))
     totals = [F.sum(name).alias(name) for name in ("used", "marked")]
     chosen = (
-        sample.mapInArrow(count, "word string, used long, marked long")
+        map_batches(sample, count, "word string, used long, marked long")
         .groupBy("word")
         .agg(*totals)
         .withColumn("term", F.explode(terms))

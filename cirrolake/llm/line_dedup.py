@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.llm.frames import row_key, unused_name, with_fields, with_note, with_text_measures
+from cirrolake.llm.frames import map_batches, row_key, unused_name, with_fields, with_note, with_text_measures
 from cirrolake.llm.words import sliced
 from cirrolake.operators.lookup import lookup
 from cirrolake.sources.scratch import pin, unpin
@@ -117,7 +117,7 @@ def _with_content(texts: DataFrame, suspects: DataFrame) -> DataFrame:
 
     noted = with_note(texts, F.col("key"), suspects, "spans").dropna(subset="spans")
     schema = "key long, doc_id long, start long, end long, lines long, content binary"
-    return noted.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(cut_out, schema).distinct()
+    return map_batches(noted.withColumn("doc_id", F.col("doc_id").cast("long")), cut_out, schema).distinct()
 
 
 def _rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:

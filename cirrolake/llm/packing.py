@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cirrolake.llm.frames import map_batches
 from cirrolake.llm.tokenizing import ID_TYPE, Encoder
 from cirrolake.llm.words import sliced
 from cirrolake.operators.lookup import with_salt
@@ -73,7 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
             names = ["doc_id", "start", "length", "doc_tokens", "ids"]
             yield pa.record_batch([batch["doc_id"].take(owners), *columns], names)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, _PIECE_SCHEMA)
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), cut, _PIECE_SCHEMA)
 
 
 def pack_pieces(
