@@ -19,7 +19,7 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 
 _WORD_END = " "
 _PRIOR_CLEAN_USES = 2.0
-_FITTING_STEPS = 100
+_FITTING_STEPS = 50
 
 
 def undisguised(vocabulary: pa.Array) -> pa.Array:
@@ -103,7 +103,11 @@ def term_uses(sample: DataFrame, most_terms: int) -> TermUses:
 
 
 def _candidate_terms(sample: DataFrame, most: int) -> pa.Array:
-    """The most used terms whose uses lie nearer to always marked than to the share of marked documents."""
+    """The most used terms whose uses lie nearer to always marked than to the share of marked documents.
+
+    A stem counts only where words branch. The start of a single word explains the sample as well as
+    that word does, but would also match words that have nothing to do with it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -114,16 +118,22 @@ def _candidate_terms(sample: DataFrame, most: int) -> pa.Array:
             yield pa.record_batch({"word": words.vocabulary, "used": used, "marked": marked})
 
     marked_share = sample.agg(F.avg("label")).first()[0] or 0.0
-    stems = [F.when(F.length("word") >= length, F.substring("word", 1, length)) for length in STEM_LENGTHS]
-    terms = F.array_compact(F.array(F.concat("word", F.lit(_WORD_END)), *stems))
+    onward = {length: F.substring("word", length + 1, 1) for length in STEM_LENGTHS}
+    onward[STEM_LENGTHS[-1]] = F.col("word")
+    terms = [F.struct(F.concat("word", F.lit(_WORD_END)).alias("term"), F.hash("word").alias("branch"))]
+    for length, branch in onward.items():
+        stem = F.when(F.length("word") >= length, F.substring("word", 1, length))
+        terms.append(F.struct(stem.alias("term"), F.hash(branch).alias("branch")))
     totals = [F.sum(name).alias(name) for name in ("used", "marked")]
     chosen = (
         map_batches(sample, count, "word string, used long, marked long")
         .groupBy("word")
         .agg(*totals)
-        .withColumn("term", F.explode(terms))
+        .select("used", "marked", F.inline(F.array(*terms)))
+        .dropna()
         .groupBy("term")
-        .agg(*totals)
+        .agg(*totals, (F.min("branch") < F.max("branch")).alias("branches"))
+        .where(F.col("branches") | F.col("term").endswith(_WORD_END))
         .where((F.col("marked") > 1) & (F.col("marked") >= F.col("used") * (1 + marked_share) / 2))
         .orderBy(F.desc("marked"), "term")
         .limit(most)

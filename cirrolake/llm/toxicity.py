@@ -30,6 +30,7 @@ SECOND_PERSON = tuple(
 )
 
 FEATURES = {
+    "lexicon_hits": RISING,
     "lexicon_evidence": RISING,
     "lexicon_strongest": RISING,
     "lexicon_density": RISING,
@@ -61,6 +62,7 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon, insults: Sequence[str]
     addressing = words.each(pc.is_in(plain, pa.array(SECOND_PERSON, plain.type)))
     length = np.maximum(words.counts(), 1)
     features = {
+        "lexicon_hits": words.total(weight > 0),
         "lexicon_evidence": words.total(-np.log1p(-0.999 * weight)),
         "lexicon_strongest": words.greatest(weight),
         "lexicon_density": words.total(weight) / length,
