@@ -36,9 +36,13 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def with_fields(rows: DataFrame, struct: Column, schema: str) -> DataFrame:
-    """Add each field of a struct as a column, replacing any column of that name."""
-    return rows.withColumns({name: struct[name] for name in StructType.fromDDL(schema).names})
+def costly_udf(function: Callable, schema: str) -> Callable[..., Column]:
+    """An Arrow UDF that runs once per row.
+
+    Spark copies a deterministic expression into every filter on its result, which would read each
+    text twice, in two Python workers at a time.
+    """
+    return F.arrow_udf(function, schema).asNondeterministic()
 
 
 def _keep_batches_small(spark: SparkSession) -> None:
@@ -75,7 +79,6 @@ def with_text_measures(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` works out from a slice of texts alone."""
 
-    @F.arrow_udf(schema)
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for bounds in slice_bounds(texts, slice_bytes):
@@ -83,7 +86,10 @@ def with_text_measures(
         _release_memory()
 
     _keep_batches_small(docs.sparkSession)
-    return with_fields(docs, measured(F.coalesce("text", F.lit(""))), schema)
+    whole = unused_name(docs, "measures")
+    fields = {name: F.col(whole)[name] for name in StructType.fromDDL(schema).names}
+    measures = costly_udf(measured, schema)(F.coalesce("text", F.lit("")))
+    return docs.withColumn(whole, measures).withColumns(fields).drop(whole)
 
 
 def with_note(docs: DataFrame, key: Column, notes: DataFrame, name: str) -> DataFrame:
@@ -101,7 +107,10 @@ def with_note(docs: DataFrame, key: Column, notes: DataFrame, name: str) -> Data
 
 def sample_of(docs: DataFrame, eligible: DataFrame, most: int) -> DataFrame:
     """The texts of at most ``most`` of the ``eligible`` rows, chosen by a hash of their ``doc_id``."""
-    chosen = eligible.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Without this generous first cut, every partition would send its own best rows to one task.
+    likely = eligible.where(draw * eligible.count() <= 2 * most + 100)
+    chosen = likely.orderBy(draw, "doc_id").limit(most)
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return joined.groupBy(*eligible.columns).agg(F.max(F.coalesce("text", F.lit(""))).alias("text"))
 

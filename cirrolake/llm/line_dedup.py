@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.llm.frames import map_batches, row_key, unused_name, with_fields, with_note, with_text_measures
+from cirrolake.llm.frames import costly_udf, map_batches, row_key, unused_name, with_note, with_text_measures
 from cirrolake.llm.words import sliced
 from cirrolake.operators.lookup import lookup
 from cirrolake.sources.scratch import pin, unpin
@@ -23,7 +23,6 @@ ROLLING_LINES = 2
 _BASE, _MODULUS = 0x9E3779B97F4A7C15, 2**64
 _CHUNK = pa.struct([(name, pa.int64()) for name in ("start", "end", "lines", "fingerprint")])
 _CHUNKS = "chunks array<struct<start: long, end: long, lines: long, fingerprint: long>>"
-_RESULT = "text string, removed_chunks long, removed_lines long"
 
 
 def _rolling_hashes(hashes: list[int], window: int) -> list[int]:
@@ -73,14 +72,14 @@ def remove_repeated_chunks(docs: DataFrame, window: int = ROLLING_LINES, least_u
     unpin(suspects, uses, firsts)
 
     spans = unused_name(docs, "spans")
-    rewritten = F.arrow_udf(_rewrite, "string")(F.when(F.col(spans).isNotNull(), F.col("text")), spans)
+    rewritten = costly_udf(_rewrite, "string")(F.when(F.col(spans).isNotNull(), F.col("text")), spans)
     removed = F.coalesce(F.col(spans)["lines"], F.array())
-    result = F.struct(
-        F.coalesce(rewritten, "text").alias("text"),
-        F.size(removed).cast("long").alias("removed_chunks"),
-        F.aggregate(removed, F.lit(0).cast("long"), lambda total, more: total + more).alias("removed_lines"),
-    )
-    return with_fields(with_note(docs, row_key(), removals, spans), result, _RESULT).drop(spans)
+    results = {
+        "text": F.coalesce(rewritten, "text"),
+        "removed_chunks": F.size(removed).cast("long"),
+        "removed_lines": F.aggregate(removed, F.lit(0).cast("long"), lambda total, more: total + more),
+    }
+    return with_note(docs, row_key(), removals, spans).withColumns(results).drop(spans)
 
 
 def _spans_by_document(chunks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrolake.llm.entities import IDENTIFIER_SIGN, PERSON_SIGN, Mention, find_mentions
-from cirrolake.llm.frames import row_key, unused_name, with_note, with_text_measures
+from cirrolake.llm.frames import costly_udf, row_key, unused_name, with_note, with_text_measures
 from cirrolake.llm.surrogates import in_format_of, surrogate
 from cirrolake.operators.lookup import lookup
 from cirrolake.sources.scratch import pin, pinned, repin, unpin
@@ -75,7 +75,6 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         found = [list({(each.kind, each.value) for each in mentions}) for mentions in _mentions(texts)]
         return {"entities": pa.array(found, _ENTITIES)}
 
-    @F.arrow_udf(_REWRITTEN)
     def rewrite(texts: pa.Array, redrawn: pa.Array) -> pa.Array:
         rows = zip(texts, _mentions(texts), redrawn.to_pylist())
         results = [
@@ -93,9 +92,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         notes = pin(affected.agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("redrawn")))
         unpin(exceptions)
     name = unused_name(docs, "redrawn")
-    result = rewrite(F.coalesce("text", F.lit("")), name)
-    replaced = {"text": F.coalesce(result["text"], "text"), "surrogates": result["spans"]}
-    return with_note(docs, row_key(), notes, name).withColumns(replaced).drop(name)
+    result = costly_udf(rewrite, _REWRITTEN)(F.coalesce("text", F.lit("")), name)
+    replaced = {"text": F.coalesce(F.col(name)["text"], "text"), "surrogates": F.col(name)["spans"]}
+    return with_note(docs, row_key(), notes, name).withColumn(name, result).withColumns(replaced).drop(name)
 
 
 def _rewritten(
