@@ -59,7 +59,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     the Jaccard similarity of their sets of ``width``-word shingles is at least ``threshold``,
     compared as exact fractions. ``component_id`` is the least id that links lead to, the document's
     own included, and ``n_links`` counts the other rows that it links with directly; a repeated row
-    links with its repeats. A row without words or without an id links with nothing.
+    links with its repeats. A row without words or without an id links with nothing. Different texts
+    under one id lose no link, but may be given each other's too.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and the width at least 1")
@@ -129,8 +130,10 @@ def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             .groupBy("token")
             .agg(F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"))
             .where(F.col("holders") == 1)
+            .unionByName(sketches.select("doc_id"), allowMissingColumns=True)
             .groupBy("doc_id")
-            .agg(F.count("*").alias("private"))
+            .agg(F.count("holders").alias("private"), F.count_if(F.isnull("holders")).alias("rows"))
+            .where(F.col("rows") == 1)
         )
         size = F.col("n_shingles")
         shareable = size - F.coalesce("private", F.lit(0))
