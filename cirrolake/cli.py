@@ -106,9 +106,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name], **given)
     if "lake" in inspect.signature(job).parameters:
         command.add_argument("--landing", help="landing folder (default: <lake>/landing)")
-        command.add_argument(
-            "--expected-gib", type=int, default=0, help="size of Silver to lay new tables out for"
-        )
+        size = {"type": int, "default": 0, "required": job is jobs.lay_out}
+        command.add_argument("--expected-gib", help="size of Silver to lay tables out for", **size)
 
 
 def _run_job(spark: SparkSession, job: Callable, options: argparse.Namespace) -> int:

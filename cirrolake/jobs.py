@@ -118,6 +118,12 @@ def maintain(
     return upkeep.maintain(lake.existing_tables().values(), run_time, retention)
 
 
+def lay_out(lake: Lake) -> list[LayerReport]:
+    """Partition the tables anew for the size given as expected, once the lake has outgrown its layout."""
+    tables = lake.existing_tables().values()
+    return [LayerReport.of(table) for table in tables if table.version().number < table.lay_out().number]
+
+
 def expire(
     path: Table,
     run_time: datetime,

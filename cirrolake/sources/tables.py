@@ -199,7 +199,7 @@ def _partition_folders(write: Folder) -> list[str]:
 
 
 class Table:
-    """A stored table. ``layout`` applies when it is created; afterwards it keeps its own."""
+    """A stored table. ``layout`` applies when it is created or laid out anew; else it keeps its own."""
 
     def __init__(
         self,
@@ -366,9 +366,18 @@ class Table:
     def restore(self, number: int) -> Version:
         """Make a past version's rows the current ones again, in a new commit that copies nothing."""
         past = self.version(number)
-        rewound = replace(self.version(), progress=past.progress)
+        rewound = replace(self.version(), progress=past.progress, layout=past.layout)
         return self.commit(rewound, "restore", past.schema, past.folders)
 
+    def lay_out(self) -> Version:
+        """Rewrite the table in the layout that it was opened with, unless it has that one already."""
+        current = self.version()
+        if current.layout.partition_by == self._first_layout.partition_by:
+            return current
+        base = replace(current, layout=self._first_layout)
+        rows = self.scan(base.schema, base.folders)
+        return self.commit(base, "compact", base.schema, self._write(base, rows))
+
     def draft(self, rows: DataFrame, prefix: str = "rows") -> Draft:
         """Write rows in the table's layout, to be looked at before they are committed."""
         return Draft(rows.schema, self._write(self.current(), rows, prefix))

@@ -5,8 +5,22 @@ from unittest import mock
 import pytest
 
 from cirrolake import cli
+from cirrolake.plans.silver import read_location
 from cirrolake.sources.service import Service
-from tests.samples import body, frame, land, line, places, raw, raw_row, response_row, responses, run_row
+from tests.samples import (
+    body,
+    daily,
+    daily_row,
+    frame,
+    land,
+    line,
+    places,
+    raw,
+    raw_row,
+    response_row,
+    responses,
+    run_row,
+)
 
 
 @pytest.fixture
@@ -101,6 +115,16 @@ def test_a_raw_stream_reads_the_landing_folder_by_default(run, lake, job):
     assert run(f"stream-{job}", **{name: inputs[name] for name in inputs.keys() & wanted})["rows"] == 1
 
 
+def test_a_grown_lake_is_laid_out_anew_and_a_restore_brings_the_old_layout_back(run, lake):
+    rows = [daily_row("2024-01-01"), daily_row("2024-02-01")]
+    lake.silver.replace(daily(*rows))
+    assert [report["rows"] for report in run("lay-out", expected_gib="5000")] == [2]
+    assert run("lay-out", expected_gib="5000") == [] and len(lake.silver.version().folders) == 2
+    assert sorted(read_location(lake.silver, "alby").collect()) == rows
+    run("restore", table="silver", version="1")
+    assert sorted(read_location(lake.silver, "alby").collect()) == rows
+
+
 def test_sql_sees_a_restored_table(run, lake, capsys):
     lake.bronze.replace(raw(raw_row(location="before")))
     lake.bronze.replace(raw(raw_row(location="after")))
