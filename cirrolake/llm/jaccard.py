@@ -36,7 +36,12 @@ from cirrolake.operators.components import connected_components
 from cirrolake.operators.lookup import lookup
 from cirrolake.sources.scratch import pin, pinned, repin, unpin
 
+# Many shingles of a few words recur by chance, so this much is counted even for a high threshold.
+_LEAST_COUNTED_SHARE = Fraction(3, 10)
+
 _FAMILY_TOKENS = 9
+# A family is dealt into parts of few sets until it has this many, and only then are the parts filled.
+_FEW_SETS, _ENOUGH_PARTS = 64, 32
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -108,11 +113,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and its set's ``digest``, which is null if it cannot link.
 
-    A partner may lack only a share of a set's tokens. The tokens in a slightly larger share of the
+    A partner may lack only a share of a set's tokens. The tokens in a larger share of the
     hash range are counted over the whole corpus, and a set that is the only holder of too many is
     proven to have no partner. That spares most documents the matrix and loses no link.
     """
-    counted_share = min(Fraction(5, 4) * (1 - threshold) + Fraction(1, 50), 1)
+    counted_share = min(max(Fraction(3, 2) * (1 - threshold), _LEAST_COUNTED_SHARE), 1)
     last_counted = int(counted_share * (2**64 - 1)) - 2**63
 
     def sketch(batch: pa.Array) -> dict[str, pa.Array]:
@@ -148,12 +153,13 @@ def _groups(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch({"members": groups}) for groups in groups_to_arrow(form_groups(batches)))
 
-    with pinned(classes.groupBy("id").agg(F.max("copies").alias("copies"))) as wanted:
-        chosen = with_note(texts, F.col("doc_id"), wanted, "copies").dropna(subset="copies").distinct()
-        shingled = with_text_measures(
-            chosen, lambda batch: {"tokens": as_lists(shingle_sets(batch, width))}, "tokens array<long>"
-        )
-        sets = pin(shingled.select(F.col("doc_id").alias("id"), "copies", "tokens"))
+    noted = with_note(texts, F.col("doc_id"), classes.select("id", "copies"), "copies")
+    shingled = with_text_measures(
+        noted.dropna(subset="copies").distinct(),
+        lambda batch: {"tokens": as_lists(shingle_sets(batch, width))},
+        "tokens array<long>",
+    )
+    sets = pin(shingled.select(F.col("doc_id").alias("id"), "copies", "tokens"))
     families = pin(_families(sets))
     name = F.struct(F.size("members.places").alias("weight"), F.col("members.ids")[0].alias("first"))
     in_order = (
@@ -172,14 +178,15 @@ def _families(sets: DataFrame) -> DataFrame:
 
     It is named after one of the set's lowest tokens: the first of about median popularity, since a
     much rarer one stems from an edit and a much commoner one from boilerplate. A popular token's
-    family is dealt into parts of about one group each.
+    family is dealt into parts of at most about one group each.
     """
     lowest = sets.select("id", F.explode(F.slice("tokens", 1, _FAMILY_TOKENS)).alias("token"))
     popularity = lowest.groupBy("token").agg(F.count("*").alias("holders"))
     options = F.sort_array(F.collect_list(F.struct("token", "holders"))).alias("options")
     median = F.get(F.sort_array("options.holders"), (F.size("options") / 2).cast("int"))
     typical = F.filter("options", lambda option: option["holders"].between(median / 2, median * 2))[0]
-    part = F.pmod(F.xxhash64("id"), F.ceil(typical["holders"] / GROUP_SETS))
+    part_sets = F.least(F.greatest(typical["holders"] / _ENOUGH_PARTS, F.lit(_FEW_SETS)), F.lit(GROUP_SETS))
+    part = F.pmod(F.xxhash64("id"), F.ceil(typical["holders"] / part_sets))
     return (
         lookup(lowest, popularity, ["token"], demand="holders")
         .groupBy("id")
@@ -233,4 +240,5 @@ def _opened(groups: DataFrame, candidates: DataFrame, threshold: Fraction) -> Da
     across = visiting.join(groups.toDF("target", "members"), "target").select("queries", "members")
     within = groups.where(F.size("members.ids") > 1).select("members")
     meetings = across.unionByName(within, allowMissingColumns=True)
-    return map_batches(meetings, compare, "id long, anchor long, links long")
+    found = map_batches(meetings, compare, "id long, anchor long, links long")
+    return found.groupBy("id", "anchor").agg(F.sum("links").alias("links"))
