@@ -129,7 +129,7 @@ class BenchmarkIndex:
         fewest = min(rule.least_words, len(wanted) if answered else max(len(wanted), rule.least_words // 2))
         if common < max(share * len(wanted), fewest):
             return None
-        weights = self.space.idf[terms_of(wanted)]
+        weights = np.sqrt(self.space.idf[terms_of(wanted)])
         found = np.isin(wanted, np.array(around, wanted.dtype))
         return (common / len(wanted), answered) if weights[found].sum() >= share * weights.sum() else None
 

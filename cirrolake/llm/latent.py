@@ -75,7 +75,11 @@ class Passages:
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every term over all documents. The padding weighs nothing."""
+    """The smoothed IDF of every term over all documents, squared. The padding weighs nothing.
+
+    Without the square, the function words of a language that few documents are in would be enough
+    to bring any two of its short passages near each other.
+    """
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in sliced(batches):
@@ -87,7 +91,7 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
             yield counts
 
     holders = sum_arrays(docs.select("text"), frequencies, (TERMS,))
-    idf = np.log((1 + holders[0]) / (1 + holders)) + 1
+    idf = np.square(np.log((1 + holders[0]) / (1 + holders)) + 1)
     idf[0] = 0
     return idf.astype(np.float32)
 
