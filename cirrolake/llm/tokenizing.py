@@ -1,7 +1,7 @@
 """Token ids for a batch of texts, with each distinct word encoded once where the tokenizer allows."""
 
 import os
-from itertools import batched, pairwise
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,16 @@ from tokenizers import Tokenizer
 from cirrolake.llm.words import Words, as_numpy
 
 ID_TYPE = np.dtype("<u4")
-MOST_REMEMBERED = 600_000
+MOST_REMEMBERED = 1_000_000
 
-# A word of Latin-1 letters and closing punctuation, which no Unicode normal form changes.
-_PUNCTUATION = ".,;:!?"
-_PLAIN_WORD = f"^[A-Za-zß-öø-ÿ]+[{_PUNCTUATION}]*$"
-_TRIAL_TEXTS = ["  The cat's 12 Über-CATS,\tsat.\r\n\nthe end!? (Café) café. 猫 ", "The", "the."]
-_WORDS_PER_CALL = 1000
+# A plain word has Latin-1 letters, which no Unicode normal form changes, and then only punctuation.
+_PLAIN_LETTERS = "".join(filter(str.islower, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = f"^[A-Z{_PLAIN_LETTERS}]+[[:punct:]]*$"
+_TRIAL_TEXTS = [
+    "  The cat's 12 Über-CATS,\tsat.\r\n\nthe end!? (Café) café. 猫 ",
+    f"The {_PLAIN_LETTERS}",
+    *(f"the{mark}{mark}" for mark in string.punctuation),
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,8 +39,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        trial = pa.array(_TRIAL_TEXTS)
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        self._model_letters = {ord(letter): self._as_model_sees(letter) for letter in _PLAIN_LETTERS}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        trial = pa.array([*_TRIAL_TEXTS, *added])
         self.works_by_word = self._by_word(trial) == self._whole(trial)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -47,25 +52,43 @@ class Encoder:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
+    def _as_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
         spellings = words.vocabulary.cast(pa.string())
         plain = pc.match_substring_regex(spellings, _PLAIN_WORD)
-        heads = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(spellings, _PUNCTUATION)), spellings)
-        tails = pc.if_else(plain, pc.replace_substring_regex(spellings, f"^[^{_PUNCTUATION}]+", ""), "")
-        ids = pc.binary_join_element_wise(self._ids_of(heads), self._ids_of(tails), b"")
+        lowered = pc.ascii_lower(spellings)
+        heads = pc.if_else(plain, pc.ascii_rtrim(lowered, string.punctuation), spellings)
+        tails = pc.if_else(plain, pc.utf8_ltrim(lowered, _PLAIN_LETTERS), "")
+        parts = self._remembered_ids(pa.concat_arrays([heads, tails]))
+        ids = pc.binary_join_element_wise(parts[: len(heads)], parts[len(heads) :], b"")
         offsets = np.append(0, np.cumsum(words.counts()))
-        per_text = pa.LargeListArray.from_arrays(offsets, ids.take(words.codes))
-        return pc.binary_join(per_text, b"").to_pylist()
-
-    def _ids_of(self, spellings: pa.Array) -> pa.Array:
-        encoded = spellings.dictionary_encode()
-        distinct = as_numpy(encoded.dictionary)
-        if len(self._known) > MOST_REMEMBERED:
-            self._known.clear()
-        for words in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-            self._known.update(zip(words, (ids[start:end] for start, end in pairwise(edges.tolist()))))
-        return pa.array([self._known[word] for word in distinct], pa.binary()).take(encoded.indices)
+        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, ids.take(words.codes)), b"").to_pylist()
+
+    def _remembered_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Those of the first words that a task meets are kept for its later slices."""
+        distinct = words.unique()
+        seen = self._known.filter(pc.is_in(self._known["word"], distinct))
+        unseen = distinct.filter(pc.invert(pc.is_in(distinct, seen["word"])))
+        new = pa.table({"word": unseen, "ids": self._encode_words(unseen)})
+        if len(self._known) < MOST_REMEMBERED:
+            self._known = pa.concat_tables([self._known, new])
+        both = pa.concat_tables([seen, new]).combine_chunks()
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A run of plain letters goes straight to the model, which is four times faster."""
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        only_letters = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$")
+        for word, is_direct in zip(as_numpy(words), as_numpy(only_letters).tolist()):
+            if is_direct:
+                ids += [token.id for token in tokenize(word.translate(self._model_letters))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        buffers = np.array(offsets, np.int32) * ID_TYPE.itemsize, np.array(ids, ID_TYPE)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
