@@ -4,6 +4,8 @@ The export holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 toxic) and ``benchmark`` (item_id, text).
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from cirrolake.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from cirrolake.operators.spread import spread
 from cirrolake.sources.datasets import table_path
 
+log = logging.getLogger(__name__)
+
 TOXIC_SCORE = 0.5
 SHARDS = 8
 SEQUENCE_TOKENS = 4096
@@ -95,8 +99,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with surrogates in place of personal data, and where they stand."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
-    replaced = replace_personal_data(read_documents(spark, data_dir), key)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        log.warning("%s is not set, so the surrogates come from a public key", SURROGATE_KEY_SETTING)
+    replaced = replace_personal_data(read_documents(spark, data_dir), key.encode())
     count = F.size("surrogates").cast("long")
     return replaced.select("doc_id", "text", count.alias("n_entities"), _listed("surrogates").alias("spans"))
 
