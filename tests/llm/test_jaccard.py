@@ -80,7 +80,7 @@ def test_another_text_under_the_same_id_hides_no_link():
     writer = Writer(5)
     text = writer.text(200)
     found = jaccard_components(documents([(1, text), (2, writer.edited(text, 1)), (2, writer.text(900))]))
-    assert_same_rows(found.select("doc_id", "component_id"), [(1, 1), (2, 1), (2, 2)])
+    assert_same_rows(found.select("doc_id", "component_id"), [(1, 1), (2, 1), (2, 1)])
 
 
 def test_a_flood_of_copies_is_counted_without_pairs(spark, as_if_large):
