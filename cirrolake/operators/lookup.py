@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cirrolake.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
-ROWS_PER_SALT = 128
-# Salts are hashed to partitions, and it takes several each to fill them evenly.
-SALTS_PER_PARTITION = 8
 STREAM_SALTS = 16
+
+# Keys are counted in hash slots: several for each shuffle partition, so that salts fill those evenly.
+_SLOTS_PER_PARTITION = 8
+_FEWEST_SLOTS, _MOST_SLOTS = 256, 1 << 16
+_FEWEST_ROWS_PER_SALT = 64
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -25,57 +27,51 @@ def lookup(
     """``rows.join(table, on, how)`` without sending all rows of a key to one task.
 
     A table within the session's broadcast limit is broadcast, and ``rows`` are not shuffled at
-    all. A larger one is joined on the key and a salt. Only crowded keys get more than one salt, so
-    only their table rows are copied, however large the table is. They are found by counting
-    ``rows``, unless ``demand`` names a column of the table that already holds each key's count.
-    A stream cannot be counted ahead, so each of its keys gets a few salts.
+    all. A larger one is joined on the key and a salt. A key gets as many salts as it is crowded,
+    and a table of unique keys grows by at most half through the copies, however large it is. The
+    crowding is found by counting ``rows``, unless ``demand`` names a column of the table that holds
+    each key's count already. A stream cannot be counted ahead, so all its keys get a few salts.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup join is one of {_JOIN_TYPES}, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if rows.isStreaming:
-        sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table)]
+        salts = F.lit(STREAM_SALTS)
     else:
-        key = F.xxhash64(*(F.col(name).try_cast(dict(rows.dtypes)[name]) for name in on))
-        crowded = _crowded(table.select(key, demand) if demand else rows.groupBy(key).count())
-        sides = [_with_salt_count(side, key, crowded) for side in (rows, table)]
-    salted = sides[0].withColumn("_salt", _drawn_salt(rows)).drop("_salts")
-    copies = sides[1].withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+        key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+        salts = _salt_count(table, key, F.col(demand)) if demand else _salt_count(rows, key, F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows), salts))
+    copies = table.withColumn("_salt", salts).withColumn("_salt", F.expr("explode(sequence(0, _salt - 1))"))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def with_salt(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    """Add a column that splits each crowded key into many values and is 0 for all other keys."""
-    key = F.xxhash64(*on)
-    counted = _with_salt_count(rows, key, _crowded(rows.groupBy(key).count()))
-    return counted.withColumn(name, _drawn_salt(rows)).drop("_salts")
-
-
-def _crowded(counts: DataFrame) -> DataFrame:
-    """The number of salts for the most frequent keys, given each key's hash and count.
-
-    There are at most as many as shuffle partitions, so they can be broadcast, and no key that is
-    left out can hold more than one partition's fair share of the rows.
-    """
-    partitions = shuffle_partitions(counts.sparkSession)
-    salts = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(SALTS_PER_PARTITION * partitions))
-    return (
-        counts.toDF("_key", "rows")
-        .where(F.col("rows") > ROWS_PER_SALT)
-        .orderBy(F.desc("rows"), "_key")
-        .limit(partitions)
-        .groupBy("_key")
-        .agg(F.max(salts).cast("int").alias("_salts"))
+    """Add a column that splits each crowded key into many values, and is 0 for nearly all other keys."""
+    return rows.withColumn(name, F.pmod(_row_hash(rows), _salt_count(rows, F.xxhash64(*on), F.lit(1))))
+
+
+def _salt_count(counted: DataFrame, key_hash: Column, weight: Column) -> Column:
+    """How many salts a key needs: one for every two average slots' worth of rows in its slot."""
+    spark = counted.sparkSession
+    slots = min(max(_SLOTS_PER_PARTITION * shuffle_partitions(spark), _FEWEST_SLOTS), _MOST_SLOTS)
+    slot = F.pmod(key_hash, F.lit(slots)).cast("int")
+    every_slot = spark.range(0, slots, 1, 1).select("id", F.lit(0))
+    sizes = (
+        counted.select(slot.alias("slot"), weight.alias("rows"))
+        .union(every_slot)
+        .groupBy("slot")
+        .agg(F.sum("rows").alias("rows"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("slot", "rows")))["rows"].alias("sizes"),
+            F.greatest(2 * F.avg("rows"), F.lit(_FEWEST_ROWS_PER_SALT)).alias("per_salt"),
+        )
     )
+    salts = F.transform("sizes", lambda size: (size / F.col("per_salt")).cast("int") + 1)
+    return F.get(sizes.select(salts).scalar(), slot)
 
 
-def _with_salt_count(rows: DataFrame, key: Column, crowded: DataFrame) -> DataFrame:
-    joined = rows.withColumn("_key", key).join(F.broadcast(crowded), "_key", "left")
-    return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key")
-
-
-def _drawn_salt(rows: DataFrame) -> Column:
+def _row_hash(rows: DataFrame) -> Column:
     """Drawn from content and partition: it spreads even exact copies, and a retried task reproduces it."""
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.pmod(F.hash(F.spark_partition_id(), *hashable), F.col("_salts"))
+    return F.hash(F.spark_partition_id(), *hashable)

@@ -14,7 +14,7 @@ from cirrolake.operators.evolution import SchemaDiff, SchemaViolation, evolve_sc
 from cirrolake.operators.latest import descending, latest_per_key
 from cirrolake.operators.lookup import lookup
 from cirrolake.operators.medians import median_without, middle_values
-from cirrolake.operators.merge import upsert, upsert_sorted
+from cirrolake.operators.merge import upsert, upsert_clustered
 from cirrolake.operators.scans import with_row_number, with_running_min
 from cirrolake.session import overridden
 from tests.comparison import assert_same_rows
@@ -36,7 +36,7 @@ def test_latest_orders_text_as_text_with_nulls_lowest():
     assert_same_rows(latest, [("a", "9", 2.0), ("b", None, 4.0)])
 
 
-@pytest.mark.parametrize("merged", [upsert, upsert_sorted])
+@pytest.mark.parametrize("merged", [upsert, upsert_clustered])
 def test_upsert_replaces_whole_rows_inserts_and_deletes_only_on_request(merged):
     stored = frame([("a", "2", 1.0), ("b", "2", 2.0)], KEYED)
     rows = frame([("b", "1", None), ("c", "1", 3.0)], KEYED)
@@ -47,7 +47,7 @@ def test_upsert_replaces_whole_rows_inserts_and_deletes_only_on_request(merged):
 def test_an_ordered_upsert_keeps_a_newer_stored_row():
     stored = frame([("a", "2", 1.0), ("b", "2", 2.0)], KEYED)
     rows = frame([("a", "1", None), ("b", "2", None)], KEYED)
-    newest = upsert_sorted(stored, rows, ["key"], newest_first=descending("version"))
+    newest = upsert_clustered(stored, rows, ["key"], newest_first=descending("version"))
     assert_same_rows(newest, [("a", "2", 1.0), ("b", "2", None)])
 
 
@@ -72,6 +72,17 @@ def test_a_salted_lookup_spreads_exact_copies(spark, no_broadcasts, many_slices)
     assert max(row["count"] for row in sizes.collect()) < 4000 / 3
 
 
+def test_a_hot_key_is_spread_even_if_the_table_is_larger_than_the_rows(spark, no_broadcasts, many_slices):
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(1))
+    sizes = lookup(rows, spark.range(50_000).toDF("key"), ["key"]).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in sizes.collect()) < 6000 / 4
+
+
+def test_a_salted_lookup_matches_keys_of_different_widths(spark, no_broadcasts):
+    rows = spark.range(4000).withColumn("key", F.lit(1))
+    assert lookup(rows, spark.range(3).toDF("key"), ["key"]).count() == 4000
+
+
 def test_compare_counts_null_as_equal_to_null():
     left = frame([("same", None, None), ("other", "1", 1.0), ("left", None, None)], KEYED)
     right = frame([("same", "ignored", None), ("other", "1", None), ("right", None, None)], KEYED)
@@ -120,8 +131,9 @@ def test_sliced_scans_equal_plain_windows(many_slices):
     assert_same_rows(least, rows.withColumn("least", F.min("value").over(window)))
 
 
-@pytest.mark.parametrize("walk_limit", [100, 2], ids=["walked", "pointer_doubling"])
-def test_chains_end_at_nulls_strangers_and_cycles(walk_limit):
+@pytest.mark.parametrize("joins", ["spark", "no_broadcasts"])
+def test_chains_end_at_nulls_strangers_and_cycles(request, joins):
+    request.getfixturevalue(joins)
     parents = {
         "long": {node: node + 1 if node < 9 else None for node in range(10)} | {10: 3},
         "cycle": {20: 21, 21: 22, 22: 21, 23: 23},
@@ -129,11 +141,10 @@ def test_chains_end_at_nulls_strangers_and_cycles(walk_limit):
         "tiny": {40: 40},
     }
     nodes = [(group, *link) for group, links in parents.items() for link in links.items()]
-    starts = [(group, min(links), len(links)) for group, links in parents.items()]
+    starts = [(group, min(links)) for group, links in parents.items()]
     depths = chain_depths(
         frame(nodes, "group string, node long, parent long"),
-        frame(starts, "group string, start long, size long"),
-        walk_limit,
+        frame(starts, "group string, start long"),
     )
     unreached = {10, 23, 32}
     expected = [(node, None if node in unreached else node % 10) for _, node, _ in nodes]
@@ -164,3 +175,9 @@ def test_components_span_partitions(many_slices):
     components = connected_components(frame([*edges, edges[0], (5000, 5000)], "a long, b long"))
     found = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in found) == sorted(map(sorted, groups))
+
+
+def test_a_hub_of_any_degree_joins_its_component_under_the_least_node(no_broadcasts):
+    spokes = [(9000, node) for node in range(5, 3000)]
+    components = connected_components(frame([*spokes, (9001, 9002)], "a long, b long"))
+    assert_same_rows(components.groupBy("component").count(), [(5, 2996), (9001, 2)])
