@@ -13,10 +13,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Large-star and small-star joins (Kiveris et al., 2014) take turns until every component is one
     star. Neither adds edges, and a node's edges are never gathered, so any degree is fine.
     """
-    links = pin(_downward(edges, F.col("a"), F.col("b")))
+    links = pin(_downward(edges, F.col("a"), F.col("b")), sized_like=edges)
     while not _only_stars(links):
-        links = repin(links, _large_star(links))
-        links = repin(links, _small_star(links))
+        links = repin(links, _large_star(links), sized_like=links)
+        links = repin(links, _small_star(links), sized_like=links)
     centres = links.select("parent", "parent").distinct()
     return links.union(centres).toDF("node", "component")
 

@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cirrolake.session import shuffle_partitions, task_count
 from cirrolake.sources.folders import Folder
 
 _scratch_by_application: dict[str, str] = {}
@@ -48,8 +49,14 @@ def release_scratch(spark: SparkSession) -> None:
         Folder(spark, path).remove_if_own()
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch and read them back: lineage is cut and the true size becomes known."""
+def pin(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Write rows to scratch and read them back: lineage is cut and the true size becomes known.
+
+    ``sized_like`` is a stored table about as large. If that is small for the session's shuffle
+    partitions, the rows are written in a few files rather than in a tiny one for each partition.
+    """
+    if sized_like is not None and 4 * task_count(sized_like) < shuffle_partitions(rows.sparkSession):
+        rows = rows.repartition(task_count(sized_like))
     folder = scratch_folder(rows.sparkSession, "pinned")
     rows.write.parquet(folder.path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
@@ -63,17 +70,17 @@ def unpin(*stored: DataFrame) -> None:
         _pinned_folders.pop(rows).remove_if_own()
 
 
-def repin(stored: DataFrame, rows: DataFrame) -> DataFrame:
+def repin(stored: DataFrame, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Pin ``rows`` in place of ``stored``, so that a loop keeps only its last pass on disk."""
-    successor = pin(rows)
+    successor = pin(rows, sized_like)
     unpin(stored)
     return successor
 
 
 @contextmanager
-def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+def pinned(rows: DataFrame, sized_like: DataFrame | None = None) -> Iterator[DataFrame]:
     """Like :func:`pin`, for the length of a block; the files are deleted when it ends."""
-    stored = pin(rows)
+    stored = pin(rows, sized_like)
     try:
         yield stored
     finally:

@@ -9,7 +9,7 @@ from cirrolake.operators.latest import descending
 from cirrolake.schemas import DAY_KEY, SILVER_SCHEMA
 from cirrolake.session import overridden
 from cirrolake.sources.folders import Folder
-from cirrolake.sources.scratch import pinned, shared_folder
+from cirrolake.sources.scratch import pin, pinned, repin, shared_folder
 from cirrolake.sources.tables import Progress, Table, VersionUnavailable
 from tests.comparison import assert_same_rows
 from tests.samples import NOW, daily, daily_row, files_below, frame, raw, raw_row
@@ -133,6 +133,15 @@ def test_pinned_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.exists()
 
 
+def test_a_loop_keeps_only_its_last_pass_and_few_rows_make_few_files(spark):
+    first = pin(spark.range(5000))
+    many = {"spark.sql.shuffle.partitions": "999", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, many):
+        second = repin(first, first.distinct(), sized_like=first)
+    assert second.count() == 5000 and len(second.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert not Path(first.inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
