@@ -73,11 +73,12 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     members = _screened(texts, width, least)
     contenders = members.where(F.col("digest").isNotNull())
-    classes = pin(contenders.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
+    equal_sets = contenders.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    classes = pin(equal_sets, sized_like=members)
 
     groups = _groups(texts, classes, width)
     candidates = _candidate_groups(groups, least)
-    links = repin(candidates, _opened(groups, candidates, least))
+    links = repin(candidates, _opened(groups, candidates, least), sized_like=groups)
     components = connected_components(links.select(F.col("id").alias("a"), F.col("anchor").alias("b")))
     verdicts = pin(
         classes.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -87,7 +88,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
             "copies",
             F.coalesce("component", "id").alias("component_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
+        ),
+        sized_like=classes,
     )
     unpin(classes, groups, links)
     judged = lookup(contenders, verdicts, ["digest"], demand="copies")
@@ -113,9 +115,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and its set's ``digest``, which is null if it cannot link.
 
-    A partner may lack only a share of a set's tokens. The tokens in a larger share of the
-    hash range are counted over the whole corpus, and a set that is the only holder of too many is
-    proven to have no partner. That spares most documents the matrix and loses no link.
+    A partner may lack only a share of a set's tokens. The tokens in a larger share of the hash
+    range are counted over the whole corpus, and a set that is the only holder of too many is proven
+    to have no partner. That spares most documents the matrix and loses no link.
     """
     counted_share = min(max(Fraction(3, 2) * (1 - threshold), _LEAST_COUNTED_SHARE), 1)
     last_counted = int(counted_share * (2**64 - 1)) - 2**63
@@ -144,7 +146,8 @@ def _screened(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         shareable = size - F.coalesce("private", F.lit(0))
         may_link = (size > 0) & (shareable * threshold.denominator >= size * threshold.numerator)
         digest = F.when(may_link & F.col("doc_id").isNotNull(), F.col("digest")).alias("digest")
-        return pin(sketches.join(private, "doc_id", "left").select("doc_id", "n_shingles", digest))
+        screened = sketches.join(private, "doc_id", "left").select("doc_id", "n_shingles", digest)
+        return pin(screened, sized_like=sketches)
 
 
 def _groups(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
@@ -160,7 +163,7 @@ def _groups(texts: DataFrame, classes: DataFrame, width: int) -> DataFrame:
         "tokens array<long>",
     )
     sets = pin(shingled.select(F.col("doc_id").alias("id"), "copies", "tokens"))
-    families = pin(_families(sets))
+    families = pin(_families(sets), sized_like=classes)
     name = F.struct(F.size("members.places").alias("weight"), F.col("members.ids")[0].alias("first"))
     in_order = (
         with_note(sets, F.col("id"), families, "family")
@@ -210,15 +213,15 @@ def _candidate_groups(groups: DataFrame, threshold: Fraction) -> DataFrame:
 
     cells = groups.select("group", F.explode("members.token_union").alias("token"))
     columns = cells.groupBy("token").agg(F.count("*").alias("holders"))
-    with pinned(columns.where(F.col("holders") > 1)) as shared_columns:
-        matrix = pin(lookup(cells, shared_columns, ["token"], demand="holders"))
+    with pinned(columns.where(F.col("holders") > 1), sized_like=groups) as shared_columns:
+        matrix = pin(lookup(cells, shared_columns, ["token"], demand="holders"), sized_like=groups)
     rows = matrix.groupBy("group").agg(F.collect_list(F.struct("token", "holders")).alias("shared"))
     described = groups.join(rows, "group").select("group", "members", "shared.token", "shared.holders")
     probed = map_batches(described, probe, "group struct<weight: int, first: long>, probes array<long>")
-    probes = pin(probed.select("group", F.explode("probes").alias("token")))
+    probes = pin(probed.select("group", F.explode("probes").alias("token")), sized_like=matrix)
     holders = matrix.select("token", F.col("group").alias("target"))
     met = lookup(probes, holders, ["token"]).where(F.col("group") < F.col("target"))
-    candidates = pin(met.select("group", "target").distinct())
+    candidates = pin(met.select("group", "target").distinct(), sized_like=matrix)
     unpin(matrix, probes)
     return candidates
 
