@@ -2,7 +2,8 @@
 
 A chunk ends where a rolling hash over the hashes of the last lines is lower than at the lines on
 either side. That depends on nearby lines alone, so a block is cut alike wherever it stands, and two
-ends are never adjacent, so every chunk has several lines.
+ends are never adjacent, so every chunk has several lines. A line that is long enough to be a passage
+in itself is also compared alone, since the chunk around it differs wherever a neighbour does.
 """
 
 from collections.abc import Iterator
@@ -19,10 +20,12 @@ from cirrolake.operators.lookup import lookup
 from cirrolake.sources.scratch import pin, unpin
 
 ROLLING_LINES = 2
+PASSAGE_WORDS = 50
 
 _BASE, _MODULUS = 0x9E3779B97F4A7C15, 2**64
 _CHUNK = pa.struct([(name, pa.int64()) for name in ("start", "end", "lines", "fingerprint")])
 _CHUNKS = "chunks array<struct<start: long, end: long, lines: long, fingerprint: long>>"
+_RESULT = pa.struct({"text": pa.string(), "chunks": pa.int64(), "lines": pa.int64()})
 
 
 def _rolling_hashes(hashes: list[int], window: int) -> list[int]:
@@ -31,6 +34,10 @@ def _rolling_hashes(hashes: list[int], window: int) -> list[int]:
     return list(accumulate(steps, lambda rolled, step: (rolled * _BASE + step) % _MODULUS))
 
 
+def _fingerprint(content: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(content) >> 1
+
+
 def line_chunks(content: bytes, window: int = ROLLING_LINES) -> list[tuple[int, int, int, int]]:
     """Each chunk's first byte, end byte, number of lines and fingerprint.
 
@@ -46,20 +53,36 @@ def line_chunks(content: bytes, window: int = ROLLING_LINES) -> list[tuple[int,
     chunks = []
     for first, beyond in pairwise([0, *cuts, len(filled)]):
         start, end = starts[filled[first]], starts[filled[beyond - 1] + 1] - 1
-        chunks.append((start, end, beyond - first, xxhash.xxh3_64_intdigest(content[start:end]) >> 1))
+        chunks.append((start, end, beyond - first, _fingerprint(content[start:end])))
     return chunks
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = ROLLING_LINES, least_uses: int = 2) -> DataFrame:
+def long_lines(content: bytes, words: int = PASSAGE_WORDS) -> list[tuple[int, int, int, int]]:
+    """Each line of more than so many words, as a chunk of its own."""
+    lines = content.split(b"\n")
+    starts = accumulate((len(line) + 1 for line in lines), initial=0)
+    return [
+        (start, start + len(line), 1, _fingerprint(line))
+        for start, line in zip(starts, lines)
+        if len(line.split(maxsplit=words)) > words
+    ]
+
+
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = ROLLING_LINES, least_uses: int = 2, passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
     """Rewrite ``text``, and add the numbers of ``removed_chunks`` and ``removed_lines``.
 
     A chunk that stands in ``least_uses`` places or more, in any documents, stays only in the first:
     by id (nulls last), then by position. Fingerprints only find suspects; a chunk goes if its bytes
     equal the first one's. It takes its line end with it, and all else stays byte for byte. Null
     texts stay null. A repeated row counts once, so all its repeats get the same result.
+
+    A line of more than ``passage_words`` words goes by the same rule whatever surrounds it. It counts
+    as a removed chunk unless the chunk around it goes too. A shorter line goes only with its chunk.
     """
     texts = docs.select(row_key().alias("key"), "doc_id", "text")
-    suspects = _suspects(texts, window)
+    suspects = _suspects(texts, window, passage_words)
     uses = pin(_with_content(texts, suspects))
     place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "start")
     firsts = pin(
@@ -72,14 +95,15 @@ def remove_repeated_chunks(docs: DataFrame, window: int = ROLLING_LINES, least_u
     unpin(suspects, uses, firsts)
 
     spans = unused_name(docs, "spans")
-    rewritten = costly_udf(_rewrite, "string")(F.when(F.col(spans).isNotNull(), F.col("text")), spans)
-    removed = F.coalesce(F.col(spans)["lines"], F.array())
+    rewrite = costly_udf(_rewrite, "text string, chunks long, lines long")
+    rewritten = rewrite(F.when(F.col(spans).isNotNull(), F.col("text")), spans)
     results = {
-        "text": F.coalesce(rewritten, "text"),
-        "removed_chunks": F.size(removed).cast("long"),
-        "removed_lines": F.aggregate(removed, F.lit(0).cast("long"), lambda total, more: total + more),
+        "text": F.coalesce(F.col(spans)["text"], "text"),
+        "removed_chunks": F.col(spans)["chunks"],
+        "removed_lines": F.col(spans)["lines"],
     }
-    return with_note(docs, row_key(), removals, spans).withColumns(results).drop(spans)
+    noted = with_note(docs, row_key(), removals, spans)
+    return noted.withColumn(spans, rewritten).withColumns(results).drop(spans)
 
 
 def _spans_by_document(chunks: DataFrame) -> DataFrame:
@@ -87,12 +111,13 @@ def _spans_by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("key").agg(spans.alias("spans"))
 
 
-def _suspects(texts: DataFrame, window: int) -> DataFrame:
+def _suspects(texts: DataFrame, window: int, passage_words: int) -> DataFrame:
     """A pinned table of each document's chunks whose fingerprint occurs more than once."""
 
     def chunk(batch: pa.Array) -> dict[str, pa.Array]:
         contents = batch.cast(pa.binary()).to_pylist()
-        return {"chunks": pa.array([line_chunks(content, window) for content in contents], pa.list_(_CHUNK))}
+        found = [line_chunks(content, window) + long_lines(content, passage_words) for content in contents]
+        return {"chunks": pa.array(found, pa.list_(_CHUNK))}
 
     chunks = pin(with_text_measures(texts, chunk, _CHUNKS).select("key", F.inline("chunks")))
     counts = chunks.groupBy("fingerprint").agg(F.count("*").alias("uses"))
@@ -121,10 +146,16 @@ def _with_content(texts: DataFrame, suspects: DataFrame) -> DataFrame:
 
 def _rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist())
-    return pa.array([content and _without(content, removed) for content, removed in rows], pa.string())
+    return pa.array([_without(content, cuts) if cuts else (None, 0, 0) for content, cuts in rows], _RESULT)
 
 
-def _without(content: bytes, spans: list[dict[str, int]]) -> bytes:
-    edges = [0, *(edge for span in spans for edge in (span["start"], span["end"] + 1)), None]
+def _without(content: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]:
+    """What is left of a text, and how many chunks and lines went. A span within another adds nothing."""
+    outer = []
+    for span in sorted(spans, key=lambda each: (each["start"], -each["end"])):
+        if not outer or span["start"] > outer[-1]["end"]:
+            outer.append(span)
+    edges = [0, *(edge for span in outer for edge in (span["start"], span["end"] + 1)), None]
     ended = content + b"\n"
-    return b"".join(ended[start:end] for start, end in zip(edges[::2], edges[1::2]))[:-1]
+    left = b"".join(ended[start:end] for start, end in zip(edges[::2], edges[1::2]))[:-1]
+    return left, len(outer), sum(span["lines"] for span in outer)

@@ -1,3 +1,4 @@
+from collections import Counter
 from unittest import mock
 
 from hypothesis import given, settings
@@ -5,6 +6,7 @@ from hypothesis import strategies as st
 
 from cirrolake.llm import line_dedup
 from cirrolake.llm.line_dedup import line_chunks, remove_repeated_chunks
+from cirrolake.llm.queries import read_documents
 from tests.comparison import assert_same_rows
 from tests.llm.samples import (
     Writer,
@@ -83,6 +85,39 @@ def test_white_space_around_a_chunk_stays_and_rare_chunks_can_be_spared():
     assert_same_rows(remove_repeated_chunks(docs, least_uses=4).select("doc_id", "text"), docs)
 
 
+def test_a_line_of_over_fifty_words_stays_only_once_whatever_surrounds_it(any_plan):
+    writer = Writer(9, "kä lo mi 猫 su ta")
+    passage, shorter = writer.text(51), writer.text(50) + " "
+    surroundings = [(writer.lines(number % 4), writer.lines(number % 3)) for number in range(24)]
+    quoting = ["\n".join([*before, passage, *after]) for before, after in surroundings]
+    spared = [shorter, shorter, f"{writer.text(8)}\n{shorter}"]
+    expected = [
+        (quoting[0], 0, 0),
+        *(("\n".join(before + after), 1, 1) for before, after in surroundings[1:]),
+        *((text, 0, 0) for text in spared),
+    ]
+    rewritten = remove_repeated_chunks(numbered(*quoting, *spared))
+    assert_same_rows(rewritten, [(doc_id, *row) for doc_id, row in enumerate(expected)])
+
+
+def test_long_lines_within_a_removed_chunk_are_counted_once():
+    writer = Writer(10)
+    text = "\n".join([writer.text(60), writer.text(5), writer.text(70)])
+    assert_same_rows(remove_repeated_chunks(numbered(text, text)), [(0, text, 0, 0), (1, "", 1, 3)])
+
+
+def test_the_export_keeps_every_distinct_line_and_no_long_line_twice(spark, export):
+    def lines(docs) -> Counter:
+        texts = (row.text or "" for row in docs.select("text").collect())
+        return Counter(line for text in texts for line in text.encode().split(b"\n") if line.strip())
+
+    docs = read_documents(spark, export)
+    before, after = lines(docs), lines(remove_repeated_chunks(docs))
+    passages = [line for line in before if len(line.split()) > 50]
+    assert after.keys() == before.keys()
+    assert max(map(before.get, passages)) > 1 and max(map(after.get, passages)) == 1
+
+
 def test_odd_and_repeated_rows_stay_as_they_are():
     rewritten = remove_repeated_chunks(with_clashing_columns(documents(odd_rows())))
     assert_same_rows(rewritten.select("doc_id", "text", "removed_lines"), [(*row, 0) for row in odd_rows()])
