@@ -1,6 +1,7 @@
 """Spark steps that several corpus operators share."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -54,18 +55,28 @@ def _keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
-def _release_memory() -> None:
-    """Give back what a task's arrays took, since the worker lives on for tasks with other needs."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+@contextmanager
+def _borrowed_memory() -> Iterator[None]:
+    """Give back what a task's arrays took, since the worker lives on for tasks with other needs.
+
+    Meanwhile Arrow shares the system's allocator with NumPy, so each reuses what the other frees.
+    """
+    own, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(own)
+        own.release_unused()
+        shared.release_unused()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with the memory of the Python workers kept low."""
 
     def mapped(batches: Batches) -> Batches:
-        yield from function(batches)
-        _release_memory()
+        with _borrowed_memory():
+            yield from function(batches)
 
     _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(mapped, schema)
@@ -80,10 +91,10 @@ def with_text_measures(
     """Add the columns of ``schema``, which ``measure`` works out from a slice of texts alone."""
 
     def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for bounds in slice_bounds(texts, slice_bytes):
-                yield pa.record_batch(dict(measure(texts[bounds]))).to_struct_array()
-        _release_memory()
+        with _borrowed_memory():
+            for texts in batches:
+                for bounds in slice_bounds(texts, slice_bytes):
+                    yield pa.record_batch(dict(measure(texts[bounds]))).to_struct_array()
 
     _keep_batches_small(docs.sparkSession)
     whole = unused_name(docs, "measures")

@@ -19,6 +19,9 @@ from cirrolake.sources.scratch import pin
 GROUP_TOKENS = 1 << 23
 GROUP_PIECES = 1 << 16
 
+# Texts are tokenized in smaller slices than usual, since a task holds the tokenizer as well.
+_SLICE_BYTES = 1024 * 1024
+
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -62,7 +65,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in sliced(batches):
+        for batch in sliced(batches, _SLICE_BYTES):
             encoder = encoder or Encoder(definition)
             pieces = []
             for owner, encoded in enumerate(encoder.encode(batch["text"].fill_null(""))):
