@@ -2,16 +2,17 @@
 
 A chunk ends where a rolling hash over the hashes of the last lines is lower than at the lines on
 either side. That depends on nearby lines alone, so a block is cut alike wherever it stands, and two
-ends are never adjacent, so every chunk has several lines. A line that is long enough to be a passage
-in itself is also compared alone, since the chunk around it differs wherever a neighbour does.
+ends are never adjacent, so every chunk has several lines. The chunks at the edges of a block differ
+wherever its neighbours do, so runs of lines that are long enough to be a passage are compared too.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cirrolake.llm.frames import costly_udf, map_batches, row_key, unused_name, with_note, with_text_measures
@@ -22,9 +23,12 @@ from cirrolake.sources.scratch import pin, unpin
 ROLLING_LINES = 2
 PASSAGE_WORDS = 50
 
+# Texts are chunked in smaller slices than usual, since short lines make many Python objects.
+_SLICE_BYTES = 512 * 1024
+
 _BASE, _MODULUS = 0x9E3779B97F4A7C15, 2**64
-_CHUNK = pa.struct([(name, pa.int64()) for name in ("start", "end", "lines", "fingerprint")])
-_CHUNKS = "chunks array<struct<start: long, end: long, lines: long, fingerprint: long>>"
+_CHUNK = pa.struct([(name, pa.int64()) for name in ("start", "end", "cell", "fingerprint")])
+_CHUNKS = "chunks array<struct<start: long, end: long, cell: long, fingerprint: long>>"
 _RESULT = pa.struct({"text": pa.string(), "chunks": pa.int64(), "lines": pa.int64()})
 
 
@@ -38,8 +42,8 @@ def _fingerprint(content: bytes) -> int:
     return xxhash.xxh3_64_intdigest(content) >> 1
 
 
-def line_chunks(content: bytes, window: int = ROLLING_LINES) -> list[tuple[int, int, int, int]]:
-    """Each chunk's first byte, end byte, number of lines and fingerprint.
+def line_chunks(content: bytes, window: int = ROLLING_LINES) -> list[tuple[int, int, int]]:
+    """Each chunk's first byte, end byte and fingerprint.
 
     Blank lines neither count nor end a chunk. A text with under two other lines has no chunk.
     """
@@ -53,19 +57,39 @@ def line_chunks(content: bytes, window: int = ROLLING_LINES) -> list[tuple[int,
     chunks = []
     for first, beyond in pairwise([0, *cuts, len(filled)]):
         start, end = starts[filled[first]], starts[filled[beyond - 1] + 1] - 1
-        chunks.append((start, end, beyond - first, _fingerprint(content[start:end])))
+        chunks.append((start, end, _fingerprint(content[start:end])))
     return chunks
 
 
-def long_lines(content: bytes, words: int = PASSAGE_WORDS) -> list[tuple[int, int, int, int]]:
-    """Each line of more than so many words, as a chunk of its own."""
+def passage_runs(content: bytes, words: int = PASSAGE_WORDS) -> set[tuple[int, int, int]]:
+    """The shortest runs of lines with more than so many words that start or end at each line.
+
+    Any longer run is covered by those within it. Each has its first byte, end byte and cell. A cell
+    is no longer than a run, so all runs that start in it overlap.
+    """
     lines = content.split(b"\n")
-    starts = accumulate((len(line) + 1 for line in lines), initial=0)
-    return [
-        (start, start + len(line), 1, _fingerprint(line))
-        for start, line in zip(starts, lines)
-        if len(line.split(maxsplit=words)) > words
-    ]
+    starts = list(accumulate((len(line) + 1 for line in lines), initial=0))
+    sizes = [len(line.split(maxsplit=words)) for line in lines]
+    before = list(accumulate(sizes, initial=0))
+    filled = [number for number, size in enumerate(sizes) if size]
+    starting = [(first, bisect_right(before, before[first] + words)) for first in filled]
+    ending = [(bisect_left(before, before[last + 1] - words) - 1, last + 1) for last in filled]
+    return {
+        (starts[first], starts[beyond] - 1, before[first] // (words + 1))
+        for first, beyond in starting + ending
+        if first >= 0 and beyond <= len(lines)
+    }
+
+
+def _chunks_and_runs(content: bytes, window: int, passage_words: int) -> list[tuple[int, int, int, int]]:
+    """Each span of a text once, with its cell and fingerprint. A chunk has a cell to itself."""
+    spans = {
+        (start, end): (cell, _fingerprint(content[start:end]))
+        for start, end, cell in passage_runs(content, passage_words)
+    }
+    for start, end, fingerprint in line_chunks(content, window):
+        spans[start, end] = (-1 - start, fingerprint)
+    return [span + marks for span, marks in spans.items()]
 
 
 def remove_repeated_chunks(
@@ -78,20 +102,15 @@ def remove_repeated_chunks(
     equal the first one's. It takes its line end with it, and all else stays byte for byte. Null
     texts stay null. A repeated row counts once, so all its repeats get the same result.
 
-    A line of more than ``passage_words`` words goes by the same rule whatever surrounds it. It counts
-    as a removed chunk unless the chunk around it goes too. A shorter line goes only with its chunk.
+    A passage of whole lines with more than ``passage_words`` words goes by the same rule, from its
+    first line to its last, whatever surrounds it. Shorter ones go only with their chunks. The first
+    use of every line stays. Chunks and passages that touch or overlap count as one removed chunk.
     """
-    texts = docs.select(row_key().alias("key"), "doc_id", "text")
-    suspects = _suspects(texts, window, passage_words)
+    texts = docs.select(row_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    suspects = _suspects(texts, window, least_uses, passage_words)
     uses = pin(_with_content(texts, suspects))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "start")
-    firsts = pin(
-        uses.groupBy("content")
-        .agg(F.min(place).alias("first"), F.count("*").alias("uses"))
-        .where(F.col("uses") >= least_uses)
-    )
-    repeats = lookup(uses, firsts, ["content"], demand="uses").where(place != F.col("first"))
-    removals = pin(_spans_by_document(repeats))
+    firsts = _first_uses(uses, "content", 2)
+    removals = pin(_spans_by_document(_later_uses(uses, firsts, "content")))
     unpin(suspects, uses, firsts)
 
     spans = unused_name(docs, "spans")
@@ -106,24 +125,44 @@ def remove_repeated_chunks(
     return noted.withColumn(spans, rewritten).withColumns(results).drop(spans)
 
 
+def _place() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "start", "end")
+
+
+def _first_uses(chunks: DataFrame, identity: str, least_uses: int) -> DataFrame:
+    """A pinned table of each ``identity`` with enough ``uses``, and the place of the ``first``."""
+    counted = chunks.groupBy(identity).agg(F.min(_place()).alias("first"), F.count("*").alias("uses"))
+    return pin(counted.where(F.col("uses") >= least_uses))
+
+
+def _later_uses(chunks: DataFrame, firsts: DataFrame, identity: str) -> DataFrame:
+    return lookup(chunks, firsts, [identity], demand="uses").where(_place() != F.col("first"))
+
+
 def _spans_by_document(chunks: DataFrame) -> DataFrame:
-    spans = F.sort_array(F.collect_set(F.struct("start", "end", "lines")))
-    return chunks.groupBy("key").agg(spans.alias("spans"))
+    return chunks.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
-def _suspects(texts: DataFrame, window: int, passage_words: int) -> DataFrame:
-    """A pinned table of each document's chunks whose fingerprint occurs more than once."""
+def _suspects(texts: DataFrame, window: int, least_uses: int, passage_words: int) -> DataFrame:
+    """A pinned table of each document's spans that repeat a fingerprint, and those that they repeat.
+
+    The two outermost repeats of a cell cover the others. Comparing only those keeps the bytes that
+    move in proportion to the repeated text, however short its lines are.
+    """
 
     def chunk(batch: pa.Array) -> dict[str, pa.Array]:
         contents = batch.cast(pa.binary()).to_pylist()
-        found = [line_chunks(content, window) + long_lines(content, passage_words) for content in contents]
+        found = [_chunks_and_runs(content, window, passage_words) for content in contents]
         return {"chunks": pa.array(found, pa.list_(_CHUNK))}
 
-    chunks = pin(with_text_measures(texts, chunk, _CHUNKS).select("key", F.inline("chunks")))
-    counts = chunks.groupBy("fingerprint").agg(F.count("*").alias("uses"))
-    repeated = pin(counts.where(F.col("uses") > 1))
-    suspects = pin(_spans_by_document(lookup(chunks, repeated, ["fingerprint"], demand="uses")))
-    unpin(chunks, repeated)
+    chunked = with_text_measures(texts, chunk, _CHUNKS, _SLICE_BYTES)
+    chunks = pin(chunked.select("key", "doc_id", F.inline("chunks")))
+    firsts = _first_uses(chunks, "fingerprint", least_uses)
+    pair = F.array(_place(), "first")
+    outermost = F.concat(F.min_by(pair, F.struct("start", "end")), F.max_by(pair, F.struct("end", "start")))
+    cells = _later_uses(chunks, firsts, "fingerprint").groupBy("key", "cell").agg(outermost.alias("places"))
+    suspects = pin(_spans_by_document(cells.select(F.inline("places"))))
+    unpin(chunks, firsts)
     return suspects
 
 
@@ -135,13 +174,13 @@ def _with_content(texts: DataFrame, suspects: DataFrame) -> DataFrame:
             contents = batch["text"].cast(pa.binary()).to_pylist()
             owners, spans = batch["spans"].value_parent_indices(), batch["spans"].flatten().flatten()
             cuts = zip(*(column.to_pylist() for column in (owners, *spans)))
-            chunks = pa.array([contents[owner][start:end] for owner, start, end, _ in cuts], pa.binary())
+            chunks = pa.array([contents[owner][start:end] for owner, start, end in cuts], pa.binary())
             columns = [batch["key"].take(owners), batch["doc_id"].take(owners), *spans, chunks]
-            yield pa.record_batch(columns, ["key", "doc_id", "start", "end", "lines", "content"])
+            yield pa.record_batch(columns, ["key", "doc_id", "start", "end", "content"])
 
     noted = with_note(texts, F.col("key"), suspects, "spans").dropna(subset="spans")
-    schema = "key long, doc_id long, start long, end long, lines long, content binary"
-    return map_batches(noted.withColumn("doc_id", F.col("doc_id").cast("long")), cut_out, schema).distinct()
+    schema = "key long, doc_id long, start long, end long, content binary"
+    return map_batches(noted, cut_out, schema).distinct()
 
 
 def _rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -150,12 +189,14 @@ def _rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _without(content: bytes, spans: list[dict[str, int]]) -> tuple[bytes, int, int]:
-    """What is left of a text, and how many chunks and lines went. A span within another adds nothing."""
-    outer = []
-    for span in sorted(spans, key=lambda each: (each["start"], -each["end"])):
-        if not outer or span["start"] > outer[-1]["end"]:
-            outer.append(span)
-    edges = [0, *(edge for span in outer for edge in (span["start"], span["end"] + 1)), None]
+    """What is left of a text without its sorted spans, and how many stretches and filled lines went."""
+    edges: list[int] = []
+    for span in spans:
+        if edges and span["start"] <= edges[-1]:
+            edges[-1] = max(edges[-1], span["end"] + 1)
+        else:
+            edges += [span["start"], span["end"] + 1]
     ended = content + b"\n"
-    left = b"".join(ended[start:end] for start, end in zip(edges[::2], edges[1::2]))[:-1]
-    return left, len(outer), sum(span["lines"] for span in outer)
+    parts = [ended[start:end] for start, end in pairwise([0, *edges, None])]
+    left, gone = b"".join(parts[::2]), b"".join(parts[1::2])
+    return left[:-1], len(edges) // 2, sum(1 for line in gone.split(b"\n") if line.strip())

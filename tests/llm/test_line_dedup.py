@@ -1,11 +1,12 @@
 from collections import Counter
+from itertools import accumulate, combinations, pairwise
 from unittest import mock
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cirrolake.llm import line_dedup
-from cirrolake.llm.line_dedup import line_chunks, remove_repeated_chunks
+from cirrolake.llm.line_dedup import line_chunks, passage_runs, remove_repeated_chunks
 from cirrolake.llm.queries import read_documents
 from tests.comparison import assert_same_rows
 from tests.llm.samples import (
@@ -23,16 +24,28 @@ def chunks_of(lines: list[str]) -> list[bytes]:
     return [content[start:end] for start, end, *_ in line_chunks(content)]
 
 
-def one_by_one(texts: list[list[str]]) -> list[tuple]:
-    """The result for texts without blank lines, from a set of all the chunks seen so far."""
+def passages_of(lines: list[str], words: int = 50) -> list[tuple[int, int]]:
+    """Every run of lines with more than so many words that starts and ends in a filled line."""
+    before = list(accumulate((len(line.encode().split()) for line in lines), initial=0))
+    return [
+        (first, beyond)
+        for first, beyond in combinations(range(len(before)), 2)
+        if before[beyond] - before[first] > words and lines[first].strip() and lines[beyond - 1].strip()
+    ]
+
+
+def one_by_one(texts: list[list[str]], words: int = 50) -> list[tuple]:
+    """The result for texts without blank lines, from a set of all the chunks and passages seen so far."""
     seen, rows = set(), []
     for doc_id, lines in enumerate(texts):
-        kept, removed = [], []
-        for chunk in chunks_of(lines):
-            (removed if chunk in seen else kept).append(chunk)
-            seen.add(chunk)
-        text = b"\n".join(kept).decode() if removed else "\n".join(lines)
-        rows.append((doc_id, text, len(removed), sum(chunk.count(b"\n") + 1 for chunk in removed)))
+        chunks = pairwise(accumulate((chunk.count(b"\n") + 1 for chunk in chunks_of(lines)), initial=0))
+        removed = set()
+        for first, beyond in sorted({*chunks, *passages_of(lines, words)}):
+            if tuple(lines[first:beyond]) in seen:
+                removed.update(range(first, beyond))
+            seen.add(tuple(lines[first:beyond]))
+        text = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        rows.append((doc_id, text, sum(number - 1 not in removed for number in removed), len(removed)))
     return rows
 
 
@@ -64,12 +77,12 @@ def test_each_chunk_stays_only_where_it_first_stands(any_plan):
     texts = repetitive_texts()
     expected = one_by_one(texts)
     assert_same_rows(remove_repeated_chunks(numbered(*map("\n".join, texts))), expected)
-    assert expected[0][2] == 0 and min(row[3] for row in expected[1:150]) >= 12 and expected[-2][1] == ""
+    assert expected[0][2] == 0 and min(row[3] for row in expected[1:150]) == 20 and expected[-2][1] == ""
 
 
 def test_equal_fingerprints_remove_nothing_unless_the_bytes_are_equal():
     def colliding(content, window):
-        return [(*chunk[:3], 0) for chunk in line_chunks(content, window)]
+        return [(*chunk[:2], 0) for chunk in line_chunks(content, window)]
 
     texts = repetitive_texts()
     colliding.__module__ = line_dedup.__name__
@@ -100,6 +113,37 @@ def test_a_line_of_over_fifty_words_stays_only_once_whatever_surrounds_it(any_pl
     assert_same_rows(rewritten, [(doc_id, *row) for doc_id, row in enumerate(expected)])
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.sampled_from(["", " ", "a", "b c", "d e f", "g h i j k l"]), max_size=12))
+def test_every_passage_is_covered_by_the_runs_within_it(lines):
+    content = "\n".join(lines).encode()
+    spans = [(start, end) for start, end, _ in passage_runs(content, 4)]
+    runs = [range(content.count(b"\n", 0, start), content.count(b"\n", 0, end) + 1) for start, end in spans]
+    assert all(len(content[start:end].split()) > 4 for start, end in spans)
+    for first, beyond in passages_of(lines, 4):
+        covered = {number for run in runs if first <= run.start and run.stop <= beyond for number in run}
+        assert covered >= {number for number in range(first, beyond) if lines[number].strip()}
+
+
+def test_a_passage_of_short_lines_goes_from_its_first_line_to_its_last(any_plan):
+    writer = Writer(11, "kä lo mi 猫 su ta")
+    passage = [writer.text(17), "", writer.text(1), writer.text(30), writer.text(3)]
+    surroundings = [(writer.lines(number % 7), writer.lines(number % 5)) for number in range(35)]
+    quoting = ["\n".join([*before, *passage, *after]) for before, after in surroundings]
+    expected = [(quoting[0], 0, 0), *(("\n".join(sum(around, [])), 1, 4) for around in surroundings[1:])]
+    rewritten = remove_repeated_chunks(numbered(*quoting))
+    assert_same_rows(rewritten, [(doc_id, *row) for doc_id, row in enumerate(expected)])
+
+
+def test_overlapping_and_periodic_passages_go_as_if_every_run_were_compared():
+    writer = Writer(12)
+    stock = [writer.text(words) for words in (1, 1, 1, 2, 2, 2, 3, 3, 4, 5, 7, 9)]
+    texts = [writer.chance.choices(stock, k=1 + number % 25) for number in range(120)]
+    texts += [["la"] * 40, ["tra", "li"] * 20]
+    rewritten = remove_repeated_chunks(numbered(*map("\n".join, texts)), passage_words=8)
+    assert_same_rows(rewritten, one_by_one(texts, 8))
+
+
 def test_long_lines_within_a_removed_chunk_are_counted_once():
     writer = Writer(10)
     text = "\n".join([writer.text(60), writer.text(5), writer.text(70)])
