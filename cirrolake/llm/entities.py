@@ -1,5 +1,6 @@
 """Finding personal data in a text: contact details, account numbers and the names of people."""
 
+import ipaddress
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,19 +23,40 @@ GIVEN_NAMES = {
     ("greek", "male"): "Ανδρέας Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }
 
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+TITLES = (
+    "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra "
+    "г-н г-жа господин госпожа κύριος κυρία"
+).split()
 
+# Phrases with which people give their own name.
+INTRODUCTIONS = ("my name is", "mein Name ist", "ich heiße", "je m'appelle", "me llamo", "меня зовут")
+
+# Words that open a letter. They count only before a known given name.
+GREETINGS = "Dear Hello Hi Liebe Lieber Hallo Cher Chère Bonjour Querida Querido Hola".split()
+
+# Small words within family names. They stay as they are.
+PARTICLES = "da de del della den der di du la le van von".split()
+
+# Russian family names, which take an ending for gender, number and case after the masculine form.
+_DECLINED = regex.compile(r"(?i)(\p{L}{2,}(?:ов|ев|ин))(?:а|е|у|ы|ой|ым|ых|ыми)")
+
+_HEXTET = r"[0-9a-fA-F]{1,4}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
     "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?\b",
-    "ipv6": r"(?<![\w:])(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}(?![\w:])",
+    "ipv6": (
+        rf"(?<![\w:])(?:(?:{_HEXTET}:){{7}}|(?:[23][0-9a-fA-F]{{2}}|[fF][c-fC-F][0-9a-fA-F])[0-9a-fA-F]"
+        rf"(?::{_HEXTET}){{0,5}}::(?:{_HEXTET}:){{0,5}}){_HEXTET}(?![\w:]|\.\d)"
+    ),
     "ipv4": rf"(?<!\w)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "card": r"(?<![\w+])(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?!\w|-\d)",
     "phone": (
         r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}(?:[ .-]?\(?\d\)?){7,12})(?!\w)"
+        r"|\+\d{1,3}(?:[ .-]?\(?\d\)?){7,12}"
+        r"|(?<!\d[ .,/-])(?:(?:[2-9]\d\d |0[1-9]\d{1,2}[ /-]\d?)\d{3}[ -]\d{4}|0[1-9](?:[ .]\d\d){4})"
+        r"(?![ .,/-]\d))(?!\w)"
     ),
 }
 _IDENTIFIER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
@@ -43,14 +65,23 @@ _CALLING_CODE = re.compile(r"\+(?:\d{1,3}(?=\D)|[17]|\d\d)[ .-]?")
 _GIVEN = frozenset(name for names in GIVEN_NAMES.values() for name in names)
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:\p{Lu}\p{Ll}+)?"
 _NAME_WORD = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}})\b")
+_NEXT_NAME = rf"(?:(?: (?:{'|'.join(PARTICLES)})){{0,2}}[ -]{_NAME})"
+_ANY_GIVEN = "|".join(sorted(_GIVEN))
+_ANY_CUE = "|".join(f"[{cue[0]}{cue[0].upper()}]{cue[1:]}" for cue in (*TITLES, *INTRODUCTIONS))
+_ANY_GREETING = "|".join(GREETINGS)
 _PERSON = regex.compile(
-    rf"\b(?:(?:(?:{'|'.join(TITLES)})\.? )+(?P<names>{_NAME}(?:[ -]{_NAME}){{0,2}})"
-    rf"|(?P<names>(?:{'|'.join(sorted(_GIVEN))})(?: \p{{Lu}}\.)?(?:[ -]{_NAME}){{1,2}}))\b"
+    rf"\b(?:(?:(?:{_ANY_CUE})\.? )+(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}(?P<names>{_NAME}{_NEXT_NAME}{{0,2}})"
+    rf"|(?P<names>(?:{_ANY_GIVEN})(?: \p{{Lu}}\.)?{_NEXT_NAME}{{1,2}})"
+    rf"|(?P<names>(?:{_ANY_GIVEN.upper()})(?: \p{{Lu}}\.)? \p{{Lu}}{{3,}})(?! \p{{Lu}}{{2}})"
+    rf"|(?:{_ANY_GREETING})(?= (?P<names>{_ANY_GIVEN})\b))\b"
 )
 
 # RE2 patterns that every text with such a mention matches. They spare most texts the full search.
-IDENTIFIER_SIGN = r"@|\p{Nd}\p{Nd}|\p{Nd}\.\p{Nd}\.\p{Nd}|\+\p{Nd}|:[[:xdigit:]]+:"
-PERSON_SIGN = rf"({'|'.join([*TITLES, *sorted(_GIVEN)])})\.?[ -]\p{{Lu}}"
+IDENTIFIER_SIGN = r"@|\p{Nd}\p{Nd}|\p{Nd}\.\p{Nd}\.\p{Nd}|\+\p{Nd}|:[[:xdigit:]]*:"
+PERSON_SIGN = (
+    rf"({_ANY_CUE}|{_ANY_GREETING}|{_ANY_GIVEN}|{_ANY_GIVEN.upper()})\.?[ -]"
+    rf"(({'|'.join(PARTICLES)})[ -])*\p{{Lu}}"
+)
 
 
 class Mention(NamedTuple):
@@ -72,20 +103,37 @@ def _identifiers(text: str) -> Iterator[Mention]:
         kind, (start, end) = match.lastgroup, match.span()
         if kind == "phone" and (code := _CALLING_CODE.match(match[0])):
             start += code.end()
-        written = text[start:end]
-        is_address = kind in ("email", "ipv4", "ipv6")
-        value = written.lower() if is_address else "".join(filter(str.isalnum, written))
-        if kind != "iban" or iban_remainder(value) == 1:
+        if value := _identified(kind, text[start:end]):
             yield Mention(start, end, kind, value)
 
 
+def _identified(kind: str, written: str) -> str | None:
+    """The one spelling of an identifier that all its formats share, or nothing if it is not valid."""
+    if kind == "ipv6":
+        try:
+            groups = ipaddress.IPv6Address(written).exploded.split(":")
+        except ipaddress.AddressValueError:
+            return None
+        return ":".join(f"{int(group, 16):x}" for group in groups)
+    value = written.lower() if kind in ("email", "ipv4") else "".join(filter(str.isalnum, written))
+    return value if kind != "iban" or iban_remainder(value) == 1 else None
+
+
+def _undeclined(word: str) -> str:
+    """A name without its ending for gender and case, so that all its forms are one entity."""
+    declined = word.capitalize() not in _GIVEN and _DECLINED.fullmatch(word)
+    return declined[1] if declined else word
+
+
 def _names(text: str) -> Iterator[Mention]:
-    """Each word of a name that follows a title or starts with a given name, wherever the text has it."""
+    """Each word of a name that follows a cue or starts with a given name, wherever the text has it."""
     people = (match["names"] for match in _PERSON.finditer(text))
-    introduced = {word.capitalize() for person in people for word in _NAME_WORD.findall(person)}
+    introduced = {_undeclined(word).capitalize() for person in people for word in _NAME_WORD.findall(person)}
     for match in _NAME_WORD.finditer(text) if introduced else ():
-        if (name := match[0].capitalize()) in introduced:
-            yield Mention(*match.span(), "given_name" if name in _GIVEN else "name", name)
+        stem = _undeclined(match[0])
+        if (name := stem.capitalize()) in introduced:
+            kind = "given_name" if name in _GIVEN else "name"
+            yield Mention(match.start(), match.start() + len(stem), kind, name)
 
 
 def find_mentions(text: str, identifiers: bool = True, names: bool = True) -> list[Mention]:

@@ -64,9 +64,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: the ``kind``, ``start`` and ``end`` of each in the new text.
 
     Covered are e-mail and IP addresses, phone, card, bank account and social security numbers, and
-    names that follow a title or start with a known given name. Every mention of an entity, in any
-    format, gets the same surrogate in that format, and a person's name is followed through the
-    document where it stands alone. The rest of a text stays as it is, and a null text stays null.
+    names that follow a title or an introduction, or start with a known given name. Every mention of an
+    entity, in any format, gets the same surrogate in that format. A person's name is followed through
+    the document where it stands alone, and a Russian family name through its declined forms. The rest
+    of a text stays as it is, and a null text stays null.
     """
     if not key:
         raise ValueError("surrogates need a secret key")

@@ -2,7 +2,6 @@
 
 import hmac
 import itertools
-import string
 import unicodedata
 from collections.abc import Iterator, Sequence
 
@@ -73,6 +72,19 @@ def _given_name(key: bytes, name: str) -> str:
     return ring[(ring.index(name) + 1) % len(ring)]
 
 
+def _hextet(draws: _Draws, group: str) -> str:
+    """A group of an IPv6 address with as many digits. Zero stays, so an address can be shortened alike."""
+    return group if group == "0" else f"{draws.choose(range(16 ** (len(group) - 1), 16 ** len(group))):x}"
+
+
+def _ipv6_like(written: str, stand_in: str) -> str:
+    """An address with the padding and the left-out zeros of another, if it has as many zeros."""
+    groups, drawn = written.split(":"), [group for group in stand_in.split(":") if group != "0"]
+    if len(drawn) != sum(1 for group in groups if group.strip("0")):
+        return stand_in
+    return ":".join(drawn.pop(0).zfill(len(group)) if group.strip("0") else group for group in groups)
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The stand-in for an entity. Each ``attempt`` draws a new one."""
     draws, extra = _Draws(key, kind, value, attempt), max(attempt - PLAIN_ATTEMPTS + 1, 0)
@@ -92,7 +104,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             octets = (range(256) if extra else same_width[len(octet)] for octet in value.split("."))
             return ".".join(str(draws.choose(options)) for options in octets)
         case "ipv6":
-            return "".join(each if each == ":" else draws.choose(string.hexdigits[:16]) for each in value)
+            return ":".join(_hextet(draws, "ffff" if extra else group) for group in value.split(":"))
         case "card":
             body = value[0] + draws.like(value[1:-1] + "0" * extra)
             return body + str((luhn_remainder(value) - luhn_remainder(body + "0")) % 10)
@@ -100,12 +112,14 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             account = draws.like(value[4:] + "0" * extra).upper()
             return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}"
         case _:
-            lead = value[0] if value[0] == "0" else draws.choose("2345678")
-            return lead + draws.like(value[1:] + "0" * extra)
+            trunk = "0" if value[0] == "0" else ""
+            return trunk + draws.choose("2345678") + draws.like(value[len(trunk) + 1 :] + "0" * extra)
 
 
 def in_format_of(written: str, kind: str, stand_in: str) -> str:
     """A surrogate with the case and the separators of the mention that it replaces."""
+    if kind == "ipv6":
+        stand_in = _ipv6_like(written, stand_in)
     if kind in ("given_name", "name", "ipv4", "ipv6"):
         return stand_in.upper() if written.isupper() else stand_in
     if kind == "email":

@@ -1,5 +1,6 @@
 """All people, addresses, numbers and keys here are made up for the tests."""
 
+import ipaddress
 import re
 import unicodedata
 
@@ -17,6 +18,9 @@ IDENTIFIERS = [
     ("email", "Jo.Doe+7@mail.example.org"),
     ("email", "иван@почта.рф"),
     ("phone", "(202) 555-0143"),
+    ("phone", "202 555 0143"),
+    ("phone", "020 7946 0958"),
+    ("phone", "01 99 00 12 34"),
     ("card", "4111 1111 1111 1111"),
     ("card", "9807915762804490"),
     ("ssn", "078-05-1120"),
@@ -51,6 +55,43 @@ def test_other_numbers_are_no_personal_data(text):
     assert find_mentions(text) == []
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "std::vector, a::b and dead::beef",
+        "2001:1:2:3:4:5::6:7:8:9",
+        "rows 100 200 300 4000 500 and 01 02 03 04 05 06",
+        "Dear Customer, Hello World. My name is on the list.",
+        "PAUL AND THE BAND",
+    ],
+)
+def test_code_tables_and_greetings_without_a_name_stay(text):
+    assert find_mentions(text) == []
+
+
+def test_a_shortened_address_is_the_same_entity_as_its_long_forms():
+    forms = ["2001:db8::42:8329", "2001:db8:0:0:0:0:42:8329", "2001:0DB8:0000:0000:0000:0000:0042:8329"]
+    *stand_ins, local, zeros = rewritten(*forms, "fe80::1", "0:0:0:0:0:0:0:0")
+    (address,) = set(map(ipaddress.ip_address, stand_ins))
+    assert address != ipaddress.ip_address(forms[0]) and int(ipaddress.ip_address(zeros)) > 0
+    assert [re.sub(r"\w", "x", each) for each in stand_ins] == [re.sub(r"\w", "x", each) for each in forms]
+    assert re.fullmatch(r"(?!fe80::1)\w{4}::\w", local)
+
+
+def test_names_are_found_after_cues_around_particles_and_in_capitals():
+    cases = {
+        "My name is Ingrid Holm. Ask Holm.": r"My name is (?!Ingrid)\w+ (?!Holm)(\w+)\. Ask \1\.",
+        "Dear Olivia, thanks": r"Dear (?!Olivia)[A-Z][a-z]+, thanks",
+        "Dear Olivia Lund": r"Dear (?!Olivia)\w+ (?!Lund)\w+",
+        "JOHN Q. SMITH signed": r"(?!JOHN)[A-Z]+ Q\. (?!SMITH)[A-Z]{5} signed",
+        "Mr. van der Berg": r"Mr\. van der (?!Berg)[A-Z][a-z]{3}",
+        "Maria de la Cruz": r"(?!Maria)\w+ de la (?!Cruz)[A-Z][a-z]{3}",
+        "г-жа Петрова и Петров, о Петровой": r"г-жа (?!Петров)([А-Я][а-я]{3}ов)а и \1, о \1ой",
+    }
+    for text, pattern in zip(rewritten(*cases), cases.values(), strict=True):
+        assert re.fullmatch(pattern, text)
+
+
 def test_check_digits_stay_right():
     assert all(luhn_remainder(surrogate(KEY, "card", "4111111111111111", n)) == 0 for n in range(8))
     assert all(iban_remainder(surrogate(KEY, "iban", "GB82WEST12345698765432", n)) == 1 for n in range(8))
