@@ -157,7 +157,8 @@ def _suspects(texts: DataFrame, window: int, least_uses: int, passage_words: int
 
     chunked = with_text_measures(texts, chunk, _CHUNKS, _SLICE_BYTES)
     chunks = pin(chunked.select("key", "doc_id", F.inline("chunks")))
-    firsts = _first_uses(chunks, "fingerprint", least_uses)
+    # The repeats of a row share their places, so they can only sway a bar above two.
+    firsts = _first_uses(chunks.distinct() if least_uses > 2 else chunks, "fingerprint", least_uses)
     pair = F.array(_place(), "first")
     outermost = F.concat(F.min_by(pair, F.struct("start", "end")), F.max_by(pair, F.struct("end", "start")))
     cells = _later_uses(chunks, firsts, "fingerprint").groupBy("key", "cell").agg(outermost.alias("places"))

@@ -98,6 +98,12 @@ def test_white_space_around_a_chunk_stays_and_rare_chunks_can_be_spared():
     assert_same_rows(remove_repeated_chunks(docs, least_uses=4).select("doc_id", "text"), docs)
 
 
+def test_a_repeated_row_counts_as_one_use():
+    docs = documents([(1, "a\nb")] * 3 + [(2, "a\nb")] * 2)
+    assert_same_rows(remove_repeated_chunks(docs), [(1, "a\nb", 0, 0)] * 3 + [(2, "", 1, 2)] * 2)
+    assert_same_rows(remove_repeated_chunks(docs, least_uses=3).select("doc_id", "text"), docs)
+
+
 def test_a_line_of_over_fifty_words_stays_only_once_whatever_surrounds_it(any_plan):
     writer = Writer(9, "kä lo mi 猫 su ta")
     passage, shorter = writer.text(51), writer.text(50) + " "
