@@ -48,7 +48,12 @@ def lookup(
 
 def with_salt(rows: DataFrame, on: Sequence[str], name: str) -> DataFrame:
     """Add a column that splits each crowded key into many values, and is 0 for nearly all other keys."""
-    return rows.withColumn(name, F.pmod(_row_hash(rows), _salt_count(rows, F.xxhash64(*on), F.lit(1))))
+    return rows.withColumn(name, F.pmod(_row_hash(rows), salts_per_key(rows, on)))
+
+
+def salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Into how many values :func:`with_salt` splits each row's key."""
+    return _salt_count(rows, F.xxhash64(*on), F.lit(1))
 
 
 def _salt_count(counted: DataFrame, key_hash: Column, weight: Column) -> Column:
