@@ -12,13 +12,13 @@ from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrolake.llm.frames import costly_udf, map_batches, row_key, unused_name, with_note, with_text_measures
 from cirrolake.llm.words import sliced
-from cirrolake.operators.lookup import lookup
-from cirrolake.sources.scratch import pin, unpin
+from cirrolake.operators.lookup import lookup, salts_per_key, with_salt
+from cirrolake.sources.scratch import pin, pinned, unpin
 
 ROLLING_LINES = 2
 PASSAGE_WORDS = 50
@@ -109,9 +109,8 @@ def remove_repeated_chunks(
     texts = docs.select(row_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     suspects = _suspects(texts, window, least_uses, passage_words)
     uses = pin(_with_content(texts, suspects))
-    firsts = _first_uses(uses, "content", 2)
-    removals = pin(_spans_by_document(_later_uses(uses, firsts, "content")))
-    unpin(suspects, uses, firsts)
+    removals = _removals(uses)
+    unpin(suspects, uses)
 
     spans = unused_name(docs, "spans")
     rewrite = costly_udf(_rewrite, "text string, chunks long, lines long")
@@ -129,14 +128,21 @@ def _place() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "start", "end")
 
 
-def _first_uses(chunks: DataFrame, identity: str, least_uses: int) -> DataFrame:
-    """A pinned table of each ``identity`` with enough ``uses``, and the place of the ``first``."""
-    counted = chunks.groupBy(identity).agg(F.min(_place()).alias("first"), F.count("*").alias("uses"))
-    return pin(counted.where(F.col("uses") >= least_uses))
+def _removals(uses: DataFrame) -> DataFrame:
+    """A pinned table of each document's spans whose ``content`` also stands in an earlier place.
 
+    The bytes are shuffled once. A crowded content is split by a salt, and only the first use under
+    each salt goes on to a second comparison.
+    """
+
+    def is_later(*group: str) -> Column:
+        return F.dense_rank().over(Window.partitionBy(*group).orderBy(_place())) > 1
 
-def _later_uses(chunks: DataFrame, firsts: DataFrame, identity: str) -> DataFrame:
-    return lookup(chunks, firsts, [identity], demand="uses").where(_place() != F.col("first"))
+    salted = with_salt(uses, ["content"], "salt").withColumn("split", salts_per_key(uses, ["content"]) > 1)
+    compared = salted.withColumn("later", is_later("content", "salt")).where(F.col("later") | F.col("split"))
+    with pinned(compared.withColumn("content", F.when(~F.col("later"), F.col("content")))) as stored:
+        rechecked = stored.where(~F.col("later")).withColumn("later", is_later("content"))
+        return pin(_spans_by_document(stored.union(rechecked).where("later")))
 
 
 def _spans_by_document(chunks: DataFrame) -> DataFrame:
@@ -158,17 +164,20 @@ def _suspects(texts: DataFrame, window: int, least_uses: int, passage_words: int
     chunked = with_text_measures(texts, chunk, _CHUNKS, _SLICE_BYTES)
     chunks = pin(chunked.select("key", "doc_id", F.inline("chunks")))
     # The repeats of a row share their places, so they can only sway a bar above two.
-    firsts = _first_uses(chunks.distinct() if least_uses > 2 else chunks, "fingerprint", least_uses)
+    places = chunks.distinct() if least_uses > 2 else chunks
+    counted = places.groupBy("fingerprint").agg(F.min(_place()).alias("first"), F.count("*").alias("uses"))
+    firsts = pin(counted.where(F.col("uses") >= least_uses))
+    repeats = lookup(chunks, firsts, ["fingerprint"], demand="uses").where(_place() != F.col("first"))
     pair = F.array(_place(), "first")
     outermost = F.concat(F.min_by(pair, F.struct("start", "end")), F.max_by(pair, F.struct("end", "start")))
-    cells = _later_uses(chunks, firsts, "fingerprint").groupBy("key", "cell").agg(outermost.alias("places"))
+    cells = repeats.groupBy("key", "cell").agg(outermost.alias("places"))
     suspects = pin(_spans_by_document(cells.select(F.inline("places"))))
     unpin(chunks, firsts)
     return suspects
 
 
 def _with_content(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Each suspect chunk once, with its bytes as ``content``."""
+    """Each suspect span with its bytes as ``content``."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -181,7 +190,7 @@ def _with_content(texts: DataFrame, suspects: DataFrame) -> DataFrame:
 
     noted = with_note(texts, F.col("key"), suspects, "spans").dropna(subset="spans")
     schema = "key long, doc_id long, start long, end long, content binary"
-    return map_batches(noted, cut_out, schema).distinct()
+    return map_batches(noted, cut_out, schema)
 
 
 def _rewrite(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -104,6 +104,11 @@ def test_a_repeated_row_counts_as_one_use():
     assert_same_rows(remove_repeated_chunks(docs, least_uses=3).select("doc_id", "text"), docs)
 
 
+def test_one_of_a_crowd_of_copies_stays(any_plan):
+    rewritten = remove_repeated_chunks(numbered(*["a\nb"] * 3000))
+    assert_same_rows(rewritten, [(0, "a\nb", 0, 0), *((doc_id, "", 1, 2) for doc_id in range(1, 3000))])
+
+
 def test_a_line_of_over_fifty_words_stays_only_once_whatever_surrounds_it(any_plan):
     writer = Writer(9, "kä lo mi 猫 su ta")
     passage, shorter = writer.text(51), writer.text(50) + " "
