@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cirrolake.llm.frames import map_batches, row_key, sample_of, unused_name, with_note
 from cirrolake.llm.latent import (
+    TERMS,
     TILE_WORDS,
     LatentSpace,
     Passages,
@@ -35,6 +36,7 @@ _MATCH_SCHEMA = (
 )
 _ANSWER_AT_END = r"(?is)^(.*\S)\s+answer\s*:\s*(\S.*)$"
 _BLOCK_SCORES = 1 << 21
+_BLOCK_PAIRS = 1 << 11
 _ANSWER_TILES = 4
 _SAMPLED_PASSAGES_PER_TEXT = 4
 _PASSAGES_PER_TASK = 5000
@@ -91,14 +93,22 @@ class BenchmarkIndex:
         self.items, self.space = items, space
         hashes, words = word_hashes(answers)
         self.answers = [each.tobytes() for each in np.split(hashes, np.cumsum(words.counts())[:-1])]
-        self.lengths = tfidf_lengths(items.terms(), space.idf)
+        self.has_answer = (words.counts() > 0)[items.owner]
+        terms = items.terms()
+        self.lengths, self.sizes = tfidf_lengths(terms, space.idf), np.count_nonzero(terms, axis=1)
+        # The benchmark's terms are numbered from 1. The padding and all other terms have the code 0.
+        self.vocabulary, self.code_of = sorted_distinct(terms[terms > 0]), np.zeros(TERMS, np.int32)
+        self.code_of[self.vocabulary] = np.arange(1, len(self.vocabulary) + 1)
+        self.codes = self.code_of[terms]
         projected = space.project(items)
         # Scaled so that a passage has the cosine 1 with itself, however much of it the space keeps.
         kept = np.maximum(np.square(projected).sum(axis=1), 1e-6)
         self.directions = (projected * (self.lengths / kept)[:, None]).T
 
-    def candidates(self, passages: Passages, least_cosine: float) -> Iterator[tuple[int, int, float]]:
-        """Each passage and benchmark passage that are near, with their cosine.
+    def candidates(
+        self, passages: Passages, least_cosine: float, rule: Confirmation
+    ) -> Iterator[tuple[int, int, float]]:
+        """Each passage and benchmark passage that are near and may meet the rule, with their cosine.
 
         The bar falls where the benchmark passage is the shorter, to the same share of the best
         cosine that a passage holding all of it could have.
@@ -111,8 +121,28 @@ class BenchmarkIndex:
             lowest_bar = least_cosine * np.minimum(self.lengths.min() / own[:, 0], 1)
             near = np.flatnonzero(cosines.max(axis=1) >= lowest_bar)
             bars = least_cosine * np.minimum(self.lengths / own[near], 1)
-            for row, item_passage in np.argwhere(cosines[near] >= bars).tolist():
-                yield first + near[row], item_passage, min(float(cosines[near[row], item_passage]), 1.0)
+            cells = np.flatnonzero(cosines[near] >= bars)
+            for start in range(0, len(cells), _BLOCK_PAIRS):
+                places, item_passages = np.divmod(cells[start : start + _BLOCK_PAIRS], len(self.lengths))
+                kept = self.may_confirm(passages, first + near[places], item_passages, rule)
+                for row, item_passage in zip(near[places[kept]].tolist(), item_passages[kept].tolist()):
+                    yield first + row, item_passage, min(float(cosines[row, item_passage]), 1.0)
+
+    def may_confirm(
+        self, passages: Passages, chosen: np.ndarray, item_passages: np.ndarray, rule: Confirmation
+    ) -> np.ndarray:
+        """Whether each chosen passage shares enough words with its benchmark passage, in any order.
+
+        No common subsequence is longer than that count, so this rejects no pair that can be confirmed.
+        """
+        distinct, rows = np.unique(chosen, return_inverse=True)
+        held = np.zeros((len(distinct), len(self.vocabulary) + 1), bool)
+        np.put_along_axis(held, self.code_of[passages.terms_around(distinct)], True, axis=1)
+        held[:, 0] = False
+        shared = held.take(rows[:, None] * held.shape[1] + self.codes[item_passages]).sum(axis=1)
+        lowest_share, sizes = min(rule.share_with_answer, rule.least_share), self.sizes[item_passages]
+        shares = np.where(self.has_answer[item_passages], lowest_share, rule.least_share)
+        return shared >= np.maximum(shares * sizes, np.minimum(rule.least_words, sizes))
 
     def confirm(
         self, passages: Passages, passage: int, item_passage: int, rule: Confirmation
@@ -129,7 +159,7 @@ class BenchmarkIndex:
         fewest = min(rule.least_words, len(wanted) if answered else max(len(wanted), rule.least_words // 2))
         if common < max(share * len(wanted), fewest):
             return None
-        weights = np.sqrt(self.space.idf[terms_of(wanted)])
+        weights = self.space.idf[terms_of(wanted)]
         found = np.isin(wanted, np.array(around, wanted.dtype))
         return (common / len(wanted), answered) if weights[found].sum() >= share * weights.sum() else None
 
@@ -230,7 +260,7 @@ def _search(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             passages, best = Passages.of(batch["text"]), {}
-            for passage, item_passage, cosine in index.candidates(passages, retrieval.least_cosine):
+            for passage, item_passage, cosine in index.candidates(passages, retrieval.least_cosine, rule):
                 pair = owner, _ = passages.owner[passage], index.items.owner[item_passage]
                 verdict = index.confirm(passages, passage, item_passage, rule)
                 if verdict and (pair not in best or (*verdict, cosine) > best[pair][:3]):

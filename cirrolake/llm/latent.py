@@ -66,6 +66,12 @@ class Passages:
         tiles = terms_of(self.tiles).astype(np.int32)
         return np.hstack([tiles[self.first_tile], tiles[self.first_tile + 1]])
 
+    def terms_around(self, passages: np.ndarray) -> np.ndarray:
+        """One row per given passage: its terms and a tile's on each side. A text's outer tiles repeat."""
+        first, owner = self.first_tile[passages, None], self.owner[passages, None]
+        tiles = np.clip(first + np.arange(-1, 3), self.edges[owner], self.edges[owner + 1] - 1)
+        return terms_of(self.tiles[tiles]).reshape(-1, 4 * TILE_WORDS)
+
     def words(self, passage: int, before: int = 0, after: int = 0) -> np.ndarray:
         """A passage's word hashes, with those of so many more tiles of its text on each side."""
         first, owner = self.first_tile[passage], self.owner[passage]
@@ -75,11 +81,7 @@ class Passages:
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every term over all documents, squared. The padding weighs nothing.
-
-    Without the square, the function words of a language that few documents are in would be enough
-    to bring any two of its short passages near each other.
-    """
+    """The smoothed IDF of every term over all documents. The padding weighs nothing."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in sliced(batches):
@@ -91,7 +93,7 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
             yield counts
 
     holders = sum_arrays(docs.select("text"), frequencies, (TERMS,))
-    idf = np.square(np.log((1 + holders[0]) / (1 + holders)) + 1)
+    idf = np.log((1 + holders[0]) / (1 + holders)) + 1
     idf[0] = 0
     return idf.astype(np.float32)
 

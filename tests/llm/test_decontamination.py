@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,6 +8,8 @@ from hypothesis import strategies as st
 
 from cirrolake.llm import latent
 from cirrolake.llm.decontamination import (
+    BenchmarkIndex,
+    Confirmation,
     Retrieval,
     benchmark_matches,
     common_subsequence_length,
@@ -81,6 +85,40 @@ def test_the_candidate_search_finds_what_checking_every_pair_finds():
     assert len(every_pair) > 150 and searched <= every_pair and len(searched) >= 0.95 * len(every_pair)
 
 
+def test_items_with_their_rarest_words_swapped_are_found_as_by_checking_every_pair():
+    writer = Writer(15)
+    items = [writer.text(20 + number % 40) for number in range(100)]
+    others = [writer.text(200) for _ in range(1000)]
+    holders = Counter(word for text in others for word in set(text.split()))
+
+    # The rewordings are made up for the test: new names stand for the rarest sixth of an item's words.
+    def reworded(number: int, item: str) -> str:
+        words = item.split()
+        for place in sorted(range(len(words)), key=lambda place: holders[words[place]])[: len(words) // 6]:
+            words[place] = f"name{number}x{place}"
+        return " ".join([writer.text(number), *words, writer.text(30)])
+
+    docs = numbered(*[reworded(*each) for each in enumerate(items)], *others)
+    benchmark = frame(enumerate(items), ITEMS)
+    every_pair = pairs(benchmark_matches(docs, benchmark, retrieval=Retrieval(least_cosine=-1e9)))
+    searched = pairs(benchmark_matches(docs, benchmark))
+    assert len(every_pair) > 80 and searched <= every_pair and len(searched) >= 0.95 * len(every_pair)
+
+
+@pytest.mark.parametrize("answer", ["", "ka"], ids=["unanswered", "answered"])
+def test_the_count_of_shared_words_rejects_most_pairs_but_none_that_is_confirmed(answer):
+    writer = Writer(16)
+    items = [writer.text(words) for words in range(1, 61, 2)]
+    edited = [writer.edited(item, item.count(" ") // part) for item in items for part in (2, 3, 9)]
+    passages = latent.Passages.of(pa.array([f"{writer.text(at)} {text}" for at, text in enumerate(edited)]))
+    space = latent.LatentSpace(np.ones(latent.TERMS), np.zeros(latent.TERMS, np.int32), np.zeros((1, 1)))
+    index = BenchmarkIndex(latent.Passages.of(pa.array(items)), pa.array([answer] * len(items)), space)
+    every_pair = np.indices((len(passages.owner), len(index.lengths))).reshape(2, -1)
+    confirmed = np.array([bool(index.confirm(passages, *pair, Confirmation())) for pair in every_pair.T])
+    kept = index.may_confirm(passages, *every_pair, Confirmation())
+    assert confirmed.sum() > 100 and kept[confirmed].all() and kept.mean() < 0.5
+
+
 def test_an_item_in_most_documents_is_still_found_but_not_in_another_order():
     writer = Writer(12)
     item = writer.text(30)
