@@ -2,11 +2,12 @@
 
 Every passage of every document is projected into a latent space and compared by cosine with the
 benchmark's passages. A candidate is confirmed by the longest common subsequence of the words, and
-less of that is needed where the item's answer follows.
+less of that is needed where the item's answer follows. A quotation of part of an item can be too
+short for either step, so long unbroken runs of an item's words are looked up exactly as well.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -67,11 +68,14 @@ class Confirmation:
     words found must carry that share of its IDF weight. If the answer follows, ``share_with_answer``
     is enough. Either way ``least_words`` are needed, or all of a passage that has fewer. One of under
     half that many words tells nothing without its answer.
+
+    An unbroken run of ``run_words`` words from anywhere in an item is enough by itself, at any cosine.
     """
 
     least_share: float = 0.6
     share_with_answer: float = 0.4
     least_words: int = 8
+    run_words: int = 13
 
 
 def common_subsequence_length(first: list[int], second: list[int]) -> int:
@@ -86,6 +90,28 @@ def common_subsequence_length(first: list[int], second: list[int]) -> int:
     return len(first) - unmatched.bit_count()
 
 
+class RunIndex:
+    """The unbroken runs of ``width`` words in a benchmark's items, by their 64-bit hashes."""
+
+    def __init__(self, items: Passages, width: int):
+        runs = np.unique(np.rec.fromarrays(items.runs(width), names="hash, passage"))
+        self.width, self.hashes, self.item_passages = width, runs["hash"].copy(), runs["passage"].copy()
+        # Most runs of a corpus fall in an empty bucket, which spares them the binary search.
+        self.filled = np.bincount(terms_of(self.hashes), minlength=TERMS) > 0
+
+    def quotations(self, passages: Passages) -> set[tuple[int, int]]:
+        """Each passage and benchmark passage in which the same run starts."""
+        hashes, starts_in = passages.runs(self.width)
+        suspects = np.flatnonzero(self.filled[terms_of(hashes)])
+        firsts, ends = (np.searchsorted(self.hashes, hashes[suspects], side) for side in ("left", "right"))
+        hits = np.column_stack([starts_in[suspects], firsts, ends])[firsts < ends]
+        return {
+            (int(passage), item_passage)
+            for passage, first, end in hits
+            for item_passage in self.item_passages[first:end].tolist()
+        }
+
+
 class BenchmarkIndex:
     """One block of a benchmark in its latent space."""
 
@@ -106,15 +132,18 @@ class BenchmarkIndex:
         self.directions = (projected * (self.lengths / kept)[:, None]).T
 
     def candidates(
-        self, passages: Passages, least_cosine: float, rule: Confirmation
+        self, passages: Passages, least_cosine: float, rule: Confirmation, quoted: Iterable[tuple[int, int]]
     ) -> Iterator[tuple[int, int, float]]:
         """Each passage and benchmark passage that are near and may meet the rule, with their cosine.
 
         The bar falls where the benchmark passage is the shorter, to the same share of the best
-        cosine that a passage holding all of it could have.
+        cosine that a passage holding all of it could have. The ``quoted`` pairs have no bar.
         """
         lengths = tfidf_lengths(passages.terms(), self.space.idf)[:, None]
         projected = self.space.project(passages) / lengths
+        for passage, item_passage in quoted:
+            cosine = projected[passage] @ self.directions[:, item_passage]
+            yield passage, item_passage, min(float(cosine), 1.0)
         rows = max(_BLOCK_SCORES // len(self.lengths), 1)
         for first in range(0, len(projected), rows):
             cosines, own = projected[first : first + rows] @ self.directions, lengths[first : first + rows]
@@ -145,9 +174,12 @@ class BenchmarkIndex:
         return shared >= np.maximum(shares * sizes, np.minimum(rule.least_words, sizes))
 
     def confirm(
-        self, passages: Passages, passage: int, item_passage: int, rule: Confirmation
+        self, passages: Passages, passage: int, item_passage: int, rule: Confirmation, quoted: bool = False
     ) -> tuple[float, bool] | None:
-        """The share of the benchmark passage found in order and whether the answer follows, if enough."""
+        """The share of the benchmark passage found in order and whether the answer follows, if enough.
+
+        Any share is enough for a ``quoted`` pair.
+        """
         wanted, around = self.items.words(item_passage), passages.words(passage, 1, 1).tolist()
         item = self.items.owner[item_passage]
         answer = self.answers[item]
@@ -156,6 +188,8 @@ class BenchmarkIndex:
         answered = bool(answer) and answer in passages.words(passage, 0, reach).tobytes()
         share = rule.share_with_answer if answered else rule.least_share
         common = common_subsequence_length(wanted.tolist(), around)
+        if quoted:
+            return common / len(wanted), answered
         fewest = min(rule.least_words, len(wanted) if answered else max(len(wanted), rule.least_words // 2))
         if common < max(share * len(wanted), fewest):
             return None
@@ -258,11 +292,15 @@ def _search(
     texts: DataFrame, index: BenchmarkIndex, item_ids: pa.Array, retrieval: Retrieval, rule: Confirmation
 ) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = RunIndex(index.items, rule.run_words)
         for batch in sliced(batches):
             passages, best = Passages.of(batch["text"]), {}
-            for passage, item_passage, cosine in index.candidates(passages, retrieval.least_cosine, rule):
+            quoted = runs.quotations(passages)
+            candidates = index.candidates(passages, retrieval.least_cosine, rule, sorted(quoted))
+            for passage, item_passage, cosine in candidates:
                 pair = owner, _ = passages.owner[passage], index.items.owner[item_passage]
-                verdict = index.confirm(passages, passage, item_passage, rule)
+                is_quoted = (passage, item_passage) in quoted
+                verdict = index.confirm(passages, passage, item_passage, rule, is_quoted)
                 if verdict and (pair not in best or (*verdict, cosine) > best[pair][:3]):
                     first_word = (passages.first_tile[passage] - passages.edges[owner]) * TILE_WORDS
                     best[pair] = (*verdict, cosine, first_word)

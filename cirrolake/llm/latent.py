@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cirrolake.llm.frames import sum_arrays
-from cirrolake.llm.words import Words, as_numpy, sliced, sorted_distinct
+from cirrolake.llm.words import Words, as_numpy, sliced, sorted_distinct, window_hashes
 
 # A passage is two consecutive tiles of a text, so neighbouring passages overlap by half.
 TILE_WORDS = 16
@@ -79,6 +79,15 @@ class Passages:
         tiles = self.tiles[start:end]
         return tiles[tiles != 0]
 
+    def runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each run of ``width`` words within a text, and the last passage it starts in."""
+        words = self.tiles.ravel()
+        hashes = window_hashes(words, width)
+        by_tile = np.searchsorted(self.first_tile, np.arange(len(self.tiles)), "right").astype(np.int32) - 1
+        owners = np.repeat(self.owner[by_tile].astype(np.int32), TILE_WORDS)
+        whole = (words[width - 1 :] != 0) & (owners[: len(hashes)] == owners[width - 1 :])
+        return hashes[whole], np.repeat(by_tile, TILE_WORDS)[: len(hashes)][whole]
+
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """The smoothed IDF of every term over all documents. The padding weighs nothing."""

@@ -11,6 +11,7 @@ from cirrolake.llm.decontamination import (
     BenchmarkIndex,
     Confirmation,
     Retrieval,
+    RunIndex,
     benchmark_matches,
     common_subsequence_length,
     drop_contaminated,
@@ -119,6 +120,35 @@ def test_the_count_of_shared_words_rejects_most_pairs_but_none_that_is_confirmed
     assert confirmed.sum() > 100 and kept[confirmed].all() and kept.mean() < 0.5
 
 
+def test_thirteen_words_in_a_row_are_found_from_the_start_to_the_end_of_long_items():
+    writer = Writer(17)
+    items = [writer.words(count) for count in (32, 38, 48, 59, 100)]
+    excerpts = [
+        (item_id, " ".join(words[start : start + 13]))
+        for item_id, words in enumerate(items)
+        for start in range(len(words) - 12)
+    ]
+    texts = [
+        f"{writer.text(number % 37)} {excerpt} {writer.text(number % 3 * 20)}"
+        for number, (_, excerpt) in enumerate(excerpts)
+    ]
+    docs = numbered(*texts, *[writer.text(200) for _ in range(200)])
+    matches = benchmark_matches(docs, frame(enumerate(map(" ".join, items)), ITEMS))
+    assert pairs(matches) == {(number, item_id) for number, (item_id, _) in enumerate(excerpts)}
+
+
+def test_a_run_that_is_short_broken_or_spread_over_two_texts_is_no_quotation():
+    def passages(*texts: list[str]) -> latent.Passages:
+        return latent.Passages.of(pa.array([" ".join(words) for words in texts]))
+
+    asked, other = [f"asked{number}" for number in range(64)], Writer(18).words(25)
+    runs = RunIndex(passages(asked[:32], asked[32:]), Confirmation().run_words)
+    assert runs.quotations(passages(asked[:13], asked[-13:])) == {(0, 0), (1, 1)}
+    assert not runs.quotations(passages(asked[:12], [*asked[:7], "ka", *asked[7:14]], asked[25:39]))
+    assert not runs.quotations(passages(other + asked[:7], asked[7:14] + other))
+    assert not runs.quotations(passages([]))
+
+
 def test_an_item_in_most_documents_is_still_found_but_not_in_another_order():
     writer = Writer(12)
     item = writer.text(30)
