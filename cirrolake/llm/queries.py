@@ -146,7 +146,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     base = F.filter("secrets", lambda span: span.kind != ENTROPY)
-    return with_secrets(read_documents(spark, data_dir)).select(
+    return with_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(count(pattern.kind) for pattern in BASE_PATTERNS),
         F.sha2(_listed(base), 256).alias("base_sha256"),

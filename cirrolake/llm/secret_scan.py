@@ -96,13 +96,13 @@ def _span(secret: Column, end: Column, rank: int, kind: str, bits: Column) -> Co
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
-def _pattern_spans(text: Column, pattern: Pattern, rank: int) -> Column:
+def _pattern_spans(text: Column, pattern: Pattern, rank: int, whole_matches: bool) -> Column:
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group)
-        return _span(secret, end, rank, pattern.kind, F.lit(None).cast("double"))
+        found = _span(match if whole_matches else secret, end, rank, pattern.kind, F.lit(None).cast("double"))
+        return F.when(F.length(secret) >= pattern.least_length, found)
 
-    spans = _map_matches(text, pattern.regex, span)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= pattern.least_length)
+    return F.filter(_map_matches(text, pattern.regex, span), lambda found: found.isNotNull())
 
 
 def peak_entropy(candidate: Column, alphabet: str) -> Column:
@@ -154,7 +154,10 @@ def _entropy_spans(text: Column, allow_list: Sequence[str], rank: int) -> Column
 
 
 def with_secrets(
-    docs: DataFrame, patterns: Sequence[Pattern] = BASE_PATTERNS, allow_list: Sequence[str] = ALLOW_LIST
+    docs: DataFrame,
+    patterns: Sequence[Pattern] = BASE_PATTERNS,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: an array of ``kind``, ``start``, ``end`` and ``bits``, empty for a null text.
 
@@ -163,10 +166,13 @@ def with_secrets(
     and is reported whole, as kind ``entropy``, if any window reaches the bar of its character class.
     The regexes of ``allow_list`` suppress such candidates, but never a pattern's match. Spans are
     ordered by start, then as the patterns are listed, with entropy last.
+
+    A pattern's span covers the secret alone or, with ``whole_matches``, all that the pattern matched,
+    such as an assignment from its keyword on.
     """
 
     def spans(text: Column) -> Column:
-        found = [_pattern_spans(text, pattern, rank) for rank, pattern in enumerate(patterns)]
+        found = [_pattern_spans(text, pattern, rank, whole_matches) for rank, pattern in enumerate(patterns)]
         ordered = F.sort_array(F.concat(*found, _entropy_spans(text, allow_list, len(patterns))))
         return F.transform(ordered, lambda span: span.dropFields("rank"))
 
