@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cirrolake.llm.frames import map_batches, row_key, sample_of, unused_name, with_note
+from cirrolake.llm.frames import map_batches, row_key, unused_name, with_note
 from cirrolake.llm.latent import (
     TERMS,
     TILE_WORDS,
@@ -24,11 +24,14 @@ from cirrolake.llm.latent import (
     Passages,
     fit_latent_space,
     inverse_document_frequencies,
+    passage_count,
     terms_of,
     tfidf_lengths,
+    tiled_terms,
     word_hashes,
 )
-from cirrolake.llm.words import as_lists, as_numpy, scramble, sliced, sorted_distinct
+from cirrolake.llm.words import sliced, sorted_distinct
+from cirrolake.session import estimated_bytes
 from cirrolake.sources.scratch import pin, pinned
 
 _MATCH_SCHEMA = (
@@ -39,8 +42,7 @@ _ANSWER_AT_END = r"(?is)^(.*\S)\s+answer\s*:\s*(\S.*)$"
 _BLOCK_SCORES = 1 << 21
 _BLOCK_PAIRS = 1 << 11
 _ANSWER_TILES = 4
-_SAMPLED_PASSAGES_PER_TEXT = 4
-_PASSAGES_PER_TASK = 5000
+_FIT_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -49,14 +51,13 @@ class Retrieval:
 
     The latent space has ``rank`` dimensions, over the benchmark's terms and the ``corpus_terms``
     commonest others. It is fitted on all of the benchmark's passages and, with the same weight in
-    all, on passages of at most ``sample_documents`` documents. A benchmark is searched in blocks of
+    all, on every passage of every document. A benchmark is searched in blocks of
     about ``block_bytes``, each with a space and a pass of its own, which bounds what a task holds.
     """
 
     rank: int = 128
     least_cosine: float = 0.4
     corpus_terms: int = 4096
-    sample_documents: int = 5000
     block_bytes: int = 2 * 1024 * 1024
 
 
@@ -218,13 +219,13 @@ def benchmark_matches(
     if not size:
         return docs.sparkSession.createDataFrame([], _MATCH_SCHEMA)
     texts = docs.select(row_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    idf = inverse_document_frequencies(texts)
     blocks = math.ceil(size / retrieval.block_bytes)
     found = []
-    with pinned(_sampled_passages(texts, retrieval.sample_documents)) as background:
+    with pinned(tiled_terms(texts)) as corpus:
+        idf, corpus_passages = inverse_document_frequencies(corpus), passage_count(corpus)
         for block in range(blocks):
             own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-            index = _fit_index(own, background, idf, retrieval)
+            index = _fit_index(own, corpus, corpus_passages, idf, retrieval)
             found.append(pin(_search(texts, index, own["item_id"].combine_chunks(), retrieval, confirmation)))
     return reduce(DataFrame.union, found)
 
@@ -255,35 +256,20 @@ def _question_and_answer(answer: str | None) -> list[Column]:
     return [question.alias("text"), F.regexp_extract("text", _ANSWER_AT_END, 2).alias("answer")]
 
 
-def _sampled_passages(texts: DataFrame, most_documents: int) -> DataFrame:
-    """The ``terms`` of a few evenly spaced passages from each of a bounded sample of documents."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            passages = Passages.of(batch["text"])
-            stride = -(-np.diff(passages.edges)[passages.owner] // _SAMPLED_PASSAGES_PER_TEXT)
-            phase = (scramble(as_numpy(batch["doc_id"])) >> 32).astype(np.int64) - passages.edges[:-1]
-            chosen = passages.terms()[(passages.first_tile + phase[passages.owner]) % stride == 0]
-            if len(chosen):
-                yield pa.record_batch({"terms": as_lists(list(chosen))})
-
-    sample = sample_of(texts, texts.select("doc_id").dropna(), most_documents)
-    return map_batches(sample, choose, "terms array<int>")
-
-
 def _fit_index(
-    items: pa.Table, background: DataFrame, idf: np.ndarray, retrieval: Retrieval
+    items: pa.Table, corpus: DataFrame, corpus_passages: int, idf: np.ndarray, retrieval: Retrieval
 ) -> BenchmarkIndex:
     passages = Passages.of(items["text"].combine_chunks())
     terms = passages.terms()
     commonest = np.argsort(idf, kind="stable")[: retrieval.corpus_terms + 1]
     vocabulary = sorted_distinct(np.append(terms, commonest[idf[commonest] < idf.max()]))
-    sampled = background.count()
-    own = background.sparkSession.createDataFrame(pa.table({"terms": as_lists(list(terms))}))
+    spark = corpus.sparkSession
+    own = spark.createDataFrame(pa.table({"terms": passages.packed_terms()})).coalesce(1)
+    # Every task hands in a whole thin matrix, so each is given enough passages to be worth that.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(corpus) // _FIT_BYTES_PER_TASK)
     rows = own.withColumn("weight", F.lit(len(terms) ** -0.5)).union(
-        background.withColumn("weight", F.lit(max(sampled, len(terms)) ** -0.5))
+        corpus.coalesce(tasks).withColumn("weight", F.lit(max(corpus_passages, len(terms)) ** -0.5))
     )
-    rows = rows.repartition(math.ceil((sampled + len(terms)) / _PASSAGES_PER_TASK))
     space = fit_latent_space(rows, idf, vocabulary[vocabulary > 0], retrieval.rank)
     return BenchmarkIndex(passages, items["answer"].combine_chunks(), space)
 

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cirrolake.llm.frames import sum_arrays
+from cirrolake.llm.frames import map_batches, sum_arrays
 from cirrolake.llm.words import Words, as_numpy, sliced, sorted_distinct, window_hashes
 
 # A passage is two consecutive tiles of a text, so neighbouring passages overlap by half.
@@ -23,6 +24,9 @@ TERMS = 1 << 18
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _BLOCK_ROWS = 64
+_BLOCK_TILES = 8192
+_SUMMANDS = 8
+_TILE_BYTES = TILE_WORDS * np.dtype(np.int32).itemsize
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, Words]:
@@ -66,6 +70,12 @@ class Passages:
         tiles = terms_of(self.tiles).astype(np.int32)
         return np.hstack([tiles[self.first_tile], tiles[self.first_tile + 1]])
 
+    def packed_terms(self) -> pa.Array:
+        """The terms in each text's tiles, as the bytes of 32-bit integers."""
+        parts = self.edges * _TILE_BYTES, terms_of(self.tiles).ravel()
+        buffers = [pa.py_buffer(part.astype(np.int32)) for part in parts]
+        return pa.Array.from_buffers(pa.binary(), len(self.edges) - 1, [None, *buffers])
+
     def terms_around(self, passages: np.ndarray) -> np.ndarray:
         """One row per given passage: its terms and a tile's on each side. A text's outer tiles repeat."""
         first, owner = self.first_tile[passages, None], self.owner[passages, None]
@@ -89,19 +99,45 @@ class Passages:
         return hashes[whole], np.repeat(by_tile, TILE_WORDS)[: len(hashes)][whole]
 
 
+def tiled_terms(docs: DataFrame) -> DataFrame:
+    """The ``terms`` of each whole text, padded to tiles and packed as 32-bit integers."""
+
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            yield pa.record_batch({"terms": Passages.of(batch["text"]).packed_terms()})
+
+    return map_batches(docs.select("text"), tile, "terms binary")
+
+
+def passage_count(tiled: DataFrame) -> int:
+    """The number of passages in :func:`tiled_terms`."""
+    passages = F.expr(f"greatest(octet_length(terms) DIV {_TILE_BYTES} - 1, 0)")
+    return tiled.agg(F.sum(passages)).first()[0] or 0
+
+
+def _tiles_of(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tiles of some texts' terms, packed or in lists, and the text that each tile belongs to."""
+    texts = terms.to_numpy(zero_copy_only=False)
+    owners = np.repeat(np.arange(len(texts)), [memoryview(text).nbytes // _TILE_BYTES for text in texts])
+    return np.frombuffer(b"".join(texts), np.int32).reshape(-1, TILE_WORDS), owners
+
+
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every term over all documents. The padding weighs nothing."""
+    """The smoothed IDF of every term over all documents. The padding weighs nothing.
+
+    ``docs`` has a ``text``, or is the :func:`tiled_terms` of the texts.
+    """
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in sliced(batches):
-            hashes, words = word_hashes(batch["text"])
-            held = sorted_distinct(words.owners * TERMS + terms_of(hashes))
+        for batch in batches:
+            tiles, owners = _tiles_of(batch["terms"])
+            held = sorted_distinct((owners[:, None] * TERMS + tiles).ravel())
             counts = np.bincount(held % TERMS, minlength=TERMS)
             # The padding's place carries the number of documents.
             counts[0] = len(batch)
             yield counts
 
-    holders = sum_arrays(docs.select("text"), frequencies, (TERMS,))
+    holders = sum_arrays(tiled_terms(docs) if "text" in docs.columns else docs, frequencies, (TERMS,))
     idf = np.log((1 + holders[0]) / (1 + holders)) + 1
     idf[0] = 0
     return idf.astype(np.float32)
@@ -125,6 +161,27 @@ def _sum_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total
 
 
+def _add_to_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at(total, rows, values[:, None])`` for all but row 0, many times faster.
+
+    The summands are sorted by row and added a few at a time, until each row has one sum left.
+    """
+    cells = np.flatnonzero(rows)
+    pairs = np.sort(rows.ravel()[cells].astype(np.int64) << 32 | cells // rows.shape[1])
+    targets, sources = pairs >> 32, pairs & 0xFFFFFFFF
+    while len(targets):
+        firsts = np.flatnonzero(np.diff(targets, prepend=0))
+        distinct, counts = targets[firsts], np.diff(firsts, append=len(targets))
+        lines = -(-counts // _SUMMANDS)
+        starts, done = np.cumsum(lines) - lines, lines == 1
+        padded = np.full(lines.sum() * _SUMMANDS, len(values))
+        padded[np.arange(len(targets)) + np.repeat(starts * _SUMMANDS - firsts, counts)] = sources
+        values = _sum_rows(np.pad(values, ((0, 1), (0, 0))), padded.reshape(-1, _SUMMANDS))
+        total[distinct[done]] += values[starts[done]]
+        sources = np.flatnonzero(np.repeat(~done, lines))
+        targets = np.repeat(distinct, lines)[sources]
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """The IDF-weighted right singular vectors, by the ``row_of`` each term. Row 0 is all zeros."""
@@ -139,36 +196,71 @@ class LatentSpace:
         return tiles[passages.first_tile] + tiles[passages.first_tile + 1]
 
 
+def _weighted_tiles(
+    batches: Iterator[pa.RecordBatch], idf: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of tiles, and the factor that scales each pair of tiles to its ``weight``.
+
+    Blocks overlap by a tile. The factor is 0 for a pair that straddles two texts.
+    """
+    for batch in batches:
+        tiles, owners = _tiles_of(batch["terms"])
+        weights = as_numpy(batch["weight"])[owners[1:]] * (owners[:-1] == owners[1:])
+        for first in range(0, len(weights), _BLOCK_TILES):
+            block = tiles[first : first + _BLOCK_TILES + 1]
+            lengths = tfidf_lengths(np.hstack([block[:-1], block[1:]]), idf)
+            yield block, (weights[first : first + _BLOCK_TILES] / lengths).astype(np.float32)[:, None]
+
+
+def _passage_images(rows: np.ndarray, factors: np.ndarray, thin: np.ndarray) -> np.ndarray:
+    """A thin matrix applied to each pair of consecutive tiles, times that pair's factor."""
+    tiles = _sum_rows(thin, rows)
+    images = tiles[:-1] + tiles[1:]
+    images *= factors
+    return images
+
+
 def fit_latent_space(
-    passages: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int, seed: int = 0
+    texts: DataFrame, idf: np.ndarray, vocabulary: np.ndarray, rank: int, seed: int = 0
 ) -> LatentSpace:
-    """A randomised SVD (Halko, Martinsson and Tropp, 2011) of the passages' TF-IDF matrix A.
+    """A randomised SVD (Halko, Martinsson and Tropp, 2011) of all passages' TF-IDF matrix A.
 
-    Each row of ``passages`` has ``terms`` and is scaled to the length ``weight``; the columns are
-    the terms of ``vocabulary``. A stays in its partitions. Each pass multiplies a thin matrix by
-    AᵀA there, and only that thin product is collected and made orthonormal.
+    Each row of ``texts`` has ``terms`` in whole tiles, packed or as an array, and each of its passages
+    is scaled to the length ``weight``; the columns are the terms of ``vocabulary``. A stays in its
+    partitions. Each pass multiplies a thin matrix by AᵀA there, and only that thin product is
+    collected and made orthonormal. The last pass needs AᵀA only within the basis found.
     """
     row_of = np.zeros(TERMS, np.int32)
     row_of[vocabulary] = np.arange(1, len(vocabulary) + 1)
     weights = np.append(0, idf[vocabulary])[:, None]
 
     def gram_times(thin: np.ndarray) -> np.ndarray:
-        weighted = (weights * thin).astype(np.float32)
+        weighted = np.ascontiguousarray(weights * thin, np.float32)
 
         def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for batch in batches:
-                terms = as_numpy(batch["terms"].flatten()).reshape(len(batch), -1)
-                rows, scale = row_of[terms], as_numpy(batch["weight"]) / tfidf_lengths(terms, idf)
-                images = _sum_rows(weighted, rows) * np.square(scale)[:, None]
-                passage, cells = np.nonzero(rows)[0], rows[rows > 0].astype(np.intp)
-                columns = [np.bincount(cells, image[passage], len(weighted)) for image in images.T]
-                yield np.column_stack(columns)
-
-        return weights * sum_arrays(passages, products, thin.shape)
-
-    product = np.random.default_rng(seed).standard_normal((len(weights), rank + _OVERSAMPLING))
-    for _ in range(_POWER_STEPS + 1):
-        basis = np.linalg.qr(product).Q
-        product = gram_times(basis)
-    rotation = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
+            total = np.zeros(weighted.shape)
+            for tiles, factors in _weighted_tiles(batches, idf):
+                rows = row_of[tiles]
+                images = _passage_images(rows, np.square(factors), weighted)
+                by_tile = np.pad(images, ((0, 1), (0, 0)))
+                by_tile[1:] += images
+                _add_to_rows(total, rows, by_tile)
+            yield total
+
+        return weights * sum_arrays(texts, products, thin.shape)
+
+    def gram_within(thin: np.ndarray) -> np.ndarray:
+        weighted = np.ascontiguousarray(weights * thin, np.float32)
+
+        def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for tiles, factors in _weighted_tiles(batches, idf):
+                images = _passage_images(row_of[tiles], factors, weighted)
+                yield images.T @ images
+
+        return sum_arrays(texts, products, (thin.shape[1],) * 2)
+
+    basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(weights), rank + _OVERSAMPLING))).Q
+    for _ in range(_POWER_STEPS):
+        basis = np.linalg.qr(gram_times(basis)).Q
+    rotation = np.linalg.eigh(gram_within(basis)).eigenvectors[:, ::-1][:, :rank]
     return LatentSpace(idf, row_of, (weights * (basis @ rotation)).astype(np.float32))

@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -186,3 +187,18 @@ def test_odd_rows_and_items_are_judged_row_by_row(any_plan):
 def test_an_empty_corpus_or_benchmark_has_no_matches():
     assert benchmark_matches(numbered(), frame([(1, "some words to look for")], ITEMS)).isEmpty()
     assert benchmark_matches(numbered("some words"), frame([], ITEMS)).isEmpty()
+
+
+def test_the_space_is_fitted_on_every_passage_of_every_document():
+    writer = Writer(19)
+    item, texts = writer.text(50), [writer.text(70_000), "", *[writer.text(20) for _ in range(5100)]]
+    with mock.patch.object(BenchmarkIndex, "__init__", autospec=True, side_effect=InterruptedError) as built:
+        with pytest.raises(InterruptedError):
+            benchmark_matches(numbered(*texts), frame([(1, item)], ITEMS), retrieval=Retrieval(rank=4))
+    space = built.call_args.args[-1]
+
+    sides = [latent.Passages.of(pa.array(side)).terms().tolist() for side in ([item], texts)]
+    passages = [(terms, len(side) ** -0.5) for side in sides for terms in side]
+    rows = frame(passages, "terms array<int>, weight double").coalesce(1)
+    expected = latent.fit_latent_space(rows, space.idf, np.flatnonzero(space.row_of), rank=4)
+    assert np.allclose(abs(space.term_vectors), abs(expected.term_vectors), atol=1e-3)
