@@ -10,6 +10,7 @@ from cirrolake.operators.components import connected_components
 from cirrolake.operators.lookup import lookup
 from cirrolake.operators.medians import median_without, middle_values
 from cirrolake.operators.proximity import LEAF_SITES, sites_of, vicinity, with_site
+from cirrolake.operators.spread import tasks_for
 from cirrolake.schemas import TEMP_MAX
 from cirrolake.sources.scratch import pin
 
@@ -82,10 +83,13 @@ def neighbour_outliers(
     own = F.col(TEMP_MAX)
     in_patches = readings.select(F.explode("patches").alias("patch"), "date", own.alias("value"))
     area_patches = reach.withColumnRenamed("site", "area").join(areas, "area", "left_semi")
-    middles = middle_values(in_patches.groupBy("patch", "date", "value").count(), area_patches)
+    tasks, area_day = tasks_for(daily.sparkSession, daily.count()), ["area", "date"]
+    counted = in_patches.repartition(tasks, "patch", "date").groupBy("patch", "date", "value").count()
+    middles = middle_values(counted, area_patches).where(F.col("values") > min_neighbours)
     median = median_without(own)
     return (
-        readings.join(middles.where(F.col("values") > min_neighbours), ["area", "date"])
+        readings.repartition(tasks, *area_day)
+        .join(middles.repartition(tasks, *area_day), area_day)
         .where((F.abs(own - median) > tolerance_c - 1) & (F.abs(F.round(own - median, 2)) > tolerance_c))
         .select(
             "date",

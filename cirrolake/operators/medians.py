@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrolake.operators.lookup import lookup
+from cirrolake.operators.spread import tasks_for
 from cirrolake.sources.scratch import pin
 
 _SEATS = 64
@@ -22,7 +23,8 @@ def middle_values(counted: DataFrame, area_patches: DataFrame) -> DataFrame:
     each ``area``, a non-negative number, with its patches. Days with a single value are left out.
 
     Ranks are running sums of the counts in a sorted window, which spills rather than gathers, so a
-    crowded area may have any number of distinct values.
+    crowded area may have any number of distinct values. Tasks are sized by the rows that the areas
+    are handed, which can be 64 times those that Spark sees in the shuffle.
     """
     tile = F.expr(f"area DIV {_SEATS}").alias("tile")
     seats = F.bit_or(F.expr(f"shiftleft(1L, CAST(area % {_SEATS} AS INT))")).alias("seats")
@@ -34,9 +36,12 @@ def middle_values(counted: DataFrame, area_patches: DataFrame) -> DataFrame:
         F.min(F.when(last_rank >= F.least(half + step, "values"), F.col("value"))).alias(name)
         for step, name in enumerate(_MIDDLES)
     ]
+    counted, seated = pin(counted), pin(area_patches.groupBy(tile, "patch").agg(seats))
+    sizes = counted.groupBy("patch").count().join(seated, "patch")
+    handed_out = sizes.agg(F.sum(F.col("count") * F.bit_count("seats"))).first()[0] or 0
     return (
-        lookup(counted, pin(area_patches.groupBy(tile, "patch").agg(seats)), ["patch"])
-        .repartition("tile", "date")
+        lookup(counted, seated, ["patch"])
+        .repartition(tasks_for(counted.sparkSession, handed_out), "tile", "date")
         .withColumn("seat", F.explode(F.sequence(F.lit(0), F.lit(_SEATS - 1))))
         .where(F.getbit("seats", "seat") == 1)
         .groupBy(*area_day, "value")

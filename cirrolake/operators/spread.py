@@ -1,12 +1,17 @@
-"""Keeping all cores busy on input that is small on disk but costly per row."""
+"""Sizing tasks for input that is small on disk but costly per row, in time or in memory."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cirrolake.session import estimated_bytes
 
 # Spark's default for the least that it gives one scan task.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+# The rows that one task should sort or group. A few bytes on disk become some hundred in memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Hash rows to all cores if their scan would use fewer; leave larger input as it is."""
@@ -14,3 +19,8 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     if rows.isStreaming or estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, *by)
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use all cores, and to give none more than about ``ROWS_PER_TASK`` rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
