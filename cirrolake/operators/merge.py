@@ -1,8 +1,10 @@
 """The state of a keyed table after an upsert."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import accumulate
 
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,25 +33,43 @@ def upsert_clustered(
     key: Sequence[str],
     replacing: DataFrame | None = None,
     newest_first: Sequence[Column] = (),
-    slices: int = 1,
+    slices: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Like :func:`upsert`, with each value of the first key column in ``slices`` tasks, ready to be written.
+    """Like :func:`upsert`, with each value of the first key column gathered, ready to be written.
 
     A join would shuffle the rows once to match them and again to lay them out; here one hash
     shuffle does both. With ``newest_first``, all stored and given rows of a key compete in that
     order, so the given ones need not be unique; on a tie a given row wins.
+
+    ``slices`` gives values of that column so many tasks to themselves. Any other value joins one of those.
     """
     sides = {_STORED: stored, _GIVEN: rows}
     if replacing is not None:
         sides[_REMOVED] = replacing.select(*key)
     tagged = [side.withColumn("_side", F.lit(tag)) for tag, side in sides.items()]
     contenders = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    sliced = contenders.withColumn("_slice", F.pmod(F.xxhash64(*key), F.lit(slices)))
-    gathered = sliced.repartition(key[0], "_slice")
+    if slices:
+        gathered = _in_slices(contenders, key[0], slices, F.xxhash64(*key))
+    else:
+        gathered = contenders.withColumn("_slice", F.lit(0)).repartition(key[0])
     winners = latest_per_key(gathered, [*key, "_slice"], [*newest_first, F.desc("_side")])
     return winners.where(F.col("_side") != _REMOVED).drop("_side", "_slice")
 
 
+def _in_slices(rows: DataFrame, group: str, slices: Mapping[str, int], turn: Column) -> DataFrame:
+    """Deal each group's rows to its tasks by ``turn``. Hashing would put several slices in one task."""
+    counts = list(slices.values())
+    places = pyarrow.table({group: list(slices), "_slices": counts, "_end": list(accumulate(counts))})
+    own = F.col("_end") - 1 - F.pmod(turn, F.col("_slices"))
+    place = F.coalesce(own, F.pmod(F.xxhash64(group), F.lit(sum(counts)))).cast("int")
+    return (
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(places)), group, "left")
+        .withColumn("_slice", place)
+        .drop("_slices", "_end")
+        .repartitionById(sum(counts), "_slice")
+    )
+
+
 def overlapping_groups(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The groups, by all of the key but its last column, where that column's two ranges overlap.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -25,7 +26,7 @@ from cirrolake.operators.evolution import evolve_schema
 from cirrolake.operators.latest import latest_per_key
 from cirrolake.operators.lookup import fits_broadcast
 from cirrolake.operators.merge import overlapping_groups, upsert, upsert_clustered
-from cirrolake.session import estimated_bytes
+from cirrolake.operators.spread import ROWS_PER_TASK
 from cirrolake.sources.folders import Folder
 
 PARTITION = "_partition"
@@ -35,9 +36,8 @@ _SET_APART = "apart"
 # The metadata of a column that merges and compaction carry along, but that readers do not see.
 HIDDEN = {"hidden": True}
 
-# What one task of a merge takes on: so many new rows, or so many bytes of stored files.
-ROWS_PER_TASK = 4_000_000
-BYTES_PER_TASK = 128 * 1024 * 1024
+# Keys are counted in so many hash buckets of their last column, where a flood of one value stands out.
+_KEY_BUCKETS = 4096
 
 
 class VersionUnavailable(LookupError):
@@ -165,10 +165,12 @@ class Draft:
 
 
 class _Incoming(NamedTuple):
-    """The keys that a merge has to place: their partitions, their number and their last column's range."""
+    """The keys that a merge has to place: their number by partition and their last column's range.
 
-    labels: set[str]
-    rows: int
+    Within a partition no value of that column, and so no key, occurs more than ``repeats`` times.
+    """
+
+    rows: Counter[str]
     repeats: int
     in_range: Column
 
@@ -177,15 +179,18 @@ class _Incoming(NamedTuple):
         """One row per partition is collected, so the layout bounds their number."""
         last = keys.schema[-1]
         ends = [end(last.name).alias(end.__name__) for end in (F.min, F.max)]
-        repeats = F.count("*") - F.approx_count_distinct(F.xxhash64(*keys.columns), 0.1)
-        measured = keys.groupBy(layout.label()).agg(F.count("*"), repeats, *ends)
+        bucket = F.pmod(F.xxhash64(last.name), F.lit(_KEY_BUCKETS))
+        buckets = layout.labelled(keys).groupBy(PARTITION, bucket).agg(F.count("*").alias("rows"), *ends)
+        measured = buckets.groupBy(PARTITION).agg(
+            F.sum("rows"), F.max("rows"), F.min("min").alias("min"), F.max("max").alias("max")
+        )
         found = measured.select("*", F.col("min").cast("string"), F.col("max").cast("string")).collect()
         if not found:
-            return cls(set(), 0, 0, F.lit(False))
+            return cls(Counter(), 0, F.lit(False))
         labels, rows, repeated, lows, highs, low_texts, high_texts = zip(*found)
         bounds = min(zip(lows, low_texts))[1], max(zip(highs, high_texts))[1]
         in_range = F.col(last.name).between(*(F.lit(bound).cast(last.dataType) for bound in bounds))
-        return cls(set(labels), sum(rows), max(repeated), in_range)
+        return cls(Counter(dict(zip(labels, rows))), max(repeated), in_range)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -349,9 +354,10 @@ class Table:
         if newest_first and incoming.repeats > ROWS_PER_TASK:
             # A flood of one key would meet in one task. This cuts it down before any shuffle.
             rows = latest_per_key(rows, key, newest_first)
-        if newest_first or (touched and not fits_broadcast(keys)):
-            tasks = max(incoming.rows / ROWS_PER_TASK, estimated_bytes(stored) / BYTES_PER_TASK, 1)
-            slices = math.ceil(tasks / max(len(incoming.labels), 1))
+        present = _Incoming.of(self.scan(schema, overlapped).select(*key), layout)
+        sizes = incoming.rows + present.rows
+        if newest_first or sizes.total() > ROWS_PER_TASK or (touched and not fits_broadcast(keys)):
+            slices = {label: math.ceil(size / ROWS_PER_TASK) for label, size in sizes.most_common()}
             removed = None if replacing is None else layout.labelled(keys)
             sides = layout.labelled(stored), layout.labelled(rows)
             merged = upsert_clustered(*sides, [PARTITION, *key], removed, newest_first, slices)
@@ -450,7 +456,7 @@ class Table:
         Only key columns are read, and Parquet statistics skip the files outside the keys' range. For
         a batch of new days that is all of them.
         """
-        candidates = [name for name in base.own_folders if partition_of(name) in incoming.labels]
+        candidates = [name for name in base.own_folders if partition_of(name) in incoming.rows]
         if not candidates:
             return []
         stored = self.scan(base.schema, candidates).where(incoming.in_range)

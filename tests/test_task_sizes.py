@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrolake.operators.medians import middle_values
+from cirrolake.schemas import MONTH_KEY
+from tests.comparison import assert_same_rows
 from tests.samples import frame
 
 DAYS = [date(2024, 1, 1) + timedelta(days=number) for number in range(50)]
@@ -15,7 +17,10 @@ DAYS = [date(2024, 1, 1) + timedelta(days=number) for number in range(50)]
 
 @pytest.fixture(autouse=True)
 def small_tasks():
-    with mock.patch("cirrolake.operators.spread.ROWS_PER_TASK", 100):
+    with (
+        mock.patch("cirrolake.operators.spread.ROWS_PER_TASK", 100),
+        mock.patch("cirrolake.sources.tables.ROWS_PER_TASK", 100),
+    ):
         yield
 
 
@@ -23,7 +28,21 @@ def largest_task(rows: DataFrame) -> int:
     return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
+def largest_file(rows: DataFrame) -> int:
+    return max(count for _, count in rows.groupBy("_metadata.file_path").count().collect())
+
+
 def test_medians_size_their_tasks_by_the_values_handed_to_the_areas():
     counted = frame([(1, day, 5.0, 2) for day in DAYS], "patch long, date date, value double, count long")
     middles = middle_values(counted, frame([(area, 1) for area in range(64)], "area long, patch long"))
     assert middles.count() == 64 * len(DAYS) and largest_task(middles) <= 500
+
+
+def test_a_small_merge_into_many_stored_months_is_shared_among_tasks(lake):
+    schema = "year_month string, location string, days_observed long"
+    months = [("2024-01", f"place_{number}", 1) for number in range(1000)]
+    lake.gold.replace(frame(months, schema))
+    revised = frame([("2024-01", "place_0", 2)], schema)
+    lake.gold.merge(revised, MONTH_KEY, replacing=frame(months[:2], schema))
+    assert_same_rows(lake.gold.read(), [("2024-01", "place_0", 2), *months[2:]])
+    assert largest_file(lake.gold.read()) <= 150
