@@ -1,14 +1,15 @@
 """Trends, spells and records along each location's days.
 
 Every function shuffles the rows once, by location. Silver has one row per location and day, so no
-location can outgrow a task. Where that shuffle is asked for outright, it is to move the rows before
-the windows' inputs have widened them.
+location can outgrow a task. That shuffle is asked for outright, to move the rows before the windows'
+inputs have widened them, and into as many tasks as their number calls for.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrolake.operators.runs import by_day, consecutive_runs, on_adjacent_day, repeats_day_before
+from cirrolake.operators.spread import tasks_for
 from cirrolake.schemas import DAY_KEY, PRECIPITATION, TEMP_MAX, TEMP_MIN, TEMPERATURES
 
 # Thresholds of the yearly climate indices.
@@ -21,12 +22,17 @@ DEGREE_DAY_BASE_C = 18
 RECORD_KINDS = {"heat": (TEMP_MAX, 1), "cold": (TEMP_MIN, -1), "precipitation": (PRECIPITATION, 1)}
 
 
+def _by_location(daily: DataFrame) -> DataFrame:
+    """Whole locations in tasks of bounded size. A stored table is counted from its Parquet footers."""
+    return daily.repartition(tasks_for(daily.sparkSession, daily.count()), "location")
+
+
 def rolling_weather(daily: DataFrame) -> DataFrame:
     """Trailing means and sums for each day. Spans are calendar days, so gaps do not stretch them."""
     days = by_day("location")
     week = days.rangeBetween(-6, 0)
     high = F.col(TEMP_MAX)
-    return daily.repartition("location").select(
+    return _by_location(daily).select(
         "date",
         "location",
         F.avg(high).over(week).alias("temp_max_7d_c"),
@@ -43,7 +49,8 @@ def heat_waves(daily: DataFrame, percentile: int = 90, min_days: int = 3) -> Dat
     all_days = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cooler_days = F.rank().over(by_value) - 1
     hot_days = (
-        daily.dropna(subset=TEMP_MAX)
+        _by_location(daily)
+        .dropna(subset=TEMP_MAX)
         .withColumn("hot", cooler_days * 100 >= F.count("*").over(all_days) * percentile)
         .withColumn("threshold", F.max(F.when(~F.col("hot"), F.col(TEMP_MAX))).over(all_days))
         .where("hot")
@@ -60,7 +67,7 @@ def heat_waves(daily: DataFrame, percentile: int = 90, min_days: int = 3) -> Dat
 def dry_and_wet_spells(daily: DataFrame) -> DataFrame:
     """Runs of ``dry`` or ``wet`` days. One ``is_closed`` if known days bound it on both sides."""
     kind = F.when(F.col(PRECIPITATION) > 0, "wet").otherwise("dry")
-    known = daily.dropna(subset=PRECIPITATION).repartition("location").withColumn("kind", kind)
+    known = _by_location(daily).dropna(subset=PRECIPITATION).withColumn("kind", kind)
     spells = consecutive_runs(known, ["location", "kind"], total=F.sum(PRECIPITATION))
     in_order = by_day("location", day="start_date")
     follows_one = F.lag("end_date").over(in_order).eqNullSafe(F.date_sub("start_date", 1))
@@ -91,7 +98,7 @@ def record_days(daily: DataFrame, min_earlier_values: int = 365) -> DataFrame:
     is_first_value = F.isnotnull("value") & (F.col("earlier_values") == 0)
     succession = by_day("location", "kind")
     return (
-        daily.repartition("location")
+        _by_location(daily)
         .select(*DAY_KEY, F.array(*contests).alias("contests"))
         .select(*DAY_KEY, F.inline("contests"))
         .where(F.col("beats_all") | is_first_value)
@@ -108,7 +115,8 @@ def yearly_indices(daily: DataFrame) -> DataFrame:
     all_known = F.count(PRECIPITATION).over(five_days) == 5
     excess = (F.col(TEMP_MAX) + F.col(TEMP_MIN)) / 2 - DEGREE_DAY_BASE_C
     return (
-        daily.withColumn("year", F.year("date"))
+        _by_location(daily)
+        .withColumn("year", F.year("date"))
         .withColumn("five_day_total", F.when(all_known, F.sum(PRECIPITATION).over(five_days)))
         .groupBy("location", "year")
         .agg(
@@ -139,7 +147,7 @@ def interpolate_gaps(daily: DataFrame, max_span_days: int = 8) -> DataFrame:
     span = F.datediff("after_date", "before_date")
     value = F.col("before") + (F.col("after") - F.col("before")) * F.col("offset") / span
     return (
-        daily.repartition("location")
+        _by_location(daily)
         .select("location", F.array(*steps).alias("steps"))
         .select("location", F.inline("steps"))
         .where(F.isnotnull("after") & span.between(2, max_span_days))
@@ -158,7 +166,7 @@ def interpolate_gaps(daily: DataFrame, max_span_days: int = 8) -> DataFrame:
 def stuck_readings(daily: DataFrame, min_days: int = 4) -> DataFrame:
     """Runs of days on which a location reported the very same pair of temperatures."""
     repeats = repeats_day_before(TEMPERATURES, "location")
-    repeated_days = daily.repartition("location").withColumn("repeats", repeats).where("repeats")
+    repeated_days = _by_location(daily).withColumn("repeats", repeats).where("repeats")
     runs = consecutive_runs(repeated_days, ["location"], **{name: F.max(name) for name in TEMPERATURES})
     with_first_day = {"start_date": F.date_sub("start_date", 1), "day_count": F.col("day_count") + 1}
     return runs.withColumns(with_first_day).where(F.col("day_count") >= min_days)

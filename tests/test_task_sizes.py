@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cirrolake.analytics.series import rolling_weather
 from cirrolake.operators.medians import middle_values
 from cirrolake.schemas import MONTH_KEY
 from tests.comparison import assert_same_rows
-from tests.samples import frame
+from tests.samples import daily, daily_row, frame
 
 DAYS = [date(2024, 1, 1) + timedelta(days=number) for number in range(50)]
 
@@ -46,3 +47,8 @@ def test_a_small_merge_into_many_stored_months_is_shared_among_tasks(lake):
     lake.gold.merge(revised, MONTH_KEY, replacing=frame(months[:2], schema))
     assert_same_rows(lake.gold.read(), [("2024-01", "place_0", 2), *months[2:]])
     assert largest_file(lake.gold.read()) <= 150
+
+
+def test_windows_over_days_get_more_tasks_for_more_locations():
+    trends = rolling_weather(daily(*[daily_row(day, f"place_{at}") for at in range(300) for day in DAYS[:10]]))
+    assert trends.count() == 3000 and largest_task(trends) <= 250
