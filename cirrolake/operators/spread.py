@@ -1,10 +1,11 @@
 """Sizing tasks for input that is small on disk but costly per row, in time or in memory."""
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cirrolake.session import estimated_bytes
+from cirrolake.session import estimated_bytes, overridden
 
 # Spark's default for the least that it gives one scan task.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -24,3 +25,17 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to use all cores, and to give none more than about ``ROWS_PER_TASK`` rows."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
+def tasks_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, scans and shuffles have :func:`tasks_for` these rows.
+
+    It suits an aggregation, where ``repartition`` would move the rows before they are combined.
+    """
+    tasks = str(tasks_for(rows.sparkSession, rows.count()))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return overridden(rows.sparkSession, settings)

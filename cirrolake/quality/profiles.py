@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrolake.operators.periods import per_month
+from cirrolake.operators.spread import tasks_sized_for
 from cirrolake.plans.silver import dated_rows
 from cirrolake.schemas import DAY_KEY, LOAD_ID, METRICS
+from cirrolake.sources.scratch import pin
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -15,7 +17,8 @@ QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 def column_profile(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """One row per column: counts, the range of ``numeric`` ones, lengths and mode of the others.
 
-    One scan counts every distinct value, and all measures are taken from those counts.
+    One scan counts every distinct value, and all measures are taken from those counts. A column
+    of ids has as many counts as rows, so the tasks are sized by the number of rows.
     """
     cells = [
         F.struct(
@@ -39,6 +42,8 @@ def column_profile(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
         F.max(F.length("text")).alias("max_length"),
         F.min(F.when(F.isnotnull("text"), F.struct(-count, "text")))["text"].alias("top_value"),
     )
+    with tasks_sized_for(rows):
+        measures = pin(measures)
     names = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("index", "column_name")
     profile = names.join(measures, "index", "left").drop("index")
     return profile.fillna(0, ["row_count", "null_count", "distinct_count"])

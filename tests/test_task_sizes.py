@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cirrolake.analytics.series import rolling_weather
 from cirrolake.operators.medians import middle_values
+from cirrolake.quality.profiles import column_profile
 from cirrolake.schemas import MONTH_KEY
 from tests.comparison import assert_same_rows
 from tests.samples import daily, daily_row, frame
@@ -50,5 +51,18 @@ def test_a_small_merge_into_many_stored_months_is_shared_among_tasks(lake):
 
 
 def test_windows_over_days_get_more_tasks_for_more_locations():
-    trends = rolling_weather(daily(*[daily_row(day, f"place_{at}") for at in range(300) for day in DAYS[:10]]))
+    readings = [daily_row(day, f"place_{number}") for number in range(300) for day in DAYS[:10]]
+    trends = rolling_weather(daily(*readings))
     assert trends.count() == 3000 and largest_task(trends) <= 250
+
+
+def test_a_profile_counts_more_ids_in_more_tasks(spark):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "profile")
+    try:
+        (profile,) = column_profile(spark.range(0, 4000, 1, 2), ["id"]).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("profile"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert profile.distinct_count == 4000 and max(stage.numTasks for stage in stages if stage) >= 40
