@@ -34,6 +34,7 @@ def upsert_clustered(
     replacing: DataFrame | None = None,
     newest_first: Sequence[Column] = (),
     slices: Mapping[str, int] | None = None,
+    slice_by: Sequence[str] = (),
 ) -> DataFrame:
     """Like :func:`upsert`, with each value of the first key column gathered, ready to be written.
 
@@ -42,6 +43,7 @@ def upsert_clustered(
     order, so the given ones need not be unique; on a tie a given row wins.
 
     ``slices`` gives values of that column so many tasks to themselves. Any other value joins one of those.
+    Rows are dealt to them by the key columns in ``slice_by``, by default all.
     """
     sides = {_STORED: stored, _GIVEN: rows}
     if replacing is not None:
@@ -49,7 +51,7 @@ def upsert_clustered(
     tagged = [side.withColumn("_side", F.lit(tag)) for tag, side in sides.items()]
     contenders = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
     if slices:
-        gathered = _in_slices(contenders, key[0], slices, F.xxhash64(*key))
+        gathered = _in_slices(contenders, key[0], slices, F.xxhash64(*(slice_by or key)))
     else:
         gathered = contenders.withColumn("_slice", F.lit(0)).repartition(key[0])
     winners = latest_per_key(gathered, [*key, "_slice"], [*newest_first, F.desc("_side")])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cirrolake.lake import Lake, LayerReport
 from cirrolake.operators.checks import any_fails
-from cirrolake.operators.lookup import lookup
+from cirrolake.operators.lookup import fits_broadcast, lookup
 from cirrolake.plans.bronze import bronze_rows
 from cirrolake.plans.gold import refresh_gold
 from cirrolake.plans.ingestion import last_stored_days, load_id_at, loads_with_status
@@ -118,7 +118,7 @@ def backfill_gaps(silver: Table, responses: DataFrame, run_time: datetime) -> Da
     """
     stored = silver.read()
     behind = (F.col("date") < F.col("last_date")) & (F.col("date") >= FIRST_DAY)
-    offered = _plausible_offers(responses, stored, behind)
+    offered = _plausible_offers(responses, pin(last_stored_days(stored)), behind)
     present = stored.join(offered, DAY_KEY, "left_semi")
     gaps = pin(offered.join(present, DAY_KEY, "left_anti").select(*_OFFER_COLUMNS))
     if not gaps.isEmpty():
@@ -128,10 +128,14 @@ def backfill_gaps(silver: Table, responses: DataFrame, run_time: datetime) -> Da
 
 def late_corrections(stored: DataFrame, responses: DataFrame, lookback_days: int) -> DataFrame:
     """The recent stored days for which the service has since given other values, with those values."""
-    current = stored.select(*DAY_KEY, "updated_at", F.struct(*METRICS).alias("stored"))
     revised = (F.col("fetched_at") > F.col("updated_at")) & (F.struct(*METRICS) != F.col("stored"))
     in_lookback = F.datediff("last_date", "date").between(0, lookback_days - 1)
-    recent = _plausible_offers(responses, stored, in_lookback)
+    last_days = pin(last_stored_days(stored))
+    recent = _plausible_offers(responses, last_days, in_lookback)
+    # Older days have no offer to meet, so they are dropped where they lie rather than shuffled.
+    if fits_broadcast(last_days):
+        stored = lookup(stored, last_days, ["location"]).where(in_lookback)
+    current = stored.select(*DAY_KEY, "updated_at", F.struct(*METRICS).alias("stored"))
     return pin(recent.join(current, DAY_KEY).where(revised).select(*_OFFER_COLUMNS))
 
 
@@ -167,9 +171,9 @@ def apply_late_corrections(
     return changes
 
 
-def _plausible_offers(responses: DataFrame, stored: DataFrame, wanted: Column) -> DataFrame:
+def _plausible_offers(responses: DataFrame, last_days: DataFrame, wanted: Column) -> DataFrame:
     """The newest plausible offer for each ``wanted`` day, judged against its location's ``last_date``."""
-    offered = offers(responses, pin(last_stored_days(stored)))
+    offered = offers(responses, last_days)
     newest = newest_offers(offered.where(wanted).where(~any_fails(ALL_VALUES)))
     return pin(newest.select(*_OFFER_COLUMNS, "fetched_at"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cirrolake.functions.dates import moment, parse_day
 from cirrolake.functions.values import once
 from cirrolake.lake import LayerReport
-from cirrolake.operators.checks import any_fails, failing
+from cirrolake.operators.checks import REASONS, any_fails, failing
 from cirrolake.operators.latest import descending, latest_per_key
 from cirrolake.quality.gate import route
 from cirrolake.quality.suites import SILVER_SUITE, SILVER_VALUES, silver_suite
@@ -81,7 +81,8 @@ def merge_silver(
 def _checked_batch(bronze: DataFrame) -> DataFrame:
     """The winners and each distinct row without a real day, marked by the Silver checks.
 
-    A row without a day is given a key of its own, so that one scan of Bronze yields both.
+    A row without a day is given a key of its own, so that one scan of Bronze yields both. Row ids
+    are most of the batch's bytes, and are kept only for the failing rows, which the quarantine lists.
     """
     undated = F.isnull("date")
     typed = typed_rows(bronze.withColumn("date_text", F.col("date"))).withColumns(
@@ -92,7 +93,8 @@ def _checked_batch(bronze: DataFrame) -> DataFrame:
     )
     key = [*DAY_KEY, "own_key"]
     batch = latest_per_key(typed.select(*RAW_COLUMNS, "date_text", "own_key"), key, descending(*RECENCY))
-    return silver_suite(key).mark(batch).drop("own_key")
+    marked = silver_suite(key).mark(batch).drop("own_key")
+    return marked.withColumn(ROW_ID, F.when(F.isnotnull(REASONS), F.col(ROW_ID)))
 
 
 def read_location(silver: Table, location: str) -> DataFrame:

@@ -36,7 +36,7 @@ _SET_APART = "apart"
 # The metadata of a column that merges and compaction carry along, but that readers do not see.
 HIDDEN = {"hidden": True}
 
-# Keys are counted in so many hash buckets of their last column, where a flood of one value stands out.
+# Keys are counted in so many hash buckets of their series, where a flood of one series stands out.
 _KEY_BUCKETS = 4096
 
 
@@ -164,10 +164,15 @@ class Draft:
         return Draft(StructType([column for column in self.schema if column.name not in names]), self.folders)
 
 
+def _series(key: Sequence[str]) -> Sequence[str]:
+    """The key columns that neighbouring rows share, such as the location of a location and day."""
+    return key[:-1] or key
+
+
 class _Incoming(NamedTuple):
     """The keys that a merge has to place: their number by partition and their last column's range.
 
-    Within a partition no value of that column, and so no key, occurs more than ``repeats`` times.
+    Within a partition no :func:`_series`, and so no key, has more than ``repeats`` rows.
     """
 
     rows: Counter[str]
@@ -179,7 +184,7 @@ class _Incoming(NamedTuple):
         """One row per partition is collected, so the layout bounds their number."""
         last = keys.schema[-1]
         ends = [end(last.name).alias(end.__name__) for end in (F.min, F.max)]
-        bucket = F.pmod(F.xxhash64(last.name), F.lit(_KEY_BUCKETS))
+        bucket = F.pmod(F.xxhash64(*_series(keys.columns)), F.lit(_KEY_BUCKETS))
         buckets = layout.labelled(keys).groupBy(PARTITION, bucket).agg(F.count("*").alias("rows"), *ends)
         measured = buckets.groupBy(PARTITION).agg(
             F.sum("rows"), F.max("rows"), F.min("min").alias("min"), F.max("max").alias("max")
@@ -360,7 +365,9 @@ class Table:
             slices = {label: math.ceil(size / ROWS_PER_TASK) for label, size in sizes.most_common()}
             removed = None if replacing is None else layout.labelled(keys)
             sides = layout.labelled(stored), layout.labelled(rows)
-            merged = upsert_clustered(*sides, [PARTITION, *key], removed, newest_first, slices)
+            # A series that stays together compresses better, and is later summed up where it lies.
+            slice_by = _series(key) if 2 * (incoming.repeats + present.repeats) <= ROWS_PER_TASK else key
+            merged = upsert_clustered(*sides, [PARTITION, *key], removed, newest_first, slices, slice_by)
         else:
             merged = layout.labelled(upsert(stored, rows, key, keys)).hint("rebalance", PARTITION)
         written = self.write_folders(merged, layout)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cirrolake.analytics.series import rolling_weather
 from cirrolake.operators.medians import middle_values
 from cirrolake.quality.profiles import column_profile
-from cirrolake.schemas import MONTH_KEY
+from cirrolake.schemas import DAY_KEY, MONTH_KEY
 from tests.comparison import assert_same_rows
 from tests.samples import daily, daily_row, frame
 
@@ -66,3 +66,12 @@ def test_a_profile_counts_more_ids_in_more_tasks(spark):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("profile"))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert profile.distinct_count == 4000 and max(stage.numTasks for stage in stages if stage) >= 40
+
+
+def test_a_merge_keeps_the_days_of_a_location_together_so_that_they_compress(lake):
+    table = lake.table("days")
+    readings = [daily_row(day, f"place_{number}") for number in range(100) for day in DAYS[:5]]
+    table.merge(daily(*readings), DAY_KEY)
+    assert_same_rows(table.read(), readings)
+    places_in_files = table.read().select("location", "_metadata.file_path").distinct()
+    assert len(table.read().inputFiles()) == 5 and places_in_files.count() == 100
