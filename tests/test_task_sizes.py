@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrolake.analytics.series import rolling_weather
+from cirrolake.operators.latest import descending
 from cirrolake.operators.medians import middle_values
 from cirrolake.quality.profiles import column_profile
 from cirrolake.schemas import DAY_KEY, MONTH_KEY
@@ -75,3 +76,11 @@ def test_a_merge_keeps_the_days_of_a_location_together_so_that_they_compress(lak
     assert_same_rows(table.read(), readings)
     places_in_files = table.read().select("location", "_metadata.file_path").distinct()
     assert len(table.read().inputFiles()) == 5 and places_in_files.count() == 100
+
+
+def test_a_crowded_partition_of_silver_gets_more_tasks_than_the_sparse_ones(lake):
+    history = [daily_row(f"{year}-01-01") for year in range(2000, 2024)]
+    batch = [daily_row(location=f"place_{number}", load="2") for number in range(2000)]
+    lake.silver.merge(daily(*history, *batch), DAY_KEY, newest_first=descending("ingestion_load_id"))
+    assert_same_rows(lake.silver.read(), [*history, *batch])
+    assert largest_file(lake.silver.read()) <= 150
