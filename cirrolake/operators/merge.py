@@ -51,7 +51,8 @@ def upsert_clustered(
     tagged = [side.withColumn("_side", F.lit(tag)) for tag, side in sides.items()]
     contenders = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
     if slices:
-        gathered = _in_slices(contenders, key[0], slices, F.xxhash64(*(slice_by or key)))
+        # Not xxhash64, which the layouts bucket by: a bucket's rows would fill only some of its slices.
+        gathered = _in_slices(contenders, key[0], slices, F.hash(*(slice_by or key)))
     else:
         gathered = contenders.withColumn("_slice", F.lit(0)).repartition(key[0])
     winners = latest_per_key(gathered, [*key, "_slice"], [*newest_first, F.desc("_side")])
