@@ -27,10 +27,11 @@ from cirrolake.llm.latent import (
     passage_count,
     terms_of,
     tfidf_lengths,
+    tiled_passages,
     tiled_terms,
     word_hashes,
 )
-from cirrolake.llm.words import sliced, sorted_distinct
+from cirrolake.llm.words import sorted_distinct
 from cirrolake.session import estimated_bytes
 from cirrolake.sources.scratch import pin, pinned
 
@@ -39,10 +40,10 @@ _MATCH_SCHEMA = (
     "answer_found boolean"
 )
 _ANSWER_AT_END = r"(?is)^(.*\S)\s+answer\s*:\s*(\S.*)$"
-_BLOCK_SCORES = 1 << 21
+_BLOCK_SCORES = 1 << 19
 _BLOCK_PAIRS = 1 << 11
 _ANSWER_TILES = 4
-_FIT_BYTES_PER_TASK = 64 * 1024 * 1024
+_HASH_BYTES_PER_TASK = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -141,21 +142,22 @@ class BenchmarkIndex:
         cosine that a passage holding all of it could have. The ``quoted`` pairs have no bar.
         """
         lengths = tfidf_lengths(passages.terms(), self.space.idf)[:, None]
-        projected = self.space.project(passages) / lengths
+        projected = self.space.project(passages)
+        projected /= lengths
         for passage, item_passage in quoted:
             cosine = projected[passage] @ self.directions[:, item_passage]
             yield passage, item_passage, min(float(cosine), 1.0)
         rows = max(_BLOCK_SCORES // len(self.lengths), 1)
         for first in range(0, len(projected), rows):
             cosines, own = projected[first : first + rows] @ self.directions, lengths[first : first + rows]
-            lowest_bar = least_cosine * np.minimum(self.lengths.min() / own[:, 0], 1)
-            near = np.flatnonzero(cosines.max(axis=1) >= lowest_bar)
-            bars = least_cosine * np.minimum(self.lengths / own[near], 1)
-            cells = np.flatnonzero(cosines[near] >= bars)
+            bars = self.lengths * (1 / own)
+            np.minimum(bars, np.ones_like(self.lengths), out=bars)
+            bars *= least_cosine
+            cells = np.flatnonzero(cosines >= bars)
             for start in range(0, len(cells), _BLOCK_PAIRS):
-                places, item_passages = np.divmod(cells[start : start + _BLOCK_PAIRS], len(self.lengths))
-                kept = self.may_confirm(passages, first + near[places], item_passages, rule)
-                for row, item_passage in zip(near[places[kept]].tolist(), item_passages[kept].tolist()):
+                near, item_passages = np.divmod(cells[start : start + _BLOCK_PAIRS], len(self.lengths))
+                kept = self.may_confirm(passages, first + near, item_passages, rule)
+                for row, item_passage in zip(near[kept].tolist(), item_passages[kept].tolist()):
                     yield first + row, item_passage, min(float(cosines[row, item_passage]), 1.0)
 
     def may_confirm(
@@ -221,12 +223,16 @@ def benchmark_matches(
     texts = docs.select(row_key().alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     blocks = math.ceil(size / retrieval.block_bytes)
     found = []
-    with pinned(tiled_terms(texts)) as corpus:
+    with pinned(tiled_terms(texts)) as tiled:
+        # Every task is handed a whole thin matrix, so each is given enough passages to be worth that.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        corpus = tiled.coalesce(max(cores, estimated_bytes(tiled) // _HASH_BYTES_PER_TASK))
         idf, corpus_passages = inverse_document_frequencies(corpus), passage_count(corpus)
         for block in range(blocks):
             own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
             index = _fit_index(own, corpus, corpus_passages, idf, retrieval)
-            found.append(pin(_search(texts, index, own["item_id"].combine_chunks(), retrieval, confirmation)))
+            item_ids = own["item_id"].combine_chunks()
+            found.append(pin(_search(corpus, index, item_ids, retrieval, confirmation)))
     return reduce(DataFrame.union, found)
 
 
@@ -264,24 +270,22 @@ def _fit_index(
     commonest = np.argsort(idf, kind="stable")[: retrieval.corpus_terms + 1]
     vocabulary = sorted_distinct(np.append(terms, commonest[idf[commonest] < idf.max()]))
     spark = corpus.sparkSession
-    own = spark.createDataFrame(pa.table({"terms": passages.packed_terms()})).coalesce(1)
-    # Every task hands in a whole thin matrix, so each is given enough passages to be worth that.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(corpus) // _FIT_BYTES_PER_TASK)
+    own = spark.createDataFrame(pa.table({"terms": passages.packed()["terms"]})).coalesce(1)
+    weight = max(corpus_passages, len(terms)) ** -0.5
     rows = own.withColumn("weight", F.lit(len(terms) ** -0.5)).union(
-        corpus.coalesce(tasks).withColumn("weight", F.lit(max(corpus_passages, len(terms)) ** -0.5))
+        corpus.select("terms").withColumn("weight", F.lit(weight))
     )
     space = fit_latent_space(rows, idf, vocabulary[vocabulary > 0], retrieval.rank)
     return BenchmarkIndex(passages, items["answer"].combine_chunks(), space)
 
 
 def _search(
-    texts: DataFrame, index: BenchmarkIndex, item_ids: pa.Array, retrieval: Retrieval, rule: Confirmation
+    corpus: DataFrame, index: BenchmarkIndex, item_ids: pa.Array, retrieval: Retrieval, rule: Confirmation
 ) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = RunIndex(index.items, rule.run_words)
-        for batch in sliced(batches):
-            passages, best = Passages.of(batch["text"]), {}
-            quoted = runs.quotations(passages)
+        for batch, passages in tiled_passages(batches):
+            quoted, best = runs.quotations(passages), {}
             candidates = index.candidates(passages, retrieval.least_cosine, rule, sorted(quoted))
             for passage, item_passage, cosine in candidates:
                 pair = owner, _ = passages.owner[passage], index.items.owner[item_passage]
@@ -297,4 +301,4 @@ def _search(
                 columns |= {"cosine": np.round(cosines, 3), "common_share": shares, "answer_found": answered}
                 yield pa.record_batch(columns)
 
-    return map_batches(texts, search, _MATCH_SCHEMA)
+    return map_batches(corpus, search, _MATCH_SCHEMA)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cirrolake.llm.frames import map_batches, sum_arrays
-from cirrolake.llm.words import Words, as_numpy, sliced, sorted_distinct, window_hashes
+from cirrolake.llm.words import Words, as_numpy, long_window_hashes, slice_bounds, sliced, sorted_distinct
 
 # A passage is two consecutive tiles of a text, so neighbouring passages overlap by half.
 TILE_WORDS = 16
@@ -23,21 +24,29 @@ TERMS = 1 << 18
 
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_BLOCK_ROWS = 64
-_BLOCK_TILES = 8192
-_SUMMANDS = 8
+_BLOCK_ROWS = 512
+_BLOCK_TILES = 17_000
+_STRIP_COLUMNS = 8
+_SUMMANDS = 32
 _TILE_BYTES = TILE_WORDS * np.dtype(np.int32).itemsize
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, Words]:
-    """The hash of each word, without regard to case or to anything but its letters and digits."""
+    """The hash of each word, without regard to case or to anything but its letters and digits.
+
+    A hash's lowest bits are the word's term, which is never 0.
+    """
     words = Words.of(texts)
-    words = words.respelled(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pN]+", ""))
-    return words.hashes() | np.uint64(1), words
+    # Trimming is far cheaper than the pattern, and leaves it little to replace.
+    trimmed = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
+    spellings = pc.replace_substring_regex(trimmed, r"[^\pL\pN]+", "")
+    words = replace(words, vocabulary=spellings).where(words.each(pc.not_equal(spellings, "")))
+    hashes = words.hashes() >> 1
+    return hashes | (terms_of(hashes) == 0), words
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
-    return np.maximum((hashes >> 1).view(np.int64) & (TERMS - 1), hashes != 0)
+    return hashes.view(np.int64) & (TERMS - 1)
 
 
 @dataclass(frozen=True)
@@ -61,20 +70,35 @@ class Passages:
         shift = edges[:-1] * TILE_WORDS - (np.cumsum(counts) - counts)
         tiles = np.zeros(edges[-1] * TILE_WORDS, np.uint64)
         tiles[np.arange(len(hashes)) + shift[words.owners]] = hashes
-        owners = np.repeat(np.arange(len(texts)), tile_counts)
+        return cls._of_tiles(tiles.reshape(-1, TILE_WORDS), edges)
+
+    @classmethod
+    def unpacked(cls, batch: pa.RecordBatch) -> Passages:
+        """The inverse of :meth:`packed`."""
+        (lower, owners), (upper, _) = _tiles_of(batch["terms"]), _tiles_of(batch["upper_halves"])
+        tiles = upper.astype(np.uint64) << 32 | lower
+        return cls._of_tiles(tiles, np.searchsorted(owners, np.arange(len(batch) + 1)))
+
+    @classmethod
+    def _of_tiles(cls, tiles: np.ndarray, edges: np.ndarray) -> Passages:
+        owners = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
         first_tile = np.flatnonzero(owners[:-1] == owners[1:])
-        return cls(tiles.reshape(-1, TILE_WORDS), edges, first_tile, owners[first_tile])
+        return cls(tiles, edges, first_tile, owners[first_tile])
 
     def terms(self) -> np.ndarray:
         """One row of ``PASSAGE_WORDS`` terms per passage."""
         tiles = terms_of(self.tiles).astype(np.int32)
         return np.hstack([tiles[self.first_tile], tiles[self.first_tile + 1]])
 
-    def packed_terms(self) -> pa.Array:
-        """The terms in each text's tiles, as the bytes of 32-bit integers."""
-        parts = self.edges * _TILE_BYTES, terms_of(self.tiles).ravel()
-        buffers = [pa.py_buffer(part.astype(np.int32)) for part in parts]
-        return pa.Array.from_buffers(pa.binary(), len(self.edges) - 1, [None, *buffers])
+    def packed(self) -> dict[str, pa.Array]:
+        """Each text's tiles as the bytes of 32-bit halves. The lower ones suffice to tell the terms."""
+        offsets = pa.py_buffer((self.edges * _TILE_BYTES).astype(np.int32))
+
+        def column(halves: np.ndarray) -> pa.Array:
+            buffers = [None, offsets, pa.py_buffer(halves.astype(np.uint32).ravel())]
+            return pa.Array.from_buffers(pa.binary(), len(self.edges) - 1, buffers)
+
+        return {"terms": column(self.tiles), "upper_halves": column(self.tiles >> 32)}
 
     def terms_around(self, passages: np.ndarray) -> np.ndarray:
         """One row per given passage: its terms and a tile's on each side. A text's outer tiles repeat."""
@@ -92,7 +116,7 @@ class Passages:
     def runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each run of ``width`` words within a text, and the last passage it starts in."""
         words = self.tiles.ravel()
-        hashes = window_hashes(words, width)
+        hashes = long_window_hashes(words, width)
         by_tile = np.searchsorted(self.first_tile, np.arange(len(self.tiles)), "right").astype(np.int32) - 1
         owners = np.repeat(self.owner[by_tile].astype(np.int32), TILE_WORDS)
         whole = (words[width - 1 :] != 0) & (owners[: len(hashes)] == owners[width - 1 :])
@@ -100,13 +124,22 @@ class Passages:
 
 
 def tiled_terms(docs: DataFrame) -> DataFrame:
-    """The ``terms`` of each whole text, padded to tiles and packed as 32-bit integers."""
+    """The rows with the columns of :meth:`Passages.packed` in place of each whole ``text``."""
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            yield pa.record_batch({"terms": Passages.of(batch["text"]).packed_terms()})
+            others = {name: batch[name] for name in batch.column_names if name != "text"}
+            yield pa.record_batch(others | Passages.of(batch["text"]).packed())
+
+    schema = docs.drop("text").schema.add("terms", "binary").add("upper_halves", "binary")
+    return map_batches(docs, tile, schema.toDDL())
 
-    return map_batches(docs.select("text"), tile, "terms binary")
+
+def tiled_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Passages]]:
+    """Batches of :func:`tiled_terms` in slices of bounded size, each with its passages."""
+    for batch in batches:
+        for bounds in slice_bounds(batch["terms"]):
+            yield batch[bounds], Passages.unpacked(batch[bounds])
 
 
 def passage_count(tiled: DataFrame) -> int:
@@ -116,10 +149,10 @@ def passage_count(tiled: DataFrame) -> int:
 
 
 def _tiles_of(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tiles of some texts' terms, packed or in lists, and the text that each tile belongs to."""
+    """The tiles of some texts' half hashes, packed or in lists, and the text that each tile belongs to."""
     texts = terms.to_numpy(zero_copy_only=False)
     owners = np.repeat(np.arange(len(texts)), [memoryview(text).nbytes // _TILE_BYTES for text in texts])
-    return np.frombuffer(b"".join(texts), np.int32).reshape(-1, TILE_WORDS), owners
+    return np.frombuffer(b"".join(texts), np.uint32).reshape(-1, TILE_WORDS), owners
 
 
 def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
@@ -131,13 +164,15 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             tiles, owners = _tiles_of(batch["terms"])
-            held = sorted_distinct((owners[:, None] * TERMS + tiles).ravel())
-            counts = np.bincount(held % TERMS, minlength=TERMS)
+            bases = (owners[:, None] * TERMS).astype(np.min_scalar_type(len(batch) * TERMS))
+            held = sorted_distinct((bases | tiles & (TERMS - 1)).ravel())
+            counts = np.bincount((held & (TERMS - 1)).astype(np.intp), minlength=TERMS)
             # The padding's place carries the number of documents.
             counts[0] = len(batch)
             yield counts
 
-    holders = sum_arrays(tiled_terms(docs) if "text" in docs.columns else docs, frequencies, (TERMS,))
+    tiled = tiled_terms(docs.select("text")) if "text" in docs.columns else docs
+    holders = sum_arrays(tiled.select("terms"), frequencies, (TERMS,))
     idf = np.log((1 + holders[0]) / (1 + holders)) + 1
     idf[0] = 0
     return idf.astype(np.float32)
@@ -145,41 +180,75 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 
 def tfidf_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The Euclidean length of the TF-IDF vector of each row of terms."""
-    ordered, places = np.sort(terms, axis=1), np.arange(terms.shape[1], dtype=np.int8)
-    first_uses = (ordered != np.roll(ordered, 1, axis=1)) * places
-    earlier_uses = places - np.maximum.accumulate(first_uses, axis=1)
+    ordered = np.ascontiguousarray(np.sort(terms, axis=1).T)
+    earlier_uses = np.zeros(ordered.shape, np.int8)
+    for place in range(1, len(ordered)):
+        earlier_uses[place] = (earlier_uses[place - 1] + 1) * (ordered[place] == ordered[place - 1])
     # A term's count squared is the sum of the first so many odd numbers.
-    return np.sqrt(((2 * earlier_uses + 1) * np.square(idf[ordered])).sum(axis=1))
+    squares = ((2 * uses + 1) * np.square(idf.take(each)) for uses, each in zip(earlier_uses, ordered))
+    return np.sqrt(sum(squares))
+
 
+def _strips(thin: np.ndarray) -> list[np.ndarray]:
+    """A matrix in strips of columns, so narrow that rows picked at random come from the processor's cache."""
+    cuts = range(_STRIP_COLUMNS, thin.shape[1], _STRIP_COLUMNS)
+    return [np.ascontiguousarray(strip, np.float32) for strip in np.hsplit(thin, cuts)]
 
-def _sum_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """``table[rows].sum(axis=1)``, in blocks that stay in the processor's cache."""
-    total = np.empty((len(rows), table.shape[1]), table.dtype)
-    for first in range(0, len(rows), _BLOCK_ROWS):
+
+def _joined(strips: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    """The whole rows of a matrix in strips, a few at a time, and their place in it."""
+    for first in range(0, len(strips[0]), _BLOCK_ROWS):
         block = slice(first, first + _BLOCK_ROWS)
-        table.take(rows[block].T, axis=0).sum(axis=0, out=total[block])
-    return total
+        yield block, np.concatenate([strip[block] for strip in strips], axis=1)
 
 
-def _add_to_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at(total, rows, values[:, None])`` for all but row 0, many times faster.
+class CountMatrix:
+    """A sparse matrix of counts, arranged once to be multiplied by many strips.
 
-    The summands are sorted by row and added a few at a time, until each row has one sum left.
+    Row ``i`` counts the next ``sizes[i]`` entries of ``columns``. Rows are cut into short pieces and
+    those ordered by length, so that one step adds the n-th summand of every piece that has one, without
+    any padding. The pieces of a long row are then added up in the same way.
     """
-    cells = np.flatnonzero(rows)
-    pairs = np.sort(rows.ravel()[cells].astype(np.int64) << 32 | cells // rows.shape[1])
-    targets, sources = pairs >> 32, pairs & 0xFFFFFFFF
-    while len(targets):
-        firsts = np.flatnonzero(np.diff(targets, prepend=0))
-        distinct, counts = targets[firsts], np.diff(firsts, append=len(targets))
-        lines = -(-counts // _SUMMANDS)
-        starts, done = np.cumsum(lines) - lines, lines == 1
-        padded = np.full(lines.sum() * _SUMMANDS, len(values))
-        padded[np.arange(len(targets)) + np.repeat(starts * _SUMMANDS - firsts, counts)] = sources
-        values = _sum_rows(np.pad(values, ((0, 1), (0, 0))), padded.reshape(-1, _SUMMANDS))
-        total[distinct[done]] += values[starts[done]]
-        sources = np.flatnonzero(np.repeat(~done, lines))
-        targets = np.repeat(distinct, lines)[sources]
+
+    def __init__(self, columns: np.ndarray, sizes: np.ndarray):
+        self._levels: list[tuple[int, list[np.ndarray]]] = []
+        summands = columns.astype(np.intp)
+        while not self._levels or sizes.max(initial=0) > 1:
+            pieces = -(-sizes // _SUMMANDS)
+            lengths = np.full(pieces.sum(), _SUMMANDS, np.int8)
+            lengths[np.cumsum(pieces)[sizes > 0] - 1] = (sizes[sizes > 0] - 1) % _SUMMANDS + 1
+            longest_first = np.argsort(-lengths, kind="stable")
+            starts = (np.cumsum(lengths) - lengths)[longest_first]
+            longer = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+            steps = [summands.take(starts[:count] + step) for step, count in enumerate(longer)]
+            self._levels.append((len(lengths), steps))
+            summands, sizes = np.empty_like(longest_first), pieces
+            summands[longest_first] = np.arange(len(lengths))
+        # An empty row takes the zeros that follow the last piece.
+        self._places = np.full(len(sizes), len(summands))
+        self._places[sizes > 0] = summands
+
+    @classmethod
+    def by_tile(cls, tiles: np.ndarray) -> CountMatrix:
+        """How often each tile holds each number but 0."""
+        return cls(tiles[tiles > 0], np.count_nonzero(tiles, axis=1))
+
+    @classmethod
+    def by_term(cls, tiles: np.ndarray, term_count: int) -> CountMatrix:
+        """The transpose of :meth:`by_tile`, for numbers below ``term_count``."""
+        cells = np.flatnonzero(tiles > 0)
+        # NumPy sorts the narrowest integers in linear time.
+        terms = tiles.take(cells).astype(np.min_scalar_type(term_count))
+        holders = cells.take(np.argsort(terms, kind="stable")) // TILE_WORDS
+        return cls(holders, np.bincount(terms, minlength=term_count))
+
+    def __matmul__(self, strip: np.ndarray) -> np.ndarray:
+        for pieces, steps in self._levels:
+            sums = np.zeros((pieces + 1, strip.shape[1]), strip.dtype)
+            for rows in steps:
+                sums[: len(rows)] += strip.take(rows, axis=0, mode="clip")
+            strip = sums
+        return strip.take(self._places, axis=0)
 
 
 @dataclass(frozen=True)
@@ -192,8 +261,15 @@ class LatentSpace:
 
     def project(self, passages: Passages) -> np.ndarray:
         """Each passage's TF-IDF vector in the latent space."""
-        tiles = _sum_rows(self.term_vectors, self.row_of[terms_of(passages.tiles)])
-        return tiles[passages.first_tile] + tiles[passages.first_tile + 1]
+        rows, strips = self.row_of.take(terms_of(passages.tiles)), _strips(self.term_vectors)
+        projected = np.empty((len(passages.first_tile), self.term_vectors.shape[1]), np.float32)
+        for first in range(0, len(rows), _BLOCK_TILES):
+            own = slice(*np.searchsorted(passages.first_tile, [first, first + _BLOCK_TILES]))
+            pairs = passages.first_tile[own] - first
+            images = _passage_images(rows[first : first + _BLOCK_TILES + 1], strips)
+            for block, whole in _joined([strip.take(pairs, axis=0) for strip in images]):
+                projected[own][block] = whole
+        return projected
 
 
 def _weighted_tiles(
@@ -207,17 +283,17 @@ def _weighted_tiles(
         tiles, owners = _tiles_of(batch["terms"])
         weights = as_numpy(batch["weight"])[owners[1:]] * (owners[:-1] == owners[1:])
         for first in range(0, len(weights), _BLOCK_TILES):
-            block = tiles[first : first + _BLOCK_TILES + 1]
+            block = tiles[first : first + _BLOCK_TILES + 1] & (TERMS - 1)
             lengths = tfidf_lengths(np.hstack([block[:-1], block[1:]]), idf)
             yield block, (weights[first : first + _BLOCK_TILES] / lengths).astype(np.float32)[:, None]
 
 
-def _passage_images(rows: np.ndarray, factors: np.ndarray, thin: np.ndarray) -> np.ndarray:
-    """A thin matrix applied to each pair of consecutive tiles, times that pair's factor."""
-    tiles = _sum_rows(thin, rows)
-    images = tiles[:-1] + tiles[1:]
-    images *= factors
-    return images
+def _passage_images(rows: np.ndarray, strips: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Each strip of a thin matrix applied to each pair of consecutive tiles."""
+    counts = CountMatrix.by_tile(rows)
+    for strip in strips:
+        tiles = counts @ strip
+        yield tiles[:-1] + tiles[1:]
 
 
 def fit_latent_space(
@@ -235,27 +311,30 @@ def fit_latent_space(
     weights = np.append(0, idf[vocabulary])[:, None]
 
     def gram_times(thin: np.ndarray) -> np.ndarray:
-        weighted = np.ascontiguousarray(weights * thin, np.float32)
+        strips = _strips(weights * thin)
 
         def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            total = np.zeros(weighted.shape)
+            totals = [np.zeros(strip.shape) for strip in strips]
             for tiles, factors in _weighted_tiles(batches, idf):
-                rows = row_of[tiles]
-                images = _passage_images(rows, np.square(factors), weighted)
-                by_tile = np.pad(images, ((0, 1), (0, 0)))
-                by_tile[1:] += images
-                _add_to_rows(total, rows, by_tile)
-            yield total
+                rows, squares = row_of.take(tiles), np.square(factors).repeat(_STRIP_COLUMNS, axis=1)
+                transposed = CountMatrix.by_term(rows, len(weights))
+                for total, images in zip(totals, _passage_images(rows, strips)):
+                    images *= squares[:, : images.shape[1]]
+                    by_tile = np.concatenate([images, np.zeros_like(images[:1])])
+                    by_tile[1:] += images
+                    total += transposed @ by_tile
+            yield np.hstack(totals)
 
         return weights * sum_arrays(texts, products, thin.shape)
 
     def gram_within(thin: np.ndarray) -> np.ndarray:
-        weighted = np.ascontiguousarray(weights * thin, np.float32)
+        strips = _strips(weights * thin)
 
         def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for tiles, factors in _weighted_tiles(batches, idf):
-                images = _passage_images(row_of[tiles], factors, weighted)
-                yield images.T @ images
+                for block, images in _joined(list(_passage_images(row_of.take(tiles), strips))):
+                    images *= factors[block]
+                    yield images.T @ images
 
         return sum_arrays(texts, products, (thin.shape[1],) * 2)
 

@@ -69,6 +69,18 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return combined
 
 
+def long_window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Like :func:`window_hashes`, with other values. Each pass doubles the runs, so long ones cost less."""
+    covered = 1
+    while covered < width:
+        shift = min(covered, width - covered)
+        combined = hashes[:-shift] * _ODD_MULTIPLIER
+        combined ^= combined >> 29
+        combined += hashes[shift:]
+        hashes, covered = combined, covered + shift
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of ``text_count`` texts in order, each with its text's index and its ``vocabulary`` code.

@@ -18,6 +18,7 @@ from cirrolake.llm.decontamination import (
     drop_contaminated,
     with_contamination,
 )
+from cirrolake.llm.words import long_window_hashes, scramble
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.samples import (
@@ -202,3 +203,48 @@ def test_the_space_is_fitted_on_every_passage_of_every_document():
     rows = frame(passages, "terms array<int>, weight double").coalesce(1)
     expected = latent.fit_latent_space(rows, space.idf, np.flatnonzero(space.row_of), rank=4)
     assert np.allclose(abs(space.term_vectors), abs(expected.term_vectors), atol=1e-3)
+
+
+def test_each_text_is_read_once_for_the_fit_and_the_search_of_all_blocks(spark):
+    writer, reads = Writer(20), spark.sparkContext.accumulator(0)
+    items = [writer.text(30) for _ in range(6)]
+    docs = numbered(*[f"{writer.text(40)} {item}" for item in items], writer.text(90), "", None)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    two_blocks = Retrieval(block_bytes=len("".join(items)) - 1)
+    benchmark = frame(enumerate(items), ITEMS)
+    matches = benchmark_matches(docs.mapInArrow(counted, docs.schema), benchmark, retrieval=two_blocks)
+    assert pairs(matches) == {(number, number) for number in range(6)} and reads.value == 9
+
+
+def test_packed_passages_come_back_whole_from_any_slice_of_a_batch():
+    writer = Writer(21)
+    texts = pa.array([None, writer.text(1), "?!", writer.text(32), writer.text(100), ""])
+    packed = pa.record_batch(latent.Passages.of(texts).packed())
+    for bounds in (slice(None), slice(0, 1), slice(2, 5)):
+        unpacked = latent.Passages.unpacked(packed[bounds])
+        np.testing.assert_equal(vars(unpacked), vars(latent.Passages.of(texts[bounds])))
+
+
+@pytest.mark.parametrize("tile_count, term_count", [(0, 5), (3, 1), (2, 2), (3000, 300), (20, 70_000)])
+def test_sparse_counts_multiply_exactly_like_dense_ones(tile_count, term_count):
+    chance = np.random.default_rng(22)
+    tiles = chance.zipf(1.2, (tile_count, latent.TILE_WORDS)) % term_count
+    tiles[::7] = 0
+    dense = np.zeros((tile_count, term_count))
+    np.add.at(dense, (np.arange(tile_count)[:, None], tiles), tiles > 0)
+    per_tile, per_term = (chance.integers(-9, 9, (rows, 5)).astype(np.float32) for rows in dense.shape)
+    assert np.array_equal(latent.CountMatrix.by_tile(tiles) @ per_term, dense @ per_term)
+    assert np.array_equal(latent.CountMatrix.by_term(tiles, term_count) @ per_tile, dense.T @ per_tile)
+
+
+@pytest.mark.parametrize("width", [1, 2, 8, 13, 3001])
+def test_long_windows_hash_alike_only_if_they_are_equal(width):
+    words = np.random.default_rng(23).integers(0, 2, 3000)
+    windows = [words[start : start + width].tobytes() for start in range(len(words) - width + 1)]
+    hashes = long_window_hashes(scramble(words), width).tolist()
+    assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
