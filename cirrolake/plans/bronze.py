@@ -19,8 +19,11 @@ def bronze_rows(lines: DataFrame, run_time: datetime) -> DataFrame:
     Gzip files cannot be split and come in all sizes, so the lines are spread evenly before they
     are parsed. The same shuffle gives the table well-sized files.
     """
-    rows = landing.raw_rows(lines.hint("rebalance"))
-    return rows.select(*RAW_COLUMNS, moment(run_time).alias(INGESTED_AT), SOURCE_FILE)
+    return _parsed(lines.hint("rebalance"), run_time)
+
+
+def _parsed(lines: DataFrame, run_time: datetime) -> DataFrame:
+    return landing.raw_rows(lines).select(*RAW_COLUMNS, moment(run_time).alias(INGESTED_AT), SOURCE_FILE)
 
 
 def load_bronze(
@@ -36,14 +39,19 @@ def load_bronze(
 
     In strict mode a failed landing check raises and Bronze stays as it was. Otherwise the failing
     rows replace the quarantine. The rows of ``withdrawn`` loads are left out before any check.
+
+    Short files are parsed by the task that reads them. That keeps a location's days together and in
+    order, so the later layers sort and shuffle them at less cost.
     """
     suite = landing_suite(locations)
-    rows = without_loads(bronze_rows(landing.read_lines(bronze.spark, landing_path), run_time), withdrawn)
+    lines = landing.read_lines(bronze.spark, landing_path, spread_long_files=True)
+    rows = without_loads(_parsed(lines, run_time), withdrawn)
 
     def reject(refused: DataFrame) -> None:
         if strict and not refused.isEmpty():
             raise suite.failure(rows)
         quarantine.replace(refused)
 
-    bronze.replace(sift(suite.mark(rows), bronze, reject))
+    with landing.files_dealt_by_size(bronze.spark):
+        bronze.replace(sift(suite.mark(rows), bronze, reject))
     return LayerReport.of(bronze, quarantine)

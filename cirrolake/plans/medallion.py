@@ -1,5 +1,6 @@
 """Whole runs. Every layer's job can be repeated safely, so a stopped run is simply started again."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -15,6 +16,7 @@ from cirrolake.plans.silver import merge_silver
 from cirrolake.plans.sql_path import SqlPathReport, run_sql_path
 from cirrolake.session import run_together
 from cirrolake.sources import landing
+from cirrolake.sources.scratch import pin
 
 
 @dataclass(frozen=True)
@@ -66,37 +68,65 @@ def run_medallion(
 
 
 def run_day(
-    lake: Lake, responses: DataFrame, locations: DataFrame, run_time: datetime, strict: bool = True
+    lake: Lake,
+    responses: DataFrame,
+    locations: DataFrame,
+    run_time: datetime,
+    strict: bool = True,
+    alongside: Sequence[Callable[[], object]] = (),
 ) -> DailyReport:
     """Ingest, load Bronze, then run the main path and the SQL path side by side.
 
-    If one path fails, the other still runs to its end before the failure is raised.
+    If one path fails, the other still runs to its end before the failure is raised. Any steps in
+    ``alongside`` run beside the two paths, when the landing folder and Bronze are complete.
     """
     load = ingest(responses, locations, lake.landing, run_time, lake.history())
     bronze = rebuild_bronze(lake, locations, run_time, strict)
-    main_path, sql_path = run_together(
+    main_path, sql_path, *_ = run_together(
         lake.spark,
         lambda: _silver_and_gold(lake, run_time, strict),
         lambda: run_sql_path(lake.standing_rows(), locations, lake, run_time),
+        *alongside,
     )
     return DailyReport(load, MedallionReport(bronze, *main_path), sql_path)
 
 
-def rows_per_layer(lake: Lake, locations: DataFrame) -> DataFrame:
-    """Each registered location's row count in the landing folder and in the five stored tables."""
-    lines = landing.read_lines(lake.spark, lake.landing)
-    layers = {
-        "landed_rows": lines.select(F.get_json_object("line_text", "$.location").alias("location")),
-        "bronze_rows": lake.bronze.read(),
-        "silver_rows": lake.silver.read(),
-        "gold_rows": lake.gold.read(),
-        "sql_silver_rows": lake.sql_silver.read(),
-        "sql_gold_rows": lake.sql_gold.read(),
+def run_and_count_day(
+    lake: Lake, responses: DataFrame, locations: DataFrame, run_time: datetime, strict: bool = True
+) -> DataFrame:
+    """:func:`run_day`, then :func:`rows_per_layer`.
+
+    Listing a folder per location leaves the executors idle, so the landed lines are counted while the
+    two paths run.
+    """
+    landed = []
+    run_day(lake, responses, locations, run_time, strict, [lambda: landed.append(pin(_landed_rows(lake)))])
+    return rows_per_layer(lake, locations, *landed)
+
+
+def rows_per_layer(lake: Lake, locations: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+    """Each registered location's row count in the landing folder and in the five stored tables.
+
+    ``landed`` is the landing folder's ``count`` by ``location``, if that has been taken already.
+    """
+    tables = {
+        "bronze_rows": lake.bronze,
+        "silver_rows": lake.silver,
+        "gold_rows": lake.gold,
+        "sql_silver_rows": lake.sql_silver,
+        "sql_gold_rows": lake.sql_gold,
     }
-    tagged = [rows.select("location", F.lit(name).alias("layer")) for name, rows in layers.items()]
+    layers = {"landed_rows": _landed_rows(lake) if landed is None else landed}
+    layers |= {name: table.read().groupBy("location").count() for name, table in tables.items()}
+    tagged = [counted.withColumn("layer", F.lit(name)) for name, counted in layers.items()]
     counts = (
         reduce(DataFrame.union, tagged)
         .groupBy("location")
-        .agg(*[F.count_if(F.col("layer") == name).alias(name) for name in layers])
+        .agg(*[F.sum(F.when(F.col("layer") == name, F.col("count"))).alias(name) for name in layers])
     )
     return locations.select("location").join(counts, "location", "left").fillna(0)
+
+
+def _landed_rows(lake: Lake) -> DataFrame:
+    lines = landing.read_lines(lake.spark, lake.landing)
+    return lines.groupBy(F.get_json_object("line_text", "$.location").alias("location")).count()

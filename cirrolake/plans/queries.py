@@ -122,8 +122,7 @@ def daily_run_report(spark: SparkSession, data_dir: str, now: datetime = EXPORT_
     """Each location's rows in every layer after one whole day's run."""
     lake = Lake.scratch_with_history(spark, data_dir)
     calls, locations = read_tables(spark, data_dir, "api_responses", "locations")
-    medallion.run_day(lake, calls, locations, now, strict=False)
-    return medallion.rows_per_layer(lake, locations)
+    return medallion.run_and_count_day(lake, calls, locations, now, strict=False)
 
 
 def sql_path_silver(

@@ -40,6 +40,11 @@ _LISTING = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{FILE_SUFFIX}"}
 
 _GZIP_LEVEL = 3
 
+# In zipped bytes: what one task parses, what opening a file costs, and the most that a short file has.
+_BYTES_PER_TASK = 16 * 1024 * 1024
+_OPEN_COST_BYTES = 4 * 1024
+SHORT_FILE_BYTES = 1024 * 1024
+
 
 def is_data_file(path: Column) -> Column:
     """Whether a path is ``daily_weather_*/*.jsonl.gz``, unlike bookkeeping, backups and drafts."""
@@ -85,18 +90,36 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def read_lines(spark: SparkSession, landing_path: str) -> DataFrame:
-    """The lines of all data files. Raises ``FileNotFoundError`` if there is no such folder."""
+def files_dealt_by_size(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give scan tasks equal bytes. By default each gets a few dozen short files, however little they hold."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(_BYTES_PER_TASK),
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+    }
+    return overridden(spark, settings)
+
+
+def read_lines(spark: SparkSession, landing_path: str, spread_long_files: bool = False) -> DataFrame:
+    """The lines of all data files. Raises ``FileNotFoundError`` if there is no such folder.
+
+    Gzip files cannot be split, so ``spread_long_files`` shuffles the lines of long ones to even out
+    the work that follows. The lines of a short file stay together and in order.
+    """
     root = Folder(spark, landing_path)
     if not root.exists():
         raise FileNotFoundError(f"there is no landing folder at {root.path}")
     try:
         with listing_in_few_tasks(spark):
-            return _as_lines(spark.read.options(**_LISTING).text(_data_folders(root)), root)
+            text = spark.read.options(**_LISTING).text(_data_folders(root))
     except AnalysisException as failure:
         if failure.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], "file_path string, line_text string")
+    if not spread_long_files:
+        return _as_lines(text, root)
+    is_short = F.col("_metadata.file_size") <= SHORT_FILE_BYTES
+    short, long = (_as_lines(text.where(chosen), root) for chosen in (is_short, ~is_short))
+    return short.union(long.hint("rebalance"))
 
 
 def stream_lines(spark: SparkSession, landing_path: str, files_per_batch: int) -> DataFrame:
@@ -121,7 +144,8 @@ def _as_lines(text: DataFrame, root: Folder) -> DataFrame:
     stored_name = F.regexp_replace(_unescaped(below_root), r"/\d+~~", "/")
     is_plain = ~below_root.contains("%") & ~below_root.contains("~")
     path = F.when(is_plain, below_root).otherwise(_unescaped(stored_name))
-    data = text.where(in_place & is_data_file(below_root))
+    # Spark repeats this test for every line, so it cuts the address up as seldom as it can.
+    data = text.where(in_place & below_root.startswith(FOLDER_PREFIX) & address.endswith(FILE_SUFFIX))
     return data.select(path.alias("file_path"), F.col("value").alias("line_text"))
 
 

@@ -1,6 +1,8 @@
 """The Bronze, Silver and Gold jobs, the SQL path, and whole runs."""
 
 from datetime import date
+from threading import Event
+from unittest import mock
 
 import pytest
 
@@ -9,9 +11,11 @@ from cirrolake.operators.checks import SuiteFailed
 from cirrolake.plans import sql_path
 from cirrolake.plans.bronze import load_bronze
 from cirrolake.plans.gold import monthly_summary, rebuild_gold, refresh_gold
-from cirrolake.plans.medallion import rows_per_layer, run_day, run_medallion
+from cirrolake.plans.medallion import rows_per_layer, run_and_count_day, run_day, run_medallion
 from cirrolake.plans.silver import merge_silver, read_location
-from cirrolake.schemas import DAY_KEY, SILVER_SCHEMA
+from cirrolake.schemas import DAY_KEY, RAW_COLUMNS, SILVER_SCHEMA, SOURCE_FILE
+from cirrolake.session import overridden
+from cirrolake.sources import landing
 from tests.comparison import assert_same_rows
 from tests.samples import (
     NOW,
@@ -171,3 +175,44 @@ def test_a_stopped_path_does_not_block_the_other_and_a_restart_completes_the_day
     report = run_day(lake, calls, locations, NOW, strict=False)
     assert report.passed and report.load.rows == 0
     assert_same_rows(rows_per_layer(lake, locations), [("alby", 3, 2, 1, 1, 2, 2), ("silent", *[0] * 6)])
+
+
+def test_bronze_keeps_short_files_together_and_spreads_only_long_ones(lake):
+    long = [raw_row(row_id=f"long {number}") for number in range(3000)]
+    short = [raw_row(row_id=f"short {number}") for number in range(3000)]
+    land(lake.landing, FILE, *map(line, long))
+    for number in range(1000):
+        land(lake.landing, f"daily_weather_alby/short{number}.jsonl.gz", *map(line, short[number::1000]))
+    with (
+        mock.patch.object(landing, "SHORT_FILE_BYTES", 1000),
+        overridden(lake.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+    ):
+        run_bronze(lake, strict=True)
+    stored = lake.bronze.read()
+    assert_same_rows(stored.select(*RAW_COLUMNS), [*long, *short])
+    pieces = stored.select(SOURCE_FILE, "_metadata.file_path").distinct().groupBy(SOURCE_FILE).count()
+    assert [source for source, count in pieces.collect() if count > 1] == [FILE]
+    of_short = stored.where(stored[SOURCE_FILE] != FILE).select("_metadata.file_path").distinct()
+    assert of_short.count() <= lake.spark.sparkContext.defaultParallelism + 1
+
+
+def test_landed_lines_are_counted_from_the_folder_while_the_paths_run(lake):
+    calls = responses(response_row(1, body(["2024-01-31", "2024-02-01", "2024-02-02"], [5.0, -3.0, 99.0])))
+    land(lake.landing, FILE, line(raw_row()))
+    counting, read_lines = Event(), landing.read_lines
+
+    def noting_the_count(*arguments, **options):
+        if lake.bronze.exists():
+            counting.set()
+        return read_lines(*arguments, **options)
+
+    def gold_once_counting(*tables):
+        assert counting.wait(30)
+        return rebuild_gold(*tables)
+
+    with (
+        mock.patch.object(landing, "read_lines", noting_the_count),
+        mock.patch("cirrolake.plans.medallion.rebuild_gold", gold_once_counting),
+    ):
+        counts = run_and_count_day(lake, calls, places("alby", "silent"), NOW, strict=False)
+    assert_same_rows(counts, [("alby", 4, 3, 2, 1, 3, 2), ("silent", *[0] * 6)])
